@@ -1,90 +1,96 @@
 """How golden records change: file by file, or between two versions."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crisol.fields import CODE, LINE_ORDER, RECORD_ID, record_fields
 from crisol.functions import sql
-from crisol.functions.values import differences, text, texts_of
-from crisol.operators.conform import supply
-from crisol.operators.extracts import code, field_names, stack, union_all
-from crisol.operators.ordering import last_per_group
-from crisol.operators.skew import lookup, shuffle_join
-from crisol.operators.upsert import after_line, code_history, conditional_fields, lines_in_turns
+from crisol.operators.packing import RecordLayout, block_of
+from crisol.operators.skew import shuffle_join
+from crisol.operators.turns import STORED_TURN, TURN, of_each_update, records_with_updates
+from crisol.operators.upsert import after_line, conditional_fields, lines_in_turns
 from crisol.specs import Extracts, SourceSpec
 
-_CHANGE_COLUMNS = (RECORD_ID, "file_date", "source", "field_name", "old_value", "new_value")
-
 
 def field_changes(records: DataFrame, extracts: Extracts) -> DataFrame:
     """One row per stored record, file and field that the file changes, without replaying files."""
-    conditional = (
-        _with_changes(records, extracts, name)
-        .select(RECORD_ID, F.lit(name).alias("field_name"), F.inline("changes"))
-        .select(*_CHANGE_COLUMNS)
-        for name in conditional_fields(extracts)
-    )
-    return union_all([_replaced_field_changes(records, extracts), *conditional])
-
-
-def _replaced_field_changes(records: DataFrame, extracts: Extracts) -> DataFrame:
-    """A replaced field has one owner, so before a file it held what the owner sent last."""
-
-    def replaced(spec: SourceSpec) -> Column:
-        return texts_of(spec.replaced).alias("block")
-
-    supplied = {spec: supply(lines, spec) for spec, lines in extracts.items()}
-    lines = stack(supplied, CODE, *LINE_ORDER, replaced)
-    files_of_code = Window.partitionBy("source", CODE).orderBy("file_date")
-    updates = (
-        last_per_group(lines, ["source", CODE, "file_date"], ["line_id"])
-        .withColumn("before", F.lag("block").over(files_of_code))
-        .withColumnRenamed("block", "after")
-        .where("NOT before <=> after")
-    )
-    stored = stack(dict.fromkeys(extracts, records), RECORD_ID, code(), replaced)
-    changed = differences(
-        field_names(extracts, lambda spec: spec.replaced),
-        F.coalesce("before", "block"),
-        F.col("after"),
-    )
+    conditional = conditional_fields(extracts)
+    groups = [spec.replaced for spec in extracts] + [[name] for name in conditional]
+    steps = [
+        *(_block_steps(spec) for spec in extracts),
+        *(_conditional_steps(extracts, name) for name in conditional),
+    ]
+    names = sql.array(sql.array(map(sql.literal, group)) for group in groups)
     return (
-        lookup(stored, updates, ["source", CODE], "inner", spread_by=[RECORD_ID])
-        .select(RECORD_ID, "file_date", "source", F.inline(changed))
-        .select(*_CHANGE_COLUMNS)
+        _stored_with_updates(records, extracts, [*conditional, *map(block_of, extracts)])
+        .selectExpr(RECORD_ID, f"posexplode({sql.array(steps)}) AS (group_no, steps)")
+        .selectExpr(RECORD_ID, "group_no", "inline(steps)")
+        .where("before <> after")
+        .selectExpr("*", "posexplode(after)")
+        .selectExpr(
+            RECORD_ID,
+            "file_date",
+            "source",
+            f"{names}[group_no][pos] AS field_name",
+            f"{sql.text('before[pos]')} AS old_value",
+            f"{sql.text('col')} AS new_value",
+        )
+        .where("old_value <> new_value")
     )
 
 
-def _with_changes(records: DataFrame, extracts: Extracts, name: str) -> DataFrame:
-    """Each record's ``stored`` value of a conditional field, and the array of its ``changes``."""
-    next_value = after_line(extracts, name, "element_at(trail, -1)", "step")
-    trail = f"aggregate(_history, array(stored), (trail, step) -> array_append(trail, {next_value}))"
-    steps = (
-        "transform(_history, (step, i) -> struct(step.source AS source, step.file_date AS "
-        "file_date, step.line_id AS line_id, trail[i] AS old_value, trail[i + 1] AS new_value))"
-    )
-    stored = records.select(RECORD_ID, code(), text(name).alias("stored"))
-    history = code_history(lines_in_turns(extracts), extracts)
+def value_lineage(records: DataFrame, extracts: Extracts, name: str) -> DataFrame:
+    """Each stored record's final value of a conditional field, and the line that last set it."""
+    changes = f"filter({_conditional_steps(extracts, name)}, it -> it.before <> it.after)"
     return (
-        lookup(stored, history, [CODE], "left", spread_by=[RECORD_ID])
-        .withColumn("trail", F.expr(trail))
+        _stored_with_updates(records, extracts, [name])
+        .withColumn("changes", F.expr(changes))
+        .withColumn("latest", F.try_element_at("changes", F.lit(-1)))
         .selectExpr(
-            RECORD_ID, "stored", f"filter({steps}, it -> it.old_value <> it.new_value) AS changes"
+            RECORD_ID,
+            f"coalesce(latest.after[0], {sql.quoted(name)}) AS {sql.quoted(name)}",
+            "coalesce(array_size(changes), 0) AS n_changes",
+            "coalesce(latest.source, 'stored') AS source",
+            "latest.file_date",
+            "latest.line_id",
         )
     )
 
 
-def value_lineage(records: DataFrame, extracts: Extracts, name: str) -> DataFrame:
-    """Each stored record's final value of a conditional field, and the line that last changed it."""
-    last = F.try_element_at("changes", F.lit(-1))
-    return _with_changes(records, extracts, name).select(
-        RECORD_ID,
-        F.coalesce(last["new_value"], "stored").alias(name),
-        F.coalesce(F.array_size("changes"), F.lit(0)).alias("n_changes"),
-        F.coalesce(last["source"], F.lit("stored")).alias("source"),
-        last["file_date"].alias("file_date"),
-        last["line_id"].alias("line_id"),
-    )
+def _stored_with_updates(
+    records: DataFrame, extracts: Extracts, columns: Collection[str]
+) -> DataFrame:
+    """The packed stored records, with these columns of each of their ``_updates``."""
+    stored = RecordLayout(records.columns, extracts).pack(records)
+    updates = {"_updates": of_each_update(F.struct("source", *LINE_ORDER, *columns))}
+    met = records_with_updates(stored, lines_in_turns(extracts), updates)
+    return met.where(F.col(TURN) == STORED_TURN)
+
+
+def _step(before: str, after: str) -> str:
+    """SQL for the update ``line`` with the arrays of some fields before and after it."""
+    position = (f"line.{name} AS {name}" for name in ("source", *LINE_ORDER))
+    return sql.struct([*position, f"{before} AS before", f"{after} AS after"])
+
+
+def _block_steps(spec: SourceSpec) -> str:
+    """SQL for the steps of a source's block. Before an update it held what the source sent last."""
+    block = block_of(spec)
+    own = f"filter(_updates, it -> it.source = {sql.literal(spec.name)})"
+    before = f"IF(i = 0, {block}, {own}[i - 1].{block})"
+    return f"transform({own}, (line, i) -> {_step(before, f'line.{block}')})"
+
+
+def _conditional_steps(specs: Collection[SourceSpec], name: str) -> str:
+    """SQL for the steps of a conditional field, which depends on all earlier updates."""
+
+    def after(n_updates: str) -> str:
+        fold = f"(so_far, it) -> {after_line(specs, name, 'so_far', 'it')}"
+        return f"array(aggregate(slice(_updates, 1, {n_updates}), {sql.quoted(name)}, {fold}))"
+
+    return f"transform(_updates, (line, i) -> {_step(after('i'), after('i + 1'))})"
 
 
 def diff_versions(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crisol.fields import CODE
 from crisol.operators.extracts import code, stack, union_all
-from crisol.operators.upsert import STORED_TURN, TURN, turn
+from crisol.operators.turns import STORED_TURN, TURN, turn
 from crisol.specs import Extracts
 
 LEDGER_SCHEMA = (

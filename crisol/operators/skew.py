@@ -10,38 +10,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT_SETTING = "spark.crisol.rowsPerSalt"
-DEFAULT_ROWS_PER_SALT = 20_000
+from crisol.functions import sql
+from crisol.session import BROADCAST_BYTES, ROWS_PER_SALT
+from crisol.sources.workspace import checkpoint_and_sum
 
-# Bounds the broadcast list of hot keys, at 12 bytes each. A key that misses the list holds less
-# than a ten-thousandth of the rows and is joined without salt.
+# Bounds the list of hot keys. A key that misses the list holds less than a ten-thousandth of the
+# rows and is joined without salt.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 65_536
 
 # Where both sides repeat a key, a task's output is the product of its two inputs.
 MAX_PAIRED_ROWS_PER_SALT = 1_000
 
+SALTS = "_salts"
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str]
 ) -> DataFrame:
     """Join rows that may be skewed to a table that has few rows per key.
 
+    Without a hot key this is a plain join, which keeps the partitioning of an aggregated table.
+
     Args:
         rows: The side on which a key may be arbitrarily frequent.
         table: The side whose rows are repeated once for each salt of their key.
-        on: Key columns, of the same name and type on both sides.
-        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        on: Key columns, of the same name on both sides.
+        how: ``inner``, ``left``, ``left_semi``, ``left_anti``, or ``full`` if no key is null.
         spread_by: Columns of ``rows`` that differ among the rows of a key. Salts are hashed from
             them rather than drawn, so a retried task sends every row where it went before.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in ("inner", "left", "left_semi", "left_anti", "full"):
         raise ValueError(f"a {how} join cannot be salted")
-    _require_same_key_types(rows, table, on)
-    hot = _hot_keys(rows, on, _rows_per_salt(rows))
-    left = _with_one_salt(rows, on, hot, "_salt", spread_by)
-    right = _with_every_salt(table, on, hot, "_salt")
-    return shuffle_join(left, right, [*on, "_salt"], how).drop("_salt")
+    hot = _hot_keys(rows, on, ROWS_PER_SALT.of(rows.sparkSession))
+    if hot is None:
+        return shuffle_join(rows, table, on, how)
+    left = _salted(rows, on, hot, one_salt(spread_by).alias("_salt"), F.lit(True).alias("_met"))
+    right = _salted(table, on, hot, every_salt().alias("_salt"), F.col(SALTS).alias("_copies"))
+    joined = shuffle_join(left, right, [*on, "_salt"], how)
+    if how == "full":
+        joined = joined.where("_met OR _copies IS NULL")
+    return joined.drop("_salt", "_met", "_copies")
+
+
+def broadcast_or_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str]
+) -> DataFrame:
+    """A ``lookup`` of wide rows in a narrow table, which spares them the shuffle if it can.
+
+    The table is computed and measured first, and broadcast only if it is within the limit.
+    """
+    table, n_bytes = checkpoint_and_sum(table, row_bytes(table.columns))
+    if n_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(on), how)
+    return lookup(rows, table, on, how, spread_by=spread_by)
 
 
 def pair_up(
@@ -53,14 +75,18 @@ def pair_up(
     spread_right_by: Sequence[str],
 ) -> DataFrame:
     """An inner join in which a key may be hot on both sides: its rows are joined tile by tile."""
-    _require_same_key_types(left, right, on)
-    rows_per_salt = min(_rows_per_salt(left), MAX_PAIRED_ROWS_PER_SALT)
+    rows_per_salt = min(ROWS_PER_SALT.of(left.sparkSession), MAX_PAIRED_ROWS_PER_SALT)
     hot_left, hot_right = (_hot_keys(side, on, rows_per_salt) for side in (left, right))
-    left = _with_one_salt(left, on, hot_left, "_row", spread_left_by)
-    right = _with_one_salt(right, on, hot_right, "_column", spread_right_by)
-    left = _with_every_salt(left, on, hot_right, "_column")
-    right = _with_every_salt(right, on, hot_left, "_row")
-    return shuffle_join(left, right, [*on, "_row", "_column"]).drop("_row", "_column")
+    tile = []
+    if hot_left is not None:
+        left = _salted(left, on, hot_left, one_salt(spread_left_by).alias("_row"))
+        right = _salted(right, on, hot_left, every_salt().alias("_row"))
+        tile.append("_row")
+    if hot_right is not None:
+        left = _salted(left, on, hot_right, every_salt().alias("_column"))
+        right = _salted(right, on, hot_right, one_salt(spread_right_by).alias("_column"))
+        tile.append("_column")
+    return shuffle_join(left, right, [*on, *tile]).drop(*tile)
 
 
 def shuffle_join(
@@ -74,42 +100,43 @@ def shuffle_join(
     return left.join(right.hint("merge"), list(on), how)
 
 
-def _rows_per_salt(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+def hottest(counted: DataFrame, rows_per_salt: int) -> DataFrame | None:
+    """Of keys with their ``count``, the hot ones, ready to be broadcast; ``None`` if none is."""
+    hot = counted.where(F.col("count") > rows_per_salt)
+    listed = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).drop("count").toArrow()
+    return F.broadcast(counted.sparkSession.createDataFrame(listed)) if len(listed) else None
 
 
-def _require_same_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
-    """Hot keys are known by their hash, and equal values of different types hash differently."""
-    for name in on:
-        if left.schema[name].dataType.simpleString() != right.schema[name].dataType.simpleString():
-            raise TypeError(f"key {name} has a different type on each side")
+def salts_for(n_rows: Column, rows_per_salt: int) -> Column:
+    """Over how many salts so many rows of one key are spread, as the column ``_salts``."""
+    return F.least(F.ceil(n_rows / rows_per_salt), F.lit(MAX_SALTS)).cast("int").alias(SALTS)
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
-    """The hashes of the most frequent keys, each with the number of salts it needs."""
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
-    return F.broadcast(
-        rows.groupBy(F.xxhash64(*on).alias("_hot_key"))
-        .count()
-        .where(f"count > {rows_per_salt}")
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-        .select("_hot_key", salts.alias("_salts"))
-    )
+def one_salt(spread_by: Sequence[str]) -> Column:
+    """One of a row's ``_salts``, or 0 if its key is not hot."""
+    return F.coalesce(F.pmod(F.hash(*spread_by), SALTS), F.lit(0))
 
 
-def _with_one_salt(
-    rows: DataFrame, on: Sequence[str], hot: DataFrame, name: str, spread_by: Sequence[str]
-) -> DataFrame:
-    salt = F.coalesce(F.pmod(F.hash(*spread_by), "_salts"), F.lit(0))
-    return _with_salt(rows, on, hot, salt.alias(name))
+def every_salt() -> Column:
+    """One copy of a row for each of its ``_salts``."""
+    return F.expr(f"explode(sequence(0, coalesce({SALTS}, 1) - 1))")
+
+
+def row_bytes(columns: Sequence[str]) -> Column:
+    """What a row of these flat columns takes up at most in a broadcast."""
+    lengths = (f"octet_length({sql.text(f'string({sql.quoted(name)})')})" for name in columns)
+    return F.expr(" + ".join([str(16 * (len(columns) + 1)), *lengths]))
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame | None:
+    counted = rows.groupBy(*(F.col(name).alias(_hot(name)) for name in on)).count()
+    return hottest(counted.select("*", salts_for(F.col("count"), rows_per_salt)), rows_per_salt)
 
 
-def _with_every_salt(rows: DataFrame, on: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
-    salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return _with_salt(rows, on, hot, salt.alias(name))
+def _hot(name: str) -> str:
+    return f"_hot_{name}"
 
 
-def _with_salt(rows: DataFrame, on: Sequence[str], hot: DataFrame, salt: Column) -> DataFrame:
-    marked = rows.join(hot, F.xxhash64(*on) == F.col("_hot_key"), "left")
-    return marked.select("*", salt).drop("_hot_key", "_salts")
+def _salted(rows: DataFrame, on: Sequence[str], hot: DataFrame, *added: Column) -> DataFrame:
+    marked = rows.join(hot, [F.col(name).eqNullSafe(F.col(_hot(name))) for name in on], "left")
+    return marked.select("*", *added).drop(*hot.columns)

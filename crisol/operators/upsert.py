@@ -4,70 +4,66 @@ File by file, the rules are these. Every line of an unknown code becomes a recor
 of a known code is updated from that code's last line in the file, field by field, under the
 source's survivorship rules.
 
-Codes never influence each other, so the outcome of a whole series of files can be stated per
-code. Call the stored collection and each file a *turn*, in the order of loading:
-
-* The records of a code are its rows in the first turn that has it.
-* A replaced field comes from the last line of the source that owns it, if that is a later turn.
-* A field under a conditional rule is folded over the code's later turns, one value per file.
-
-That takes one join and one rewrite of the collection, however many files there are.
+After a series of files, then, a replaced field comes from the last update by the source that owns
+it, and a field under a conditional rule is folded over all updates. That takes one shuffle and
+one rewrite of the collection, however many files there are.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crisol.fields import CODE, LINE_ORDER, ORIGIN, RECORD_ID, bookkeeping_columns
+from crisol.fields import ORIGIN, bookkeeping_columns
 from crisol.functions import sql
-from crisol.functions.values import surrogate_id
 from crisol.operators.extracts import union_all
-from crisol.operators.ordering import last_per_group
 from crisol.operators.packing import RecordLayout, block_of, pack_lines
-from crisol.operators.skew import lookup, shuffle_join
+from crisol.operators.turns import TURN, of_each_update, of_last_update, records_with_updates, turn
 from crisol.specs import GOLDEN_FIELDS, Extracts, SourceSpec
 
-TURN = "_turn"
-STORED_TURN = -(2**62)
+AS_OF = "_as_of"
 
 
 def apply_files(
-    records: DataFrame,
-    extracts: Extracts,
-    *,
-    fields: Iterable[str] = GOLDEN_FIELDS,
-    only_codes: DataFrame | None = None,
+    records: DataFrame, extracts: Extracts, *, fields: Iterable[str] = GOLDEN_FIELDS
 ) -> DataFrame:
     """The collection after all files: dates ascending, and sources in the order of ``extracts``.
 
     The result has ``fields``, the supplied fields and whatever else the records had, none of them
     null. Stored records keep their ``_id``; inserted ones name their file in ``_origin``.
-    ``only_codes``, a frame of distinct codes, limits the result to their records.
     """
     layout = RecordLayout(records.columns, extracts, fields)
-    stored = layout.pack(records).withColumn(TURN, F.lit(STORED_TURN))
-    lines = lines_in_turns(extracts)
-    history = code_history(union_all([lines, stored.select(CODE, TURN)]), extracts)
-    updates = shuffle_join(history, _last_blocks(lines, extracts), [CODE])
-    if only_codes:
-        updates = shuffle_join(only_codes, updates, [CODE], "left")
-    how = "inner" if only_codes else "left"
-
-    origin = F.concat_ws("-", "source", F.date_format("file_date", "yyyyMMdd"))
-    new = lines.withColumns({RECORD_ID: surrogate_id(origin, "line_id", CODE), ORIGIN: origin})
-    merged = (
-        lookup(union_all([stored, new]), updates, [CODE], how, spread_by=[RECORD_ID])
-        .where(f"_first_turn IS NULL OR {TURN} = _first_turn")
-        .withColumns(_survivors(extracts))
+    blocks = [block_of(spec) for spec in extracts]
+    summaries = {f"_last{block}": of_last_update(F.col(block)) for block in blocks}
+    summaries["_updates"] = of_each_update(F.struct("source", *conditional_fields(extracts)))
+    survivors = {block: F.coalesce(f"_last{block}", block) for block in blocks}
+    merged = records_with_updates(layout.pack(records), lines_in_turns(extracts), summaries)
+    return layout.unpack(
+        merged.withColumns(survivors | _folded(extracts, "_updates")),
+        bookkeeping_columns([*records.columns, ORIGIN]),
     )
-    return layout.unpack(merged, bookkeeping_columns([*records.columns, ORIGIN]))
 
 
-def turn(specs: Collection[SourceSpec]) -> Column:
-    """For rows with ``source`` and ``file_date``, a number that orders files as they are loaded."""
-    rank = F.array_position(F.lit([spec.name for spec in specs]), F.col("source"))
-    return F.unix_date("file_date").cast("long") * len(specs) + rank
+def states_as_of(records: DataFrame, extracts: Extracts, days: Sequence[date]) -> DataFrame:
+    """For each of the days, in ``_as_of``, the collection after the files up to that day."""
+    layout = RecordLayout(records.columns, extracts)
+    blocks = [block_of(spec) for spec in extracts]
+    update = F.struct("source", "file_date", *conditional_fields(extracts), *blocks)
+    so_far = f"filter(_updates, it -> it.file_date <= {AS_OF})"
+    survivors = {
+        block: F.expr(f"coalesce(try_element_at(array_compact({so_far}.{block}), -1), {block})")
+        for block in blocks
+    }
+    states = (
+        records_with_updates(
+            layout.pack(records), lines_in_turns(extracts), {"_updates": of_each_update(update)}
+        )
+        .withColumn(AS_OF, F.explode(F.lit(list(days))))
+        .where(f"file_date IS NULL OR file_date <= {AS_OF}")
+        .withColumns(survivors | _folded(extracts, so_far))
+    )
+    return layout.unpack(states, bookkeeping_columns([*records.columns, ORIGIN, AS_OF]))
 
 
 def lines_in_turns(extracts: Extracts) -> DataFrame:
@@ -81,25 +77,6 @@ def conditional_fields(specs: Iterable[SourceSpec]) -> list[str]:
     return list(dict.fromkeys(name for spec in specs for name in spec.conditional))
 
 
-def code_history(rows: DataFrame, specs: Iterable[SourceSpec]) -> DataFrame:
-    """Per delivered code, its ``_first_turn`` among the rows and its ``_history``.
-
-    The history lists the code's last line in each file, in turn, with the conditional fields. It
-    is as long as the number of files at most, however many lines the code has.
-    """
-    step = [TURN, "source", *LINE_ORDER, *conditional_fields(specs)]
-    delivered = F.when(F.col(TURN) > STORED_TURN, F.struct(*step))
-    return (
-        last_per_group(rows.select(CODE, *step), [CODE, TURN], ["line_id"])
-        .groupBy(CODE)
-        .agg(
-            F.min(TURN).alias("_first_turn"),
-            F.sort_array(F.collect_list(delivered)).alias("_history"),
-        )
-        .where("size(_history) > 0")
-    )
-
-
 def after_line(specs: Iterable[SourceSpec], name: str, value: str, line: str) -> str:
     """SQL for a conditional field after a line has met it.
 
@@ -114,33 +91,11 @@ def after_line(specs: Iterable[SourceSpec], name: str, value: str, line: str) ->
     return f"CASE {line}.source {cases} ELSE {value} END" if cases else value
 
 
-def _last_turn_of(spec: SourceSpec) -> str:
-    return f"_last_{spec.name}_turn"
-
-
-def _last_block_of(spec: SourceSpec) -> str:
-    return f"_last_{spec.name}_values"
-
-
-def _last_blocks(lines: DataFrame, specs: Iterable[SourceSpec]) -> DataFrame:
-    """Per code and source, the turn and the block of the last line."""
-    columns = []
-    for spec in specs:
-        position = F.when(F.col("source") == spec.name, F.struct(TURN, "line_id"))
-        columns.append(F.max(position[TURN]).alias(_last_turn_of(spec)))
-        columns.append(F.max_by(block_of(spec), position).alias(_last_block_of(spec)))
-    return lines.groupBy(CODE).agg(*columns)
-
-
-def _survivors(specs: Collection[SourceSpec]) -> dict[str, Column]:
-    """The blocks and conditional fields of a record after the turns that follow its own."""
-    survivors = {}
-    for spec in specs:
-        is_later = f"{_last_turn_of(spec)} > {TURN}"
-        survivors[block_of(spec)] = f"IF({is_later}, {_last_block_of(spec)}, {block_of(spec)})"
-    later_steps = f"filter(_history, step -> step.{TURN} > {TURN})"
+def _folded(specs: Collection[SourceSpec], updates: str) -> dict[str, Column]:
+    """The conditional fields of a record after an array of updates, given as SQL."""
+    folded = {}
     for name in conditional_fields(specs):
         own = sql.text(sql.quoted(name))
-        fold = f"(so_far, step) -> {after_line(specs, name, 'so_far', 'step')}"
-        survivors[name] = f"coalesce(aggregate({later_steps}, {own}, {fold}), {own})"
-    return {name: F.expr(value) for name, value in survivors.items()}
+        step = f"(so_far, line) -> {after_line(specs, name, 'so_far', 'line')}"
+        folded[name] = F.expr(f"coalesce(aggregate({updates}, {own}, {step}), {own})")
+    return folded

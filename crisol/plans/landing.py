@@ -11,7 +11,7 @@ from crisol.functions.values import text
 from crisol.operators.cleanup import add_fields
 from crisol.operators.csv_checks import ACCEPTED, IGNORED, REJECTED
 from crisol.operators.ordering import last_per_group
-from crisol.operators.upsert import TURN, turn
+from crisol.operators.turns import TURN, turn
 from crisol.plans.master import load, stored_records
 from crisol.sources.drop_folder import DropFolder, DroppedFile, bind_cells, parse_extracts
 from crisol.sources.versioned import ROWS, VersionedTable

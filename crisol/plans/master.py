@@ -97,13 +97,16 @@ def retract_file(
     codes of that file are rebuilt; all other records are carried over as they are.
     """
     is_withdrawn = F.col("file_date") == day
-    affected = extracts[spec].where(is_withdrawn).select(code()).distinct()
     remaining = {**extracts, spec: extracts[spec].where(~is_withdrawn)}
+    affected = CodeSet.of(extracts[spec].where(is_withdrawn))
     before = stored_records(store, baseline)
-    untouched = lookup(stored_records(store), affected, [CODE], "left_anti", spread_by=[RECORD_ID])
+    rebuilt = apply_files(
+        affected.rows_within(before, RECORD_ID),
+        {source: affected.rows_within(lines, "line_id") for source, lines in remaining.items()},
+    )
     store.commit(
         {
-            ROWS: union_all([untouched, apply_files(before, remaining, only_codes=affected)]),
+            ROWS: union_all([affected.rows_outside(stored_records(store), RECORD_ID), rebuilt]),
             LEDGER: extend_ledger(stored_ledger(store, baseline), before, remaining),
         }
     )

@@ -1,7 +1,8 @@
-"""The Spark session, and running independent jobs in it side by side."""
+"""The Spark session, the library's settings in it, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,10 +13,36 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# What suits plans of two hundred columns. No result depends on these.
+WIDE_PLAN_TUNING = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.checkpoint.compress": "true",
+}
 
-def build_session(app_name: str = "crisol") -> SparkSession:
+
+@dataclass(frozen=True)
+class Setting:
+    """A number that tunes the library and can be set like any Spark setting."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# A key with more rows than this is spread over several tasks.
+ROWS_PER_SALT = Setting("spark.crisol.rowsPerSalt", 20_000)
+
+# A table that grows with the data is broadcast only if it was measured to be no larger than this.
+BROADCAST_BYTES = Setting("spark.crisol.broadcastBytes", 32 * 2**20)
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. Master and sizing are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    builder = SparkSession.builder.appName("crisol")
+    return builder.config(map={**WIDE_PLAN_TUNING, **(settings or {})}).getOrCreate()
 
 
 def concurrently(

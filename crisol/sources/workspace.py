@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crisol.sources.filesystem import FileSystem
@@ -35,11 +35,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_sum(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """Checkpoint the rows and add up, in the same pass, an amount per row."""
+    seen = Observation()
+    kept = checkpoint(rows.observe(seen, F.sum(amount).alias("total")))
+    return kept, seen.get["total"] or 0
+
+
 def checkpoint_and_count(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
     """Checkpoint the rows and count, in the same pass, those that meet a condition."""
-    seen = Observation()
-    kept = checkpoint(rows.observe(seen, F.count_if(F.expr(where)).alias("n")))
-    return kept, seen.get["n"]
+    return checkpoint_and_sum(rows, F.expr(where).cast("long"))
 
 
 class Workspace:

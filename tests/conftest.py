@@ -1,28 +1,26 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
-from crisol.operators.skew import ROWS_PER_SALT_SETTING
+from crisol.session import BROADCAST_BYTES, ROWS_PER_SALT, build_session
 from tests import awkward
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        # The clocks of this zone go forward on one of the delivery days.
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .getOrCreate()
+    return build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.log.level": "ERROR",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # The clocks of this zone go forward on one of the delivery days.
+            "spark.sql.session.timeZone": "America/New_York",
+        }
     )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
 
 
 @pytest.fixture
@@ -56,7 +54,8 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(params=["sample", "awkward"])
 def tables_dir(request, configure):
-    """The sample tables, and then the awkward ones with nearly every key salted as hot."""
+    """The sample tables, and then the awkward ones with nearly every key hot and no table small."""
     if request.param == "awkward":
-        configure(ROWS_PER_SALT_SETTING, 2)
+        configure(ROWS_PER_SALT.key, 2)
+        configure(BROADCAST_BYTES.key, 0)
     return request.getfixturevalue(f"{request.param}_dir")
