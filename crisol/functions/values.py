@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from crisol.functions import sql
 
@@ -52,3 +53,25 @@ def differences(names: Column, old: Column, new: Column) -> Column:
 def surrogate_id(*parts: Column | str) -> Column:
     """24 hex digits derived from the parts, so that a retried task assigns the same id again."""
     return F.substring(F.sha2(F.concat_ws("|", *parts), 256), 1, 24)
+
+
+def row_bytes(schema: StructType) -> Column:
+    """An upper bound for what a row of this schema takes up in Spark's memory."""
+    # A slot, its null flag and the padding of its value never take more than this.
+    slot = "24L"
+
+    def size(value: str, kind: DataType) -> str:
+        match kind:
+            case StringType() | BinaryType():
+                return f"{slot} + coalesce(octet_length({value}), 0)"
+            case StructType():
+                inner = (size(f"{value}.{sql.quoted(it.name)}", it.dataType) for it in kind)
+                return " + ".join([slot, *inner])
+            case ArrayType():
+                step = f"(total, item) -> total + {size('item', kind.elementType)}"
+                return f"{slot} + coalesce(aggregate({value}, 0L, {step}), 0)"
+            case MapType():
+                raise TypeError(f"the size of the map {value} cannot be bounded")
+        return slot
+
+    return F.expr(" + ".join(size(sql.quoted(column.name), column.dataType) for column in schema))

@@ -14,7 +14,7 @@ from crisol.fields import (
     record_fields,
 )
 from crisol.functions import sql
-from crisol.functions.values import differences, is_blank, names_of, texts_of
+from crisol.functions.values import differences, is_blank, names_of, text, texts_of
 from crisol.operators.extracts import code
 from crisol.operators.ordering import last_per_group
 from crisol.operators.skew import lookup, shuffle_join
@@ -43,7 +43,9 @@ def merge_duplicates(records: DataFrame, duplicates: DataFrame) -> DataFrame:
     """
     names = record_fields(records.columns)
     bookkeeping = [name for name in bookkeeping_columns(records.columns) if name != "_n_records"]
-    packed = records.select(*bookkeeping, texts_of(names).alias("own"))
+    # With an id that cannot be null, both joins below read the same shuffle of the records.
+    keyed = records.withColumn(RECORD_ID, text(RECORD_ID))
+    packed = keyed.select(*bookkeeping, texts_of(names).alias("own"))
     retired = duplicates.where(F.col(RECORD_ID) != F.col("survivor_id"))
     offered = (
         shuffle_join(packed, retired, [RECORD_ID])

@@ -1,13 +1,24 @@
 """Monitoring what the sources deliver."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crisol.fields import CODE
 from crisol.functions import sql
 from crisol.functions.values import fingerprint, names_of
-from crisol.operators.extracts import code, field_names, field_values, is_late, stack, union_all
+from crisol.operators.extracts import (
+    code,
+    field_names,
+    field_values,
+    is_late,
+    per_field,
+    stack,
+    union_all,
+)
 from crisol.operators.skew import lookup
+from crisol.sources.workspace import checkpoint, checkpoint_measured
 from crisol.specs import Extracts, SourceSpec
 
 _FILE = ("source", "file_date")
@@ -75,19 +86,19 @@ def coverage(records: DataFrame, extracts: Extracts) -> DataFrame:
 def fill_drift(extracts: Extracts) -> DataFrame:
     """Per file and field, the share of filled lines; ``alert`` if it fell by more than half."""
 
-    def fill_counts(spec: SourceSpec, lines: DataFrame) -> DataFrame:
-        counts = sql.array(f"count_if(NOT {sql.is_blank(sql.quoted(name))})" for name in spec.fields)
-        per_file = lines.groupBy("file_date").agg(
-            F.count("*").alias("n_lines"), F.expr(counts).alias("n_filled")
+    def fill_counts(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+        counts = sql.array(
+            f"struct({sql.literal(name)} AS field_name, "
+            f"sum(bigint(NOT {sql.is_blank(sql.quoted(name))})) AS n_filled)"
+            for name in fields
         )
-        per_field = F.arrays_zip(names_of(spec.fields).alias("field_name"), "n_filled")
-        return per_file.select(
-            F.lit(spec.name).alias("source"), "file_date", "n_lines", F.inline(per_field)
+        return lines.groupBy("file_date").agg(
+            F.expr("count(*) AS n_lines"), F.expr(f"inline({counts})")
         )
 
     files_of_field = Window.partitionBy("source", "field_name").orderBy("file_date")
     return (
-        union_all(fill_counts(spec, lines) for spec, lines in extracts.items())
+        per_field(extracts, fill_counts)
         .withColumn("before", F.lag(F.struct("n_lines", "n_filled")).over(files_of_field))
         .selectExpr(
             *_FILE,
@@ -111,26 +122,29 @@ def key_conflicts(extracts: Extracts) -> DataFrame:
     """
     group = [*_FILE, CODE]
     lines = stack(extracts, "file_date", code(), "line_id", field_values)
-    repeated = (
+    repeated = checkpoint_measured(
         lines.groupBy(*group)
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.max("line_id").alias("winning_line_id"),
-            F.max_by("field_values", "line_id").alias("winning_values"),
-        )
+        .agg(F.count("*").alias("n_lines"), F.max("line_id").alias("winning_line_id"))
         .where("n_lines > 1")
     )
+    rivals = checkpoint(
+        lookup(
+            lines, repeated.rows, group, "inner", spread_by=["line_id"], table_bytes=repeated.n_bytes
+        )
+    )
+    winners = rivals.where("line_id = winning_line_id").selectExpr(*group, "field_values AS winning")
     disputed = F.filter(
-        field_names(extracts), lambda _, i: F.col("field_values")[i] != F.col("winning_values")[i]
+        field_names(extracts), lambda _, i: F.col("field_values")[i] != F.col("winning")[i]
     )
     return (
-        lookup(lines, repeated, group, "inner", spread_by=["line_id"])
-        .withColumn("variant", fingerprint(F.col("field_values")))
-        .withColumn("disputed", F.explode_outer(disputed))
-        .groupBy(*group, "n_lines", "winning_line_id")
+        lookup(rivals, winners, group, "inner", spread_by=["line_id"])
+        .select(*repeated.rows.columns, fingerprint(F.col("field_values")), disputed.alias("fields"))
+        .distinct()
+        .select(*repeated.rows.columns, F.posexplode_outer("fields"))
+        .groupBy(*repeated.rows.columns)
         .agg(
-            F.count_distinct("variant").alias("n_variants"),
-            F.array_join(F.sort_array(F.collect_set("disputed")), ",").alias("conflict_fields"),
+            F.expr("count_if(coalesce(pos, 0) = 0) AS n_variants"),
+            F.expr("array_join(sort_array(collect_set(col)), ',') AS conflict_fields"),
         )
         .select(*group, "n_lines", "n_variants", "winning_line_id", "conflict_fields")
     )

@@ -4,14 +4,19 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crisol.fields import CODE
+from crisol.functions import sql
 from crisol.functions.values import names_of, text, texts_of
 from crisol.specs import Extracts, SourceSpec
 
+# Spark reads column batches and compiles tight loops only for plans that are this narrow or so.
+FIELDS_PER_SCAN = 32
+
 
 def code() -> Column:
     """The product code as the golden records match it: exactly, with null as ``''``."""
@@ -44,6 +49,20 @@ def stack(
     )
 
 
+def per_field(
+    extracts: Extracts, summarise: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> DataFrame:
+    """``source`` and the rows that ``summarise`` gives for the lines and a few fields at a time.
+
+    Each call scans other columns, so together they read a columnar table only once.
+    """
+    return union_all(
+        summarise(lines, fields).selectExpr(f"{sql.literal(spec.name)} AS source", "*")
+        for spec, lines in extracts.items()
+        for fields in batched(spec.fields, FIELDS_PER_SCAN)
+    )
+
+
 def field_values(spec: SourceSpec) -> Column:
     """All fields of a line as the array ``field_values``, with null as ``''``."""
     return texts_of(spec.fields).alias("field_values")
@@ -80,6 +99,11 @@ def only_files(extracts: Extracts, files: Iterable[tuple[date, SourceSpec]]) ->
     }
 
 
+def days_of(lines: DataFrame) -> list[date]:
+    """The dates of the files that the lines are from."""
+    return sorted(row.file_date for row in lines.select("file_date").distinct().collect())
+
+
 def delivered_files(extracts: Extracts) -> list[tuple[date, SourceSpec]]:
     """The files that have lines, in the order of loading: at most one per source and day."""
     found = {tuple(row) for row in stack(extracts, "file_date").distinct().collect()}

@@ -1,10 +1,12 @@
 """Following chains and finding components, in a number of passes logarithmic in their length."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crisol.operators.skew import lookup
-from crisol.sources.workspace import checkpoint, checkpoint_and_count
+from crisol.sources.workspace import Measured, checkpoint_measured
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -16,67 +18,65 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Each pass doubles how far a node looks ahead. Distances to an end have no gaps, so once a pass
     brings no node to its end, those that are left never get there.
     """
-    state, n_arrived = checkpoint_and_count(
-        links.selectExpr(
-            "node",
-            "coalesce(parent, node) AS ahead",
-            "bigint(parent IS NOT NULL) AS steps",
-            "parent IS NULL AS arrived",
-        ),
-        where="arrived",
+    start = links.selectExpr(
+        "node",
+        "coalesce(parent, node) AS ahead",
+        "bigint(parent IS NOT NULL) AS steps",
+        "parent IS NULL AS arrived",
     )
-    n_before = 0
-    while n_arrived > n_before:
-        onward = state.selectExpr(
-            "node AS ahead", "ahead AS further", "steps AS more_steps", "arrived AS arrives"
-        )
-        moved = lookup(state.where("NOT arrived"), onward, ["ahead"], "inner", spread_by=["node"])
-        moved = moved.selectExpr(
-            "node", "further AS ahead", "steps + more_steps AS steps", "arrives AS arrived"
-        )
-        n_before = n_arrived
-        state, n_arrived = checkpoint_and_count(
-            state.where("arrived").unionByName(moved), where="arrived"
-        )
-    return state.selectExpr(
+    state, n_arrived = checkpoint_measured(start, count_where="arrived"), 0
+    while state.n_counted > n_arrived:
+        n_arrived = state.n_counted
+        state = checkpoint_measured(_look_further(state), count_where="arrived")
+    return state.rows.selectExpr(
         "node", "IF(arrived, ahead, NULL) AS end", "IF(arrived, int(steps), NULL) AS steps"
     )
 
 
+def _look_further(state: Measured) -> DataFrame:
+    """Every node looks where the node ahead of it looks. An end looks at itself, in no steps."""
+    onward = state.rows.selectExpr(
+        "node AS ahead", "ahead AS further", "steps AS more_steps", "arrived AS arrives"
+    )
+    return lookup(
+        state.rows, onward, ["ahead"], "inner", spread_by=["node"], table_bytes=state.n_bytes
+    ).selectExpr("node", "further AS ahead", "steps + more_steps AS steps", "arrives AS arrived")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges ``a``-``b`` with its ``component``, the least node it reaches.
 
     The least node of a component has no row, like a node without edges. The graph is rewired into
-    stars by alternating large-star and small-star steps (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014). No step gathers the neighbours of a node.
+    stars by alternating small-star and large-star steps until neither moves an edge (Kiveris et
+    al., "Connected Components in MapReduce and Beyond", 2014). No step gathers the neighbours of
+    a node.
     """
-    edges = checkpoint(
-        edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    )
-    while not _is_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
-    return edges.selectExpr("high AS node", "low AS component")
+    directed = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    graph, steps, n_idle_steps = checkpoint_measured(directed), cycle([_small_star, _large_star]), 0
+    while n_idle_steps < 2:
+        graph = checkpoint_measured(next(steps)(graph), count_where="moved")
+        n_idle_steps = 0 if graph.n_counted else n_idle_steps + 1
+    return graph.rows.selectExpr("high AS node", "low AS component")
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+def _small_star(graph: Measured) -> DataFrame:
+    """Attach every node and all its lower neighbours to the least of them."""
+    return (
+        _with_least_neighbour(graph, of="high", spread_by="low")
+        .selectExpr("IF(low = least, high, low) AS high", "least AS low", "low <> least AS moved")
+        .groupBy("high", "low")
+        .agg(F.max("moved").alias("moved"))
+    )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(graph: Measured) -> DataFrame:
     """Move the lower end of every edge on to that end's least neighbour."""
-    onward = _least_neighbours(edges).withColumnRenamed("high", "low")
-    moved = lookup(edges, onward, ["low"], "left", spread_by=["high"])
-    return moved.selectExpr("high", "coalesce(least, low) AS low")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach every node and all its lower neighbours to the least of them."""
-    joined = lookup(edges, _least_neighbours(edges), ["high"], "inner", spread_by=["low"])
-    return joined.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
+    return _with_least_neighbour(graph, of="low", spread_by="high").selectExpr(
+        "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
+    )
 
 
-def _is_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    degrees = ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS unsettled"))
-    return degrees.where("unsettled").isEmpty()
+def _with_least_neighbour(graph: Measured, of: str, spread_by: str) -> DataFrame:
+    """Each edge with the ``least`` node below one of its ends, if there is any."""
+    least = graph.rows.groupBy(F.col("high").alias(of)).agg(F.min("low").alias("least"))
+    return lookup(graph.rows, least, [of], "left", spread_by=[spread_by], table_bytes=graph.n_bytes)

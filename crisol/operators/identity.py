@@ -65,21 +65,17 @@ def similar_names(records: DataFrame, summary: Column) -> DataFrame:
     ``summary`` is an aggregate over the records with one name; it is returned for both names as
     ``summary_a`` and ``summary_b``.
     """
-    names = checkpoint(
+    names = (
         records.where(~is_blank("codmarca"))
         .groupBy(F.col("codmarca").alias("block"), normal_name().alias("text"))
         .agg(summary.alias("summary"))
         .where("text IS NOT NULL")
     )
-    pairs = checkpoint(close_pairs(names))
-    for side, other in (("a", "b"), ("b", "a")):
-        of_side = names.toDF("block", f"text_{side}", f"summary_{side}")
-        pairs = lookup(pairs, of_side, ["block", f"text_{side}"], "left", spread_by=[f"text_{other}"])
-    return pairs.selectExpr(
+    return close_pairs(names).selectExpr(
         "block AS codmarca",
-        "text_a AS name_a",
-        "text_b AS name_b",
+        "a.text AS name_a",
+        "b.text AS name_b",
         "distance",
-        "summary_a",
-        "summary_b",
+        "a.summary AS summary_a",
+        "b.summary AS summary_b",
     )

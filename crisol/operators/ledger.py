@@ -15,7 +15,12 @@ LEDGER_SCHEMA = (
 
 
 def extend_ledger(ledger: DataFrame, records: DataFrame, extracts: Extracts) -> DataFrame:
-    """The ledger with one more row for each file that is applied to ``records``.
+    """The ledger with one more row for each file that is applied to ``records``."""
+    return ledger.unionByName(ledger_entries(ledger, records, extracts)).coalesce(1)
+
+
+def ledger_entries(ledger: DataFrame, records: DataFrame, extracts: Extracts) -> DataFrame:
+    """The rows that applying the files to ``records`` adds to the ledger.
 
     A row tells the file's lines, how many of them are inserted, how many records it updates and
     the size of the collection afterwards. Only the codes are read.
@@ -48,4 +53,4 @@ def extend_ledger(ledger: DataFrame, records: DataFrame, extracts: Extracts) ->
     entries = per_turn.withColumns(
         {"run_no": run_no.cast("int"), "n_records": F.sum("n_inserted").over(in_turn)}
     )
-    return ledger.unionByName(entries.where(F.col(TURN) > STORED_TURN).drop(TURN))
+    return entries.where(F.col(TURN) > STORED_TURN).drop(TURN)

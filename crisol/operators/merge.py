@@ -6,6 +6,7 @@ a hot code are told apart when they are spread over tasks.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from crisol.fields import CODE, LINE_ORDER
 from crisol.functions.values import fingerprint, texts_of
 from crisol.operators.extracts import code, stack, union_all
 from crisol.operators.ordering import last_per_group
-from crisol.operators.skew import lookup, shuffle_join
+from crisol.operators.skew import bytes_of, lookup, shuffle_join
 from crisol.specs import SourceSpec
 
 
@@ -32,8 +33,9 @@ def delete_insert(
     A line stands in for each row that it matched, so it appears that many times, and at least
     once. Only the second and further copies go through a join.
     """
-    kept = lookup(target, matches.select(CODE), [CODE], "left_anti", spread_by=spread_by)
-    repeated = lookup(batch, matches.where("n_matches > 1"), [CODE], "inner", spread_by=spread_by)
+    by_code = partial(lookup, on=[CODE], spread_by=spread_by, table_bytes=bytes_of(matches))
+    kept = by_code(target, matches.select(CODE), how="left_anti")
+    repeated = by_code(batch, matches.where("n_matches > 1"), how="inner")
     further_copies = _repeat(repeated, F.col("n_matches") - 1, spread_by).drop("n_matches")
     return kept.unionByName(batch).unionByName(further_copies)
 

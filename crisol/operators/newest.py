@@ -6,15 +6,14 @@ line takes effect only if it beats that mark, so late and replayed lines do no h
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crisol.fields import CODE, LINE_ORDER, ORIGIN, RECORD_ID, bookkeeping_columns
+from crisol.fields import CODE, LINE_ORDER, ORIGIN, bookkeeping_columns
+from crisol.functions import sql
 from crisol.functions.survivorship import Rule
-from crisol.functions.values import is_blank
 from crisol.operators.packing import RecordLayout, block_of
-from crisol.operators.patch import with_new_codes
-from crisol.operators.skew import lookup
+from crisol.operators.patch import join_offers
 from crisol.operators.upsert import conditional_fields
 from crisol.specs import SourceSpec
 
@@ -32,27 +31,23 @@ def apply_newest(records: DataFrame, lines: DataFrame, specs: Collection[SourceS
     layout = RecordLayout(records.columns, specs)
     claims = {block_of(spec): _position_in(spec) for spec in specs}
     claims |= {name: _claim_of_line(name, specs) for name in conditional_fields(specs)}
-    offers = lines.groupBy(CODE).agg(
-        *(
-            F.struct(F.max(claim).alias("claim"), F.max_by(name, claim).alias("value")).alias(
-                _offer_of(name)
-            )
-            for name, claim in claims.items()
-        )
+    strongest = (
+        f"struct(max({claim}) AS claim, max_by({name}, {claim}) AS value) AS {_offer_of(name)}"
+        for name, claim in claims.items()
     )
-    targets = with_new_codes(layout.pack(records), lines.select(CODE).distinct(), "stream")
+    offers = lines.groupBy(CODE).agg(*map(F.expr, strongest))
 
     updates = {}
     for name in claims:
-        offer = F.col(_offer_of(name))
-        mark = F.col(_mark_of(name)) if _mark_of(name) in records.columns else F.lit(None)
+        offer = _offer_of(name)
+        mark = _mark_of(name) if _mark_of(name) in records.columns else "NULL"
         if name in conditional_fields(specs):
-            mark = F.coalesce(mark, F.when(~is_blank(name), _claim(_STORED, F.lit(0), F.lit(0))))
-        wins = offer["claim"].isNotNull() & (mark.isNull() | (offer["claim"] > mark))
-        updates[name] = F.when(wins, offer["value"]).otherwise(F.col(name))
-        updates[_mark_of(name)] = F.when(wins, offer["claim"]).otherwise(mark)
+            mark = f"coalesce({mark}, IF({sql.is_blank(name)}, NULL, {_claim(_STORED, '0', '0L')}))"
+        wins = f"{offer}.claim IS NOT NULL AND coalesce({offer}.claim > {mark}, true)"
+        updates[name] = F.expr(f"IF({wins}, {offer}.value, {name})")
+        updates[_mark_of(name)] = F.expr(f"IF({wins}, {offer}.claim, {mark})")
 
-    merged = lookup(targets, offers, [CODE], "left", spread_by=[RECORD_ID]).withColumns(updates)
+    merged = join_offers(layout.pack(records), offers, "stream").withColumns(updates)
     return layout.unpack(
         merged, bookkeeping_columns([*records.columns, ORIGIN, *map(_mark_of, claims)])
     )
@@ -66,26 +61,23 @@ def _mark_of(name: str) -> str:
     return f"_mark_{name.lstrip('_')}"
 
 
-def _position_in(spec: SourceSpec) -> Column:
-    return F.when(F.col("source") == spec.name, F.struct(*LINE_ORDER))
+def _position_in(spec: SourceSpec) -> str:
+    return f"IF(source = {sql.literal(spec.name)}, {sql.struct(LINE_ORDER)}, NULL)"
 
 
-def _claim(strength: int, day: Column, line: Column) -> Column:
-    return F.struct(
-        F.lit(strength).alias("strength"), day.alias("day"), line.cast("long").alias("line")
-    )
+def _claim(strength: int, day: str, line: str) -> str:
+    return f"struct({strength} AS strength, {day} AS day, {line} AS line)"
 
 
-def _claim_of_line(name: str, specs: Collection[SourceSpec]) -> Column:
+def _claim_of_line(name: str, specs: Collection[SourceSpec]) -> str:
     """Later lines override more strongly; among gap fillers the order is reversed."""
-    day, line = F.unix_date("file_date"), F.col("line_id")
     by_rule = {
-        Rule.OVERRIDE_UNLESS_BLANK: _claim(_OVERRIDES, day, line),
-        Rule.FILL_GAP: _claim(_FILLS_A_GAP, F.bitwise_not(day), F.bitwise_not(line)),
+        Rule.OVERRIDE_UNLESS_BLANK: _claim(_OVERRIDES, "unix_date(file_date)", "line_id"),
+        Rule.FILL_GAP: _claim(_FILLS_A_GAP, "~unix_date(file_date)", "~line_id"),
     }
-    of_source = (
-        F.when(F.col("source") == spec.name, by_rule[spec.rule(name)])
+    cases = " ".join(
+        f"WHEN source = {sql.literal(spec.name)} THEN {by_rule[spec.rule(name)]}"
         for spec in specs
         if name in spec.conditional
     )
-    return F.when(~is_blank(name), F.coalesce(*of_source))
+    return f"CASE WHEN {sql.is_blank(name)} THEN NULL {cases} END"

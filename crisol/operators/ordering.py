@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crisol.functions import sql
-from crisol.operators.skew import shuffle_join
-from crisol.sources.workspace import checkpoint, checkpoint_and_count
-
-MAX_BROADCAST_BLOCKS = 200_000
+from crisol.operators.skew import lookup
+from crisol.sources.workspace import checkpoint, checkpoint_measured
 
 
 def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -52,15 +50,15 @@ def number_blocks(
     )
     up_to_here = Window.partitionBy(*within).orderBy("_block")
     rows_before = F.sum("_size").over(up_to_here) - F.col("_size")
-    blocks, n_blocks = checkpoint_and_count(
+    blocks = checkpoint_measured(
         placed.groupBy(*within, "_block")
         .agg(F.count("*").alias("_size"), F.min("_place").alias("_start"))
         .select(*within, "_block", "_start", rows_before.alias("_before"))
     )
-    if n_blocks <= MAX_BROADCAST_BLOCKS:
-        located = placed.join(F.broadcast(blocks), [*within, "_block"])
-    else:
-        located = shuffle_join(placed, blocks, [*within, "_block"])
+    on = [*within, "_block"]
+    located = lookup(
+        placed, blocks.rows, on, "inner", spread_by=["_place"], table_bytes=blocks.n_bytes
+    )
     added = {name: F.expr("_before + _place - _start + 1")}
     if mark_first_as:
         added[mark_first_as] = F.expr("_place = _start")

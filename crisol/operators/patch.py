@@ -1,8 +1,11 @@
-"""Upserting field by field, so that sparse lines add to a record instead of replacing it."""
+"""Upserting field by field, so that sparse lines add to a record instead of replacing it.
+
+Every survivorship rule is associative. So a code's lines are first folded into one *patch*, and
+each of its records then meets that patch instead of all the lines.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +14,17 @@ from crisol.fields import CODE, LINE_ORDER, ORIGIN, RECORD_ID, bookkeeping_colum
 from crisol.functions import sql
 from crisol.functions.survivorship import Rule
 from crisol.functions.values import surrogate_id
+from crisol.operators.code_set import CodeSet
 from crisol.operators.conform import require_fields
-from crisol.operators.extracts import code, stack, union_all
-from crisol.operators.skew import lookup, shuffle_join
+from crisol.operators.extracts import code, union_all
+from crisol.operators.skew import lookup
+from crisol.session import ROWS_PER_SALT
+from crisol.sources.workspace import checkpoint_measured
 from crisol.specs import GOLDEN_FIELDS, Extracts, SourceSpec
 
+# A code with more lines than this loses those without effect before they are gathered.
+MAX_GATHERED_LINES = 1_000
+
 
 @dataclass(frozen=True)
 class PatchPolicy:
@@ -28,11 +37,23 @@ class PatchPolicy:
         return self.rules.get(name, self.default)
 
 
-def with_new_codes(records: DataFrame, codes: DataFrame, origin: str) -> DataFrame:
-    """The records, and one record without fields for each of the distinct codes that they lack."""
-    unknown = shuffle_join(codes, records.select(code()).distinct(), [CODE], "left_anti")
-    identity = {RECORD_ID: surrogate_id(F.lit(origin), CODE), ORIGIN: F.lit(origin)}
-    return union_all([records.withColumn(CODE, code()), unknown.withColumns(identity)])
+@dataclass(frozen=True)
+class _Block:
+    """The fields of one source that are under one rule. They travel as one array."""
+
+    spec: SourceSpec
+    rule: Rule
+    fields: tuple[str, ...]
+
+    @property
+    def name(self) -> str:
+        return f"_{self.spec.name}_{self.rule.value}"
+
+    def packed(self, columns: list[str]) -> str:
+        return sql.array(sql.quoted(name) if name in columns else "''" for name in self.fields)
+
+    def survivors(self, old: str, new: str) -> str:
+        return f"zip_with({old}, {new}, (old, new) -> {self.rule.survivor('old', 'new')})"
 
 
 def patch_records(records: DataFrame, extracts: Extracts, policy: PatchPolicy) -> DataFrame:
@@ -40,45 +61,109 @@ def patch_records(records: DataFrame, extracts: Extracts, policy: PatchPolicy) -
 
     Only delivered fields are patched, and an unknown code gets exactly one record.
     """
-    patches = reduce(
-        lambda a, b: shuffle_join(a, b, [CODE], "full"),
-        (_patches(lines, spec, policy) for spec, lines in extracts.items()),
+    blocks = [
+        _Block(spec, rule, fields)
+        for spec in extracts
+        for rule in Rule
+        if (fields := tuple(name for name in spec.copied if policy.rule(name) is rule))
+    ]
+    own = record_fields(records.columns)
+    values = dict.fromkeys(GOLDEN_FIELDS, "''") | {name: sql.quoted(name) for name in own}
+    packed, patched = {}, {}
+    for block in blocks:
+        stored = f"_stored{block.name}"
+        before = f"coalesce({stored}, array_repeat('', {len(block.fields)}))"
+        packed[stored] = F.expr(block.packed(own))
+        patched[stored] = F.expr(f"coalesce({block.survivors(before, block.name)}, {stored})")
+        values |= {name: f"{stored}[{index}]" for index, name in enumerate(block.fields)}
+
+    targets = records.withColumns(packed).drop(*(name for block in blocks for name in block.fields))
+    return (
+        join_offers(targets, _patches(extracts, blocks), "patch")
+        .withColumns(patched)
+        .selectExpr(
+            *bookkeeping_columns([*records.columns, ORIGIN]),
+            *(f"{sql.text(value)} AS {sql.quoted(name)}" for name, value in values.items()),
+        )
     )
-    targets = with_new_codes(records, stack(extracts, code()).select(CODE).distinct(), "patch")
-
-    values = dict.fromkeys(GOLDEN_FIELDS, "''")
-    values |= {name: sql.text(sql.quoted(name)) for name in record_fields(targets.columns)}
-    for spec in extracts:
-        for index, name in enumerate(spec.copied):
-            old, new = values.get(name, "''"), f"{_patch_of(spec)}[{index}]"
-            values[name] = f"coalesce({policy.rule(name).survivor(old, new)}, {old})"
-    return lookup(targets, patches, [CODE], "left", spread_by=[RECORD_ID]).selectExpr(
-        *bookkeeping_columns(targets.columns),
-        *(f"{value} AS {sql.quoted(name)}" for name, value in values.items()),
+
+
+def join_offers(records: DataFrame, offers: DataFrame, origin: str) -> DataFrame:
+    """Each record with the one row that its code has in ``offers``, if any.
+
+    An offered code without records gets one record without fields, which names ``origin``.
+    """
+    is_new = F.col(RECORD_ID).isNull()
+    own_origin = F.col(ORIGIN) if ORIGIN in records.columns else None
+    joined = lookup(records.withColumn(CODE, code()), offers, [CODE], "full", spread_by=[RECORD_ID])
+    return joined.withColumns(
+        {
+            RECORD_ID: F.coalesce(RECORD_ID, surrogate_id(F.lit(origin), CODE)),
+            ORIGIN: F.when(is_new, origin).otherwise(own_origin),
+        }
     )
 
 
-def _patch_of(spec: SourceSpec) -> str:
-    return f"_{spec.name}_patch"
+def _patches(extracts: Extracts, blocks: list[_Block]) -> DataFrame:
+    """Per code, each block with the effect of all its lines; null if its source sent none."""
+    lines = []
+    for spec, rows in extracts.items():
+        require_fields(rows, spec)
+        own = (f"{it.packed(spec.copied)} AS {it.name}" for it in blocks if it.spec is spec)
+        position = f"{sql.struct(LINE_ORDER)} AS _line"
+        lines.append(rows.selectExpr(f"{sql.text(CODE)} AS {CODE}", position, *own))
 
+    def gathered(block: _Block) -> str:
+        line = f"IF({block.name} IS NULL, NULL, struct(_line, {block.name} AS block))"
+        return f"sort_array(collect_list({line})).block AS {block.name}"
+
+    def folded(block: _Block) -> str:
+        step = f"(so_far, line) -> {block.survivors('so_far', 'line')}"
+        later = f"slice({block.name}, 2, size({block.name}))"
+        return f"aggregate({later}, get({block.name}, 0), {step}) AS {block.name}"
 
-def _patches(lines: DataFrame, spec: SourceSpec, policy: PatchPolicy) -> DataFrame:
-    """Per code, an array with the one value per field that has the effect of all its lines."""
-    require_fields(lines, spec)
-    deciding = (_deciding_value(sql.quoted(name), policy.rule(name)) for name in spec.copied)
     return (
-        lines.withColumn("_line", F.struct(*LINE_ORDER))
-        .groupBy(code())
-        .agg(F.expr(sql.array(deciding)).alias(_patch_of(spec)))
+        _without_idle_lines(union_all(lines), blocks)
+        .repartition(CODE)
+        .groupBy(CODE)
+        .agg(*(F.expr(gathered(block)) for block in blocks))
+        .selectExpr(CODE, *map(folded, blocks))
     )
 
 
-def _deciding_value(value: str, rule: Rule) -> str:
-    last = f"max_by({sql.text(value)}, _line)"
-    line_if_present = f"IF({sql.is_blank(value)}, NULL, _line)"
-    return {
-        Rule.REPLACE: last,
-        Rule.KEEP: "CAST(NULL AS STRING)",
-        Rule.FILL_GAP: f"coalesce(min_by({value}, {line_if_present}), {last})",
-        Rule.OVERRIDE_UNLESS_BLANK: f"max_by({value}, {line_if_present})",
-    }[rule]
+def _without_idle_lines(lines: DataFrame, blocks: list[_Block]) -> DataFrame:
+    """Reduce each hot code to a few hundred lines that give the same patch as all of them.
+
+    Under any rule, a field is decided by the first or the last line in which it is blank or not.
+    """
+    limit = min(MAX_GATHERED_LINES, ROWS_PER_SALT.of(lines.sparkSession))
+    hot = CodeSet(lines.groupBy(CODE).count().where(F.col("count") > limit))
+    if not hot.n_codes:
+        return lines
+    every_block = sql.array(block.name for block in blocks)
+    cell = [CODE, "block_no", "pos", "is_blank"]
+    first_and_last = sql.array(
+        f"{end}(struct(file_date, {end}_id AS line_id))" for end in ("min", "max")
+    )
+    deciding = checkpoint_measured(
+        hot.rows_within(lines, "_line")
+        .selectExpr(CODE, "_line", f"posexplode({every_block}) AS (block_no, block)")
+        .selectExpr(CODE, "_line", "block_no", "posexplode(block)")
+        .withColumn("is_blank", F.expr(sql.is_blank("col")))
+        # Days are reduced first because plain numbers, unlike structs, are aggregated unsorted.
+        .groupBy(*cell, "_line.file_date")
+        .agg(*(F.expr(f"{end}(_line.line_id) AS {end}_id") for end in ("min", "max")))
+        .groupBy(*cell)
+        .agg(F.expr(f"explode({first_and_last}) AS _line"))
+        .select(CODE, "_line")
+        .distinct()
+    )
+    kept = lookup(
+        lines,
+        deciding.rows,
+        [CODE, "_line"],
+        "left_semi",
+        spread_by=["_line"],
+        table_bytes=deciding.n_bytes,
+    )
+    return hot.rows_outside(lines, "_line").unionByName(kept)

@@ -1,5 +1,8 @@
 """The quality of the golden records: gaps, spread of values, barcodes and measures."""
 
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from crisol.functions import sql
 from crisol.functions.codes import barcode_status
 from crisol.functions.measures import MEASURES
 from crisol.functions.values import is_blank, names_of, text, unless_blank
-from crisol.operators.extracts import code
+from crisol.operators.extracts import FIELDS_PER_SCAN, code, union_all
 from crisol.operators.ordering import commonest
 from crisol.operators.skew import lookup
 
@@ -23,14 +26,19 @@ COMPLETENESS_FIELDS = {
 
 def field_profile(records: DataFrame) -> DataFrame:
     """Per field: its gaps, and the number, width and commonest of its real values."""
+
+    def value_counts(fields: Sequence[str]) -> DataFrame:
+        name = f"{sql.array(map(sql.literal, fields))}[pos] AS field_name"
+        cells = records.selectExpr(f"posexplode({sql.array(map(sql.quoted, fields))})")
+        return cells.groupBy("pos", "col").count().selectExpr(name, "col AS value", "count AS n")
+
     names = record_fields(records.columns)
-    counted = (
-        records.selectExpr(f"posexplode({sql.array(map(sql.quoted, names))}) AS (pos, value)")
-        .groupBy("pos", "value")
-        .agg(F.count("*").alias("n"))
-        .withColumn("real", unless_blank("value"))
+    every_field = records.sparkSession.range(1, numPartitions=1).select(
+        F.explode(names_of(names)).alias("field_name"), F.lit(0).alias("n")
     )
-    profile = counted.groupBy("pos").agg(
+    counted = union_all([every_field, *map(value_counts, batched(names, FIELDS_PER_SCAN))])
+    per_field = counted.withColumn("real", unless_blank("value")).groupBy("field_name")
+    return per_field.agg(
         F.expr("sum(IF(value IS NULL, n, 0)) AS n_null"),
         F.expr("sum(IF(value = '', n, 0)) AS n_empty"),
         F.expr("sum(IF(value = 'NA', n, 0)) AS n_na"),
@@ -39,7 +47,6 @@ def field_profile(records: DataFrame) -> DataFrame:
         commonest(F.col("real"), F.col("n")).alias("top_value"),
         F.expr("max(IF(real IS NULL, 0, n)) AS top_count"),
     )
-    return profile.select(names_of(names)[F.col("pos")].alias("field_name"), *profile.columns[1:])
 
 
 def completeness(records: DataFrame) -> DataFrame:

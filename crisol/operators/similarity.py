@@ -1,7 +1,12 @@
 """All pairs of texts within two edits of each other, without comparing all pairs.
 
-Each text gets signatures such that two texts within two edits always share one, while texts that
-share one are nearly equal. Only those are compared. Nothing is sampled or capped.
+Cut the shorter text of a pair into five segments: two edits leave three of them intact, and the
+longer text has these at nearly the same places. So a text enters one *bucket* for each way to
+leave out two segments, and only texts in the same bucket are compared.
+
+Texts with much in common crowd into the same buckets. What they leave out there, their *rest*, is
+again within two edits for a close pair, so a crowded bucket is split by the same method, as often
+as it takes. Nothing is sampled or capped.
 """
 
 from itertools import combinations
@@ -10,87 +15,119 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crisol.functions import sql
-from crisol.operators.skew import pair_up
-from crisol.sources.workspace import checkpoint_and_count
+from crisol.operators.extracts import union_all
+from crisol.operators.skew import lookup, pair_up
+from crisol.sources.workspace import checkpoint, checkpoint_measured
 
 MAX_EDITS = 2
+SEGMENTS = 5
 
-# Up to this length a text is signed with all its deletions, whose number grows quadratically.
-SHORT_TEXT = 64
-# A longer text is cut into this many segments, and gets a fixed number of signatures.
-SEGMENTS = 12
+# Comparing a text with this many others costs about as much as splitting their bucket.
+CROWDED_BUCKET = 100
 
 
-def close_pairs(texts: DataFrame) -> DataFrame:
-    """The pairs ``text_a`` < ``text_b`` of one ``block`` with a ``distance`` of one or two.
+def close_pairs(texts: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
+    """The pairs of rows ``a`` and ``b`` of one ``block`` at a ``distance`` of one or two edits.
 
-    ``texts`` has the columns ``block`` and ``text``, and no row twice.
+    ``texts`` has no ``text`` twice in a ``block``, and may have further columns. ``a`` and ``b``
+    are structs of the text and those columns, and ``a`` has the lesser text.
     """
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    is_long = f"length(text) > {SHORT_TEXT}"
-    texts, n_long = checkpoint_and_count(
-        texts.select("block", "text").repartition(cores, "block", "text"), where=is_long
+    row = F.struct("text", *texts.drop("block", "text").columns)
+    entries = _in_small_buckets(texts.select("block", row.alias("row")), crowded_bucket)
+    compared = pair_up(
+        entries.where("is_cut").selectExpr("bucket", "block", "row AS one"),
+        entries.selectExpr("bucket", "block", "row AS other"),
+        ["bucket", "block"],
+        spread_left_by=["one.text"],
+        spread_right_by=["other.text"],
     )
-    # A pair is found by the scheme of its shorter text, so the two ranges overlap.
-    deletions = _deletions(texts.where(f"length(text) <= {SHORT_TEXT + MAX_EDITS}"))
-    candidates = _sharing_a_signature(deletions, deletions).where("one < other")
-    if n_long:
-        long_texts = texts.where(is_long)
-        candidates = candidates.unionByName(
-            _sharing_a_signature(_masks(long_texts, 0), _masks(long_texts, MAX_EDITS))
-        )
     return (
-        candidates.selectExpr("block", "least(one, other) AS text_a", "greatest(one, other) AS text_b")
-        .distinct()
-        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
+        compared.withColumn("distance", F.levenshtein("one.text", "other.text", MAX_EDITS))
         .where("distance > 0")
+        .selectExpr("block", "least(one, other) AS a", "greatest(one, other) AS b", "distance")
+        .distinct()
     )
 
 
-def _sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
-    return pair_up(
-        left.withColumnRenamed("text", "one"),
-        right.withColumnRenamed("text", "other"),
-        ["signature", "block"],
-        spread_left_by=["one"],
-        spread_right_by=["other"],
+def _in_small_buckets(rows: DataFrame, crowded_bucket: int) -> DataFrame:
+    """An entry for every row and bucket.
+
+    A text looks for partners that are shorter by a ``growth`` of up to two characters. ``is_cut``
+    marks the entries in which it stands as that partner, the text whose segments are meant.
+    """
+    unsplit = (
+        _spread_out(rows, "row.text")
+        .selectExpr("*", f"explode(sequence(0, least({MAX_EDITS}, length(row.text)))) AS growth")
+        .selectExpr(
+            "*",
+            "growth = 0 AS is_cut",
+            "row.text AS rest",
+            "xxhash64(block, length(row.text) - growth) AS bucket",
+        )
     )
+    settled = []
+    while True:
+        entries = _split_buckets(unsplit)
+        # Texts that differ in a rest of two characters are all close, so splitting ends there.
+        sizes = entries.where(f"is_cut AND length(rest) > {MAX_EDITS}").groupBy("bucket").count()
+        crowded = checkpoint_measured(sizes.where(F.col("count") > crowded_bucket))
+        if not crowded.n_counted:
+            return union_all([*settled, entries])
+        marked = lookup(
+            entries, crowded.rows, ["bucket"], "left", spread_by=["rest"], table_bytes=crowded.n_bytes
+        )
+        settled.append(marked.where("count IS NULL"))
+        unsplit = _spread_out(marked.where("count IS NOT NULL"), "bucket", "rest")
 
 
-def _deletions(texts: DataFrame) -> DataFrame:
-    """Every way to delete up to two characters; a position past the end deletes none."""
-    remainder = "concat(left(text, i - 1), substr(text, i + 1, j - i - 1), substr(text, j + 1))"
-    return (
-        texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
-        .selectExpr("*", "explode(sequence(i + 1, greatest(i, length(text)) + 1)) AS j")
-        .selectExpr("block", "text", f"xxhash64({remainder}) AS signature")
-    )
+def _spread_out(rows: DataFrame, *by: str) -> DataFrame:
+    """Rows that are about to multiply, stored in at least as many partitions as there are cores."""
+    spark = rows.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return checkpoint(rows.repartition(max(usual, spark.sparkContext.defaultParallelism), *by))
 
 
-def _masks(texts: DataFrame, max_growth: int) -> DataFrame:
-    """Every way to leave out two segments, since two edits leave the others intact.
+def _split_buckets(entries: DataFrame) -> DataFrame:
+    """Replace each entry by one for every way to leave the segments ``i`` and ``j`` out of its rest.
 
-    The segments are those of a text that is up to ``max_growth`` characters shorter. What precedes
-    the first gap is then in place, what follows the second has moved by the growth, and what lies
-    between has moved by the effect of one edit.
+    What precedes the first gap is in place, what follows the second has moved by the growth, and
+    what lies between has moved by ``shift``, the effect of one edit.
     """
-    shifts = (-1, 0, 1) if max_growth else (0,)
-    gaps = sql.array(f"struct({i} AS i, {j} AS j)" for i, j in combinations(range(SEGMENTS), 2))
-    moves = sql.array(
-        f"struct({growth} AS growth, {shift} AS shift)"
-        for growth in range(max_growth + 1)
-        for shift in shifts
-        if abs(growth - shift) <= 1
-    )
 
     def cut(segment: str) -> str:
-        return f"int(({segment}) * size DIV {SEGMENTS})"
+        return f"int(({segment}) * bigint(length(rest) - growth) DIV {SEGMENTS})"
 
-    head = f"left(text, {cut('i')})"
-    middle = f"substr(text, {cut('i + 1')} + shift + 1, {cut('j')} - {cut('i + 1')})"
-    tail = f"substr(text, {cut('j + 1')} + growth + 1)"
+    def piece(start: str, end: str) -> str:
+        return f"substr(rest, {start} + 1, {end} - {start})"
+
+    intact = f"left(rest, gap), {piece('middle', 'second_gap')}, substr(rest, tail + 1)"
+    gaps_by_growth = sql.array(map(_gaps, range(MAX_EDITS + 1)))
     return (
-        texts.selectExpr("*", f"inline({moves})")
-        .selectExpr("*", "bigint(length(text) - growth) AS size", f"inline({gaps})")
-        .selectExpr("block", "text", f"xxhash64(size, i, j, {head}, {middle}, {tail}) AS signature")
+        entries.selectExpr("*", f"inline({gaps_by_growth}[growth])")
+        .selectExpr(
+            "*",
+            f"{cut('i')} AS gap",
+            f"{cut('i + 1')} + shift AS middle",
+            f"{cut('j')} + shift AS second_gap",
+            f"{cut('j + 1')} + growth AS tail",
+        )
+        .where("gap <= middle AND second_gap <= tail")
+        .selectExpr(
+            "block",
+            "row",
+            "growth",
+            "is_cut AND shift = 0 AS is_cut",
+            f"concat({piece('gap', 'middle')}, {piece('second_gap', 'tail')}) AS rest",
+            f"xxhash64(bucket, i, j, {intact}) AS bucket",
+        )
+    )
+
+
+def _gaps(growth: int) -> str:
+    """SQL for the pairs of segments with their shifts. Nothing can shift between neighbours."""
+    shifts = [shift for shift in (0, 1, -1) if abs(growth - shift) <= 1]
+    return sql.array(
+        f"struct({i} AS i, {j} AS j, {shift} AS shift)"
+        for i, j in combinations(range(SEGMENTS), 2)
+        for shift in (shifts if j > i + 1 else shifts[:1])
     )

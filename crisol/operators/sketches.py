@@ -1,14 +1,15 @@
 """Estimates from summaries that every task builds on its own and that merge cheaply."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crisol.fields import CODE
 from crisol.functions import sql
-from crisol.operators.extracts import code, field_names, stack, union_all
-from crisol.specs import Extracts, SourceSpec
+from crisol.operators.extracts import code, per_field, stack, union_all
+from crisol.specs import Extracts
 
 # Sketches of 2**14 entries have a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -23,18 +24,18 @@ GOLDEN_SET = "golden"
 def field_cardinality(extracts: Extracts) -> DataFrame:
     """Per source and field, its non-empty values and a HyperLogLog estimate of the distinct."""
 
-    def per_field(spec: SourceSpec) -> Column:
-        estimates = (
+    def estimate(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+        estimates = sql.array(
             f"struct({sql.literal(name)} AS field_name, "
-            f"count_if({sql.quoted(name)} <> '') AS n_values, "
+            f"count(IF({sql.quoted(name)} <> '', 1, NULL)) AS n_values, "
             # The sketch itself skips null and empty strings.
             f"hll_sketch_estimate(hll_sketch_agg({sql.quoted(name)}, {SKETCH_BITS})) "
             "AS est_distinct)"
-            for name in spec.fields
+            for name in fields
         )
-        return F.expr(sql.array(estimates)).alias("per_field")
+        return lines.selectExpr(f"inline({estimates})")
 
-    return stack(extracts, per_field).select("source", F.inline("per_field"))
+    return per_field(extracts, estimate)
 
 
 def width_quantiles(extracts: Extracts) -> DataFrame:
@@ -43,24 +44,22 @@ def width_quantiles(extracts: Extracts) -> DataFrame:
     Lengths take few distinct values, so their histogram is as small as a quantile sketch would be.
     """
 
-    def lengths(spec: SourceSpec) -> Column:
-        return F.posexplode(
-            F.expr(sql.array(f"octet_length({sql.quoted(name)})" for name in spec.fields))
-        )
+    def histogram(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+        lengths = sql.array(f"octet_length({sql.quoted(name)})" for name in fields)
+        name = f"{sql.array(map(sql.literal, fields))}[pos] AS field_name"
+        cells = lines.selectExpr(f"posexplode({lengths}) AS (pos, n_bytes)").where("n_bytes > 0")
+        return cells.groupBy("pos", "n_bytes").count().selectExpr(name, "n_bytes", "count")
 
-    of_field = Window.partitionBy("source", "pos")
-    quantiles = (
-        stack(extracts, lengths)
-        .where("col > 0")
-        .groupBy("source", "pos", F.col("col").alias("n_bytes"))
-        .count()
+    of_field = Window.partitionBy("source", "field_name")
+    return (
+        per_field(extracts, histogram)
         .withColumns(
             {
                 "up_to": F.sum("count").over(of_field.orderBy("n_bytes")),
                 "total": F.sum("count").over(of_field),
             }
         )
-        .groupBy("source", "pos")
+        .groupBy("source", "field_name")
         .agg(
             F.sum("count").alias("n_values"),
             F.max("n_bytes").alias("max_bytes"),
@@ -70,8 +69,6 @@ def width_quantiles(extracts: Extracts) -> DataFrame:
             ),
         )
     )
-    name = field_names(extracts)[F.col("pos")].alias("field_name")
-    return quantiles.select("source", name, *quantiles.columns[2:])
 
 
 def hot_codes(extracts: Extracts, share: float = 0.01) -> DataFrame:

@@ -10,9 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crisol.functions import sql
+from crisol.functions.values import row_bytes
 from crisol.session import BROADCAST_BYTES, ROWS_PER_SALT
-from crisol.sources.workspace import checkpoint_and_sum
 
 # Bounds the list of hot keys. A key that misses the list holds less than a ten-thousandth of the
 # rows and is joined without salt.
@@ -26,7 +25,13 @@ SALTS = "_salts"
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str]
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    *,
+    spread_by: Sequence[str],
+    table_bytes: int | None = None,
 ) -> DataFrame:
     """Join rows that may be skewed to a table that has few rows per key.
 
@@ -39,10 +44,15 @@ def lookup(
         how: ``inner``, ``left``, ``left_semi``, ``left_anti``, or ``full`` if no key is null.
         spread_by: Columns of ``rows`` that differ among the rows of a key. Salts are hashed from
             them rather than drawn, so a retried task sends every row where it went before.
+        table_bytes: A measured bound on the table's size. If that is within the limit, the table
+            is broadcast and the rows are not shuffled at all.
     """
     if how not in ("inner", "left", "left_semi", "left_anti", "full"):
         raise ValueError(f"a {how} join cannot be salted")
-    hot = _hot_keys(rows, on, ROWS_PER_SALT.of(rows.sparkSession))
+    spark = rows.sparkSession
+    if how != "full" and table_bytes is not None and table_bytes <= BROADCAST_BYTES.of(spark):
+        return rows.join(F.broadcast(table), list(on), how)
+    hot = _hot_keys(rows, on, ROWS_PER_SALT.of(spark))
     if hot is None:
         return shuffle_join(rows, table, on, how)
     left = _salted(rows, on, hot, one_salt(spread_by).alias("_salt"), F.lit(True).alias("_met"))
@@ -53,17 +63,9 @@ def lookup(
     return joined.drop("_salt", "_met", "_copies")
 
 
-def broadcast_or_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str]
-) -> DataFrame:
-    """A ``lookup`` of wide rows in a narrow table, which spares them the shuffle if it can.
-
-    The table is computed and measured first, and broadcast only if it is within the limit.
-    """
-    table, n_bytes = checkpoint_and_sum(table, row_bytes(table.columns))
-    if n_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
-        return rows.join(F.broadcast(table), list(on), how)
-    return lookup(rows, table, on, how, spread_by=spread_by)
+def bytes_of(rows: DataFrame) -> int:
+    """What stored rows take up at most in a broadcast."""
+    return rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0
 
 
 def pair_up(
@@ -122,12 +124,6 @@ def every_salt() -> Column:
     return F.expr(f"explode(sequence(0, coalesce({SALTS}, 1) - 1))")
 
 
-def row_bytes(columns: Sequence[str]) -> Column:
-    """What a row of these flat columns takes up at most in a broadcast."""
-    lengths = (f"octet_length({sql.text(f'string({sql.quoted(name)})')})" for name in columns)
-    return F.expr(" + ".join([str(16 * (len(columns) + 1)), *lengths]))
-
-
 def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame | None:
     counted = rows.groupBy(*(F.col(name).alias(_hot(name)) for name in on)).count()
     return hottest(counted.select("*", salts_for(F.col("count"), rows_per_salt)), rows_per_salt)

@@ -9,24 +9,20 @@ each other, so what a series of files does can be told code by code:
 """
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crisol.fields import CODE, ORIGIN, RECORD_ID
 from crisol.functions.values import surrogate_id
 from crisol.operators.extracts import union_all
-from crisol.operators.skew import SALTS, hottest, one_salt, row_bytes, salts_for
-from crisol.session import BROADCAST_BYTES, ROWS_PER_SALT
+from crisol.operators.skew import SALTS, hottest, one_salt, salts_for
+from crisol.session import ROWS_PER_SALT
 from crisol.specs import SourceSpec
 
 TURN = "_turn"
 STORED_TURN = -(2**62)
 
-# Where files touch a smaller share of the records, a second scan is cheaper than shuffling all.
-SMALL_DELTA = 0.25
-
 _IS_UPDATE = "_is_update"
 
 
@@ -54,89 +50,48 @@ def records_with_updates(
     ``lines`` have ``source``, ``file_date``, ``line_id`` and their turn. An inserted line gets an
     ``_id`` and names its file in ``_origin``. Without updates a summary is null or empty.
     """
-    stored = stored.withColumn(TURN, F.lit(STORED_TURN))
-    census = _take_census(stored, lines)
-    untouched = []
-    if census.is_small_delta:
-        delivered = F.broadcast(lines.select(CODE).distinct())
-        untouched = [stored.join(delivered, CODE, "left_anti")]
-        stored = stored.join(delivered, CODE, "left_semi")
-
+    rows = union_all([stored.withColumn(TURN, F.lit(STORED_TURN)), lines])
     in_turn = Window.partitionBy(CODE, "_salt").orderBy(TURN, "line_id")
     all_turns = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_turn = F.coalesce("_first_turn", F.min(TURN).over(all_turns))
     ends_turn = ~F.lead(TURN).over(in_turn).eqNullSafe(F.col(TURN))
-    records = (
-        _spread(union_all([stored, lines]), census.hot_codes)
+    return (
+        _spread(rows)
         .withColumns({_IS_UPDATE: F.col(TURN) > first_turn, "_ends_turn": ends_turn})
         .where(f"_ends_turn OR NOT {_IS_UPDATE}")
         .withColumns({name: summary.over(all_turns) for name, summary in summaries.items()})
         .where(f"NOT {_IS_UPDATE}")
         .withColumns(_identity(stored))
     )
-    return union_all([records, *untouched])
 
 
-@dataclass(frozen=True)
-class _Census:
-    """What a pass over the codes alone tells about a load.
+def _spread(rows: DataFrame) -> DataFrame:
+    """The rows with a ``_salt``, and for hot codes with the ``_first_turn``.
 
-    Attributes:
-        hot_codes: Each with its ``_first_turn``, the ``_salts`` that its records need, and its
-            ``_last_lines`` by turn.
-        is_small_delta: Whether the delivered codes fit a broadcast and touch few of the records.
+    A hot code's records get one salt each, its updates get all of them, and its lines without
+    effect get none, so they never reach the shuffle. Finding the hot codes reads no other field.
     """
-
-    hot_codes: DataFrame | None
-    is_small_delta: bool
-
-
-def _take_census(stored: DataFrame, lines: DataFrame) -> _Census:
-    spark, totals = stored.sparkSession, Observation()
-    rows_per_salt = ROWS_PER_SALT.of(spark)
-    is_delivered = F.col("last_turn") > STORED_TURN
-    n_stored = F.when(F.col("_first_turn") == STORED_TURN, F.col("n_records"))
-    per_code = (
-        union_all([stored.select(CODE, TURN), lines.select(CODE, TURN, "line_id")])
+    rows_per_salt = ROWS_PER_SALT.of(rows.sparkSession)
+    hot_codes = hottest(rows.groupBy(CODE).count(), rows_per_salt)
+    if hot_codes is None:
+        return rows.selectExpr("*", "0 AS _salt", "bigint(NULL) AS _first_turn")
+    turns_of_hot_codes = (
+        rows.join(hot_codes, CODE)
         .groupBy(CODE, TURN)
-        .agg(F.expr("count(*) AS n"), F.expr("max(line_id) AS last_line"))
+        .agg(F.expr("count(*) AS n_rows"), F.expr("max(line_id) AS last_line"))
         .groupBy(CODE)
         .agg(
-            F.expr("sum(n) AS count"),
-            F.expr(f"min_by(n, {TURN}) AS n_records"),
             F.expr(f"min({TURN}) AS _first_turn"),
-            F.expr(f"max({TURN}) AS last_turn"),
             F.expr(f"map_from_entries(collect_list(struct({TURN}, last_line))) AS _last_lines"),
-        )
-        .observe(
-            totals,
-            F.sum(n_stored).alias("stored"),
-            F.sum(F.when(is_delivered, n_stored)).alias("touched"),
-            F.sum(F.when(is_delivered, row_bytes([CODE]))).alias("code_bytes"),
-        )
-        .select(
-            CODE, "count", "_first_turn", "_last_lines", salts_for(F.col("n_records"), rows_per_salt)
+            salts_for(F.min_by("n_rows", TURN), rows_per_salt),
         )
     )
-    hot_codes = hottest(per_code, rows_per_salt)
-    total = {name: value or 0 for name, value in totals.get.items()}
-    touches_few = total["touched"] < SMALL_DELTA * total["stored"]
-    return _Census(hot_codes, touches_few and total["code_bytes"] <= BROADCAST_BYTES.of(spark))
-
-
-def _spread(rows: DataFrame, hot_codes: DataFrame | None) -> DataFrame:
-    """The rows with a ``_salt``, and for hot codes with the ``_first_turn``.
-
-    A hot code's records get one salt each, its updates get all of them, and its lines without
-    effect get none, so they never reach the shuffle.
-    """
-    if hot_codes is None:
-        return rows.selectExpr("*", "0 AS _salt", "bigint(NULL) AS _first_turn")
     salts = F.when(
         F.expr(f"{SALTS} IS NULL OR {TURN} = _first_turn"),
         F.array(one_salt([RECORD_ID, "line_id"])),
     ).when(F.expr(f"line_id = _last_lines[{TURN}]"), F.expr(f"sequence(0, {SALTS} - 1)"))
-    return rows.join(hot_codes, CODE, "left").withColumn("_salt", F.explode(salts))
+    marked = rows.join(F.broadcast(turns_of_hot_codes), CODE, "left")
+    return marked.withColumn("_salt", F.explode(salts))
 
 
 def _identity(stored: DataFrame) -> dict[str, Column]:

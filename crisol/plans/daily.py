@@ -1,6 +1,7 @@
 """The daily job: from the sources' dated CSV files to the golden records and the warehouse."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping
 from datetime import date, timedelta
 
@@ -16,7 +17,7 @@ from crisol.plans.warehouse import merge_batch
 from crisol.session import concurrently
 from crisol.sources.daily_files import dated_path, read_daily_file
 from crisol.sources.filesystem import FileSystem
-from crisol.sources.versioned import VersionedTable
+from crisol.sources.product_table import ProductTable
 from crisol.specs import Extracts, SourceSpec, select_sources
 
 log = logging.getLogger(__name__)
@@ -35,8 +36,11 @@ def read_files(
         return read_daily_file(spark, spec, base, day, environment.csv_options)
 
     files = concurrently(spark, read, [(spec, day) for spec in specs for day in days])
-    found = {spec: [files[spec, day] for day in days if files[spec, day]] for spec in specs}
-    return {spec: union_all(lines) for spec, lines in found.items() if lines}
+    found = defaultdict(list)
+    for (spec, _), lines in files.items():
+        if lines is not None:
+            found[spec].append(lines)
+    return {spec: union_all(lines) for spec, lines in found.items()}
 
 
 def run_daily(
@@ -45,10 +49,10 @@ def run_daily(
     """Load one day's files, by default today's, and return the collection as it is stored then."""
     day = day or date.today()
     extracts = read_files(spark, environment, source, day, day)
-    store = VersionedTable(spark, environment.collection)
+    store = ProductTable(spark, environment.collection)
     if environment.warehouse:
         tables = {
-            spec: VersionedTable(spark, f"{environment.warehouse}/{spec.name}") for spec in extracts
+            spec: ProductTable(spark, f"{environment.warehouse}/{spec.name}") for spec in extracts
         }
         # A retry finds its batch merged; a file that was delivered anew is a new batch.
         paths = {spec: dated_path(environment.bases[spec.name], day) for spec in extracts}
@@ -64,7 +68,7 @@ def run_backfill(
 ) -> int:
     """Catch the collection up over a range of dates; return the number of files applied."""
     extracts = read_files(spark, environment, source, first, last)
-    store = VersionedTable(spark, environment.collection)
+    store = ProductTable(spark, environment.collection)
     return backfill(store, extracts, first, last) if extracts else 0
 
 
@@ -75,12 +79,12 @@ def run_patch(
     day = day or date.today()
     extracts = read_files(spark, environment, source, day, day)
     if extracts:
-        patch(VersionedTable(spark, environment.collection), extracts, environment.patch_policy)
+        patch(ProductTable(spark, environment.collection), extracts, environment.patch_policy)
 
 
 def load_both_sinks(
-    store: VersionedTable,
-    warehouse: Mapping[SourceSpec, VersionedTable],
+    store: ProductTable,
+    warehouse: Mapping[SourceSpec, ProductTable],
     extracts: Extracts,
     batch_ids: Mapping[SourceSpec, str],
 ) -> DataFrame:

@@ -14,7 +14,8 @@ from crisol.operators.ordering import last_per_group
 from crisol.operators.turns import TURN, turn
 from crisol.plans.master import load, stored_records
 from crisol.sources.drop_folder import DropFolder, DroppedFile, bind_cells, parse_extracts
-from crisol.sources.versioned import ROWS, VersionedTable
+from crisol.sources.product_table import ProductTable
+from crisol.sources.versioned import ROWS
 from crisol.specs import SOURCES
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,7 @@ def report_unusable(files: Iterable[DroppedFile]) -> None:
             log.warning("ignoring %s: it is not named <source>-<yyyyMMdd>.csv", file.file_name)
 
 
-def load_folder(store: VersionedTable, folder: DropFolder) -> list[DroppedFile]:
+def load_folder(store: ProductTable, folder: DropFolder) -> list[DroppedFile]:
     """Apply the folder's accepted files in the order of their dates; return all verdicts."""
     files = folder.inspect()
     report_unusable(files)
@@ -37,7 +38,7 @@ def load_folder(store: VersionedTable, folder: DropFolder) -> list[DroppedFile]:
     return files
 
 
-def adopt_new_fields(store: VersionedTable, folder: DropFolder) -> list[str]:
+def adopt_new_fields(store: ProductTable, folder: DropFolder) -> list[str]:
     """Widen the collection by the columns that accepted files have and it lacks; return them.
 
     A record takes each new field from its code's last line among the files that have the field.

@@ -11,48 +11,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crisol.fields import CODE, RECORD_ID
-from crisol.operators.extracts import between, code, delivered_files, only_files, union_all
+from crisol.operators.code_set import CodeSet
+from crisol.operators.conform import require_fields
+from crisol.operators.extracts import between, delivered_files, only_files, stack, union_all
 from crisol.operators.ledger import LEDGER_SCHEMA, extend_ledger
 from crisol.operators.patch import PatchPolicy, patch_records
-from crisol.operators.skew import lookup
 from crisol.operators.upsert import apply_files
-from crisol.sources.versioned import ROWS, Version, VersionedTable
+from crisol.sources.product_table import Change, ProductTable
+from crisol.sources.versioned import ROWS, Version
 from crisol.specs import Extracts, SourceSpec
 
 log = logging.getLogger(__name__)
 
 LEDGER = "ledger"
 
+EMPTY_COLLECTION = f"{RECORD_ID} string, {CODE} string"
 
-def stored_records(store: VersionedTable, version: Version | None = None) -> DataFrame:
+
+def stored_records(store: ProductTable, version: Version | None = None) -> DataFrame:
     """The records of a version, by default the latest. An absent collection is an empty one."""
-    return store.read(ROWS, version, if_absent=f"{RECORD_ID} string, {CODE} string")
+    return store.read(ROWS, version, if_absent=EMPTY_COLLECTION)
 
 
-def stored_ledger(store: VersionedTable, version: Version | None = None) -> DataFrame:
+def stored_ledger(store: ProductTable, version: Version | None = None) -> DataFrame:
     """One row for each time that a file was applied, up to a version."""
     return store.read(LEDGER, version, if_absent=LEDGER_SCHEMA)
 
 
-def stage_load(store: VersionedTable, extracts: Extracts, label: str | None = None) -> Version:
+def stage_load(store: ProductTable, extracts: Extracts, label: str | None = None) -> Version:
     """Write the collection and ledger as they are after the files, without publishing them."""
-    current = store.latest()
-    records = stored_records(store, current)
-    parts = {
-        ROWS: apply_files(records, extracts),
-        LEDGER: extend_ledger(stored_ledger(store, current), records, extracts),
-    }
-    return store.stage(parts, label)
+    records = _revise(store, extracts, lambda stored: apply_files(stored, extracts))
+    ledger = extend_ledger(stored_ledger(store), stored_records(store), extracts)
+    return store.stage({**records, LEDGER: ledger}, label)
+
+
+def _revise(store: ProductTable, extracts: Extracts, change: Change) -> dict[str, DataFrame]:
+    for spec, lines in extracts.items():
+        require_fields(lines, spec)
+    return store.revise(stack(extracts, CODE), change, EMPTY_COLLECTION)
 
 
-def load(store: VersionedTable, extracts: Extracts, label: str | None = None) -> None:
+def load(store: ProductTable, extracts: Extracts, label: str | None = None) -> None:
     """Apply the files as one new version, also those that have been applied before."""
     if extracts:
         store.publish(stage_load(store, extracts, label))
 
 
 def backfill(
-    store: VersionedTable,
+    store: ProductTable,
     extracts: Extracts,
     first: date | None = None,
     last: date | None = None,
@@ -89,29 +95,28 @@ def _log_missing_files(
 
 
 def retract_file(
-    store: VersionedTable, baseline: Version, extracts: Extracts, spec: SourceSpec, day: date
+    store: ProductTable, baseline: Version, extracts: Extracts, spec: SourceSpec, day: date
 ) -> None:
     """Publish the collection as it would be had one file never been applied.
 
     ``extracts`` are all files applied since ``baseline``, the withdrawn one included. Only the
     codes of that file are rebuilt; all other records are carried over as they are.
     """
-    is_withdrawn = F.col("file_date") == day
-    remaining = {**extracts, spec: extracts[spec].where(~is_withdrawn)}
-    affected = CodeSet.of(extracts[spec].where(is_withdrawn))
-    before = stored_records(store, baseline)
+    withdrawn = extracts[spec].where(F.col("file_date") == day)
+    remaining = {**extracts, spec: extracts[spec].where(F.col("file_date") != day)}
+    affected, before = CodeSet(withdrawn), stored_records(store, baseline)
     rebuilt = apply_files(
         affected.rows_within(before, RECORD_ID),
         {source: affected.rows_within(lines, "line_id") for source, lines in remaining.items()},
     )
-    store.commit(
-        {
-            ROWS: union_all([affected.rows_outside(stored_records(store), RECORD_ID), rebuilt]),
-            LEDGER: extend_ledger(stored_ledger(store, baseline), before, remaining),
-        }
-    )
+
+    def repair(stored: DataFrame) -> DataFrame:
+        return union_all([affected.rows_outside(stored, RECORD_ID), rebuilt])
+
+    ledger = extend_ledger(stored_ledger(store, baseline), before, remaining)
+    store.commit({**_revise(store, {spec: withdrawn}, repair), LEDGER: ledger})
 
 
-def patch(store: VersionedTable, extracts: Extracts, policy: PatchPolicy) -> None:
+def patch(store: ProductTable, extracts: Extracts, policy: PatchPolicy) -> None:
     """Apply the lines field by field under the configured rules, as one new version."""
-    store.commit({ROWS: patch_records(stored_records(store), extracts, policy)})
+    store.commit(_revise(store, extracts, lambda stored: patch_records(stored, extracts, policy)))

@@ -1,18 +1,26 @@
 """One published version of the collection per run date."""
 
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crisol.operators.extracts import delivered_files, only_files
-from crisol.plans.master import load, stored_records
-from crisol.sources.versioned import Version, VersionConflict, VersionedTable
+from crisol.operators.ledger import ledger_entries
+from crisol.operators.upsert import AS_OF, states_as_of
+from crisol.plans.master import LEDGER, stored_ledger, stored_records
+from crisol.sources.product_table import ProductTable
+from crisol.sources.versioned import ROWS, Version, VersionConflict
 from crisol.specs import Extracts
 
+# A pass holds all its updates of a code in one row, which bounds how many days it should cover.
+DAYS_PER_PASS = 14
+
 _LABEL_PREFIX = "snapshot-"
 
 
-def snapshots(store: VersionedTable) -> dict[date, Version]:
+def snapshots(store: ProductTable) -> dict[date, Version]:
     """The published snapshots by run date."""
     return {
         date.fromisoformat(version.label.removeprefix(_LABEL_PREFIX)): version
@@ -21,8 +29,8 @@ def snapshots(store: VersionedTable) -> dict[date, Version]:
     }
 
 
-def publish_snapshots(store: VersionedTable, extracts: Extracts) -> None:
-    """Apply the files day by day and publish the state after each day under its date.
+def publish_snapshots(store: ProductTable, extracts: Extracts) -> None:
+    """Publish, under each date that has files, the collection as it is after that date.
 
     A date that is not later than the newest snapshot is refused before anything is written.
     """
@@ -31,12 +39,23 @@ def publish_snapshots(store: VersionedTable, extracts: Extracts) -> None:
     newest = max(snapshots(store), default=None)
     if days and newest and days[0] <= newest:
         raise VersionConflict(f"{store.root} already has snapshots up to {newest}")
-    for day in days:
-        of_day = only_files(extracts, (file for file in files if file[0] == day))
-        load(store, of_day, label=f"{_LABEL_PREFIX}{day}")
+    for period in batched(days, DAYS_PER_PASS):
+        of_period = only_files(extracts, (file for file in files if file[0] in period))
+        for version in _stage_snapshots(store, of_period, list(period)):
+            store.publish(version)
+
+
+def _stage_snapshots(store: ProductTable, extracts: Extracts, days: list[date]) -> list[Version]:
+    """Write the snapshots of several days from one shuffle of the collection."""
+    records, ledger = stored_records(store), stored_ledger(store)
+    every_day = F.explode(F.lit(days))
+    entries = ledger_entries(ledger, records, extracts).withColumn(AS_OF, every_day)
+    ledgers = ledger.withColumn(AS_OF, every_day).unionByName(entries.where(f"file_date <= {AS_OF}"))
+    parts = {ROWS: states_as_of(records, extracts, days), LEDGER: ledgers}
+    return store.stage_series(parts, AS_OF, {day: f"{_LABEL_PREFIX}{day}" for day in days})
 
 
-def read_as_of(store: VersionedTable, day: date) -> DataFrame:
+def read_as_of(store: ProductTable, day: date) -> DataFrame:
     """The records of the newest snapshot that is not later than ``day``."""
     published = snapshots(store)
     run_date = max((run_date for run_date in published if run_date <= day), default=None)

@@ -7,20 +7,23 @@ from crisol.fields import CODE, RECORD_ID
 from crisol.operators import cleanup
 from crisol.plans.master import stored_records
 from crisol.sources.parquet import use_all_cores
-from crisol.sources.versioned import ROWS, VersionedTable
+from crisol.sources.product_table import ProductTable
+from crisol.sources.versioned import ROWS
 from crisol.sources.workspace import checkpoint
 
 RETIRED_IDS = "retired_ids"
 ARCHIVE = "archive"
 
 
-def consolidate(store: VersionedTable, duplicates: DataFrame | None = None) -> None:
+def consolidate(store: ProductTable, duplicates: DataFrame | None = None) -> None:
     """Merge each group of duplicates, by default the records of one code, into one survivor.
 
     The part ``retired_ids`` gains a row from each id that disappears to its ``survivor_id``.
     """
     records = stored_records(store)
-    duplicates = checkpoint(duplicates or cleanup.duplicates_by_code(records))
+    if duplicates is None:
+        duplicates = cleanup.duplicates_by_code(records)
+    duplicates = checkpoint(duplicates)
     retired = duplicates.where(F.col(RECORD_ID) != F.col("survivor_id"))
     store.commit(
         {
@@ -31,7 +34,7 @@ def consolidate(store: VersionedTable, duplicates: DataFrame | None = None) -> N
     )
 
 
-def purge(store: VersionedTable, erp_lines: DataFrame) -> DataFrame:
+def purge(store: ProductTable, erp_lines: DataFrame) -> DataFrame:
     """Move the records whose deletion is requested to the part ``archive``.
 
     Returns the decision on every record, and the ERP line behind it.
@@ -44,7 +47,7 @@ def purge(store: VersionedTable, erp_lines: DataFrame) -> DataFrame:
     return marked.selectExpr(RECORD_ID, CODE, "_purged AS purged", "_line_id AS line_id")
 
 
-def repair_derived_fields(store: VersionedTable) -> DataFrame:
+def repair_derived_fields(store: ProductTable) -> DataFrame:
     """Compute the derived fields of all records afresh; return the values that this changed."""
     records = stored_records(store)
     store.commit({ROWS: cleanup.recompute_derived_fields(use_all_cores(records))})

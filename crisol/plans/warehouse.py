@@ -1,6 +1,7 @@
 """Merging extracts into the warehouse, which keeps a raw copy of each source."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from crisol.operators.skew import shuffle_join
 from crisol.operators.widths import declare_widths
 from crisol.sources.handoff import write_handoff
 from crisol.sources.parquet import POSITION, use_all_cores, with_position
-from crisol.sources.versioned import ROWS, VersionedTable
+from crisol.sources.product_table import Change, ProductTable
 from crisol.sources.workspace import Workspace
 from crisol.specs import SourceSpec
 
@@ -27,31 +28,37 @@ def raw_fields(lines: DataFrame, spec: SourceSpec, *keep: str) -> DataFrame:
     return lines.selectExpr(*keep, *spec.fields)
 
 
-def merge_target(table: VersionedTable, batch: DataFrame) -> DataFrame:
-    """The rows that a batch is merged into, with their positions; none if the table is new."""
-    if table.latest() is None:
-        return batch.limit(0).withColumn(POSITION, F.lit(0).cast("long"))
-    target = table.read()
-    unshared = set(target.columns).symmetric_difference(batch.columns).difference(LINE_ORDER)
+def revise_table(
+    table: ProductTable, batch: DataFrame, spec: SourceSpec, merge: Change
+) -> dict[str, DataFrame]:
+    """The parts to stage so that the table reads as ``merge`` of its rows, with declared widths."""
+    require_same_columns(table, batch)
+    return table.revise(batch, lambda target: declare_widths(merge(target), spec), batch.schema)
+
+
+def require_same_columns(table: ProductTable, batch: DataFrame) -> None:
+    """Fail unless the table is new or has the fields of the batch and no others."""
+    stored = table.read(if_absent=batch.schema).columns
+    unshared = set(stored).symmetric_difference(batch.columns).difference(LINE_ORDER)
     if unshared:
         raise SchemaMismatch(f"batch and {table.root} differ in {', '.join(sorted(unshared))}")
-    return with_position(target)
 
 
 def fill_staging(
-    table: VersionedTable, lines: DataFrame, spec: SourceSpec, work: Workspace
-) -> DataFrame:
+    table: ProductTable, lines: DataFrame, spec: SourceSpec, work: Workspace
+) -> dict[str, DataFrame]:
     """Write the batch and its matches to work tables, and describe the merged table from them."""
-    batch = raw_fields(lines, spec)
-    target = merge_target(table, batch).drop(*LINE_ORDER)
-    batch = with_position(work.write_table("batch", use_all_cores(batch)))
-    matches = work.write_table("staging", matched_codes(target, batch))
-    merged = delete_insert(target, batch, matches, spread_by=[POSITION])
-    return declare_widths(merged.drop(POSITION), spec)
+    batch = work.write_table("batch", use_all_cores(raw_fields(lines, spec)))
+
+    def merge(target: DataFrame) -> DataFrame:
+        matches = work.write_table("staging", matched_codes(target, batch))
+        return delete_insert(target, with_position(batch), matches, spread_by=[POSITION])
+
+    return revise_table(table, batch, spec, merge)
 
 
 def merge_batch(
-    table: VersionedTable,
+    table: ProductTable,
     lines: DataFrame,
     spec: SourceSpec,
     batch_id: str,
@@ -67,25 +74,21 @@ def merge_batch(
         if table.find(batch_id):
             log.info("%s has been merged into %s before", batch_id, table.root)
             return False
-        table.commit({ROWS: fill_staging(table, lines, spec, work_tables)}, batch_id)
+        table.commit(fill_staging(table, lines, spec, work_tables), batch_id)
     return True
 
 
-def merge_latest(table: VersionedTable, lines: DataFrame, spec: SourceSpec) -> None:
+def merge_latest(table: ProductTable, lines: DataFrame, spec: SourceSpec) -> None:
     """Keep one current row per delivered code. This merge can be replayed at will.
 
     Lines without a code go, each once, to the table's part ``quarantine``.
     """
     batch = raw_fields(lines, spec, *LINE_ORDER)
-    merged = merge_latest_line(merge_target(table, batch), batch, spread_by=[POSITION])
+    merge = partial(merge_latest_line, lines=batch, spread_by=[POSITION])
+    merged = revise_table(table, batch, spec, merge)
     set_aside = table.read(QUARANTINE, if_absent=batch.schema)
     uncoded = shuffle_join(batch.where(F.col(CODE).isNull()), set_aside, LINE_ORDER, "left_anti")
-    table.commit(
-        {
-            ROWS: declare_widths(merged.drop(POSITION), spec),
-            QUARANTINE: set_aside.unionByName(uncoded),
-        }
-    )
+    table.commit({**merged, QUARANTINE: uncoded}, append=[QUARANTINE])
 
 
 def hand_off(lines: DataFrame, spec: SourceSpec, folder: str) -> None:

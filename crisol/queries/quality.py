@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisol.operators import identity, quality
-from crisol.sources.parquet import use_all_cores
 from crisol.sources.tables import Tables
 
 
 def golden_field_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gaps, distinct values, width and commonest value of every field."""
-    return quality.field_profile(use_all_cores(Tables(spark, sf_dir).golden()))
+    return quality.field_profile(Tables(spark, sf_dir).golden())
 
 
 def completeness_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -83,9 +83,10 @@ def stream_sap_web_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     extracts = _envelopes(Tables(spark, sf_dir).extracts(SAP, WEBREDES))
     streams, replay = replay_extracts(extracts, workspace)
-    output, checkpoint_folder = workspace.path("matches"), workspace.path("checkpoint")
-    replay.run(monitors.match_deliveries(streams[SAP], streams[WEBREDES], output, checkpoint_folder))
-    return spark.read.schema(monitors.MATCH_SCHEMA).parquet(output)
+    table = VersionedTable(spark, workspace.path("matches"))
+    erp, web = streams[SAP], streams[WEBREDES]
+    replay.run(monitors.match_deliveries(erp, web, table, workspace.path("checkpoint")))
+    return monitors.delivery_matches(table)
 
 
 def _envelopes(extracts: Extracts) -> Extracts:

@@ -119,7 +119,8 @@ def bind_cells(
         .where("NOT (opens_split AND split.start = 0)")
         .join(F.broadcast(per_file), "file_name")
         .where(~is_empty_line(line))
-        .withColumn("cells", cell_values(line))
+        # As a plain column the cells would be inlined below, and parsed again for every place.
+        .withColumn("cells", F.explode(F.array(cell_values(line))))
         .selectExpr(
             "file_name",
             "source",

@@ -3,6 +3,7 @@
 from contextlib import closing
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -22,27 +23,33 @@ class FileSystem:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = self._jvm.org.apache.hadoop.fs.Path
 
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's objects for the file system that holds a path, and for the path."""
         location = self._path(path)
         return location.getFileSystem(self._conf), location
 
     def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def absolute(self, path: str) -> str:
         """The path from the root of its file system, without scheme and host."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.makeQualified(location).toUri().getPath()
 
     def modified(self, path: str) -> int:
         """When a file or folder was last changed, in milliseconds since the epoch."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.getFileStatus(location).getModificationTime()
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        system, location = self.locate(path)
+        return system.getContentSummary(location).getLength()
+
     def entries(self, folder: str) -> list[Entry]:
         """What a folder holds, by name; nothing if the folder does not exist."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         if not system.exists(location):
             return []
         statuses = ((status.getPath(), status) for status in system.listStatus(location))
@@ -51,12 +58,12 @@ class FileSystem:
         )
 
     def make_folder(self, path: str) -> None:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         system.mkdirs(location)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, refusing to replace anything."""
-        system, destination = self._locate(target)
+        system, destination = self.locate(target)
         if system.exists(destination):
             raise FileExistsError(target)
         system.mkdirs(destination.getParent())
@@ -65,7 +72,7 @@ class FileSystem:
 
     def first_line(self, path: str) -> str | None:
         """The first line of a UTF-8 file, up to the line feed; ``None`` for an empty file."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         hadoop = self._jvm.org.apache.hadoop
         line = hadoop.io.Text()
         with closing(hadoop.util.LineReader(system.open(location), b"\n")) as reader:
@@ -75,11 +82,6 @@ class FileSystem:
 
     def write_text(self, path: str, content: str) -> None:
         """Create a small UTF-8 file, refusing to replace one."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         with closing(system.create(location, False)) as stream:
             stream.write(content.encode())
-
-    def remove(self, path: str) -> None:
-        """Delete a file or folder. Only a workspace calls this, for what it wrote itself."""
-        system, location = self._locate(path)
-        system.delete(location, True)

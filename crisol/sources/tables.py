@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from crisol.session import concurrently
-from crisol.sources.versioned import VersionedTable
+from crisol.sources.product_table import ProductTable
 from crisol.sources.workspace import Workspace
 from crisol.specs import SOURCES, Extracts, SourceSpec
 
@@ -42,16 +42,16 @@ class Tables:
         """The archived drop folder: its files and their raw lines."""
         return self.read("landing_files"), self.read("landing_lines")
 
-    def golden_branch(self) -> VersionedTable:
+    def golden_branch(self) -> ProductTable:
         """A new collection that starts from the golden records and leaves them untouched."""
         return self._branch(GOLDEN_RECORDS)
 
-    def warehouse_branch(self, spec: SourceSpec) -> VersionedTable:
+    def warehouse_branch(self, spec: SourceSpec) -> ProductTable:
         """A new table that starts from a source's warehouse copy and leaves it untouched."""
         return self._branch(_warehouse_name(spec))
 
-    def _branch(self, name: str) -> VersionedTable:
-        table = VersionedTable(self.spark, Workspace(self.spark).path(name))
+    def _branch(self, name: str) -> ProductTable:
+        table = ProductTable(self.spark, Workspace(self.spark).path(name))
         table.adopt(self.path(name))
         return table
 

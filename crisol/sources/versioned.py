@@ -7,20 +7,21 @@ JSON file, which lists those folders, into the table's log::
     <root>/<part>/_write=<random>/*.parquet
 
 A version may have several parts, such as the records and their ledger, which then change
-together. Nothing is ever overwritten or deleted, so every version stays readable.
+together. A part named ``<part>.<name>`` belongs to ``<part>`` and lapses when that is replaced.
+Nothing is ever overwritten or deleted, so every version stays readable.
 """
 
 import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crisol.session import concurrently
 from crisol.sources.filesystem import FileSystem
-from crisol.sources.parquet import write_parquet
 
 ROWS = "rows"
 
@@ -47,6 +48,14 @@ class Version:
     label: str | None
     parts: dict[str, Part]
 
+    def followed_by(self, written: Mapping[str, Part], label: str | None) -> "Version":
+        """The next version, in which the written parts take the place of the stored ones."""
+        kept = {name: it for name, it in self.parts.items() if name.split(".")[0] not in written}
+        return Version(self.number + 1, label, {**kept, **written})
+
+
+_UNWRITTEN = Version(0, None, {})
+
 
 class VersionedTable:
     """A table at ``root``, which need not exist yet. It expects one writer at a time."""
@@ -109,18 +118,32 @@ class VersionedTable:
         The given parts replace the stored ones, except that those named in ``append`` are added
         to them. Other parts carry over.
         """
-        if label is not None and self.find(label):
-            raise VersionConflict(f"{self.root} already has a version {label!r}")
-        parent = self.latest() or Version(0, None, {})
+        self._require_unused(label)
+        parent = self.latest() or _UNWRITTEN
 
         def write(name: str) -> Part:
-            folder = f"{self.root}/{name}/{_WRITE}={uuid.uuid4().hex}"
-            write_parquet(parts[name], folder, (partition_by or {}).get(name, ()))
+            folder = self._write(name, parts[name], (partition_by or {}).get(name, ()))
             earlier = parent.parts[name].folders if name in append and name in parent.parts else []
             return Part([*earlier, folder], parts[name].schema.jsonValue())
 
-        written = concurrently(self.spark, write, parts)
-        return Version(parent.number + 1, label, parent.parts | written)
+        return parent.followed_by(concurrently(self.spark, write, parts), label)
+
+    def stage_series(
+        self, parts: Mapping[str, DataFrame], column: str, labels: Mapping[date, str]
+    ) -> list[Version]:
+        """Stage one version per labelled date in a single write; ``column`` dates each row.
+
+        Every part must have rows for every date.
+        """
+        for label in labels.values():
+            self._require_unused(label)
+        series = [self.latest() or _UNWRITTEN]
+        folders = concurrently(self.spark, lambda it: self._write(it, parts[it], [column]), parts)
+        schemas = {name: rows.drop(column).schema.jsonValue() for name, rows in parts.items()}
+        for day, label in labels.items():
+            written = {it: Part([f"{folders[it]}/{column}={day}"], schemas[it]) for it in parts}
+            series.append(series[-1].followed_by(written, label))
+        return series[1:]
 
     def publish(self, version: Version) -> Version:
         """Make a staged version visible, unless another was published since it was staged."""
@@ -136,6 +159,15 @@ class VersionedTable:
         """Stage a version and publish it."""
         return self.publish(self.stage(parts, label, **how))
 
+    def _require_unused(self, label: str | None) -> None:
+        if label is not None and self.find(label):
+            raise VersionConflict(f"{self.root} already has a version {label!r}")
+
+    def _write(self, part: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        folder = f"{self.root}/{part}/{_WRITE}={uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        return folder
+
     def _load(self, path: str) -> Version:
         if path not in self._loaded:
             entry = json.loads(self._files.first_line(path))

@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
+from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from crisol.functions.values import row_bytes
 from crisol.sources.filesystem import FileSystem
-from crisol.sources.parquet import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,16 +36,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_sum(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
-    """Checkpoint the rows and add up, in the same pass, an amount per row."""
-    seen = Observation()
-    kept = checkpoint(rows.observe(seen, F.sum(amount).alias("total")))
-    return kept, seen.get["total"] or 0
+@dataclass(frozen=True)
+class Measured:
+    """Stored rows, how many of them were counted, and what all of them take up in a broadcast."""
+
+    rows: DataFrame
+    n_counted: int
+    n_bytes: int
 
 
-def checkpoint_and_count(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
-    """Checkpoint the rows and count, in the same pass, those that meet a condition."""
-    return checkpoint_and_sum(rows, F.expr(where).cast("long"))
+def checkpoint_measured(rows: DataFrame, count_where: str = "true") -> Measured:
+    """Checkpoint the rows, and in the same pass size them and count those that meet a condition."""
+    seen = Observation()
+    n_counted = F.expr(f"sum(bigint({count_where})) AS n_counted")
+    kept = checkpoint(rows.observe(seen, n_counted, F.sum(row_bytes(rows.schema)).alias("n_bytes")))
+    return Measured(kept, **{name: total or 0 for name, total in seen.get.items()})
 
 
 class Workspace:
@@ -55,25 +61,21 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.root = f"{shared_folder(spark).rstrip('/')}/crisol-{uuid.uuid4().hex}"
-        self._files = FileSystem(spark)
-        self._tables: dict[str, str] = {}
+        self._root = f"{shared_folder(spark).rstrip('/')}/crisol-{uuid.uuid4().hex}"
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self._root}/{name}"
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a work table in place of any earlier one of that name, and read it back."""
-        earlier = self._tables.get(name)
-        self._tables[name] = self.path(f"table-{uuid.uuid4().hex}")
-        written = write_parquet(rows, self._tables[name])
-        if earlier:
-            self._files.remove(earlier)
-        return written
+        if not name.isidentifier():
+            raise ValueError(f"{name!r} is not a table name")
+        rows.write.parquet(self.path(name), mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_exception: object) -> None:
-        self._files.remove(self.root)
-        self._tables.clear()
+        system, own_folder = FileSystem(self.spark).locate(self._root)
+        system.delete(own_folder, True)

@@ -7,13 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from crisol.functions import sql
 from crisol.functions.values import fingerprint
 from crisol.operators.csv_checks import ACCEPTED
-from crisol.operators.extracts import field_values
+from crisol.operators.extracts import days_of, field_values
 from crisol.operators.ordering import first_per_group
 from crisol.operators.skew import shuffle_join
 from crisol.plans.landing import report_unusable
 from crisol.sources.drop_folder import DropFolder, parse_extracts, verdict_table
 from crisol.sources.versioned import ROWS, VersionedTable
-from crisol.sources.workspace import checkpoint
 from crisol.specs import SOURCES, Extracts, SourceSpec
 from crisol.streaming.sinks import versioned_sink
 
@@ -81,9 +80,8 @@ def drop_resent_lines(
 
     def commit(lines: DataFrame, label: str) -> None:
         identity = ["file_date", "_digest"]
-        distinct = checkpoint(first_per_group(lines, identity, ["line_id"]))
-        days = [row.file_date for row in distinct.select("file_date").distinct().collect()]
-        seen = distinct_lines(table, spec).where(F.col("file_date").isin(days))
+        distinct = first_per_group(lines, identity, ["line_id"])
+        seen = distinct_lines(table, spec).where(F.col("file_date").isin(days_of(lines)))
         fresh = shuffle_join(distinct, seen, identity, "left_anti").selectExpr(
             "line_id",
             *identity,

@@ -1,5 +1,7 @@
 """Keeping the golden records and the warehouse current from streams of lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,37 +10,34 @@ from crisol.operators.extracts import union_all
 from crisol.operators.merge import merge_newest_delivery
 from crisol.operators.newest import apply_newest
 from crisol.operators.packing import pack_lines
-from crisol.operators.widths import declare_widths
-from crisol.plans.master import stored_records
-from crisol.plans.warehouse import merge_target, raw_fields
+from crisol.plans.master import EMPTY_COLLECTION
+from crisol.plans.warehouse import raw_fields, revise_table
 from crisol.sources.parquet import POSITION
-from crisol.sources.versioned import ROWS, VersionedTable
-from crisol.sources.workspace import checkpoint
+from crisol.sources.product_table import ProductTable
 from crisol.specs import Extracts, SourceSpec
 from crisol.streaming.sinks import versioned_sink
 
 
 def upsert_golden_records(
-    streams: Extracts, store: VersionedTable, checkpoint_folder: str
+    streams: Extracts, store: ProductTable, checkpoint_folder: str
 ) -> DataStreamWriter:
     """Publish the collection after every batch. A late line never overwrites a newer one."""
 
     def commit(lines: DataFrame, label: str) -> None:
-        records = apply_newest(stored_records(store), checkpoint(lines), streams)
-        store.commit({ROWS: records}, label)
+        upsert = partial(apply_newest, lines=lines, specs=streams)
+        store.commit(store.revise(lines, upsert, EMPTY_COLLECTION), label)
 
     packed = union_all(pack_lines(lines, spec) for spec, lines in streams.items())
     return versioned_sink(packed, store, checkpoint_folder, commit)
 
 
 def merge_into_warehouse(
-    stream: DataFrame, spec: SourceSpec, table: VersionedTable, checkpoint_folder: str
+    stream: DataFrame, spec: SourceSpec, table: ProductTable, checkpoint_folder: str
 ) -> DataStreamWriter:
     """Publish the warehouse table after every batch, with each code's newest delivery."""
 
     def commit(lines: DataFrame, label: str) -> None:
-        target = merge_target(table, lines)
-        merged = merge_newest_delivery(target, checkpoint(lines), spread_by=[POSITION])
-        table.commit({ROWS: declare_widths(merged.drop(POSITION), spec)}, label)
+        merge = partial(merge_newest_delivery, lines=lines, spread_by=[POSITION])
+        table.commit(revise_table(table, lines, spec, merge), label)
 
     return versioned_sink(raw_fields(stream, spec, *LINE_ORDER), table, checkpoint_folder, commit)

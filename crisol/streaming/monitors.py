@@ -4,6 +4,7 @@ None of these jobs sets a watermark: a line counts however late it is.
 """
 
 from collections.abc import Iterable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +12,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from crisol.fields import CODE
 from crisol.functions.values import is_blank
-from crisol.operators.extracts import code, is_late, records_per_code, stack
+from crisol.operators.extracts import code, days_of, is_late, records_per_code, stack, union_all
 from crisol.operators.skew import shuffle_join
 from crisol.sources.versioned import ROWS, VersionedTable
 from crisol.sources.workspace import checkpoint
-from crisol.specs import Extracts, SourceSpec
+from crisol.specs import SAP, WEBREDES, Extracts, SourceSpec
 from crisol.streaming.sinks import versioned_sink
 
 _HOUR = ("source", "window_start")
 _HOURLY_COUNTS = ("n_lines", "n_late", "n_blank_codes", "n_unknown")
 
-MATCH_SCHEMA = f"{CODE} string, sap_date date, web_date date, lag_days int"
-
-# Over how many tasks the lines of one code and day are spread before they are reduced to one.
-DELIVERY_SALTS = 256
+DELIVERIES = "deliveries"
 
 
 def count_arrivals(
@@ -67,7 +65,10 @@ def hourly_arrivals(table: VersionedTable) -> DataFrame:
 def track_launches(
     streams: Extracts, records: DataFrame, table: VersionedTable, checkpoint_folder: str
 ) -> DataStreamWriter:
-    """Keep, for each code that the records lack, when each source first delivered it."""
+    """Keep, for each code that the records lack, when each source first delivered it.
+
+    The stream's state holds the times. A batch appends those of its own codes and rewrites none.
+    """
     first_arrivals = (
         stack(streams, CODE, "arrived_at")
         .where(~is_blank(CODE))
@@ -81,17 +82,18 @@ def track_launches(
     )
 
     def commit(updated: DataFrame, label: str) -> None:
-        new = checkpoint(shuffle_join(updated, records_per_code(records), [CODE], "left_anti"))
-        unchanged = shuffle_join(_first_arrivals(table, streams), new, [CODE], "left_anti")
-        table.commit({ROWS: unchanged.unionByName(new)}, label)
+        new = shuffle_join(updated, records.select(CODE).distinct(), [CODE], "left_anti")
+        table.commit({ROWS: new}, label, append=[ROWS])
 
     return versioned_sink(first_arrivals, table, checkpoint_folder, commit).outputMode("update")
 
 
 def launch_readiness(table: VersionedTable, specs: Iterable[SourceSpec]) -> DataFrame:
     """The tracked products, with when the last source delivered each and how long that took."""
-    products = _first_arrivals(table, specs)
-    firsts = products.columns[1:]
+    firsts = _first_columns(specs)
+    schema = ", ".join([f"{CODE} string", *(f"{column} timestamp_ntz" for column in firsts)])
+    earliest = (F.min(column).alias(column) for column in firsts)
+    products = table.read(if_absent=schema).groupBy(CODE).agg(*earliest)
     all_delivered = F.size(F.array_compact(F.array(*firsts))) == len(firsts)
     ready_at = F.when(all_delivered, F.array_max(F.array(*firsts)))
     wait = (ready_at - F.array_min(F.array(*firsts))).cast("long")
@@ -102,37 +104,60 @@ def _first_columns(specs: Iterable[SourceSpec]) -> list[str]:
     return [f"first_{spec.name.lower()}" for spec in specs]
 
 
-def _first_arrivals(table: VersionedTable, specs: Iterable[SourceSpec]) -> DataFrame:
-    firsts = ", ".join(f"{column} timestamp_ntz" for column in _first_columns(specs))
-    return table.read(if_absent=f"{CODE} string, {firsts}")
-
-
 def match_deliveries(
-    erp: DataFrame, web: DataFrame, output: str, checkpoint_folder: str, max_lag_days: int = 2
+    erp: DataFrame,
+    web: DataFrame,
+    table: VersionedTable,
+    checkpoint_folder: str,
+    max_lag_days: int = 2,
 ) -> DataStreamWriter:
-    """Append to ``output`` each ERP delivery with each web delivery that follows it closely.
+    """Append each ERP delivery with each web delivery of its code that follows it closely.
+
+    A delivery is a distinct code and ``file_date``. A partner may come any time later, so the
+    state of a stream-to-stream join could never be dropped. The part ``deliveries`` remembers
+    them instead, by date, and a batch reads only the dates around its own.
+    """
+    delivery = ["source", CODE, "file_date"]
+    reach = [timedelta(days) for days in range(-max_lag_days, max_lag_days + 1)]
+
+    def commit(lines: DataFrame, label: str) -> None:
+        near = {day + distance for day in days_of(lines) for distance in reach}
+        known = table.read(DELIVERIES, if_absent=lines.schema).where(F.col("file_date").isin(near))
+        deliveries = checkpoint(
+            union_all([lines, known.withColumn("known", F.lit(True))])
+            .groupBy(*delivery)
+            .agg(F.expr("count(known) = 0 AS is_new"))
+        )
+        parts = {
+            ROWS: _new_matches(deliveries, max_lag_days),
+            DELIVERIES: deliveries.where("is_new").select(*delivery),
+        }
+        table.commit(parts, label, append=parts, partition_by={DELIVERIES: ["file_date"]})
+
+    coded = stack({SAP: erp, WEBREDES: web}, CODE, "file_date").where(~is_blank(CODE))
+    return versioned_sink(coded, table, checkpoint_folder, commit)
+
+
+def delivery_matches(table: VersionedTable) -> DataFrame:
+    """The matches that ``match_deliveries`` has appended."""
+    return table.read(if_absent=f"{CODE} string, sap_date date, web_date date, lag_days int")
+
+
+def _new_matches(deliveries: DataFrame, max_lag_days: int) -> DataFrame:
+    """The matches in which at least one delivery is new.
 
     An ERP delivery is entered under each day on which a partner may come, which turns the range
-    condition into an equality with one row per key on the web side.
+    condition into an equality.
     """
     awaited = (
-        _deliveries(erp, "sap_date")
-        .withColumn("lag_days", F.explode(F.lit(list(range(max_lag_days + 1)))))
+        deliveries.where(F.col("source") == SAP.name)
+        .selectExpr(CODE, "file_date AS sap_date", "is_new AS sap_is_new")
+        .withColumn("lag_days", F.expr(f"explode(sequence(0, {max_lag_days}))"))
         .withColumn("web_date", F.date_add("sap_date", F.col("lag_days")))
     )
-    matches = awaited.join(_deliveries(web, "web_date"), [CODE, "web_date"])
+    partners = deliveries.where(F.col("source") == WEBREDES.name)
     return (
-        matches.select(CODE, "sap_date", "web_date", "lag_days")
-        .writeStream.format("parquet")
-        .options(path=output, checkpointLocation=checkpoint_folder)
+        shuffle_join(awaited, partners.withColumnRenamed("file_date", "web_date"), [CODE, "web_date"])
+        .where("sap_is_new OR is_new")
+        .select(CODE, "sap_date", "web_date", "lag_days")
     )
-
-
-def _deliveries(lines: DataFrame, day: str) -> DataFrame:
-    """Each non-blank code and file date once.
-
-    A stream's ``distinct`` does not combine before its shuffle, so it is done in two steps.
-    """
-    salt = F.pmod(F.hash("line_id"), F.lit(DELIVERY_SALTS)).alias("salt")
-    salted = lines.where(~is_blank(CODE)).select(CODE, F.col("file_date").alias(day), salt)
-    return salted.dropDuplicates().drop("salt").dropDuplicates()

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from crisol.session import BROADCAST_BYTES, ROWS_PER_SALT, build_session
+from crisol.session import BROADCAST_BYTES, REWRITE_BYTES, ROWS_PER_SALT, build_session
 from tests import awkward
 
 
@@ -12,7 +12,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
+            # Tiny jobs end long before the optimising compiler could pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
@@ -23,21 +25,23 @@ def spark(tmp_path_factory):
     )
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for the length of one test."""
-    earlier = {}
+def _session_with(spark, settings):
+    session = spark.newSession()
+    for setting, value in settings.items():
+        session.conf.set(setting.key, str(value))
+    return session
 
-    def set_setting(key, value):
-        earlier.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
 
-    yield set_setting
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+@pytest.fixture(scope="session")
+def strained(spark):
+    """A session that treats nearly every key as hot and no table as small enough to broadcast."""
+    return _session_with(spark, {ROWS_PER_SALT: 2, BROADCAST_BYTES: 0})
+
+
+@pytest.fixture(scope="session")
+def sparing(spark):
+    """A session that treats every stored table as too large to rewrite for a small delivery."""
+    return _session_with(spark, {REWRITE_BYTES: 0})
 
 
 @pytest.fixture(scope="session")
@@ -52,10 +56,7 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def tables_dir(request, configure):
-    """The sample tables, and then the awkward ones with nearly every key hot and no table small."""
-    if request.param == "awkward":
-        configure(ROWS_PER_SALT.key, 2)
-        configure(BROADCAST_BYTES.key, 0)
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def setups(spark, strained, sample_dir, awkward_dir):
+    """A session and a folder of tables, by the name of the tables."""
+    return {"sample": (spark, sample_dir), "awkward": (strained, awkward_dir)}

@@ -1,5 +1,7 @@
 """Every query with a fixed result equals its DuckDB statement, on usual and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from crisol.queries import (
@@ -100,14 +102,31 @@ STATEMENTS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, setups):
+    """The selected comparisons, started side by side because one alone leaves most cores idle."""
+
+    def compare(query, statement, tables):
+        spark, folder = setups[tables]
+        assert_matches_sql(query(spark, folder), folder, statement)
+
+    selected = [it.callspec.params for it in request.session.items if "comparisons" in it.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(
     ("query", "statement"), STATEMENTS, ids=[query.__name__ for query, _ in STATEMENTS]
 )
-def test_query_equals_its_statement(spark, query, statement, tables_dir):
-    assert_matches_sql(query(spark, tables_dir), tables_dir, statement)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_query_equals_its_statement(comparisons, query, statement, tables):
+    comparisons[query, tables].result()
 
 
-def test_distinct_lines_equal_their_statement_apart_from_the_line_that_is_kept(spark, tables_dir):
-    lines = streams.stream_distinct_lines(spark, tables_dir)
-    assert_matches_sql(lines.drop("line_id"), tables_dir, streams_sql.DISTINCT_SAP_LINES)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_distinct_lines_equal_their_statement_apart_from_the_line_that_is_kept(setups, tables):
+    spark, folder = setups[tables]
+    lines = streams.stream_distinct_lines(spark, folder)
+    assert_matches_sql(lines.drop("line_id"), folder, streams_sql.DISTINCT_SAP_LINES)
     assert lines.select("line_id").distinct().count() == lines.count()
