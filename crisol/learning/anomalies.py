@@ -104,5 +104,7 @@ def _measure_surprise(counted: DataFrame) -> DataFrame:
     quartiles = F.percentile("log_value", [0.25, 0.5, 0.75], F.col("count"))
     spread = f"greatest((quartiles[2] - quartiles[0]) / {_NORMAL_IQR}, {MIN_SPREAD})"
     return counted.withColumn("quartiles", quartiles.over(Window.partitionBy(*_TRAIT))).selectExpr(
-        *_TRAIT, "value", f"2.5 * log1p(pow((log_value - quartiles[1]) / {spread}, 2) / 4) AS surprise"
+        *_TRAIT,
+        "value",
+        f"2.5 * log1p(pow((log_value - quartiles[1]) / {spread}, 2) / 4) AS surprise",
     )

@@ -11,20 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crisol.fields import ERP_NAME, RECORD_ID
+from crisol.functions.names import stems_of, words_of
 from crisol.functions.values import is_blank, unless_blank
 from crisol.learning.holdout import held_out_record
 
 HASHED_TOKENS = 2**15
 SMOOTHING = 0.05
 
-# The ERP abbreviates words to this many letters.
-STEM_LENGTH = 3
-
 
 def named_records(records: DataFrame) -> DataFrame:
     """The records that have an ERP name, with ``actual_category`` and ``held_out``."""
     return records.where(~is_blank(ERP_NAME)).select(
-        RECORD_ID, ERP_NAME, unless_blank("codcategoria").alias("actual_category"), held_out_record()
+        RECORD_ID,
+        ERP_NAME,
+        unless_blank("codcategoria").alias("actual_category"),
+        held_out_record(),
     )
 
 
@@ -55,10 +56,11 @@ def predict(examples: DataFrame, model_path: str) -> DataFrame:
 
 def _with_features(examples: DataFrame) -> DataFrame:
     """Words and their stems; the first word, which names the kind of product, counts again."""
-    words = F.regexp_extract_all(F.upper(F.lower(ERP_NAME)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    stems = F.transform(words, lambda word: F.concat(F.left(word, F.lit(STEM_LENGTH)), F.lit(".")))
+    words = F.col("words")
+    stems = F.transform(stems_of(words), lambda stem: F.concat(stem, F.lit(".")))
     leading = F.transform(
         F.concat(F.slice(words, 1, 1), F.slice(stems, 1, 1)), lambda it: F.concat(F.lit("^"), it)
     )
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_TOKENS)
-    return hashing.transform(examples.withColumn("tokens", F.concat(words, stems, leading)))
+    worded = examples.withColumn("words", words_of(F.col(ERP_NAME)))
+    return hashing.transform(worded.withColumn("tokens", F.concat(words, stems, leading)))

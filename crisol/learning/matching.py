@@ -1,7 +1,8 @@
 """Learning from stewards' verdicts whether two golden records are the same product.
 
 A logistic regression weighs, for each group of fields, whether the records agree or conflict in
-it; a blank on either side says nothing. Every feature is symmetric in the two records.
+it; a blank on either side says nothing. It also weighs how far their names agree, whichever
+source gave them, because many records lack the ERP's fields. Every feature is symmetric.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -9,12 +10,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crisol.fields import CODE, RECORD_ID
+from crisol.fields import CODE, PRODUCT_NAME, RECORD_ID
 from crisol.functions import sql
+from crisol.functions.names import stems_of, words_of
+from crisol.functions.values import unless_blank
 from crisol.learning.holdout import held_out_pair
 from crisol.operators.identity import normal_name, usable_barcode
 from crisol.operators.skew import lookup
-from crisol.sources.workspace import checkpoint
+from crisol.sources.workspace import Measured, checkpoint, checkpoint_measured
+from crisol.specs import SOURCES
 
 # Fields that say the same thing are judged together, so that one typo is no conflict.
 FIELD_GROUPS = (
@@ -29,32 +33,49 @@ FIELD_GROUPS = (
     ("contenidoneto",),
 )
 
+NAME_FIELDS = (*(spec.name_field for spec in SOURCES), PRODUCT_NAME)
+NAME_PARTS = ("colortono", "descripcioncuc", "descripcioncuctono", "desnombrefantasiacatalogo")
+
 # Names that are more edits apart than this count as altogether different.
 MAX_NAME_EDITS = 12
-REGULARISATION = 0.003
+REGULARISATION = 0.03
+
+
+def profiles_of(records: DataFrame) -> Measured:
+    """What is compared of each record: its ERP ``name``, its name ``stems`` and its ``groups``."""
+    all_names = F.concat_ws(" ", *map(unless_blank, NAME_FIELDS + NAME_PARTS))
+    groups = sql.array(
+        sql.array(f"IF({sql.is_blank(name)}, NULL, {name})" for name in group)
+        for group in FIELD_GROUPS
+    )
+    profile = F.struct(
+        normal_name().alias("name"),
+        F.array_distinct(stems_of(words_of(all_names))).alias("stems"),
+        F.expr(groups).alias("groups"),
+    )
+    cleaned = records.withColumn("codean13", usable_barcode())
+    return checkpoint_measured(cleaned.select(RECORD_ID, profile.alias("profile")))
 
 
-def compare(pairs: DataFrame, records: DataFrame, pair_id: str) -> DataFrame:
-    """The pairs whose ``id_a`` and ``id_b`` are both records, with their ``features``.
+def compare(pairs: DataFrame, profiles: Measured, pair_id: str) -> DataFrame:
+    """The pairs whose ``id_a`` and ``id_b`` both have a profile, with their ``features``.
 
     ``pair_id`` is a column that tells the pairs of one record apart.
     """
-    profiles = records.withColumn("codean13", usable_barcode()).select(
-        RECORD_ID,
-        normal_name().alias("name"),
-        F.expr(
-            sql.array(
-                sql.array(f"IF({sql.is_blank(name)}, NULL, {name})" for name in group)
-                for group in FIELD_GROUPS
-            )
-        ).alias("groups"),
-    )
-    joined = pairs
-    for side in "ab":
-        of_side = profiles.toDF(f"id_{side}", f"name_{side}", f"groups_{side}")
-        joined = checkpoint(lookup(joined, of_side, [f"id_{side}"], "inner", spread_by=[pair_id]))
 
-    verdicts = "zip_with(groups_a, groups_b, (a, b) -> array_compact(zip_with(a, b, (x, y) -> x = y)))"
+    def with_profile(rows: DataFrame, side: str) -> DataFrame:
+        key, size = f"id_{side}", profiles.n_bytes
+        of_side = profiles.rows.toDF(key, side)
+        return lookup(rows, of_side, [key], "inner", spread_by=[pair_id], table_bytes=size)
+
+    agreements = "(x, y) -> array_compact(zip_with(x, y, (one, other) -> one = other))"
+    clash = "least(size(array_except(a.stems, b.stems)), size(array_except(b.stems, a.stems))) > 0"
+    evidence = {
+        "verdicts": f"zip_with(a.groups, b.groups, {agreements})",
+        "edits": f"levenshtein(a.name, b.name, {MAX_NAME_EDITS})",
+        # One name may be more detailed than the other. They clash if each says something else.
+        "clash": f"IF(least(size(a.stems), size(b.stems)) > 0, {clash}, NULL)",
+    }
     shares = (
         "flatten(transform(verdicts, it -> array("
         "size(array_remove(it, false)) / greatest(size(it), 1), "
@@ -62,20 +83,19 @@ def compare(pairs: DataFrame, records: DataFrame, pair_id: str) -> DataFrame:
     )
     name_signals = sql.array(
         f"coalesce(double({signal}), 0)"
-        for signal in ("edits BETWEEN 0 AND 2", "edits > 2", "edits < 0")
+        for signal in ("edits BETWEEN 0 AND 2", "edits > 2", "edits < 0", "clash", "NOT clash")
     )
     return (
-        joined.withColumns(
-            {"verdicts": F.expr(verdicts), "edits": F.levenshtein("name_a", "name_b", MAX_NAME_EDITS)}
-        )
+        with_profile(checkpoint(with_profile(pairs, "a")), "b")
+        .withColumns({name: F.expr(value) for name, value in evidence.items()})
         .withColumn("features", array_to_vector(F.expr(f"concat({shares}, {name_signals})")))
         .select(*pairs.columns, "features")
     )
 
 
-def labelled_pairs(labels: DataFrame, records: DataFrame) -> DataFrame:
+def labelled_pairs(labels: DataFrame, profiles: Measured) -> DataFrame:
     """The stewards' pairs of existing records, with ``features`` and ``held_out``."""
-    return checkpoint(compare(labels, records, "label_id").select("*", held_out_pair()))
+    return checkpoint(compare(labels, profiles, "label_id").select("*", held_out_pair()))
 
 
 def train(pairs: DataFrame, model_path: str) -> bool:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crisol.fields import CODE, RECORD_ID
+from crisol.functions.names import stems_of, words_of
 from crisol.functions.values import text, unless_blank
 from crisol.learning import matching
 from crisol.operators.identity import (
@@ -13,7 +14,7 @@ from crisol.operators.identity import (
     similar_names,
     usable_barcode,
 )
-from crisol.sources.workspace import checkpoint
+from crisol.sources.workspace import Measured, checkpoint
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
@@ -28,10 +29,14 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
         return F.concat(*(F.concat(unless_blank(name), F.lit("|")) for name in fields))
 
     shared = [unless_blank(CODE), usable_barcode(), unless_blank("codcuc"), normal_name()]
-    builds = [key("codproducto", "codsubtipo", "codlinea"), key("largo", "ancho", "alto", "codlinea")]
+    builds = [
+        key("codproducto", "codsubtipo", "codlinea"), key("largo", "ancho", "alto", "codlinea")
+    ]
     shaded = [F.concat(it, F.lit("|"), text("colortono")) for it in (*shared, *builds)]
-    by_key = links_by_shared_keys(records, [*shared, *shaded])
-    by_name = similar_names(records, F.min(RECORD_ID)).selectExpr("summary_a AS a", "summary_b AS b")
+    by_key = links_by_shared_keys(records, [*shared, *shaded, _opening_of_name()])
+    by_name = similar_names(records, F.min(RECORD_ID)).selectExpr(
+        "summary_a AS a", "summary_b AS b"
+    )
     return (
         by_key.unionByName(by_name)
         .selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b")
@@ -39,10 +44,16 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     )
 
 
-def resolve(records: DataFrame, model_path: str) -> DataFrame:
-    """Each record's ``cluster_id``: records are joined by chains of pairs that the model accepts."""
+def _opening_of_name() -> Column:
+    """The first three words of any source's name, the first of them abbreviated as the ERP may."""
+    words = words_of(F.coalesce(*map(unless_blank, matching.NAME_FIELDS)))
+    return F.array_join(F.concat(stems_of(F.slice(words, 1, 1)), F.slice(words, 2, 2)), " ")
+
+
+def resolve(records: DataFrame, profiles: Measured, model_path: str) -> DataFrame:
+    """Each record's ``cluster_id``: chains of pairs that the model accepts join records."""
     candidates = checkpoint(candidate_pairs(records).withColumn("pair", F.xxhash64("id_a", "id_b")))
-    scored = matching.score(matching.compare(candidates, records, "pair"), model_path)
+    scored = matching.score(matching.compare(candidates, profiles, "pair"), model_path)
     return clusters_of(records, scored.where("predicted").selectExpr("id_a AS a", "id_b AS b"))
 
 

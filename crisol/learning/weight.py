@@ -39,15 +39,22 @@ def train(examples: DataFrame) -> DataFrame:
         examples.where("weight_g IS NOT NULL AND NOT held_out")
         .select(log_density.alias("log_density"), F.posexplode("groups").alias("level", "group"))
         .where("group IS NOT NULL")
+        .groupBy("level", "group", "log_density")
+        .count()
         .groupBy("level", "group")
-        .agg(F.median("log_density").alias("log_density"), F.count("*").alias("n"))
+        .agg(
+            F.percentile("log_density", 0.5, F.col("count")).alias("log_density"),
+            F.sum("count").alias("n"),
+        )
     )
 
 
 def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
     """The examples with ``predicted_g``, which is null only if the model is empty."""
     places = checkpoint(
-        examples.select("groups").distinct().select("*", F.posexplode("groups").alias("level", "group"))
+        examples.select("groups").distinct().select(
+            "*", F.posexplode("groups").alias("level", "group")
+        )
     )
     blend = (
         "aggregate(sort_array(collect_list(struct(level, log_density, n))), double(NULL), "

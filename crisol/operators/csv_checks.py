@@ -7,6 +7,7 @@ from crisol.fields import CODE
 from crisol.functions import sql
 from crisol.functions.csv_text import ends_within_quotes, is_empty_line, raw_cells
 from crisol.operators.extracts import field_names, stack
+from crisol.operators.skew import bytes_of, lookup
 from crisol.specs import SOURCES, Extracts, SourceSpec
 
 ACCEPTED, REJECTED, IGNORED = "accepted", "rejected", "ignored"
@@ -75,7 +76,6 @@ def count_values(files: DataFrame, extracts: Extracts) -> DataFrame:
 
 def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines that a tolerant read would misread: ``open_quote``, ``too_few`` or ``too_many``."""
-    # One short row per file, as in the listing that Spark holds for any folder it reads.
     widths = files.where("header IS NOT NULL").select(
         "file_name", F.size(F.split("header", ",")).alias("n_expected")
     )
@@ -85,10 +85,10 @@ def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         .when(F.col("n_cells") < F.col("n_expected"), "too_few")
         .when(F.col("n_cells") > F.col("n_expected"), "too_many")
     )
+    counted = lines.where(~is_empty_line(line)).withColumn("n_cells", F.size(raw_cells(line)))
+    size = bytes_of(widths)
     return (
-        lines.where(~is_empty_line(line))
-        .withColumn("n_cells", F.size(raw_cells(line)))
-        .join(F.broadcast(widths), "file_name")
+        lookup(counted, widths, ["file_name"], "inner", spread_by=["line_id"], table_bytes=size)
         .select("line_id", "file_name", problem.alias("problem"), "n_cells", "n_expected", line)
         .where("problem IS NOT NULL")
     )

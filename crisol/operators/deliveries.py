@@ -9,10 +9,12 @@ from crisol.fields import CODE
 from crisol.functions import sql
 from crisol.functions.values import fingerprint, names_of
 from crisol.operators.extracts import (
+    FILE,
     code,
     field_names,
     field_values,
     is_late,
+    join_per_file,
     per_field,
     stack,
     union_all,
@@ -21,13 +23,11 @@ from crisol.operators.skew import lookup
 from crisol.sources.workspace import checkpoint, checkpoint_measured
 from crisol.specs import Extracts, SourceSpec
 
-_FILE = ("source", "file_date")
-
 
 def calendar(extracts: Extracts) -> DataFrame:
     """Every source on every day of the delivered period: its file's name, size and lateness."""
     lines = stack(extracts, "file_date", code(), "arrived_at")
-    files = lines.groupBy(*_FILE).agg(
+    files = lines.groupBy(*FILE).agg(
         F.count("*").alias("n_lines"),
         F.count_distinct(CODE).alias("n_codes"),
         F.count_if(is_late()).alias("n_late"),
@@ -38,8 +38,8 @@ def calendar(extracts: Extracts) -> DataFrame:
         .select(F.explode("days").alias("file_date"))
         .withColumn("source", F.explode(names_of(spec.name for spec in extracts)))
     )
-    return expected.join(F.broadcast(files), list(_FILE), "left").selectExpr(
-        *_FILE,
+    return join_per_file(expected, files, "left").selectExpr(
+        *FILE,
         "concat(source, '-', date_format(file_date, 'yyyyMMdd'), '.csv') AS file_name",
         "n_lines IS NOT NULL AS present",
         *(f"coalesce({count}, 0) AS {count}" for count in ("n_lines", "n_codes", "n_late")),
@@ -53,10 +53,10 @@ def preview(extracts: Extracts, n_lines: int = 20) -> DataFrame:
     def raw_name(spec: SourceSpec) -> Column:
         return F.col(spec.name_field).alias("raw_name")
 
-    rank = F.row_number().over(Window.partitionBy(*_FILE).orderBy("line_id"))
+    rank = F.row_number().over(Window.partitionBy(*FILE).orderBy("line_id"))
     return (
         stack(extracts, "file_date", "line_id", CODE, raw_name)
-        .select(*_FILE, rank.alias("line_rank"), "line_id", CODE, "raw_name")
+        .select(*FILE, rank.alias("line_rank"), "line_id", CODE, "raw_name")
         .where(F.col("line_rank") <= n_lines)
     )
 
@@ -101,7 +101,7 @@ def fill_drift(extracts: Extracts) -> DataFrame:
         per_field(extracts, fill_counts)
         .withColumn("before", F.lag(F.struct("n_lines", "n_filled")).over(files_of_field))
         .selectExpr(
-            *_FILE,
+            *FILE,
             "field_name",
             "n_lines",
             "n_filled",
@@ -120,7 +120,7 @@ def key_conflicts(extracts: Extracts) -> DataFrame:
     A field is in conflict if some line differs in it from the winning line, so every line is
     compared with one other and never with all.
     """
-    group = [*_FILE, CODE]
+    group = [*FILE, CODE]
     lines = stack(extracts, "file_date", code(), "line_id", field_values)
     repeated = checkpoint_measured(
         lines.groupBy(*group)
@@ -129,16 +129,25 @@ def key_conflicts(extracts: Extracts) -> DataFrame:
     )
     rivals = checkpoint(
         lookup(
-            lines, repeated.rows, group, "inner", spread_by=["line_id"], table_bytes=repeated.n_bytes
+            lines,
+            repeated.rows,
+            group,
+            "inner",
+            spread_by=["line_id"],
+            table_bytes=repeated.n_bytes,
         )
     )
-    winners = rivals.where("line_id = winning_line_id").selectExpr(*group, "field_values AS winning")
+    winners = rivals.where("line_id = winning_line_id").selectExpr(
+        *group, "field_values AS winning"
+    )
     disputed = F.filter(
         field_names(extracts), lambda _, i: F.col("field_values")[i] != F.col("winning")[i]
     )
     return (
         lookup(rivals, winners, group, "inner", spread_by=["line_id"])
-        .select(*repeated.rows.columns, fingerprint(F.col("field_values")), disputed.alias("fields"))
+        .select(
+            *repeated.rows.columns, fingerprint(F.col("field_values")), disputed.alias("fields")
+        )
         .distinct()
         .select(*repeated.rows.columns, F.posexplode_outer("fields"))
         .groupBy(*repeated.rows.columns)

@@ -6,15 +6,22 @@ from pyspark.sql import functions as F
 from crisol.fields import CODE, LINE_ORDER, PRODUCT_NAME, RECORD_ID
 from crisol.functions import sql
 from crisol.functions.codes import normal_code
-from crisol.functions.values import names_of, text, texts_of
-from crisol.operators.extracts import code, field_names, records_per_code, stack, union_all
+from crisol.functions.values import text, texts_of
+from crisol.operators.extracts import (
+    FILE,
+    code,
+    field_names,
+    join_per_file,
+    one_row_each,
+    records_per_code,
+    stack,
+    union_all,
+)
 from crisol.operators.ordering import last_per_group
 from crisol.operators.skew import lookup, pair_up, shuffle_join
 from crisol.operators.upsert import after_line
 from crisol.specs import Extracts, SourceSpec
 
-_FILE = ("source", "file_date")
-
 
 def _incoming_name(spec: SourceSpec) -> Column:
     derivation = spec.derived.get(PRODUCT_NAME)
@@ -34,8 +41,8 @@ def line_record_pairs(records: DataFrame, extracts: Extracts) -> DataFrame:
     ``wins`` marks the line that speaks for the code in its file.
     """
     lines = stack(extracts, "line_id", "file_date", code(), _incoming_name)
-    winners = lines.groupBy(*_FILE, CODE).agg(F.max("line_id").alias("winner"))
-    marked = lookup(lines, winners, [*_FILE, CODE], "inner", spread_by=["line_id"])
+    winners = lines.groupBy(*FILE, CODE).agg(F.max("line_id").alias("winner"))
+    marked = lookup(lines, winners, [*FILE, CODE], "inner", spread_by=["line_id"])
     stored = records.select(RECORD_ID, code(), text(PRODUCT_NAME).alias("old_name"))
     pairs = pair_up(marked, stored, [CODE], spread_left_by=["line_id"], spread_right_by=[RECORD_ID])
     merged_name = after_line(extracts, PRODUCT_NAME, "old_name", f"struct(source, {PRODUCT_NAME})")
@@ -54,17 +61,13 @@ def line_record_pairs(records: DataFrame, extracts: Extracts) -> DataFrame:
 
 def fanout(records: DataFrame, extracts: Extracts) -> DataFrame:
     """Per file, the codes whose lines and records form several pairs. No pair is built."""
-    delivered = stack(extracts, "file_date", code()).groupBy(*_FILE, CODE)
+    delivered = stack(extracts, "file_date", code()).groupBy(*FILE, CODE)
     counted = shuffle_join(
         delivered.agg(F.count("*").alias("n_lines")), records_per_code(records), [CODE]
     ).withColumn("n_pairs", F.col("n_lines") * F.col("n_records"))
-    per_file = counted.groupBy(*_FILE).agg(F.sum("n_pairs").alias("file_pairs"))
-    return (
-        counted.where("n_pairs > 1")
-        .join(F.broadcast(per_file), list(_FILE))
-        .selectExpr(
-            *_FILE, CODE, "n_lines", "n_records", "n_pairs", "n_pairs / file_pairs AS pair_share"
-        )
+    per_file = counted.groupBy(*FILE).agg(F.sum("n_pairs").alias("file_pairs"))
+    return join_per_file(counted.where("n_pairs > 1"), per_file).selectExpr(
+        *FILE, CODE, "n_lines", "n_records", "n_pairs", "n_pairs / file_pairs AS pair_share"
     )
 
 
@@ -100,11 +103,8 @@ def update_impact(records: DataFrame, extracts: Extracts) -> DataFrame:
         "WHEN col.old = '' THEN 'filled' ELSE 'replaced' END AS outcome",
     )
     names = field_names(extracts, _overwritten)
-    every_field = (
-        records.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(names_of(spec.name for spec in extracts)).alias("source"))
-        .select("source", F.posexplode(names))
-    )
+    sources = one_row_each(records.sparkSession, "source", (spec.name for spec in extracts))
+    every_field = sources.select("source", F.posexplode(names))
     counts = {f"n_{outcome}": outcome for outcome in ("same", "erased", "filled", "replaced")}
     return (
         union_all([outcomes, every_field])

@@ -6,13 +6,16 @@ from datetime import date
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisol.fields import CODE
 from crisol.functions import sql
 from crisol.functions.values import names_of, text, texts_of
-from crisol.specs import Extracts, SourceSpec
+from crisol.specs import Extracts, File, SourceSpec
+
+# The columns that tell which file a stacked line is from.
+FILE = ("source", "file_date")
 
 # Spark reads column batches and compiles tight loops only for plans that are this narrow or so.
 FIELDS_PER_SCAN = 32
@@ -33,6 +36,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def one_row_each(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
+    """A row per name. Added to the input of an aggregate, it makes empty groups show."""
+    return spark.range(1, numPartitions=1).select(F.explode(names_of(names)).alias(column))
+
+
 def stack(
     extracts: Extracts, *columns: Column | str | Callable[[SourceSpec], Column]
 ) -> DataFrame:
@@ -81,13 +89,15 @@ def field_names(
 def between(extracts: Extracts, first: date | None, last: date | None) -> Extracts:
     """The files dated from ``first`` to ``last``, both included; ``None`` leaves an end open."""
     if first is not None:
-        extracts = {spec: rows.where(F.col("file_date") >= first) for spec, rows in extracts.items()}
+        extracts = {
+            spec: rows.where(F.col("file_date") >= first) for spec, rows in extracts.items()
+        }
     if last is not None:
         extracts = {spec: rows.where(F.col("file_date") <= last) for spec, rows in extracts.items()}
     return extracts
 
 
-def only_files(extracts: Extracts, files: Iterable[tuple[date, SourceSpec]]) -> Extracts:
+def only_files(extracts: Extracts, files: Iterable[File]) -> Extracts:
     """The lines of the given files. A source with none of them is left out."""
     days = defaultdict(list)
     for day, spec in files:
@@ -104,7 +114,7 @@ def days_of(lines: DataFrame) -> list[date]:
     return sorted(row.file_date for row in lines.select("file_date").distinct().collect())
 
 
-def delivered_files(extracts: Extracts) -> list[tuple[date, SourceSpec]]:
+def delivered_files(extracts: Extracts) -> list[File]:
     """The files that have lines, in the order of loading: at most one per source and day."""
     found = {tuple(row) for row in stack(extracts, "file_date").distinct().collect()}
     days = sorted({day for _, day in found})
@@ -118,6 +128,11 @@ def first_day(extracts: Extracts) -> tuple[date | None, Extracts]:
     return first, only_files(extracts, (file for file in files if file[0] == first))
 
 
+def join_per_file(rows: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
+    """Join figures of whole files. They are broadcast: a century of files is a few megabytes."""
+    return rows.join(F.broadcast(files), list(FILE), how)
+
+
 def records_per_code(records: DataFrame) -> DataFrame:
     """Each stored code with its ``n_records``."""
     return records.groupBy(code()).agg(F.count("*").alias("n_records"))

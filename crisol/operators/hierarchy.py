@@ -105,7 +105,9 @@ def generic_roots(records: DataFrame) -> DataFrame:
 
 def inherited_values(records: DataFrame, fields: Sequence[str] = INHERITED_FIELDS) -> DataFrame:
     """For each product and field that it lacks, the value of its nearest ancestor that has one."""
-    cells = _products(records, fields).unpivot([CODE, "parent"], list(fields), "field_name", "value")
+    cells = _products(records, fields).unpivot(
+        [CODE, "parent"], list(fields), "field_name", "value"
+    )
     cell = F.struct("field_name", CODE)
     parent_cell = F.struct("field_name", F.col("parent").alias(CODE))
     asks_parent = is_blank("value") & F.col("parent").isNotNull()

@@ -6,27 +6,36 @@ code holds one row per day at most, however many lines the code has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crisol.fields import CODE, LINE_ORDER
 from crisol.functions import sql
-from crisol.functions.values import count_differences, text
-from crisol.operators.extracts import code, field_values, stack, union_all
+from crisol.functions.values import count_differences, differences, text
+from crisol.operators.extracts import (
+    code,
+    field_names,
+    field_values,
+    join_per_file,
+    stack,
+    union_all,
+)
 from crisol.operators.ordering import last_per_group
 from crisol.operators.skew import lookup
 from crisol.specs import Extracts, SourceSpec
 
 
 def _daily_states(extracts: Extracts) -> DataFrame:
-    """Each code's last line per file, with ``n_changed`` against its line in an earlier file."""
+    """Each code's last line per file, with the values ``before`` it and how many have changed."""
     lines = stack(extracts, code(), *LINE_ORDER, field_values)
-    states = last_per_group(lines, ["source", CODE, "file_date"], ["line_id"])
-    before = F.lag("field_values").over(_files_of_code())
-    return states.withColumn("n_changed", count_differences(before, F.col("field_values")))
+    return (
+        last_per_group(lines, ["source", CODE, "file_date"], ["line_id"])
+        .withColumn("before", F.lag("field_values").over(_files_of_code()))
+        .withColumn("n_changed", count_differences(F.col("before"), F.col("field_values")))
+    )
 
 
-def _files_of_code():
+def _files_of_code() -> WindowSpec:
     return Window.partitionBy("source", CODE).orderBy("file_date")
 
 
@@ -65,15 +74,11 @@ def daily_delta(extracts: Extracts) -> DataFrame:
             }
         )
     )
-    states = (
-        _daily_states(extracts)
-        .withColumns(
-            {
-                "seen_before": F.lag("file_date").over(_files_of_code()),
-                "seen_after": F.lead("file_date").over(_files_of_code()),
-            }
-        )
-        .join(F.broadcast(files), ["source", "file_date"])
+    states = _daily_states(extracts).withColumns(
+        {
+            "seen_before": F.lag("file_date").over(_files_of_code()),
+            "seen_after": F.lead("file_date").over(_files_of_code()),
+        }
     )
     on_arrival = (
         "CASE WHEN NOT seen_before <=> file_before THEN 'added' "
@@ -81,7 +86,8 @@ def daily_delta(extracts: Extracts) -> DataFrame:
     )
     on_departure = "CASE WHEN NOT seen_after <=> file_after THEN 'dropped' END"
     return (
-        states.selectExpr(
+        join_per_file(states, files)
+        .selectExpr(
             "source",
             CODE,
             "n_changed",
@@ -100,6 +106,29 @@ def daily_delta(extracts: Extracts) -> DataFrame:
     )
 
 
+def flip_flops(extracts: Extracts) -> DataFrame:
+    """The fields of a code that a source changed and then changed back, and how often.
+
+    That is the trace of two feeds or editors upstream that keep overwriting each other.
+    """
+    cell = ["source", CODE, "field_name"]
+    changes = differences(field_names(extracts), F.col("before"), F.col("field_values"))
+    value_before_last = F.lag("old_value").over(Window.partitionBy(*cell).orderBy("file_date"))
+    return (
+        _daily_states(extracts)
+        .where("before <> field_values")
+        .select("source", CODE, "file_date", F.inline(changes))
+        .withColumn("reverts", F.col("new_value") == value_before_last)
+        .groupBy(*cell)
+        .agg(
+            F.count("*").alias("n_changes"),
+            F.count_if("reverts").alias("n_reverts"),
+            F.max("file_date").alias("last_change"),
+        )
+        .where("n_reverts > 0")
+    )
+
+
 def attach_as_of(lines: DataFrame, other: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Give each line, as ``partner``, the line of ``other`` that was current for its code then.
 

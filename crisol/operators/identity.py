@@ -32,7 +32,7 @@ def links_by_shared_keys(records: DataFrame, keys: Sequence[Column]) -> DataFram
     """
     key = ["key_no", "key_value"]
     keyed = records.select(F.col(RECORD_ID).alias("a"), F.posexplode(F.array(*keys)).alias(*key))
-    keyed = keyed.where("key_value IS NOT NULL")
+    keyed = checkpoint(keyed.where("key_value IS NOT NULL"))
     shared = keyed.groupBy(*key).agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
     return lookup(keyed, shared, key, "inner", spread_by=["a"]).where("a <> b").select("a", "b")
 
@@ -59,6 +59,35 @@ def identity_clusters(records: DataFrame) -> DataFrame:
     return clusters_of(records, links_by_shared_keys(records, keys))
 
 
+def contradicted_verdicts(labels: DataFrame) -> DataFrame:
+    """The pairs judged to be different products although other verdicts make them the same.
+
+    The contradiction is ``direct`` if the very pair was also judged the same, else a ``chain`` of
+    such pairs links the two records. ``cluster_id`` is the least record that they link.
+    """
+    pairs = checkpoint(
+        labels.where("same_product IS NOT NULL AND id_a <> id_b")
+        .groupBy(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+        .agg(
+            F.count_if("same_product").alias("n_same"),
+            F.count_if(~F.col("same_product")).alias("n_different"),
+        )
+    )
+    components = connected_components(pairs.where("n_same > 0"))
+    denied = pairs.where("n_different > 0")
+    for end, other in ("ab", "ba"):
+        of_end = components.toDF(end, f"component_{end}")
+        denied = lookup(denied, of_end, [end], "left", spread_by=[other])
+    return denied.where("coalesce(component_a, a) = component_b").selectExpr(
+        "a AS id_a",
+        "b AS id_b",
+        "n_same",
+        "n_different",
+        "IF(n_same > 0, 'direct', 'chain') AS contradiction",
+        "component_b AS cluster_id",
+    )
+
+
 def similar_names(records: DataFrame, summary: Column) -> DataFrame:
     """The pairs of a brand's normalised ERP names that are one or two edits apart.
 

@@ -16,7 +16,7 @@ from crisol.functions.values import fingerprint, texts_of
 from crisol.operators.extracts import code, stack, union_all
 from crisol.operators.ordering import last_per_group
 from crisol.operators.skew import bytes_of, lookup, shuffle_join
-from crisol.specs import SourceSpec
+from crisol.specs import Extracts, SourceSpec
 
 
 def matched_codes(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -40,12 +40,12 @@ def delete_insert(
     return kept.unionByName(batch).unionByName(further_copies)
 
 
-def merge_counts(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """One row: how many rows ``delete_insert`` removes, ``n_deleted``, and writes, ``n_added``."""
-    delivered = batch.groupBy(CODE).agg(F.count("*").alias("n_lines"))
-    return shuffle_join(delivered, matched_codes(target, batch), [CODE], "left").selectExpr(
-        "sum(n_matches) AS n_deleted", "sum(n_lines * coalesce(n_matches, 1)) AS n_added"
-    )
+def merge_counts(before: Extracts, batches: Extracts, after: Extracts) -> DataFrame:
+    """Per source and code, its rows before a merge, its lines in the batch and its rows after."""
+    sides = {"n_before": before, "n_lines": batches, "n_after": after}
+    counts = (F.count_if(F.col("side") == side).alias(side) for side in sides)
+    rows = (stack(it, CODE, F.lit(side).alias("side")) for side, it in sides.items() if it)
+    return union_all(rows).groupBy("source", CODE).agg(*counts)
 
 
 def _repeat(rows: DataFrame, times: Column, spread_by: Sequence[str]) -> DataFrame:
@@ -60,7 +60,9 @@ def _repeat(rows: DataFrame, times: Column, spread_by: Sequence[str]) -> DataFra
     )
 
 
-def merge_latest_line(target: DataFrame, lines: DataFrame, *, spread_by: Sequence[str]) -> DataFrame:
+def merge_latest_line(
+    target: DataFrame, lines: DataFrame, *, spread_by: Sequence[str]
+) -> DataFrame:
     """The target with one row per delivered code: its latest line. Null codes are not merged.
 
     Rows keep the ``line_id`` and ``file_date`` they came with, so an old batch that is replayed
@@ -105,7 +107,9 @@ def reconcile(warehouse: Mapping[SourceSpec, DataFrame], records: DataFrame) ->
         return fingerprint(texts_of(compared)).alias("variant")
 
     sides = stack(warehouse, code(), variant, F.lit(True).alias("in_warehouse")).unionByName(
-        stack(dict.fromkeys(warehouse, records), code(), variant, F.lit(False).alias("in_warehouse"))
+        stack(
+            dict.fromkeys(warehouse, records), code(), variant, F.lit(False).alias("in_warehouse")
+        )
     )
     status = (
         F.when(F.col("n_golden") == 0, "only_warehouse")

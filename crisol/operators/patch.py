@@ -33,6 +33,10 @@ class PatchPolicy:
     default: Rule = Rule.OVERRIDE_UNLESS_BLANK
     rules: Mapping[str, Rule] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.rules) - set(GOLDEN_FIELDS)):
+            raise ValueError(f"there are rules for unknown fields: {', '.join(unknown)}")
+
     def rule(self, name: str) -> Rule:
         return self.rules.get(name, self.default)
 

@@ -10,8 +10,8 @@ from crisol.fields import CODE, ERP_NAME, PRODUCT_NAME, RECORD_ID, record_fields
 from crisol.functions import sql
 from crisol.functions.codes import barcode_status
 from crisol.functions.measures import MEASURES
-from crisol.functions.values import is_blank, names_of, text, unless_blank
-from crisol.operators.extracts import FIELDS_PER_SCAN, code, union_all
+from crisol.functions.values import is_blank, text, unless_blank
+from crisol.operators.extracts import FIELDS_PER_SCAN, code, one_row_each, union_all
 from crisol.operators.ordering import commonest
 from crisol.operators.skew import lookup
 
@@ -33,9 +33,7 @@ def field_profile(records: DataFrame) -> DataFrame:
         return cells.groupBy("pos", "col").count().selectExpr(name, "col AS value", "count AS n")
 
     names = record_fields(records.columns)
-    every_field = records.sparkSession.range(1, numPartitions=1).select(
-        F.explode(names_of(names)).alias("field_name"), F.lit(0).alias("n")
-    )
+    every_field = one_row_each(records.sparkSession, "field_name", names).withColumn("n", F.lit(0))
     counted = union_all([every_field, *map(value_counts, batched(names, FIELDS_PER_SCAN))])
     per_field = counted.withColumn("real", unless_blank("value")).groupBy("field_name")
     return per_field.agg(

@@ -74,7 +74,12 @@ def _in_small_buckets(rows: DataFrame, crowded_bucket: int) -> DataFrame:
         if not crowded.n_counted:
             return union_all([*settled, entries])
         marked = lookup(
-            entries, crowded.rows, ["bucket"], "left", spread_by=["rest"], table_bytes=crowded.n_bytes
+            entries,
+            crowded.rows,
+            ["bucket"],
+            "left",
+            spread_by=["rest"],
+            table_bytes=crowded.n_bytes,
         )
         settled.append(marked.where("count IS NULL"))
         unsplit = _spread_out(marked.where("count IS NOT NULL"), "bucket", "rest")
@@ -88,7 +93,7 @@ def _spread_out(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def _split_buckets(entries: DataFrame) -> DataFrame:
-    """Replace each entry by one for every way to leave the segments ``i`` and ``j`` out of its rest.
+    """Replace each entry by one for every way to leave segments ``i`` and ``j`` out of its rest.
 
     What precedes the first gap is in place, what follows the second has moved by the growth, and
     what lies between has moved by ``shift``, the effect of one edit.

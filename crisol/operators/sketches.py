@@ -1,14 +1,18 @@
-"""Estimates from summaries that every task builds on its own and that merge cheaply."""
+"""Estimates from summaries that every task builds on its own and that merge cheaply.
+
+A large scan has so many tasks that their sketches would swamp a single reducer. They are merged
+in two steps: within lanes of tasks, and then across the lanes.
+"""
 
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crisol.fields import CODE
 from crisol.functions import sql
-from crisol.operators.extracts import code, per_field, stack, union_all
+from crisol.operators.extracts import FILE, code, one_row_each, per_field, stack, union_all
 from crisol.specs import Extracts
 
 # Sketches of 2**14 entries have a standard error of about 0.8%.
@@ -17,25 +21,38 @@ SKETCH_BITS = 14
 # The frequent-items sketch overcounts by no more than about 3.5 / TRACKED_CODES of all lines.
 TRACKED_CODES = 10_000
 
+MERGE_LANES = 512
+
 WIDTH_PERCENTILES = (50, 95, 99)
 GOLDEN_SET = "golden"
 
 
+def _lane() -> Column:
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
+
+
 def field_cardinality(extracts: Extracts) -> DataFrame:
     """Per source and field, its non-empty values and a HyperLogLog estimate of the distinct."""
 
-    def estimate(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-        estimates = sql.array(
+    def sketch(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+        sketches = sql.array(
             f"struct({sql.literal(name)} AS field_name, "
             f"count(IF({sql.quoted(name)} <> '', 1, NULL)) AS n_values, "
             # The sketch itself skips null and empty strings.
-            f"hll_sketch_estimate(hll_sketch_agg({sql.quoted(name)}, {SKETCH_BITS})) "
-            "AS est_distinct)"
+            f"hll_sketch_agg({sql.quoted(name)}, {SKETCH_BITS}) AS sketch)"
             for name in fields
         )
-        return lines.selectExpr(f"inline({estimates})")
+        per_lane = lines.groupBy(_lane()).agg(F.expr(f"inline({sketches})"))
+        return union_all([per_lane, one_row_each(lines.sparkSession, "field_name", fields)])
 
-    return per_field(extracts, estimate)
+    return (
+        per_field(extracts, sketch)
+        .groupBy("source", "field_name")
+        .agg(
+            F.expr("coalesce(sum(n_values), 0) AS n_values"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch, true)) AS est_distinct"),
+        )
+    )
 
 
 def width_quantiles(extracts: Extracts) -> DataFrame:
@@ -79,23 +96,36 @@ def hot_codes(extracts: Extracts, share: float = 0.01) -> DataFrame:
     bar = 0.75 * share
     return (
         stack(extracts, code())
+        .groupBy("source", _lane())
+        .agg(
+            F.expr(f"approx_top_k_accumulate({CODE}, {TRACKED_CODES}) AS sketch"),
+            F.expr("count(*) AS n_lines"),
+        )
         .groupBy("source")
         .agg(
-            F.expr(f"approx_top_k({CODE}, {int(1 / bar) + 1}, {TRACKED_CODES}) AS top"),
-            F.count("*").alias("total_lines"),
+            F.expr(f"approx_top_k_combine(sketch, {TRACKED_CODES}) AS sketch"),
+            F.expr("sum(n_lines) AS total_lines"),
+        )
+        .selectExpr(
+            "source",
+            f"inline(approx_top_k_estimate(sketch, {int(1 / bar) + 1})) AS ({CODE}, est_lines)",
+            "total_lines",
         )
-        .selectExpr("source", f"inline(top) AS ({CODE}, est_lines)", "total_lines")
         .where(F.col("est_lines") >= bar * F.col("total_lines"))
     )
 
 
 def code_sketches(records: DataFrame, extracts: Extracts) -> DataFrame:
-    """A theta sketch of the codes of every file, and one of the collection's as source ``golden``."""
+    """A theta sketch of the codes of every file, and of the collection as source ``golden``."""
     stored = records.select(F.lit(GOLDEN_SET).alias("source"), code())
     # Codes are hashed first because the sketch would skip the empty one.
-    sketch = F.expr(f"theta_sketch_agg(xxhash64({CODE}), {SKETCH_BITS}) AS sketch")
-    codes = union_all([stack(extracts, "file_date", code()), stored])
-    return codes.groupBy("source", "file_date").agg(sketch)
+    return (
+        union_all([stack(extracts, "file_date", code()), stored])
+        .groupBy(*FILE, _lane())
+        .agg(F.expr(f"theta_sketch_agg(xxhash64({CODE}), {SKETCH_BITS}) AS sketch"))
+        .groupBy(*FILE)
+        .agg(F.expr(f"theta_union_agg(sketch, {SKETCH_BITS}) AS sketch"))
+    )
 
 
 def overlaps(sketches: DataFrame, sets: list[str]) -> DataFrame:

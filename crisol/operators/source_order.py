@@ -37,7 +37,9 @@ def order_sensitive_codes(records: DataFrame, day: Extracts) -> DataFrame:
         copies = in_every_order(pack_lines(lines, spec), [spec])
         trial[narrow] = copies.withColumn("file_date", F.date_from_unix_date(place))
     stored = in_every_order(RecordLayout(records.columns, day).pack(records), list(day))
-    outcome = apply_files(stored.select(RECORD_ID, *record_fields(stored.columns)), trial, fields=())
+    outcome = apply_files(
+        stored.select(RECORD_ID, *record_fields(stored.columns)), trial, fields=()
+    )
     return _compare_orders(outcome, len(orders))
 
 

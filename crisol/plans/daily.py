@@ -2,23 +2,20 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from crisol.operators.conform import require_fields
-from crisol.operators.extracts import union_all
-from crisol.operators.merge import merge_counts
+from crisol.operators.extracts import only_files, union_all
+from crisol.plans.both_sinks import load_both_sinks
 from crisol.plans.environment import Environment
-from crisol.plans.master import backfill, load, patch, stored_ledger, stored_records
-from crisol.plans.warehouse import merge_batch
+from crisol.plans.master import backfill, baseline_before, load, patch, retract_file, stored_records
+from crisol.plans.snapshots import publish_snapshots
 from crisol.session import concurrently
 from crisol.sources.daily_files import dated_path, read_daily_file
 from crisol.sources.filesystem import FileSystem
 from crisol.sources.product_table import ProductTable
-from crisol.specs import Extracts, SourceSpec, select_sources
+from crisol.specs import Extracts, SourceSpec, select_sources, source_named
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +29,7 @@ def read_files(
 
     def read(file: tuple[SourceSpec, date]) -> DataFrame | None:
         spec, day = file
-        base = environment.bases[spec.name]
+        base = environment.base(spec.name)
         return read_daily_file(spark, spec, base, day, environment.csv_options)
 
     files = concurrently(spark, read, [(spec, day) for spec in specs for day in days])
@@ -50,14 +47,13 @@ def run_daily(
     day = day or date.today()
     extracts = read_files(spark, environment, source, day, day)
     store = ProductTable(spark, environment.collection)
-    if environment.warehouse:
-        tables = {
-            spec: ProductTable(spark, f"{environment.warehouse}/{spec.name}") for spec in extracts
-        }
+    if environment.warehouse and extracts:
+        tables = {it: ProductTable(spark, f"{environment.warehouse}/{it.name}") for it in extracts}
         # A retry finds its batch merged; a file that was delivered anew is a new batch.
-        paths = {spec: dated_path(environment.bases[spec.name], day) for spec in extracts}
+        paths = {spec: dated_path(environment.base(spec.name), day) for spec in extracts}
         batch_ids = {spec: f"{day}@{FileSystem(spark).modified(paths[spec])}" for spec in extracts}
-        load_both_sinks(store, tables, extracts, batch_ids)
+        for counts in load_both_sinks(store, tables, extracts, batch_ids).collect():
+            log.info("loaded %s", counts.asDict())
     else:
         load(store, extracts)
     return stored_records(store)
@@ -72,6 +68,25 @@ def run_backfill(
     return backfill(store, extracts, first, last) if extracts else 0
 
 
+def run_snapshots(spark: SparkSession, environment: Environment, first: date, last: date) -> None:
+    """Apply the files of a range of dates and publish one snapshot per date that has any."""
+    extracts = read_files(spark, environment, "all", first, last)
+    if extracts:
+        publish_snapshots(ProductTable(spark, environment.collection), extracts)
+
+
+def run_retraction(spark: SparkSession, environment: Environment, source: str, day: date) -> None:
+    """Withdraw one file. It and the files that were applied with or after it must still exist."""
+    store, spec = ProductTable(spark, environment.collection), source_named(source)
+    baseline, files = baseline_before(store, (day, spec))
+    for file_date, sender in files:
+        path = dated_path(environment.base(sender.name), file_date)
+        if not FileSystem(spark).exists(path):
+            raise FileNotFoundError(f"{path} is needed to rebuild the records")
+    extracts = read_files(spark, environment, "all", files[0][0], files[-1][0])
+    retract_file(store, baseline, only_files(extracts, files), spec, day)
+
+
 def run_patch(
     spark: SparkSession, environment: Environment, source: str = "all", day: date | None = None
 ) -> None:
@@ -80,62 +95,3 @@ def run_patch(
     extracts = read_files(spark, environment, source, day, day)
     if extracts:
         patch(ProductTable(spark, environment.collection), extracts, environment.patch_policy)
-
-
-def load_both_sinks(
-    store: ProductTable,
-    warehouse: Mapping[SourceSpec, ProductTable],
-    extracts: Extracts,
-    batch_ids: Mapping[SourceSpec, str],
-) -> DataFrame:
-    """Merge one day's files into their warehouse tables and the collection, and report counts.
-
-    All files are checked before either sink is written. The report has a row for every source in
-    ``warehouse``; its totals are counted in the written tables.
-    """
-    for spec, lines in extracts.items():
-        require_fields(lines, spec)
-
-    def merge(spec: SourceSpec) -> list[DataFrame]:
-        counts = []
-        if spec in extracts:
-            before = stored_records(warehouse[spec])
-            if merge_batch(warehouse[spec], extracts[spec], spec, batch_ids[spec]):
-                counts.append(merge_counts(before, extracts[spec]))
-        else:
-            log.warning("skipping %s: it sent no file", spec.name)
-        return [*counts, stored_records(warehouse[spec]).selectExpr("count(*) AS n_rows")]
-
-    runs_before = stored_ledger(store).count()
-    merges = concurrently(store.spark, merge, warehouse)
-    load(store, extracts)
-    figures = [
-        counts.withColumns({"source": F.lit(spec.name), "place": F.lit(place)})
-        for place, spec in enumerate(warehouse)
-        for counts in merges[spec]
-    ]
-    loaded = stored_ledger(store).where(F.col("run_no") > runs_before)
-    return _sink_report(union_all([*figures, loaded]), stored_records(store))
-
-
-def _sink_report(figures: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per source. The collection's size after it is its final size less later inserts."""
-    columns = {
-        "n_lines": "n_lines",
-        "warehouse_deleted": "n_deleted",
-        "warehouse_inserted": "n_added",
-        "warehouse_total": "n_rows",
-        "golden_inserted": "n_inserted",
-        "golden_updated": "n_updated",
-    }
-    later_sources = Window.orderBy("place").rowsBetween(1, Window.unboundedFollowing)
-    later_inserts = F.coalesce(F.sum("golden_inserted").over(later_sources), F.lit(0))
-    golden_total = records.agg(F.count("*")).scalar() - later_inserts
-    return (
-        figures.groupBy("source")
-        .agg(
-            F.max("place").alias("place"),
-            *(F.coalesce(F.sum(figure), F.lit(0)).alias(name) for name, figure in columns.items()),
-        )
-        .select("source", *columns, golden_total.alias("golden_total"))
-    )

@@ -8,6 +8,10 @@ from crisol.functions.survivorship import Rule
 from crisol.operators.patch import PatchPolicy
 
 
+class ConfigurationError(ValueError):
+    """The configuration file does not describe a usable environment."""
+
+
 @dataclass(frozen=True)
 class Environment:
     """The paths and settings of one deployment, such as test or production.
@@ -16,6 +20,7 @@ class Environment:
         collection: The versioned table of golden records.
         bases: Per source name, the path of its daily files up to ``-<yyyyMMdd>.csv``.
         warehouse: The folder of the warehouse tables; without it that sink is off.
+        raw: The versioned table to which a watched drop folder is appended.
         csv_options: Options for Spark's CSV reader, for files that need more than its defaults.
         patch_policy: The survivorship rules of the field-by-field upsert.
     """
@@ -23,17 +28,26 @@ class Environment:
     collection: str
     bases: Mapping[str, str] = field(default_factory=dict)
     warehouse: str | None = None
+    raw: str | None = None
     csv_options: Mapping[str, str] = field(default_factory=dict)
     patch_policy: PatchPolicy = field(default_factory=PatchPolicy)
 
+    def base(self, source: str) -> str:
+        if source not in self.bases:
+            raise ConfigurationError(f"the environment has no base path for {source}")
+        return self.bases[source]
+
 
 def load_environment(config_file: str, name: str) -> Environment:
     """The environment in the table ``[name]`` of a TOML file."""
     with open(config_file, "rb") as stream:
         environments = tomllib.load(stream)
     if name not in environments:
-        raise ValueError(f"{config_file} has no environment {name!r}, only {sorted(environments)}")
+        raise ConfigurationError(f"{config_file} has {sorted(environments)}, but no {name!r}")
     settings = dict(environments[name])
-    rules = {key: Rule(value) for key, value in settings.pop("patch_rules", {}).items()}
-    default = rules.pop("default", PatchPolicy.default)
-    return Environment(**settings, patch_policy=PatchPolicy(default, rules))
+    try:
+        rules = {key: Rule(value) for key, value in settings.pop("patch_rules", {}).items()}
+        default = rules.pop("default", PatchPolicy.default)
+        return Environment(**settings, patch_policy=PatchPolicy(default, rules))
+    except (TypeError, ValueError) as error:
+        raise ConfigurationError(f"{config_file}, [{name}]: {error}") from error

@@ -6,6 +6,7 @@ far; both change in the same version, so a file is either applied and recorded o
 
 import logging
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from crisol.operators.ledger import LEDGER_SCHEMA, extend_ledger
 from crisol.operators.patch import PatchPolicy, patch_records
 from crisol.operators.upsert import apply_files
 from crisol.sources.product_table import Change, ProductTable
-from crisol.sources.versioned import ROWS, Version
-from crisol.specs import Extracts, SourceSpec
+from crisol.sources.versioned import ROWS, UNWRITTEN, Version, VersionConflict
+from crisol.specs import SOURCES, Extracts, File, SourceSpec, source_named
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +39,12 @@ def stored_ledger(store: ProductTable, version: Version | None = None) -> DataFr
     return store.read(LEDGER, version, if_absent=LEDGER_SCHEMA)
 
 
+def applied_files(store: ProductTable, version: Version | None = None) -> list[File]:
+    """The files in the ledger, in the order in which they were applied."""
+    entries = stored_ledger(store, version).select("run_no", "file_date", "source").collect()
+    return [(day, source_named(source)) for _, day, source in sorted(entries)]
+
+
 def stage_load(store: ProductTable, extracts: Extracts, label: str | None = None) -> Version:
     """Write the collection and ledger as they are after the files, without publishing them."""
     records = _revise(store, extracts, lambda stored: apply_files(stored, extracts))
@@ -71,18 +78,15 @@ def backfill(
     """
     delivered = delivered_files(between(extracts, first, last))
     _log_missing_files(extracts, delivered, first, last)
-    finished = {tuple(row) for row in stored_ledger(store).select("file_date", "source").collect()}
-    pending = [(day, spec) for day, spec in delivered if (day, spec.name) not in finished]
+    finished = set(applied_files(store))
+    pending = [file for file in delivered if file not in finished]
     for start in range(0, len(pending), files_per_version):
         load(store, only_files(extracts, pending[start : start + files_per_version]))
     return len(pending)
 
 
 def _log_missing_files(
-    extracts: Extracts,
-    delivered: list[tuple[date, SourceSpec]],
-    first: date | None,
-    last: date | None,
+    extracts: Extracts, delivered: list[File], first: date | None, last: date | None
 ) -> None:
     known = [day for day in (first, last) if day] + [day for day, _ in delivered]
     if not known:
@@ -94,6 +98,28 @@ def _log_missing_files(
             log.warning("%s has no file for %s", spec.name, ", ".join(map(str, missing)))
 
 
+def baseline_before(store: ProductTable, file: File) -> tuple[Version, list[File]]:
+    """The last version before a file was applied, and the files that have been applied since.
+
+    These files must give the present state again, so the search is refused where another job has
+    changed the records in between, or where they were not applied once each and in order.
+    """
+    applied = applied_files(store)
+    if file not in applied:
+        raise FileNotFoundError(f"the ledger of {store.root} lacks {file[1].name} of {file[0]}")
+    before_file = applied[: applied.index(file)]
+    for later, baseline in pairwise([*store.history(), UNWRITTEN]):
+        if later.parts.get(LEDGER) == baseline.parts.get(LEDGER):
+            raise VersionConflict(f"version {later.number} is no load and cannot be replayed")
+        known = applied_files(store, baseline)
+        if known == before_file[: len(known)]:
+            break
+    since = applied[len(known) :]
+    if since != sorted(set(since), key=lambda it: (it[0], SOURCES.index(it[1]))):
+        raise VersionConflict(f"files after version {baseline.number} came twice or out of order")
+    return baseline, since
+
+
 def retract_file(
     store: ProductTable, baseline: Version, extracts: Extracts, spec: SourceSpec, day: date
 ) -> None:

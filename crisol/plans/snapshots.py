@@ -3,7 +3,6 @@
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crisol.operators.extracts import delivered_files, only_files
@@ -50,15 +49,17 @@ def _stage_snapshots(store: ProductTable, extracts: Extracts, days: list[date])
     records, ledger = stored_records(store), stored_ledger(store)
     every_day = F.explode(F.lit(days))
     entries = ledger_entries(ledger, records, extracts).withColumn(AS_OF, every_day)
-    ledgers = ledger.withColumn(AS_OF, every_day).unionByName(entries.where(f"file_date <= {AS_OF}"))
+    ledgers = ledger.withColumn(AS_OF, every_day).unionByName(
+        entries.where(f"file_date <= {AS_OF}")
+    )
     parts = {ROWS: states_as_of(records, extracts, days), LEDGER: ledgers}
     return store.stage_series(parts, AS_OF, {day: f"{_LABEL_PREFIX}{day}" for day in days})
 
 
-def read_as_of(store: ProductTable, day: date) -> DataFrame:
-    """The records of the newest snapshot that is not later than ``day``."""
+def version_as_of(store: ProductTable, day: date) -> Version:
+    """The newest snapshot that is not later than ``day``."""
     published = snapshots(store)
     run_date = max((run_date for run_date in published if run_date <= day), default=None)
     if run_date is None:
         raise FileNotFoundError(f"{store.root} has no snapshot as of {day}")
-    return stored_records(store, published[run_date])
+    return published[run_date]

@@ -14,6 +14,7 @@ from crisol.operators.widths import declare_widths
 from crisol.sources.handoff import write_handoff
 from crisol.sources.parquet import POSITION, use_all_cores, with_position
 from crisol.sources.product_table import Change, ProductTable
+from crisol.sources.versioned import ROWS
 from crisol.sources.workspace import Workspace
 from crisol.specs import SourceSpec
 
@@ -48,7 +49,9 @@ def fill_staging(
     table: ProductTable, lines: DataFrame, spec: SourceSpec, work: Workspace
 ) -> dict[str, DataFrame]:
     """Write the batch and its matches to work tables, and describe the merged table from them."""
-    batch = work.write_table("batch", use_all_cores(raw_fields(lines, spec)))
+    delivered = raw_fields(lines, spec)
+    require_same_columns(table, delivered)
+    batch = work.write_table("batch", use_all_cores(delivered))
 
     def merge(target: DataFrame) -> DataFrame:
         matches = work.write_table("staging", matched_codes(target, batch))
@@ -91,6 +94,11 @@ def merge_latest(table: ProductTable, lines: DataFrame, spec: SourceSpec) -> Non
     table.commit({**merged, QUARANTINE: uncoded}, append=[QUARANTINE])
 
 
+def remove_copies(table: ProductTable, spec: SourceSpec) -> None:
+    """Keep one of each group of equal rows, which every merge would otherwise multiply further."""
+    table.commit({ROWS: declare_widths(table.read().distinct(), spec)})
+
+
 def hand_off(lines: DataFrame, spec: SourceSpec, folder: str) -> None:
     """Write a raw extract, with its declared widths, to a new folder for an outside loader."""
     write_handoff(declare_widths(raw_fields(lines, spec, "line_id", "file_date"), spec), folder)

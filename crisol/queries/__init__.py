@@ -4,3 +4,23 @@ The input tables are only read. A job that writes does so in a new folder under
 ``spark.checkpoint.dir``. Beside each module, one ending in ``_sql`` states the same results in
 DuckDB SQL, against which the tests check them.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job in this package."""
+    modules = (
+        import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)
+    )
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+    }

@@ -28,7 +28,7 @@ def folded(headline: Sequence[str], fields: Iterable[str]) -> str:
 
 
 def unfolded(fields: Sequence[str], *columns: tuple[str, str]) -> str:
-    """Select items that give one row per field: ``field_name``, and each template under its name."""
+    """Select items for one row per field: ``field_name``, and each template under its name."""
     lists = [("'{0}'", "field_name"), *columns]
     return ", ".join(f"unnest([{each(template, fields)}]) AS {name}" for template, name in lists)
 
@@ -131,7 +131,8 @@ def replay(lines: str, stored: str = RECORDS, order: str = f"file_date, {source_
         SELECT 0::BIGINT AS step, _id, _id AS stored_id, {fields} FROM stored
         UNION ALL
         SELECT step, left(sha256(concat_ws(
-            '|', source || '-' || strftime(file_date, '%Y%m%d'), line_id, codsap)), 24), NULL, {fields}
+            '|', source || '-' || strftime(file_date, '%Y%m%d'), line_id, codsap)), 24),
+            NULL, {fields}
         FROM inserts),
     states AS (
         SELECT * FROM births

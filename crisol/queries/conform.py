@@ -36,7 +36,7 @@ def _conformed(tables: Tables, spec: SourceSpec) -> DataFrame:
 
 
 def golden_schema_completion(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The records loaded from schemaless documents and completed; ``n_added`` fields were absent."""
+    """The records loaded from schemaless documents and completed with ``n_added`` fields."""
     folder = Workspace(spark).path("documents")
     write_documents(use_all_cores(Tables(spark, sf_dir).golden()), folder)
     documents = read_collection(spark, folder)

@@ -51,6 +51,11 @@ def extract_daily_delta(spark: SparkSession, sf_dir: str) -> DataFrame:
     return history.daily_delta(Tables(spark, sf_dir).extracts())
 
 
+def extract_flip_flops(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fields that a source keeps changing back and forth from file to file."""
+    return history.flip_flops(Tables(spark, sf_dir).extracts())
+
+
 def web_lines_asof_sap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each web line with the ERP description that was current on its date."""
     tables = Tables(spark, sf_dir)

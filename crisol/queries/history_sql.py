@@ -83,6 +83,22 @@ DAILY_DELTA = per_source(
         WHERE present.cells IS DISTINCT FROM past.cells"""
 )
 
+FLIP_FLOPS = per_source(
+    lambda spec: f"""
+        WITH daily AS (
+            SELECT code, file_date, unnest({list(spec.fields)}) AS field_name, unnest(cells) AS cell
+            FROM ({_last_line_per_file(spec)})),
+        runs AS (
+            SELECT * FROM daily QUALIFY cell IS DISTINCT FROM
+                lag(cell) OVER (PARTITION BY code, field_name ORDER BY file_date)),
+        judged AS (
+            SELECT *, lag(cell, 2) OVER (PARTITION BY code, field_name ORDER BY file_date) AS former
+            FROM runs)
+        SELECT code AS codsap, field_name, count(*) - 1 AS n_changes,
+            count(*) FILTER (cell = former) AS n_reverts, max(file_date) AS last_change
+        FROM judged GROUP BY code, field_name HAVING n_reverts > 0"""
+)
+
 WEB_LINES_WITH_SAP = """
     WITH sap AS (
         SELECT *, coalesce(codsap, '') AS code FROM sap_extract

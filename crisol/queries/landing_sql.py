@@ -1,6 +1,13 @@
 """The drop folder's checks and loads in DuckDB SQL, straight from the archived text."""
 
-from crisol.queries.common_sql import STORED_FIELDS, conformed, each, folded, per_source, source_rank
+from crisol.queries.common_sql import (
+    STORED_FIELDS,
+    conformed,
+    each,
+    folded,
+    per_source,
+    source_rank,
+)
 from crisol.queries.layout import RAW_HEADLINE
 from crisol.queries.master_sql import records_after
 from crisol.specs import SOURCES, SourceSpec
@@ -11,12 +18,14 @@ _FILES = rf"""
     FROM (
         SELECT file_name, source, CASE WHEN source IS NOT NULL THEN day END AS file_date, heads,
             array_to_string(list_sort(
-                [f FOR f IN fields IF len([h FOR h IN heads IF h = f]) <> 1]), ',') AS missing_fields,
+                [f FOR f IN fields IF len([h FOR h IN heads IF h = f]) <> 1]
+            ), ',') AS missing_fields,
             CASE WHEN source IS NOT NULL THEN array_to_string(list_sort(list_distinct(
                 [h FOR h IN heads IF NOT list_contains(fields, h)])), ',') END AS extra_fields
         FROM (
             SELECT file_name, coalesce(string_split(lower(header), ','), []) AS heads,
-                try_strptime(regexp_extract(file_name, '-(\d{{8}})\.csv$', 1), '%Y%m%d')::DATE AS day
+                try_strptime(regexp_extract(file_name, '-(\d{{8}})\.csv$', 1), '%Y%m%d')::DATE
+                    AS day
             FROM landing_files)
         LEFT JOIN ({per_source(lambda spec: f"SELECT {list(spec.fields)} AS fields")})
             ON file_name = source || '-' || strftime(day, '%Y%m%d') || '.csv')"""

@@ -30,7 +30,8 @@ def learn_gross_weight(spark: SparkSession, sf_dir: str) -> DataFrame:
 def learn_duplicate_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A score for every pair before the stewards; without any verdict to learn from it is 0."""
     tables = Tables(spark, sf_dir)
-    pairs = matching.labelled_pairs(tables.read("match_labels"), tables.golden())
+    profiles = matching.profiles_of(tables.golden())
+    pairs = matching.labelled_pairs(tables.read("match_labels"), profiles)
     model_path = Workspace(spark).path("match_model")
     if matching.train(pairs, model_path):
         scored = matching.score(pairs, model_path)
@@ -47,9 +48,9 @@ def learn_entity_resolution(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     store = tables.golden_branch()
     records, model_path = store.read(), Workspace(spark).path("match_model")
-    duplicates = None
-    if matching.train(matching.labelled_pairs(tables.read("match_labels"), records), model_path):
-        duplicates = resolution.as_duplicates(resolution.resolve(records, model_path))
+    profiles, duplicates = matching.profiles_of(records), None
+    if matching.train(matching.labelled_pairs(tables.read("match_labels"), profiles), model_path):
+        duplicates = resolution.as_duplicates(resolution.resolve(records, profiles, model_path))
     upkeep.consolidate(store, duplicates)
     return folded_records(store.read(), RECORD_ID, "_n_records AS n_records")
 

@@ -36,3 +36,8 @@ def similar_name_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def product_identity_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each record's cluster under any chain of shared code, commercial code or barcode."""
     return identity.identity_clusters(Tables(spark, sf_dir).golden())
+
+
+def match_verdict_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stewards' verdicts that other verdicts contradict, directly or through a chain."""
+    return identity.contradicted_verdicts(Tables(spark, sf_dir).read("match_labels"))

@@ -46,7 +46,9 @@ _MEASURES = {
     "length_cm": ("largo", "unidadlongitud", _LENGTH),
     "width_cm": ("ancho", "unidadlongitud", _LENGTH),
     "height_cm": ("alto", "unidadlongitud", _LENGTH),
-    "volume_cm3": ("volumen", "unidadvolumen", "WHEN 'CM3' THEN 1 WHEN 'ML' THEN 1 WHEN 'L' THEN 1000"),
+    "volume_cm3": (
+        "volumen", "unidadvolumen", "WHEN 'CM3' THEN 1 WHEN 'ML' THEN 1 WHEN 'L' THEN 1000"
+    ),
     "weight_g": ("pesobruto", "unidadpeso", "WHEN 'G' THEN 1 WHEN 'KG' THEN 1000"),
 }
 _READINGS = ", ".join(
@@ -76,8 +78,8 @@ SIMILAR_NAMES = f"""
         WHERE a.title < b.title AND levenshtein(a.title, b.title) <= 8)
     SELECT codmarca, name_a, name_b,
         levenshtein(
-            array_to_string([chr(list_position(alphabet, c)) FOR c IN string_split(name_a, '')], ''),
-            array_to_string([chr(list_position(alphabet, c)) FOR c IN string_split(name_b, '')], '')
+            array_to_string([chr(list_position(alphabet, c)) FOR c IN split(name_a, '')], ''),
+            array_to_string([chr(list_position(alphabet, c)) FOR c IN split(name_b, '')], '')
         )::INT AS distance,
         n_records_a, n_records_b
     FROM pairs WHERE distance <= 2"""
@@ -90,7 +92,25 @@ IDENTITY_CLUSTERS = f"""
     reached AS (
         SELECT _id, _id AS other FROM golden_records
         UNION
-        SELECT r._id, b._id FROM reached r JOIN keyed a ON a._id = r.other JOIN keyed b USING (link))
+        SELECT r._id, b._id
+        FROM reached r JOIN keyed a ON a._id = r.other JOIN keyed b USING (link))
     SELECT r._id, min(other) AS cluster_id, count(*) AS n_records,
         count(DISTINCT codsap) FILTER (NOT {blank("codsap")}) AS n_codes
     FROM reached r JOIN golden_records g ON g._id = r.other GROUP BY r._id"""
+
+CONTRADICTED_VERDICTS = """
+    WITH RECURSIVE same AS MATERIALIZED (
+        SELECT id_a, id_b FROM match_labels WHERE same_product
+        UNION SELECT id_b, id_a FROM match_labels WHERE same_product),
+    reached AS (
+        SELECT id_a, id_b FROM same
+        UNION SELECT r.id_a, s.id_b FROM reached r JOIN same s ON s.id_a = r.id_b),
+    clusters AS (SELECT id_a, min(id_b) AS cluster_id FROM reached GROUP BY id_a),
+    pairs AS (
+        SELECT least(id_a, id_b) AS id_a, greatest(id_a, id_b) AS id_b,
+            count(*) FILTER (same_product) AS n_same,
+            count(*) FILTER (NOT same_product) AS n_different
+        FROM match_labels GROUP BY 1, 2)
+    SELECT pairs.*, CASE WHEN n_same > 0 THEN 'direct' ELSE 'chain' END AS contradiction, cluster_id
+    FROM pairs JOIN reached USING (id_a, id_b) JOIN clusters USING (id_a)
+    WHERE n_different > 0 AND id_a <> id_b"""

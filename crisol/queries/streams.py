@@ -24,7 +24,7 @@ def stream_master_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, workspace = Tables(spark, sf_dir), Workspace(spark)
     store = tables.golden_branch()
     streams, replay = replay_extracts(tables.extracts(), workspace)
-    replay.run(merges.upsert_golden_records(streams, store, workspace.path("checkpoint")))
+    replay.run(merges.upsert_golden_records(streams, store, replay.checkpoint))
     return loaded_records(store.read())
 
 
@@ -33,9 +33,7 @@ def stream_warehouse_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, workspace = Tables(spark, sf_dir), Workspace(spark)
     table, extracts = tables.warehouse_branch(WEBREDES), tables.extracts(WEBREDES)
     streams, replay = replay_extracts(extracts, workspace)
-    replay.run(
-        merges.merge_into_warehouse(streams[WEBREDES], WEBREDES, table, workspace.path("checkpoint"))
-    )
+    replay.run(merges.merge_into_warehouse(streams[WEBREDES], WEBREDES, table, replay.checkpoint))
     columns = raw_fields(extracts[WEBREDES], WEBREDES, "line_id", "file_date").limit(0)
     return union_all([columns, table.read()])
 
@@ -46,7 +44,7 @@ def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw = VersionedTable(spark, workspace.path("raw"))
     restored = restore_drop_folder(*Tables(spark, sf_dir).landing(), workspace)
     folder, replay = replay_drop_folder(restored, workspace)
-    replay.run(ingest.ingest_folder(folder, raw, workspace.path("checkpoint")))
+    replay.run(ingest.ingest_folder(folder, raw, replay.checkpoint))
     return count_values(ingest.file_register(raw), ingest.ingested_extracts(raw))
 
 
@@ -55,7 +53,7 @@ def stream_distinct_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     table = VersionedTable(spark, workspace.path("distinct_lines"))
     streams, replay = replay_extracts(Tables(spark, sf_dir).extracts(SAP), workspace)
-    replay.run(ingest.drop_resent_lines(streams[SAP], SAP, table, workspace.path("checkpoint")))
+    replay.run(ingest.drop_resent_lines(streams[SAP], SAP, table, replay.checkpoint))
     lines = ingest.distinct_lines(table, SAP)
     return folded(lines, ["line_id", "file_date"], ERP_HEADLINE, SAP.fields)
 
@@ -65,7 +63,7 @@ def stream_arrival_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, workspace = Tables(spark, sf_dir), Workspace(spark)
     table = VersionedTable(spark, workspace.path("hourly_arrivals"))
     streams, replay = replay_extracts(_envelopes(tables.extracts()), workspace)
-    replay.run(monitors.count_arrivals(streams, tables.golden(), table, workspace.path("checkpoint")))
+    replay.run(monitors.count_arrivals(streams, tables.golden(), table, replay.checkpoint))
     return monitors.hourly_arrivals(table)
 
 
@@ -74,7 +72,7 @@ def stream_launch_readiness(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, workspace = Tables(spark, sf_dir), Workspace(spark)
     table = VersionedTable(spark, workspace.path("launches"))
     streams, replay = replay_extracts(_envelopes(tables.extracts()), workspace)
-    replay.run(monitors.track_launches(streams, tables.golden(), table, workspace.path("checkpoint")))
+    replay.run(monitors.track_launches(streams, tables.golden(), table, replay.checkpoint))
     return monitors.launch_readiness(table, streams)
 
 
@@ -84,8 +82,7 @@ def stream_sap_web_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     extracts = _envelopes(Tables(spark, sf_dir).extracts(SAP, WEBREDES))
     streams, replay = replay_extracts(extracts, workspace)
     table = VersionedTable(spark, workspace.path("matches"))
-    erp, web = streams[SAP], streams[WEBREDES]
-    replay.run(monitors.match_deliveries(erp, web, table, workspace.path("checkpoint")))
+    replay.run(monitors.match_deliveries(streams[SAP], streams[WEBREDES], table, replay.checkpoint))
     return monitors.delivery_matches(table)
 
 

@@ -1,11 +1,9 @@
 """The warehouse's raw copies of the sources."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crisol.fields import CODE
-from crisol.operators.extracts import first_day, stack, union_all
-from crisol.operators.merge import reconcile
+from crisol.operators.extracts import first_day
+from crisol.operators.merge import merge_counts, reconcile
 from crisol.operators.widths import overlong_values
 from crisol.plans import warehouse
 from crisol.plans.daily import load_both_sinks
@@ -56,13 +54,7 @@ def warehouse_merge_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
         warehouse.merge_batch(targets[spec], extracts[spec], spec, _WHOLE_EXTRACT, work)
         return targets[spec].read()
 
-    after = concurrently(spark, attempt_and_retry, SOURCES)
-    sides = {"n_before": before, "n_lines": extracts, "n_after": after}
-    return (
-        union_all(stack(rows, CODE, F.lit(1).alias(count)) for count, rows in sides.items())
-        .groupBy("source", CODE)
-        .agg(*(F.count(count).alias(count) for count in sides))
-    )
+    return merge_counts(before, extracts, concurrently(spark, attempt_and_retry, SOURCES))
 
 
 def warehouse_latest_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,6 +65,15 @@ def warehouse_latest_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return folded(table.read(), ["line_id"], ERP_HEADLINE, SAP.fields)
 
 
+def warehouse_copy_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The codes whose warehouse rows shrink when the copies left by past merges are removed."""
+    targets = concurrently(spark, Tables(spark, sf_dir).warehouse_branch, SOURCES)
+    before = {spec: table.read() for spec, table in targets.items()}
+    concurrently(spark, lambda spec: warehouse.remove_copies(targets[spec], spec), SOURCES)
+    after = {spec: table.read() for spec, table in targets.items()}
+    return merge_counts(before, {}, after).where("n_after < n_before").drop("n_lines")
+
+
 def warehouse_handoff_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The web extract as a loader reads it from the compressed hand-off files."""
     folder = Workspace(spark).path("handoff")

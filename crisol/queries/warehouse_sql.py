@@ -52,6 +52,13 @@ LATEST_SAP_ROWS = f"""
     FROM (SELECT * FROM latest
           UNION ALL BY NAME SELECT * FROM warehouse_sap ANTI JOIN latest USING (codsap))"""
 
+CODES_WITH_COPIES = per_source(
+    lambda spec: f"""
+        SELECT codsap, sum(n_copies)::BIGINT AS n_before, count(*) AS n_after
+        FROM (SELECT *, count(*) AS n_copies FROM {_table(spec)} GROUP BY ALL)
+        GROUP BY codsap HAVING max(n_copies) > 1"""
+)
+
 HANDED_OFF_LINES = "SELECT * EXCLUDE (arrived_at) FROM webredes_extract"
 
 

@@ -84,7 +84,9 @@ def restore_drop_folder(
     system.make_folder(folder)
     names = [_safe_name(file["file_name"]) for file in listing]
     for file, name in zip(listing, names):
-        _assemble(system, f"{staging}/file_no={file['file_no']}", file["header"], f"{folder}/{name}")
+        _assemble(
+            system, f"{staging}/file_no={file['file_no']}", file["header"], f"{folder}/{name}"
+        )
     places = placed.selectExpr("file_name", "n + part + 1 AS line_id", "line_id AS archive_id")
     return RestoredFolder(folder, names, places)
 

@@ -53,6 +53,7 @@ def read_daily_file(
     scan = spark.read.options(**{"header": True, "encoding": "UTF-8", **(options or {})}).csv(path)
     require_fields(scan, spec)
     lines = scan.selectExpr(
-        f"DATE '{day}' AS file_date", *(f"{name} AS {name}" for name in map(sql.quoted, spec.fields))
+        f"DATE '{day}' AS file_date",
+        *(f"{name} AS {name}" for name in map(sql.quoted, spec.fields)),
     )
     return number_blocks(lines, ["file_date"], file_split(), "line_id")

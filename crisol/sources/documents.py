@@ -13,17 +13,23 @@ def write_documents(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
 
 
-def read_collection(spark: SparkSession, folder: str) -> DataFrame:
+def read_collection(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """A schemaless collection as text columns, which are null where a document lacks the field.
 
     The fields are gathered from all documents and not from a sample, which would lose the rare
-    ones. An id that was exported as an object with a single value is unwrapped.
+    ones. ``options`` go to Spark's JSON reader.
     """
-    documents = spark.read.json(folder, primitivesAsString=True, samplingRatio=1.0, mode="FAILFAST")
-    if not documents.columns:
-        documents = documents.select(F.lit("").alias(RECORD_ID))
-    id_type = documents.schema[RECORD_ID].dataType
+    reader = spark.read.options(**options)
+    documents = reader.json(path, primitivesAsString=True, samplingRatio=1.0, mode="FAILFAST")
+    return with_plain_id(documents)
+
+
+def with_plain_id(documents: DataFrame) -> DataFrame:
+    """The documents with their id as text. Stores give it as an object with a single value."""
+    if RECORD_ID not in documents.columns:
+        return documents.withColumn(RECORD_ID, F.lit(None).cast("string"))
+    own, id_type = F.col(RECORD_ID), documents.schema[RECORD_ID].dataType
     if isinstance(id_type, StructType):
         (inner,) = id_type.names
-        documents = documents.withColumn(RECORD_ID, F.col(RECORD_ID)[inner])
-    return documents
+        own = own[inner]
+    return documents.withColumn(RECORD_ID, own.cast("string"))

@@ -62,7 +62,9 @@ class DropFolder:
                 line = self._first_line(entry)
                 header = line and line.removesuffix("\r")
                 listing.append({"file_name": entry.name, "header": header, "crlf": header != line})
-        verdicts = check_headers(self.spark.createDataFrame(pa.Table.from_pylist(listing, _LISTING)))
+        verdicts = check_headers(
+            self.spark.createDataFrame(pa.Table.from_pylist(listing, _LISTING))
+        )
         return [DroppedFile(*row) for row in verdicts.select(*DroppedFile.__match_args__).collect()]
 
     def read_text(self, files: Sequence[DroppedFile]) -> DataFrame:
@@ -94,7 +96,9 @@ class DropFolder:
 
 def verdict_table(spark: SparkSession, files: Sequence[DroppedFile]) -> DataFrame:
     """The files with their verdicts, one row each."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(map(vars, files)), _VERDICTS)).coalesce(1)
+    return spark.createDataFrame(
+        pa.Table.from_pylist(list(map(vars, files)), _VERDICTS)
+    ).coalesce(1)
 
 
 def bind_cells(

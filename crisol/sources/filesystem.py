@@ -54,7 +54,8 @@ class FileSystem:
             return []
         statuses = ((status.getPath(), status) for status in system.listStatus(location))
         return sorted(
-            Entry(path.getName(), path.toString(), status.isDirectory()) for path, status in statuses
+            Entry(path.getName(), path.toString(), status.isDirectory())
+            for path, status in statuses
         )
 
     def make_folder(self, path: str) -> None:

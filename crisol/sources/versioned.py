@@ -54,7 +54,8 @@ class Version:
         return Version(self.number + 1, label, {**kept, **written})
 
 
-_UNWRITTEN = Version(0, None, {})
+# The state of a table before its first version.
+UNWRITTEN = Version(0, None, {})
 
 
 class VersionedTable:
@@ -75,6 +76,13 @@ class VersionedTable:
     def latest(self) -> Version | None:
         return next(self.history(), None)
 
+    def version(self, number: int) -> Version:
+        """The version with this number."""
+        path = self._entry(number)
+        if not self._files.exists(path):
+            raise FileNotFoundError(f"{self.root} has no version {number}")
+        return self._load(path)
+
     def find(self, label: str) -> Version | None:
         return next((version for version in self.history() if version.label == label), None)
 
@@ -119,7 +127,7 @@ class VersionedTable:
         to them. Other parts carry over.
         """
         self._require_unused(label)
-        parent = self.latest() or _UNWRITTEN
+        parent = self.latest() or UNWRITTEN
 
         def write(name: str) -> Part:
             folder = self._write(name, parts[name], (partition_by or {}).get(name, ()))
@@ -137,7 +145,7 @@ class VersionedTable:
         """
         for label in labels.values():
             self._require_unused(label)
-        series = [self.latest() or _UNWRITTEN]
+        series = [self.latest() or UNWRITTEN]
         folders = concurrently(self.spark, lambda it: self._write(it, parts[it], [column]), parts)
         schemas = {name: rows.drop(column).schema.jsonValue() for name, rows in parts.items()}
         for day, label in labels.items():
@@ -150,7 +158,7 @@ class VersionedTable:
         draft = f"{self.root}/_log/{uuid.uuid4().hex}.draft"
         self._files.write_text(draft, json.dumps(asdict(version)))
         try:
-            self._files.move(draft, f"{self.root}/_log/{version.number:08d}.json")
+            self._files.move(draft, self._entry(version.number))
         except FileExistsError as error:
             raise VersionConflict(f"{self.root} already has a version {version.number}") from error
         return version
@@ -159,6 +167,9 @@ class VersionedTable:
         """Stage a version and publish it."""
         return self.publish(self.stage(parts, label, **how))
 
+    def _entry(self, number: int) -> str:
+        return f"{self.root}/_log/{number:08d}.json"
+
     def _require_unused(self, label: str | None) -> None:
         if label is not None and self.find(label):
             raise VersionConflict(f"{self.root} already has a version {label!r}")

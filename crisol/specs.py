@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 
@@ -79,6 +80,9 @@ class SourceSpec:
 # the order of the mapping.
 Extracts = Mapping[SourceSpec, DataFrame]
 
+# A source sends at most one file a day.
+File = tuple[date, SourceSpec]
+
 SAP = SourceSpec(
     name="sap",
     fields=fields.SAP_FIELDS,

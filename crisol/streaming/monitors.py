@@ -157,7 +157,9 @@ def _new_matches(deliveries: DataFrame, max_lag_days: int) -> DataFrame:
     )
     partners = deliveries.where(F.col("source") == WEBREDES.name)
     return (
-        shuffle_join(awaited, partners.withColumnRenamed("file_date", "web_date"), [CODE, "web_date"])
+        shuffle_join(
+            awaited, partners.withColumnRenamed("file_date", "web_date"), [CODE, "web_date"]
+        )
         .where("sap_is_new OR is_new")
         .select(CODE, "sap_date", "web_date", "lag_days")
     )

@@ -21,18 +21,22 @@ DEFAULT_WAVES = 3
 
 @dataclass(frozen=True)
 class Replay:
-    """Files that wait to be moved into watched folders, wave by wave."""
+    """Files that wait to be moved into watched folders, wave by wave, and a checkpoint folder."""
 
     files: FileSystem
     waves: Sequence[dict[str, str]]
+    checkpoint: str
 
     def run(self, writer: DataStreamWriter) -> None:
         """Deliver each wave and drain the stream, which resumes from its checkpoint each time."""
-        for moves in self.waves:
-            for source, target in moves.items():
-                self.files.move(source, target)
+        for wave in self.waves:
+            self.deliver(wave)
             drain(writer)
 
+    def deliver(self, wave: dict[str, str]) -> None:
+        for source, target in wave.items():
+            self.files.move(source, target)
+
 
 def replay_extracts(
     extracts: Extracts, workspace: Workspace, n_waves: int = DEFAULT_WAVES
@@ -62,7 +66,7 @@ def replay_extracts(
         spec: spark.readStream.schema(lines.schema).parquet(workspace.path(f"arrived/{spec.name}"))
         for spec, lines in extracts.items()
     }
-    return streams, Replay(files, waves)
+    return streams, Replay(files, waves, workspace.path("checkpoint"))
 
 
 def replay_drop_folder(
@@ -75,4 +79,4 @@ def replay_drop_folder(
     for place, name in enumerate(restored.file_names):
         wave = waves[place * n_waves // len(restored.file_names)]
         wave[f"{restored.path}/{name}"] = f"{watched}/{name}"
-    return DropFolder(workspace.spark, watched), Replay(files, waves)
+    return DropFolder(workspace.spark, watched), Replay(files, waves, workspace.path("checkpoint"))
