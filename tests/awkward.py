@@ -18,8 +18,12 @@ ODD_CODES = [None, "", "NA", "na", " ", "0201", "201 ", "201.0", "000", "ñ:1",
 DAYS = [date(2024, 2, 29), *(date(2024, 3, day) for day in (1, 3, 9, 10))]
 
 BLANKS = [None, None, "", "NA"]
-TEXTS = ["a", "b", "A", " ", "na", "NA ", " a", 'x,"y"', '"', "\\", "a\\", "l\nl", "r\r\n", "\t", "é🌸"]
-NAMES = ["CREMA AZUL", "crema  azul ", "CREMA AZÚL", "CREMA AZU", "KREMA AZULL", "X", "XY", " ", "na"]
+TEXTS = [
+    "a", "b", "A", " ", "na", "NA ", " a", 'x,"y"', '"', "\\", "a\\", "l\nl", "r\r\n", "\t", "é🌸"
+]
+NAMES = [
+    "CREMA AZUL", "crema  azul ", "CREMA AZÚL", "CREMA AZU", "KREMA AZULL", "X", "XY", " ", "na"
+]
 NUMBERS = ["1", " 2,5 ", "0", "0.000", "1.250,5", "12.", "-3", "1e3", "７", "1234567890123", "4\n"]
 UNITS = ["MM", "cm", " M ", "ml", "CM3", "L", "g", "KG", "oz"]
 LINKS = [
@@ -79,6 +83,7 @@ class _Maker(random.Random):
     def extract(self, spec):
         days = [DAYS[0], DAYS[0], *self.sample(DAYS[1:], 3)]
         lines = self.rows(spec.fields, 160, range(212, 240))
+        lines += [self.choice(lines) | {"codsap": code} for code in ODD_CODES]
         for line, line_id in zip(lines, self.sample(range(-(10**15), 10**15), len(lines))):
             day = self.choice(days)
             delay = timedelta(hours=self.choice([2, 2, 2, 26, 80]), seconds=self.random() * 5000)
@@ -142,6 +147,8 @@ def make_tables(seed):
     """Every input table by name, as Arrow tables."""
     maker = _Maker(seed)
     records = maker.rows(RECORD_SCHEMA.names[1:], 90, range(201, 226))
+    for record in maker.sample(records, 30):
+        record.update(unidadvolumen="ml", unidadpeso=" g", volumen=maker.choice(["7", "9.5"]))
     for record in records:
         record["_id"] = f"{maker.getrandbits(96):024x}"
     files, lines = maker.landing()

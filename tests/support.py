@@ -1,13 +1,17 @@
 """Building small inputs and comparing results."""
 
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import date, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
 from crisol.fields import RETIRED_FIELDS
+from crisol.sources.product_table import ProductTable
+from crisol.sources.versioned import ROWS
 from crisol.specs import GOLDEN_FIELDS
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (4, 5, 6))
@@ -42,6 +46,32 @@ def golden(spark, *records):
     return frame(spark, rows, RECORD_SCHEMA)
 
 
+def stored(rows, folder):
+    """A product table whose first version holds the rows."""
+    table = ProductTable(rows.sparkSession, str(folder))
+    table.commit({ROWS: rows.coalesce(1)})
+    return table
+
+
+def write_csv(path, columns, *lines):
+    """A CSV file with a header; the lines are dictionaries by lower-case column name."""
+    rows = [columns, *([line.get(name.lower(), "") for name in columns] for line in lines)]
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_text("".join(",".join(row) + "\n" for row in rows), encoding="utf-8")
+
+
+def evaluate(spark, function, values):
+    """A column function applied to each of some texts."""
+    texts = frame(spark, ({"text": value} for value in values), pa.schema({"text": pa.string()}))
+    return [row["result"] for row in dicts(texts.select(function(texts["text"]).alias("result")))]
+
+
+def physical_plan(rows):
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def dicts(rows):
     return rows.toArrow().to_pylist()
 

@@ -57,6 +57,7 @@ STATEMENTS = [
     (warehouse.warehouse_merge_webredes, warehouse_sql.MERGED_WEBREDES),
     (warehouse.warehouse_merge_recovery, warehouse_sql.ROWS_PER_CODE_AROUND_MERGE),
     (warehouse.warehouse_latest_merge, warehouse_sql.LATEST_SAP_ROWS),
+    (warehouse.warehouse_copy_removal, warehouse_sql.CODES_WITH_COPIES),
     (warehouse.warehouse_handoff_export, warehouse_sql.HANDED_OFF_LINES),
     (warehouse.dual_sink_daily_run, warehouse_sql.SINK_COUNTS),
     (warehouse.length_violations, warehouse_sql.OVERLONG_VALUES),
@@ -71,6 +72,7 @@ STATEMENTS = [
     (history.name_lineage, history_sql.NAME_LINEAGE),
     (history.sap_version_history, history_sql.SAP_VERSIONS),
     (history.extract_daily_delta, history_sql.DAILY_DELTA),
+    (history.extract_flip_flops, history_sql.FLIP_FLOPS),
     (history.web_lines_asof_sap, history_sql.WEB_LINES_WITH_SAP),
     (deliveries.extract_calendar, deliveries_sql.CALENDAR),
     (deliveries.extract_preview, deliveries_sql.FIRST_LINES),
@@ -85,6 +87,7 @@ STATEMENTS = [
     (quality.barcode_validation, quality_sql.BARCODE_VERDICTS),
     (quality.typed_measures, quality_sql.TYPED_MEASURES),
     (quality.similar_name_pairs, quality_sql.SIMILAR_NAMES),
+    (quality.match_verdict_conflicts, quality_sql.CONTRADICTED_VERDICTS),
     (quality.product_identity_clusters, quality_sql.IDENTITY_CLUSTERS),
     (catalogue.hierarchy_dimensions, catalogue_sql.DIMENSION_MEMBERS),
     (catalogue.hierarchy_conflicts, catalogue_sql.MISFILED_RECORDS),
@@ -110,7 +113,8 @@ def comparisons(request, setups):
         spark, folder = setups[tables]
         assert_matches_sql(query(spark, folder), folder, statement)
 
-    selected = [it.callspec.params for it in request.session.items if "comparisons" in it.fixturenames]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if "comparisons" in test.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {(case["query"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
