@@ -36,4 +36,4 @@ def matched_video_id(link: Column) -> Column:
 
 def video_id(link: Column) -> Column:
     """The id in a video link, or the text unchanged if it is no such link."""
-    return F.coalesce(matched_video_id(link), link)
+    return F.regexp_replace(link, VIDEO_LINK_PATTERN, "$1")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from crisol.fields import CODE, RECORD_ID
 from crisol.functions.measures import MEASURES
-from crisol.functions.values import text, unless_blank
+from crisol.functions.values import is_blank, text, unless_blank
+from crisol.operators.extracts import union_all
 from crisol.operators.ordering import number_sorted
 from crisol.operators.skew import lookup, shuffle_join
 from crisol.sources.workspace import checkpoint
@@ -70,22 +71,17 @@ def rank_anomalies(records: DataFrame) -> DataFrame:
 
 def _cells(records: DataFrame) -> DataFrame:
     """One row per record and trait that it has. Measures are rounded to three digits."""
-    numbers = {**{name: name for name in MEASURES}, **RATIOS}
-    traits = records.withColumns({name: it.value() for name, it in MEASURES.items()}).select(
-        RECORD_ID,
-        PRODUCT_TYPE,
-        *(unless_blank(name).alias(name) for name in ATTRIBUTES),
-        *(
-            F.expr(f"IF({number} > 0, format_string('%.3g', {number}), NULL)").alias(name)
-            for name, number in numbers.items()
-        ),
-    )
-    log_value = F.when(F.col("trait").isin(*numbers), F.log(F.col("value").try_cast("double")))
-    return (
-        traits.unpivot([RECORD_ID, PRODUCT_TYPE], [*ATTRIBUTES, *numbers], "trait", "value")
-        .where("value IS NOT NULL")
-        .withColumn("log_value", log_value)
+    identity = [RECORD_ID, PRODUCT_TYPE]
+    attributes = records.unpivot(identity, list(ATTRIBUTES), "trait", "value")
+    measures = (
+        records.withColumns({name: measure.value() for name, measure in MEASURES.items()})
+        .withColumns({name: F.expr(ratio) for name, ratio in RATIOS.items()})
+        .unpivot(identity, [*MEASURES, *RATIOS], "trait", "number")
+        .where("number > 0")
+        .select(*identity, "trait", F.format_string("%.3g", "number").alias("value"))
+        .withColumn("log_value", F.log(F.col("value").cast("double")))
     )
+    return union_all([attributes.where(~is_blank("value")), measures])
 
 
 def _attribute_surprise(counted: DataFrame) -> DataFrame:

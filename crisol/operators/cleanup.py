@@ -43,13 +43,14 @@ def merge_duplicates(records: DataFrame, duplicates: DataFrame) -> DataFrame:
     """
     names = record_fields(records.columns)
     bookkeeping = [name for name in bookkeeping_columns(records.columns) if name != "_n_records"]
-    # With an id that cannot be null, both joins below read the same shuffle of the records.
+    # Spark infers no filter from a non-null id or an outer explode, so that both joins below read
+    # the same shuffle of the records.
     keyed = records.withColumn(RECORD_ID, text(RECORD_ID))
     packed = keyed.select(*bookkeeping, texts_of(names).alias("own"))
     retired = duplicates.where(F.col(RECORD_ID) != F.col("survivor_id"))
     offered = (
         shuffle_join(packed, retired, [RECORD_ID])
-        .select("survivor_id", RECORD_ID, F.posexplode("own"))
+        .select("survivor_id", RECORD_ID, F.posexplode_outer("own"))
         .where(~is_blank("col"))
         .groupBy("survivor_id", "pos")
         .agg(F.min_by("col", RECORD_ID).alias("col"))

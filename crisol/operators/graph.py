@@ -24,10 +24,9 @@ def follow_chains(links: DataFrame) -> DataFrame:
         "bigint(parent IS NOT NULL) AS steps",
         "parent IS NULL AS arrived",
     )
-    state, n_arrived = checkpoint_measured(start, count_where="arrived"), 0
-    while state.n_counted > n_arrived:
-        n_arrived = state.n_counted
-        state = checkpoint_measured(_look_further(state), count_where="arrived")
+    state = checkpoint_measured(start, count_where="NOT arrived")
+    while state.n_counted:
+        state = checkpoint_measured(_look_further(state), count_where="just_arrived")
     return state.rows.selectExpr(
         "node", "IF(arrived, ahead, NULL) AS end", "IF(arrived, int(steps), NULL) AS steps"
     )
@@ -40,7 +39,13 @@ def _look_further(state: Measured) -> DataFrame:
     )
     return lookup(
         state.rows, onward, ["ahead"], "inner", spread_by=["node"], table_bytes=state.n_bytes
-    ).selectExpr("node", "further AS ahead", "steps + more_steps AS steps", "arrives AS arrived")
+    ).selectExpr(
+        "node",
+        "further AS ahead",
+        "steps + more_steps AS steps",
+        "arrives AS arrived",
+        "arrives AND NOT arrived AS just_arrived",
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

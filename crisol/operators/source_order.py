@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from crisol.fields import CODE, PRODUCT_NAME, RECORD_ID, record_fields
 from crisol.functions import sql
 from crisol.functions.values import fingerprint, text
+from crisol.operators.code_set import CodeSet
+from crisol.operators.extracts import code, stack
 from crisol.operators.packing import RecordLayout, block_of, pack_lines
 from crisol.operators.upsert import apply_files
 from crisol.specs import Extracts, SourceSpec
@@ -16,10 +18,13 @@ from crisol.specs import Extracts, SourceSpec
 def order_sensitive_codes(records: DataFrame, day: Extracts) -> DataFrame:
     """The codes whose records depend on the order in which one day's files are applied.
 
-    Every order is tried in the same upsert, each on its own copy of the codes. A source's
-    replaced fields travel as one digest, so the copies are narrow.
+    Only a code that several sources deliver can. Every order is tried in the same upsert, each on
+    its own copy of those codes. A source's replaced fields travel as one digest, so the copies are
+    narrow.
     """
     orders = list(permutations(day))
+    senders = stack(day, code()).distinct().groupBy(CODE).count()
+    contested = CodeSet(senders.where("count > 1"))
 
     def in_every_order(packed: DataFrame, specs: list[SourceSpec]) -> DataFrame:
         digests = {_digest_of(spec): _block_digest(spec) for spec in specs}
@@ -34,9 +39,10 @@ def order_sensitive_codes(records: DataFrame, day: Extracts) -> DataFrame:
         loose = sorted(set(spec.supplied) - set(spec.replaced))
         narrow = SourceSpec(spec.name, (CODE, _digest_of(spec), *loose), rules=spec.rules)
         place = F.lit([order.index(spec) for order in orders])[F.col("_order")]
-        copies = in_every_order(pack_lines(lines, spec), [spec])
+        copies = in_every_order(contested.rows_within(pack_lines(lines, spec), "line_id"), [spec])
         trial[narrow] = copies.withColumn("file_date", F.date_from_unix_date(place))
-    stored = in_every_order(RecordLayout(records.columns, day).pack(records), list(day))
+    packed = RecordLayout(records.columns, day).pack(records)
+    stored = in_every_order(contested.rows_within(packed, RECORD_ID), list(day))
     outcome = apply_files(
         stored.select(RECORD_ID, *record_fields(stored.columns)), trial, fields=()
     )

@@ -13,9 +13,15 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-# What suits plans of two hundred columns. No result depends on these.
-WIDE_PLAN_TUNING = {
+# What suits plans of two hundred columns and long runs. No result depends on these.
+TUNING = {
+    # The JVM only interprets methods that are longer than this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Generated classes are kept, and shared with streams, so that each is compiled once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the origin of every column and describing every plan at length slows planning down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -46,7 +52,7 @@ REWRITE_BYTES = Setting("spark.crisol.rewriteBytes", 2**30)
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. Master and sizing are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("crisol")
-    return builder.config(map={**WIDE_PLAN_TUNING, **(settings or {})}).getOrCreate()
+    return builder.config(map={**TUNING, **(settings or {})}).getOrCreate()
 
 
 def concurrently(
