@@ -70,8 +70,8 @@ def _retract(spark: SparkSession, environment: Environment, args: Namespace) ->
 
 def _hand_off(spark: SparkSession, environment: Environment, args: Namespace) -> None:
     """Write one day's raw files as gzip CSV for an outside warehouse loader."""
-    extracts = daily.read_files(spark, environment, args.source, args.date, args.date)
-    for spec, lines in extracts.items():
+    files = daily.expected_files(args.source, args.date, args.date)
+    for spec, lines in daily.read_files(spark, environment, files).items():
         warehouse.hand_off(lines, spec, f"{args.folder}/{spec.name}")
 
 
@@ -107,7 +107,8 @@ def _repair(spark: SparkSession, environment: Environment, _args: Namespace) ->
 
 def _purge(spark: SparkSession, environment: Environment, args: Namespace) -> None:
     """Archive the golden records whose deletion the ERP files of a range of dates request."""
-    extracts = daily.read_files(spark, environment, SAP.name, args.first, args.last)
+    files = daily.expected_files(SAP.name, args.first, args.last)
+    extracts = daily.read_files(spark, environment, files)
     if extracts:
         upkeep.purge(ProductTable(spark, environment.collection), extracts[SAP])
 
@@ -130,8 +131,7 @@ def _export(spark: SparkSession, environment: Environment, args: Namespace) -> N
 def _status(spark: SparkSession, environment: Environment, _args: Namespace) -> None:
     """Show the collection's latest version and the files that were applied last."""
     store = ProductTable(spark, environment.collection)
-    latest = store.latest()
-    print(f"{store.root} is at version {latest.number if latest else 0}")
+    print(f"{store.root} is at version {store.current.number}")
     master.stored_ledger(store).orderBy("run_no", ascending=False).show()
 
 

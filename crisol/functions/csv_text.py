@@ -19,9 +19,10 @@ def is_empty_line(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def raw_cells(line: Column) -> Column:
-    """The cells as they are written, quotes included."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
+def count_cells(line: Column) -> Column:
+    """How many cells the line has, empty and trailing ones included."""
+    unquoted = F.regexp_replace(line, rf'"(?<![^,]"){_WITHIN_QUOTES}"?', "")
+    return F.size(F.split(unquoted, ","))
 
 
 def cell_values(line: Column) -> Column:
@@ -32,7 +33,8 @@ def cell_values(line: Column) -> Column:
         unescaped = F.regexp_replace(inside, r'\\(["\\])', "$1")
         return F.nullif(F.when(cell.startswith('"'), unescaped).otherwise(cell), F.lit(""))
 
-    return F.transform(raw_cells(line), value)
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
+    return F.transform(as_written, value)
 
 
 def ends_within_quotes(line: Column) -> Column:

@@ -35,3 +35,8 @@ def array(expressions: Iterable[str]) -> str:
 def struct(expressions: Iterable[str]) -> str:
     """A struct of the expressions, each under its own name or alias."""
     return f"struct({', '.join(expressions)})"
+
+
+def unpacked(values: str, names: Iterable[str]) -> list[str]:
+    """The elements of an array, each under its name."""
+    return [f"get({values}, {index}) AS {quoted(name)}" for index, name in enumerate(names)]

@@ -69,7 +69,7 @@ def merge_duplicates(records: DataFrame, duplicates: DataFrame) -> DataFrame:
         .selectExpr(
             *bookkeeping,
             "coalesce(n_records, 1) AS _n_records",
-            *(f"own[{index}] AS {sql.quoted(name)}" for index, name in enumerate(names)),
+            *sql.unpacked("own", names),
         )
     )
 

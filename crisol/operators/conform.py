@@ -17,12 +17,12 @@ class SchemaMismatch(ValueError):
     """A delivery does not have the columns that it must have."""
 
 
-def require_fields(lines: DataFrame, spec: SourceSpec) -> None:
+def require_fields(lines: DataFrame, spec: SourceSpec, origin: str | None = None) -> None:
     """Fail unless the lines have each of the source's fields exactly once, in whatever case."""
     found = Counter(column.lower() for column in lines.columns)
     missing = [name for name in spec.fields if found[name.lower()] != 1]
     if missing:
-        raise SchemaMismatch(f"{spec.name} lacks required columns: {', '.join(missing)}")
+        raise SchemaMismatch(f"{origin or spec.name} lacks required columns: {', '.join(missing)}")
 
 
 def supply(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crisol.fields import CODE
 from crisol.functions import sql
-from crisol.functions.csv_text import ends_within_quotes, is_empty_line, raw_cells
+from crisol.functions.csv_text import count_cells, ends_within_quotes, is_empty_line
 from crisol.operators.extracts import field_names, stack
 from crisol.operators.skew import bytes_of, lookup
 from crisol.specs import SOURCES, Extracts, SourceSpec
@@ -85,7 +85,7 @@ def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         .when(F.col("n_cells") < F.col("n_expected"), "too_few")
         .when(F.col("n_cells") > F.col("n_expected"), "too_many")
     )
-    counted = lines.where(~is_empty_line(line)).withColumn("n_cells", F.size(raw_cells(line)))
+    counted = lines.where(~is_empty_line(line)).withColumn("n_cells", count_cells(line))
     size = bytes_of(widths)
     return (
         lookup(counted, widths, ["file_name"], "inner", spread_by=["line_id"], table_bytes=size)

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from itertools import batched
 
@@ -109,6 +109,11 @@ def only_files(extracts: Extracts, files: Iterable[File]) -> Extracts:
     }
 
 
+def days_between(first: date, last: date) -> list[date]:
+    """Every day from ``first`` to ``last``, both included."""
+    return [first + timedelta(days) for days in range((last - first).days + 1)]
+
+
 def days_of(lines: DataFrame) -> list[date]:
     """The dates of the files that the lines are from."""
     return sorted(row.file_date for row in lines.select("file_date").distinct().collect())

@@ -56,7 +56,7 @@ def product_versions(lines: DataFrame, spec: SourceSpec) -> DataFrame:
             "valid_to",
             "line_id",
             "n_changed",
-            *(f"field_values[{i}] AS {sql.quoted(name)}" for i, name in enumerate(spec.fields)),
+            *sql.unpacked("field_values", spec.fields),
         )
     )
 

@@ -37,7 +37,7 @@ def delete_insert(
     kept = by_code(target, matches.select(CODE), how="left_anti")
     repeated = by_code(batch, matches.where("n_matches > 1"), how="inner")
     further_copies = _repeat(repeated, F.col("n_matches") - 1, spread_by).drop("n_matches")
-    return kept.unionByName(batch).unionByName(further_copies)
+    return union_all([kept, batch, further_copies])
 
 
 def merge_counts(before: Extracts, batches: Extracts, after: Extracts) -> DataFrame:

@@ -69,7 +69,7 @@ class RecordLayout:
     def unpack(self, packed: DataFrame, bookkeeping: Iterable[str]) -> DataFrame:
         """The given bookkeeping columns and one column per field, with null as ``''``."""
         places = {
-            name: f"{block}[{index}]"
+            name: f"get({block}, {index})"
             for block, names in self._blocks.items()
             for index, name in enumerate(names)
         }

@@ -79,7 +79,7 @@ def patch_records(records: DataFrame, extracts: Extracts, policy: PatchPolicy) -
         before = f"coalesce({stored}, array_repeat('', {len(block.fields)}))"
         packed[stored] = F.expr(block.packed(own))
         patched[stored] = F.expr(f"coalesce({block.survivors(before, block.name)}, {stored})")
-        values |= {name: f"{stored}[{index}]" for index, name in enumerate(block.fields)}
+        values |= {name: f"get({stored}, {index})" for index, name in enumerate(block.fields)}
 
     targets = records.withColumns(packed).drop(*(name for block in blocks for name in block.fields))
     return (

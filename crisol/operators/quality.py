@@ -51,7 +51,7 @@ def completeness(records: DataFrame) -> DataFrame:
     """How many records have each kind of content, per brand and category, per brand and overall."""
     present = {count: ~is_blank(name) for count, name in COMPLETENESS_FIELDS.items()}
     grain = F.lit(["category", "brand", "all"])[F.grouping("codmarca") + F.grouping("codcategoria")]
-    return (
+    totals = (
         records.withColumns({name: text(name) for name in ("codmarca", "codcategoria")})
         .rollup("codmarca", "codcategoria")
         .agg(
@@ -62,6 +62,9 @@ def completeness(records: DataFrame) -> DataFrame:
         )
         .select("grain", "codmarca", "codcategoria", "n_records", *present, "complete_share")
     )
+    # A rollup of no rows has no grand total.
+    overall = records.selectExpr("'all' AS grain", "count(*) AS n_records")
+    return union_all([totals, overall.where("n_records = 0")]).fillna(0, list(present))
 
 
 def check_barcodes(records: DataFrame) -> DataFrame:

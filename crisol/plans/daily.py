@@ -1,43 +1,44 @@
-"""The daily job: from the sources' dated CSV files to the golden records and the warehouse."""
+"""The daily job and its variants: from the sources' dated CSV files to the stored tables."""
 
 import logging
 from collections import defaultdict
-from datetime import date, timedelta
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crisol.operators.extracts import only_files, union_all
+from crisol.operators.extracts import days_between, field_values
+from crisol.plans import master
 from crisol.plans.both_sinks import load_both_sinks
 from crisol.plans.environment import Environment
-from crisol.plans.master import backfill, baseline_before, load, patch, retract_file, stored_records
 from crisol.plans.snapshots import publish_snapshots
 from crisol.session import concurrently
-from crisol.sources.daily_files import dated_path, read_daily_file
+from crisol.sources.daily_files import dated_path, read_daily_files
 from crisol.sources.filesystem import FileSystem
 from crisol.sources.product_table import ProductTable
-from crisol.specs import Extracts, SourceSpec, select_sources, source_named
+from crisol.specs import SOURCES, Extracts, File, SourceSpec, select_sources, source_named
 
 log = logging.getLogger(__name__)
 
 
-def read_files(
-    spark: SparkSession, environment: Environment, source: str, first: date, last: date
-) -> Extracts:
-    """The files of one source, or of ``all``, in a range of dates. Missing ones are skipped."""
-    days = [first + timedelta(n) for n in range((last - first).days + 1)]
-    specs = select_sources(source)
+def expected_files(source: str, first: date, last: date) -> list[File]:
+    """The files that one source, or ``all``, may have sent in a range of dates."""
+    return [(day, spec) for day in days_between(first, last) for spec in select_sources(source)]
 
-    def read(file: tuple[SourceSpec, date]) -> DataFrame | None:
-        spec, day = file
+
+def read_files(spark: SparkSession, environment: Environment, files: Iterable[File]) -> Extracts:
+    """The lines of those of the files that exist. A source without any is left out."""
+    days = defaultdict(list)
+    for day, spec in files:
+        days[spec].append(day)
+
+    def read(spec: SourceSpec) -> DataFrame | None:
         base = environment.base(spec.name)
-        return read_daily_file(spark, spec, base, day, environment.csv_options)
+        return read_daily_files(spark, spec, base, days[spec], environment.csv_options)
 
-    files = concurrently(spark, read, [(spec, day) for spec in specs for day in days])
-    found = defaultdict(list)
-    for (spec, _), lines in files.items():
-        if lines is not None:
-            found[spec].append(lines)
-    return {spec: union_all(lines) for spec, lines in found.items()}
+    found = concurrently(spark, read, [spec for spec in SOURCES if spec in days])
+    return {spec: lines for spec, lines in found.items() if lines is not None}
 
 
 def run_daily(
@@ -45,46 +46,51 @@ def run_daily(
 ) -> DataFrame:
     """Load one day's files, by default today's, and return the collection as it is stored then."""
     day = day or date.today()
-    extracts = read_files(spark, environment, source, day, day)
+    extracts = read_files(spark, environment, expected_files(source, day, day))
     store = ProductTable(spark, environment.collection)
     if environment.warehouse and extracts:
         tables = {it: ProductTable(spark, f"{environment.warehouse}/{it.name}") for it in extracts}
-        # A retry finds its batch merged; a file that was delivered anew is a new batch.
-        paths = {spec: dated_path(environment.base(spec.name), day) for spec in extracts}
-        batch_ids = {spec: f"{day}@{FileSystem(spark).modified(paths[spec])}" for spec in extracts}
+        batch_ids = {spec: _batch_id(day, lines, spec) for spec, lines in extracts.items()}
         for counts in load_both_sinks(store, tables, extracts, batch_ids).collect():
             log.info("loaded %s", counts.asDict())
     else:
-        load(store, extracts)
-    return stored_records(store)
+        master.load(store, extracts)
+    return master.stored_records(store)
+
+
+def _batch_id(day: date, lines: DataFrame, spec: SourceSpec) -> str:
+    """A file is known by its content: a retry finds it merged, and a corrected one is new."""
+    (checksum,) = lines.agg(F.hex(F.bit_xor(F.xxhash64("line_id", field_values(spec))))).first()
+    return f"{day}-{checksum}"
 
 
 def run_backfill(
     spark: SparkSession, environment: Environment, first: date, last: date, source: str = "all"
 ) -> int:
     """Catch the collection up over a range of dates; return the number of files applied."""
-    extracts = read_files(spark, environment, source, first, last)
     store = ProductTable(spark, environment.collection)
-    return backfill(store, extracts, first, last) if extracts else 0
+    finished = set(master.applied_files(store))
+    pending = (file for file in expected_files(source, first, last) if file not in finished)
+    extracts = read_files(spark, environment, pending)
+    return master.backfill(store, extracts, first, last) if extracts else 0
 
 
 def run_snapshots(spark: SparkSession, environment: Environment, first: date, last: date) -> None:
     """Apply the files of a range of dates and publish one snapshot per date that has any."""
-    extracts = read_files(spark, environment, "all", first, last)
+    extracts = read_files(spark, environment, expected_files("all", first, last))
     if extracts:
         publish_snapshots(ProductTable(spark, environment.collection), extracts)
 
 
 def run_retraction(spark: SparkSession, environment: Environment, source: str, day: date) -> None:
-    """Withdraw one file. It and the files that were applied with or after it must still exist."""
+    """Withdraw one file. It and the files that were applied with or after it must be unchanged."""
     store, spec = ProductTable(spark, environment.collection), source_named(source)
-    baseline, files = baseline_before(store, (day, spec))
+    baseline, files = master.baseline_before(store, (day, spec))
     for file_date, sender in files:
         path = dated_path(environment.base(sender.name), file_date)
         if not FileSystem(spark).exists(path):
             raise FileNotFoundError(f"{path} is needed to rebuild the records")
-    extracts = read_files(spark, environment, "all", files[0][0], files[-1][0])
-    retract_file(store, baseline, only_files(extracts, files), spec, day)
+    master.retract_file(store, baseline, read_files(spark, environment, files), spec, day)
 
 
 def run_patch(
@@ -92,6 +98,7 @@ def run_patch(
 ) -> None:
     """Load one day's files field by field, under the environment's patch rules."""
     day = day or date.today()
-    extracts = read_files(spark, environment, source, day, day)
+    extracts = read_files(spark, environment, expected_files(source, day, day))
     if extracts:
-        patch(ProductTable(spark, environment.collection), extracts, environment.patch_policy)
+        store = ProductTable(spark, environment.collection)
+        master.patch(store, extracts, environment.patch_policy)

@@ -22,7 +22,7 @@ def import_collection(store: ProductTable, source_format: str, options: Mapping[
 
     Nothing is published unless every record has an ``_id`` of its own.
     """
-    if store.latest() is not None:
+    if ROWS in store.current.parts:
         raise VersionConflict(f"{store.root} holds a collection already")
     if source_format == "json":
         documents = read_collection(store.spark, **options)
@@ -38,7 +38,7 @@ def import_collection(store: ProductTable, source_format: str, options: Mapping[
 def records_to_export(
     store: ProductTable, version: Version | None = None, since: Version | None = None
 ) -> DataFrame:
-    """The ``_id`` and fields of a version's records, by default the latest.
+    """The ``_id`` and fields of a version's records, by default the current one.
 
     With ``since``, only the records that are new or differ from that version are given.
     """

@@ -5,8 +5,9 @@ far; both change in the same version, so a file is either applied and recorded o
 """
 
 import logging
-from datetime import date, timedelta
-from itertools import pairwise
+from collections.abc import Iterable
+from datetime import date
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,19 @@ from pyspark.sql import functions as F
 from crisol.fields import CODE, RECORD_ID
 from crisol.operators.code_set import CodeSet
 from crisol.operators.conform import require_fields
-from crisol.operators.extracts import between, delivered_files, only_files, stack, union_all
+from crisol.operators.extracts import (
+    between,
+    days_between,
+    delivered_files,
+    only_files,
+    stack,
+    union_all,
+)
 from crisol.operators.ledger import LEDGER_SCHEMA, extend_ledger
 from crisol.operators.patch import PatchPolicy, patch_records
 from crisol.operators.upsert import apply_files
 from crisol.sources.product_table import Change, ProductTable
-from crisol.sources.versioned import ROWS, UNWRITTEN, Version, VersionConflict
+from crisol.sources.versioned import ROWS, Version, VersionConflict
 from crisol.specs import SOURCES, Extracts, File, SourceSpec, source_named
 
 log = logging.getLogger(__name__)
@@ -30,7 +38,7 @@ EMPTY_COLLECTION = f"{RECORD_ID} string, {CODE} string"
 
 
 def stored_records(store: ProductTable, version: Version | None = None) -> DataFrame:
-    """The records of a version, by default the latest. An absent collection is an empty one."""
+    """The records of a version, by default the current one. An absent collection is empty."""
     return store.read(ROWS, version, if_absent=EMPTY_COLLECTION)
 
 
@@ -45,11 +53,11 @@ def applied_files(store: ProductTable, version: Version | None = None) -> list[F
     return [(day, source_named(source)) for _, day, source in sorted(entries)]
 
 
-def stage_load(store: ProductTable, extracts: Extracts, label: str | None = None) -> Version:
+def stage_load(store: ProductTable, extracts: Extracts) -> Version:
     """Write the collection and ledger as they are after the files, without publishing them."""
     records = _revise(store, extracts, lambda stored: apply_files(stored, extracts))
     ledger = extend_ledger(stored_ledger(store), stored_records(store), extracts)
-    return store.stage({**records, LEDGER: ledger}, label)
+    return store.stage({**records, LEDGER: ledger})
 
 
 def _revise(store: ProductTable, extracts: Extracts, change: Change) -> dict[str, DataFrame]:
@@ -58,10 +66,11 @@ def _revise(store: ProductTable, extracts: Extracts, change: Change) -> dict[str
     return store.revise(stack(extracts, CODE), change, EMPTY_COLLECTION)
 
 
-def load(store: ProductTable, extracts: Extracts, label: str | None = None) -> None:
+def load(store: ProductTable, extracts: Extracts) -> None:
     """Apply the files as one new version, also those that have been applied before."""
     if extracts:
-        store.publish(stage_load(store, extracts, label))
+        version = store.publish(stage_load(store, extracts))
+        log.info("published version %d of %s", version.number, store.root)
 
 
 def backfill(
@@ -77,23 +86,21 @@ def backfill(
     ``files_per_version`` trades that cost against the work that a stop can lose.
     """
     delivered = delivered_files(between(extracts, first, last))
-    _log_missing_files(extracts, delivered, first, last)
     finished = set(applied_files(store))
+    _log_missing_files(extracts, finished.union(delivered), first, last)
     pending = [file for file in delivered if file not in finished]
-    for start in range(0, len(pending), files_per_version):
-        load(store, only_files(extracts, pending[start : start + files_per_version]))
+    for files in batched(pending, files_per_version):
+        load(store, only_files(extracts, files))
     return len(pending)
 
 
 def _log_missing_files(
-    extracts: Extracts, delivered: list[File], first: date | None, last: date | None
+    specs: Iterable[SourceSpec], files: set[File], first: date | None, last: date | None
 ) -> None:
-    known = [day for day in (first, last) if day] + [day for day, _ in delivered]
-    if not known:
-        return
-    period = {min(known) + timedelta(n) for n in range((max(known) - min(known)).days + 1)}
-    for spec in extracts:
-        missing = sorted(period - {day for day, source in delivered if source is spec})
+    days = [day for day, _ in files]
+    first, last = first or min(days, default=date.max), last or max(days, default=date.min)
+    for spec in specs:
+        missing = [day for day in days_between(first, last) if (day, spec) not in files]
         if missing:
             log.warning("%s has no file for %s", spec.name, ", ".join(map(str, missing)))
 
@@ -108,7 +115,7 @@ def baseline_before(store: ProductTable, file: File) -> tuple[Version, list[File
     if file not in applied:
         raise FileNotFoundError(f"the ledger of {store.root} lacks {file[1].name} of {file[0]}")
     before_file = applied[: applied.index(file)]
-    for later, baseline in pairwise([*store.history(), UNWRITTEN]):
+    for later, baseline in pairwise(store.history()):
         if later.parts.get(LEDGER) == baseline.parts.get(LEDGER):
             raise VersionConflict(f"version {later.number} is no load and cannot be replayed")
         known = applied_files(store, baseline)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from crisol.fields import CODE, RECORD_ID
 from crisol.operators import cleanup
-from crisol.plans.master import stored_records
 from crisol.sources.parquet import use_all_cores
 from crisol.sources.product_table import ProductTable
 from crisol.sources.versioned import ROWS
@@ -20,7 +19,7 @@ def consolidate(store: ProductTable, duplicates: DataFrame | None = None) -> Non
 
     The part ``retired_ids`` gains a row from each id that disappears to its ``survivor_id``.
     """
-    records = stored_records(store)
+    records = store.read()
     if duplicates is None:
         duplicates = cleanup.duplicates_by_code(records)
     duplicates = checkpoint(duplicates)
@@ -39,7 +38,7 @@ def purge(store: ProductTable, erp_lines: DataFrame) -> DataFrame:
 
     Returns the decision on every record, and the ERP line behind it.
     """
-    marked = checkpoint(cleanup.mark_deletions(stored_records(store), erp_lines))
+    marked = checkpoint(cleanup.mark_deletions(store.read(), erp_lines))
     parts = {ROWS: marked.where("NOT _purged"), ARCHIVE: marked.where("_purged")}
     store.commit(
         {name: rows.drop("_purged", "_line_id") for name, rows in parts.items()}, append=[ARCHIVE]
@@ -49,6 +48,6 @@ def purge(store: ProductTable, erp_lines: DataFrame) -> DataFrame:
 
 def repair_derived_fields(store: ProductTable) -> DataFrame:
     """Compute the derived fields of all records afresh; return the values that this changed."""
-    records = stored_records(store)
+    records = store.read()
     store.commit({ROWS: cleanup.recompute_derived_fields(use_all_cores(records))})
     return cleanup.stale_derived_fields(records)

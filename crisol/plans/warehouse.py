@@ -39,7 +39,9 @@ def revise_table(
 
 def require_same_columns(table: ProductTable, batch: DataFrame) -> None:
     """Fail unless the table is new or has the fields of the batch and no others."""
-    stored = table.read(if_absent=batch.schema).columns
+    if ROWS not in table.current.parts:
+        return
+    stored = table.current.parts[ROWS].columns
     unshared = set(stored).symmetric_difference(batch.columns).difference(LINE_ORDER)
     if unshared:
         raise SchemaMismatch(f"batch and {table.root} differ in {', '.join(sorted(unshared))}")
@@ -74,7 +76,7 @@ def merge_batch(
     replaced. The work tables are dropped in any case.
     """
     with work or Workspace(table.spark) as work_tables:
-        if table.find(batch_id):
+        if table.has_label(batch_id):
             log.info("%s has been merged into %s before", batch_id, table.root)
             return False
         table.commit(fill_staging(table, lines, spec, work_tables), batch_id)

@@ -5,9 +5,10 @@ from crisol.queries.common_sql import RECORDS, STORED_FIELDS, blank, unfolded
 FIELD_PROFILE = f"""
     WITH cells AS (SELECT {unfolded(STORED_FIELDS, ("{0}", "cell"))} FROM golden_records),
     gaps AS (
-        SELECT field_name, count(*) FILTER (cell IS NULL) AS n_null,
+        SELECT field_name, count(cells.field_name) FILTER (cell IS NULL) AS n_null,
             count(*) FILTER (cell = '') AS n_empty, count(*) FILTER (cell = 'NA') AS n_na
-        FROM cells GROUP BY field_name),
+        FROM unnest({list(STORED_FIELDS)}) fields(field_name) LEFT JOIN cells USING (field_name)
+        GROUP BY field_name),
     counted AS (SELECT *, count(*) AS n FROM cells WHERE NOT {blank("cell")} GROUP BY ALL)
     SELECT gaps.*, count(cell) AS n_distinct, coalesce(max(strlen(cell)), 0)::INT AS max_bytes,
         first(cell ORDER BY n DESC, cell) AS top_value, coalesce(max(n), 0) AS top_count

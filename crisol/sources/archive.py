@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crisol.fields import LINE_ORDER
 from crisol.operators.ordering import number_sorted
-from crisol.operators.skew import lookup
+from crisol.operators.skew import bytes_of, lookup
 from crisol.sources.filesystem import FileSystem
 from crisol.sources.handoff import LINES_PER_FILE, LOSSLESS_CSV
 from crisol.sources.workspace import Workspace
@@ -66,13 +66,15 @@ def restore_drop_folder(
         for number, row in enumerate(sorted(files.collect(), key=lambda row: row.arrived_at))
     ]
     headers = workspace.spark.createDataFrame(pa.Table.from_pylist(listing, _HEADERS))
+    n_bytes = bytes_of(headers.coalesce(1))
     placed = number_sorted(lines, ["file_name"], ["line_id"], "n").withColumn(
         "part", F.expr(f"(n - 1) DIV {lines_per_part}")
     )
     text = f"IF((n - 1) % {lines_per_part} = 0, concat(header, '\\n', line_text), line_text)"
     staging, folder = workspace.path("restoring/drop"), workspace.path("drop")
     (
-        placed.join(F.broadcast(headers.where("header IS NOT NULL")), "file_name")
+        lookup(placed, headers, ["file_name"], "inner", spread_by=["n"], table_bytes=n_bytes)
+        .where("header IS NOT NULL")
         .repartition("file_no", "part")
         .sortWithinPartitions("file_no", "part", "n")
         .selectExpr("file_no", "part", f"{text} AS value")

@@ -5,20 +5,25 @@ them. Its lines are then in the order of the parts' names.
 """
 
 import logging
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from crisol.functions import sql
 from crisol.operators.conform import require_fields
+from crisol.operators.extracts import union_all
 from crisol.operators.ordering import number_blocks
+from crisol.session import concurrently
 from crisol.sources.filesystem import FileSystem
 from crisol.specs import SourceSpec
 
 log = logging.getLogger(__name__)
 
+_DATE_IN_PATH = r"-([0-9]{8})\.csv(/[^/]*)?\z"
+
 
 def dated_path(base: str, day: date) -> str:
     return f"{base}-{day:%Y%m%d}.csv"
@@ -34,26 +39,42 @@ def file_split() -> Column:
     )
 
 
-def read_daily_file(
+def read_daily_files(
     spark: SparkSession,
     spec: SourceSpec,
     base: str,
-    day: date,
+    days: Iterable[date],
     options: Mapping[str, str] | None = None,
 ) -> DataFrame | None:
     """The source's fields as text, with ``file_date`` and each line's number as ``line_id``.
 
-    A missing file means that the source sent nothing, and gives ``None``. Any other problem, such
-    as a missing column, is raised. ``options`` go to Spark's CSV reader.
+    A missing file means that the source sent nothing that day; without any file the result is
+    ``None``. Every other problem, such as a missing column, is raised. Files with the same header
+    share one scan. ``options`` go to Spark's CSV reader.
     """
-    path = dated_path(base, day)
-    if not FileSystem(spark).exists(path):
-        log.warning("skipping %s: there is no file %s", spec.name, path)
+    files, paths = FileSystem(spark), []
+    for path in (dated_path(base, day) for day in days):
+        if files.exists(path):
+            paths.append(path)
+        else:
+            log.warning("skipping %s: there is no file %s", spec.name, path)
+    if not paths:
         return None
-    scan = spark.read.options(**{"header": True, "encoding": "UTF-8", **(options or {})}).csv(path)
-    require_fields(scan, spec)
-    lines = scan.selectExpr(
-        f"DATE '{day}' AS file_date",
-        *(f"{name} AS {name}" for name in map(sql.quoted, spec.fields)),
+
+    def reader() -> DataFrameReader:
+        return spark.read.options(**{"header": True, "encoding": "UTF-8", **(options or {})})
+
+    by_header = defaultdict(list)
+    for path, file in concurrently(spark, lambda it: reader().csv(it), paths).items():
+        require_fields(file, spec, origin=path)
+        by_header[file.schema].append(path)
+    day = F.to_date(F.regexp_extract("_metadata.file_path", _DATE_IN_PATH, 1), "yyyyMMdd")
+    fields = [f"{name} AS {name}" for name in map(sql.quoted, spec.fields)]
+    lines = union_all(
+        reader()
+        .csv(alike, schema=header)
+        .withColumns({"_day": day, "_split": file_split()})
+        .selectExpr("_day AS file_date", "_split", *fields)
+        for header, alike in by_header.items()
     )
-    return number_blocks(lines, ["file_date"], file_split(), "line_id")
+    return number_blocks(lines, ["file_date"], F.col("_split"), "line_id").drop("_split")

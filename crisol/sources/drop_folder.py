@@ -114,6 +114,7 @@ def bind_cells(
         for file in files
         if file.status == ACCEPTED
     ]
+    # Only one name per source and day is accepted, which keeps these few enough to broadcast.
     per_file = text.sparkSession.createDataFrame(pa.Table.from_pylist(bindings, _BINDINGS))
     line = F.when(F.col("crlf"), F.regexp_replace("line_text", r"\r\z", "")).otherwise(
         F.col("line_text")
@@ -145,7 +146,7 @@ def parse_extracts(text: DataFrame, files: Sequence[DroppedFile]) -> Extracts:
             "file_name",
             "file_date",
             "line_id",
-            *(f"values[{i}] AS {sql.quoted(name)}" for i, name in enumerate(spec.fields)),
+            *sql.unpacked("values", spec.fields),
         )
         for spec in SOURCES
     }

@@ -37,11 +37,6 @@ class FileSystem:
         system, location = self.locate(path)
         return system.makeQualified(location).toUri().getPath()
 
-    def modified(self, path: str) -> int:
-        """When a file or folder was last changed, in milliseconds since the epoch."""
-        system, location = self.locate(path)
-        return system.getFileStatus(location).getModificationTime()
-
     def size(self, path: str) -> int:
         """The bytes of a file, or of all files below a folder."""
         system, location = self.locate(path)
@@ -79,7 +74,7 @@ class FileSystem:
         with closing(hadoop.util.LineReader(system.open(location), b"\n")) as reader:
             if reader.readLine(line) == 0:
                 return None
-        return bytes(line.copyBytes()).decode("utf-8-sig", errors="replace")
+        return line.toString().removeprefix("\N{BYTE ORDER MARK}")
 
     def write_text(self, path: str, content: str) -> None:
         """Create a small UTF-8 file, refusing to replace one."""

@@ -33,9 +33,9 @@ class ProductTable(VersionedTable):
         version: Version | None = None,
         if_absent: StructType | str | None = None,
     ) -> DataFrame:
-        version = version or self.latest()
-        if part == ROWS and version is not None and REVISED_ROWS in version.parts:
-            return self._current_rows(version).drop(POSITION)
+        version = version or self.current
+        if part == ROWS and REVISED_ROWS in version.parts:
+            return self._merged_rows(version).drop(POSITION)
         return super().read(part, version, if_absent)
 
     def revise(
@@ -46,38 +46,39 @@ class ProductTable(VersionedTable):
         ``change`` may be given the rows of the ``delivered`` codes alone, so it must have no
         effect on the others. Each row comes with a ``_position`` that tells it from equal rows.
         """
-        version = self.latest()
-        if version is None:
+        if ROWS not in self.current.parts:
             rows = self.read(if_absent=if_absent).withColumn(POSITION, F.lit(0).cast("long"))
-        elif parts := self._revise_in_part(version, delivered, change):
-            return parts
-        else:
-            rows = self._current_rows(version)
-        return {ROWS: change(rows).drop(POSITION)}
-
-    def _revise_in_part(
-        self, version: Version, delivered: DataFrame, change: Change
-    ) -> dict[str, DataFrame] | None:
-        """The revised rows and codes, or ``None`` if the table is better written whole."""
-        bulk, revised = (self._stored_bytes(version, part) for part in (ROWS, REVISED_ROWS))
-        if bulk <= REWRITE_BYTES.of(self.spark) or revised > MAX_REVISED_SHARE * bulk:
+            return {ROWS: change(rows).drop(POSITION)}
+        touched = self._small_delivery(delivered)
+        if touched is not None:
+            changed = change(self._merged_rows(self.current, touched)).drop(POSITION)
+            if set(changed.columns) == set(self.current.parts[ROWS].columns):
+                return self._with_changed(touched, changed)
+        return {ROWS: change(self._merged_rows(self.current)).drop(POSITION)}
+
+    def _small_delivery(self, delivered: DataFrame) -> CodeSet | None:
+        """The delivered codes, if the table is large and they are few enough to broadcast."""
+        if self._stored_bytes(ROWS) <= REWRITE_BYTES.of(self.spark):
             return None
-        touched = CodeSet(delivered)
-        if touched.n_bytes > BROADCAST_BYTES.of(self.spark):
-            return None
-        before = self._current_rows(version, touched)
-        after = change(before).drop(POSITION)
-        if {*after.columns, POSITION} != set(before.columns):
-            return None
-        if REVISED_ROWS not in version.parts:
-            return {REVISED_ROWS: after, REVISED_CODES: touched.codes}
-        earlier = touched.rows_outside(self._scan(version, REVISED_ROWS), POSITION)
+        codes = CodeSet(delivered)
+        return codes if codes.n_bytes <= BROADCAST_BYTES.of(self.spark) else None
+
+    def _with_changed(self, touched: CodeSet, changed: DataFrame) -> dict[str, DataFrame]:
+        """The parts in which the touched codes have the changed rows."""
+
+        def and_untouched(rows: DataFrame) -> DataFrame:
+            return changed.unionByName(touched.rows_outside(rows, POSITION).drop(POSITION))
+
+        if REVISED_ROWS not in self.current.parts:
+            return {REVISED_ROWS: changed, REVISED_CODES: touched.codes}
+        if self._stored_bytes(REVISED_ROWS) > MAX_REVISED_SHARE * self._stored_bytes(ROWS):
+            return {ROWS: and_untouched(self._merged_rows(self.current))}
         return {
-            REVISED_ROWS: after.unionByName(earlier.drop(POSITION)),
-            REVISED_CODES: touched.codes.union(self.read(REVISED_CODES, version)).distinct(),
+            REVISED_ROWS: and_untouched(self._scan(self.current, REVISED_ROWS)),
+            REVISED_CODES: touched.codes.union(self.read(REVISED_CODES)).distinct(),
         }
 
-    def _current_rows(self, version: Version, only: CodeSet | None = None) -> DataFrame:
+    def _merged_rows(self, version: Version, only: CodeSet | None = None) -> DataFrame:
         bulk = self._scan(version, ROWS, only)
         if REVISED_ROWS not in version.parts:
             return bulk
@@ -88,6 +89,5 @@ class ProductTable(VersionedTable):
         rows = with_position(super().read(part, version))
         return rows if only is None else only.rows_within(rows, POSITION)
 
-    def _stored_bytes(self, version: Version, part: str) -> int:
-        folders = version.parts[part].folders if part in version.parts else []
-        return sum(map(self._files.size, folders))
+    def _stored_bytes(self, part: str) -> int:
+        return sum(map(self._files.size, self.current.parts[part].folders))

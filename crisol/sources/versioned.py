@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,11 +26,14 @@ from crisol.sources.filesystem import FileSystem
 
 ROWS = "rows"
 
+# An append to a part that has this many folders absorbs the smaller half of them.
+MAX_FOLDERS = 64
+
 _WRITE = "_write"
 
 
 class VersionConflict(RuntimeError):
-    """A version with this label or number has been published already."""
+    """The published versions of a table stand in the way of a change."""
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,10 @@ class Part:
     folders: list[str]
     schema: dict
 
+    @property
+    def columns(self) -> list[str]:
+        return [column["name"] for column in self.schema["fields"]]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -54,37 +62,54 @@ class Version:
         return Version(self.number + 1, label, {**kept, **written})
 
 
-# The state of a table before its first version.
+# The state of a table before anything is published.
 UNWRITTEN = Version(0, None, {})
 
 
 class VersionedTable:
-    """A table at ``root``, which need not exist yet. It expects one writer at a time."""
+    """A table at ``root``, which need not exist yet.
+
+    Attributes:
+        current: The version that was the latest when the table was opened or refreshed, or that
+            was published through this object since. A job thus reads one state throughout, and
+            cannot publish over a change that it has not seen.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.current = UNWRITTEN
         self._files = FileSystem(spark)
-        self._loaded: dict[str, Version] = {}
-
-    def history(self) -> Iterator[Version]:
-        """The published versions, newest first."""
-        for entry in reversed(self._files.entries(f"{self.root}/_log")):
-            if entry.name.endswith(".json"):
-                yield self._load(entry.path)
-
-    def latest(self) -> Version | None:
-        return next(self.history(), None)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the latest version. Numbers have no gaps, so the log need not be listed."""
+        number, stride = self.current.number, 1
+        while stride:
+            if self._is_published(number + stride):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        self.current = self.version(number)
 
     def version(self, number: int) -> Version:
         """The version with this number."""
-        path = self._entry(number)
-        if not self._files.exists(path):
+        if number == UNWRITTEN.number:
+            return UNWRITTEN
+        if not self._is_published(number):
             raise FileNotFoundError(f"{self.root} has no version {number}")
-        return self._load(path)
+        entry = json.loads(self._files.first_line(self._entry(number)))
+        parts = {name: Part(**part) for name, part in entry["parts"].items()}
+        return Version(number, entry["label"], parts)
 
-    def find(self, label: str) -> Version | None:
-        return next((version for version in self.history() if version.label == label), None)
+    def history(self) -> Iterator[Version]:
+        """The versions from the current one back to the unwritten table."""
+        return map(self.version, range(self.current.number, -1, -1))
+
+    def has_label(self, label: str) -> bool:
+        """Whether a version with this label has been published."""
+        claims = (int(entry.name) for entry in self._files.entries(self._claims_on(label)))
+        return any(self._is_published(it) and self.version(it).label == label for it in claims)
 
     def read(
         self,
@@ -92,26 +117,21 @@ class VersionedTable:
         version: Version | None = None,
         if_absent: StructType | str | None = None,
     ) -> DataFrame:
-        """One part of a version, by default the latest.
+        """One part of a version, by default the current one.
 
         A part that was never written reads as empty if ``if_absent`` gives it a schema.
         """
-        version = version or self.latest()
-        if version is None or part not in version.parts:
-            if if_absent is None:
-                raise FileNotFoundError(f"{self.root} has no published {part}")
-            return self.spark.createDataFrame([], if_absent).limit(0)
-        stored = version.parts[part]
-        reader = self.spark.read.schema(StructType.fromJson(stored.schema))
-        if len(stored.folders) == 1:
-            return reader.parquet(*stored.folders)
-        reader = reader.option("basePath", f"{self.root}/{part}")
-        return reader.parquet(*stored.folders).drop(_WRITE)
+        parts = (version or self.current).parts
+        if part in parts:
+            return self._read(part, parts[part])
+        if if_absent is None:
+            raise FileNotFoundError(f"{self.root} has no published {part}")
+        return self.spark.createDataFrame([], if_absent).limit(0)
 
     def adopt(self, path: str) -> Version:
         """Make an existing Parquet table the first version, without copying it."""
         schema = self.spark.read.parquet(path).schema
-        return self.publish(Version(1, None, {ROWS: Part([path], schema.jsonValue())}))
+        return self.publish(UNWRITTEN.followed_by({ROWS: Part([path], schema.jsonValue())}, None))
 
     def stage(
         self,
@@ -127,12 +147,17 @@ class VersionedTable:
         to them. Other parts carry over.
         """
         self._require_unused(label)
-        parent = self.latest() or UNWRITTEN
+        parent = self.current
 
         def write(name: str) -> Part:
-            folder = self._write(name, parts[name], (partition_by or {}).get(name, ()))
-            earlier = parent.parts[name].folders if name in append and name in parent.parts else []
-            return Part([*earlier, folder], parts[name].schema.jsonValue())
+            rows, schema = parts[name], parts[name].schema.jsonValue()
+            kept = parent.parts[name].folders if name in append and name in parent.parts else []
+            if len(kept) >= MAX_FOLDERS:
+                absorbed = sorted(kept, key=self._files.size)[: len(kept) // 2]
+                kept = [folder for folder in kept if folder not in absorbed]
+                rows = rows.unionByName(self._read(name, Part(absorbed, schema)))
+            folder = self._write(name, rows, (partition_by or {}).get(name, ()))
+            return Part([*kept, folder], schema)
 
         return parent.followed_by(concurrently(self.spark, write, parts), label)
 
@@ -145,7 +170,7 @@ class VersionedTable:
         """
         for label in labels.values():
             self._require_unused(label)
-        series = [self.latest() or UNWRITTEN]
+        series = [self.current]
         folders = concurrently(self.spark, lambda it: self._write(it, parts[it], [column]), parts)
         schemas = {name: rows.drop(column).schema.jsonValue() for name, rows in parts.items()}
         for day, label in labels.items():
@@ -154,13 +179,16 @@ class VersionedTable:
         return series[1:]
 
     def publish(self, version: Version) -> Version:
-        """Make a staged version visible, unless another was published since it was staged."""
+        """Make a staged version visible, unless another writer has published first."""
+        if version.label is not None:
+            self._files.make_folder(f"{self._claims_on(version.label)}/{version.number}")
         draft = f"{self.root}/_log/{uuid.uuid4().hex}.draft"
         self._files.write_text(draft, json.dumps(asdict(version)))
         try:
             self._files.move(draft, self._entry(version.number))
         except FileExistsError as error:
             raise VersionConflict(f"{self.root} already has a version {version.number}") from error
+        self.current = version
         return version
 
     def commit(self, parts: Mapping[str, DataFrame], label: str | None = None, **how) -> Version:
@@ -170,18 +198,24 @@ class VersionedTable:
     def _entry(self, number: int) -> str:
         return f"{self.root}/_log/{number:08d}.json"
 
+    def _is_published(self, number: int) -> bool:
+        return self._files.exists(self._entry(number))
+
+    def _claims_on(self, label: str) -> str:
+        """The folder that lists the numbers under which a label was about to be published."""
+        return f"{self.root}/_labels/label={quote(label, safe='')}"
+
     def _require_unused(self, label: str | None) -> None:
-        if label is not None and self.find(label):
+        if label is not None and self.has_label(label):
             raise VersionConflict(f"{self.root} already has a version {label!r}")
 
-    def _write(self, part: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        folder = f"{self.root}/{part}/{_WRITE}={uuid.uuid4().hex}"
+    def _read(self, name: str, part: Part) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(part.schema))
+        if len(part.folders) == 1:
+            return reader.parquet(*part.folders)
+        return reader.option("basePath", f"{self.root}/{name}").parquet(*part.folders).drop(_WRITE)
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        folder = f"{self.root}/{name}/{_WRITE}={uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(folder)
         return folder
-
-    def _load(self, path: str) -> Version:
-        if path not in self._loaded:
-            entry = json.loads(self._files.first_line(path))
-            parts = {name: Part(**part) for name, part in entry["parts"].items()}
-            self._loaded[path] = Version(entry["number"], entry["label"], parts)
-        return self._loaded[path]

@@ -85,7 +85,7 @@ def drop_resent_lines(
         fresh = shuffle_join(distinct, seen, identity, "left_anti").selectExpr(
             "line_id",
             *identity,
-            *(f"field_values[{i}] AS {sql.quoted(name)}" for i, name in enumerate(spec.fields)),
+            *sql.unpacked("field_values", spec.fields),
         )
         table.commit({ROWS: fresh}, label, append=[ROWS], partition_by={ROWS: ["file_date"]})
 

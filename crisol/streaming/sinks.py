@@ -25,13 +25,13 @@ def versioned_sink(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(files.first_line(f"{checkpoint_folder}/metadata"))["id"]
-        prefix = f"stream-{stream_id}-batch-"
-        own = (it.label for it in table.history() if it.label and it.label.startswith(prefix))
-        if batch_id <= int(next(own, "-1").removeprefix(prefix)):
+        label = f"stream-{stream_id}-batch-{batch_id}"
+        table.refresh()
+        if table.has_label(label):
             # The batch is still computed, or the stream's own state would miss it.
             batch.write.format("noop").mode("append").save()
         else:
-            commit(batch, f"{prefix}{batch_id}")
+            commit(batch, label)
 
     return stream.writeStream.option("checkpointLocation", checkpoint_folder).foreachBatch(write)
 

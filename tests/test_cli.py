@@ -11,7 +11,7 @@ from crisol.cli import main
 from crisol.fields import ERP_NAME, PRODUCT_NAME, WEB_NAME
 from crisol.sources.handoff import read_handoff
 from crisol.sources.product_table import ProductTable
-from crisol.sources.versioned import VersionedTable
+from crisol.sources.versioned import UNWRITTEN, VersionedTable
 from crisol.specs import COMUNICACIONES, SAP, WEBREDES
 from crisol.streaming.ingest import file_register
 from tests.support import bag, write_csv
@@ -66,7 +66,7 @@ def test_a_day_without_files_or_with_a_broken_one_writes_nothing(site, capsys):
     assert site.run("daily --date 20240305") == 0
     assert site.run("daily --date 20240304 --source comunicaciones") == 1
     assert "lacks required columns: desmaterialmedidacatalogo" in capsys.readouterr().err
-    assert site.table().latest() is None
+    assert site.table().current == UNWRITTEN
 
 
 def test_a_bad_file_is_withdrawn_after_a_backfill(site):
@@ -101,7 +101,7 @@ def test_documents_are_imported_and_only_changes_are_exported(site):
 def test_documents_that_share_an_id_are_refused(site):
     (site.folder / "dump.json").write_text('{"_id": "a", "codsap": "1"}\n' * 2)
     assert site.run(f"import --option path={site.folder}/dump.json") == 1
-    assert site.table().latest() is None
+    assert site.table().current == UNWRITTEN
 
 
 def test_patches_follow_the_configured_rules_and_upkeep_follows_them(site):

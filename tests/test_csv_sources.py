@@ -3,12 +3,12 @@
 import pytest
 
 from crisol.sources.archive import restore_drop_folder
-from crisol.sources.daily_files import read_daily_file
+from crisol.sources.daily_files import read_daily_files
 from crisol.sources.drop_folder import DropFolder, parse_extracts
 from crisol.sources.tables import Tables
 from crisol.sources.workspace import Workspace
 from crisol.specs import COMUNICACIONES
-from tests.support import MONDAY, bag, write_csv
+from tests.support import MONDAY, TUESDAY, WEDNESDAY, bag, write_csv
 
 FIELDS = COMUNICACIONES.fields
 
@@ -31,10 +31,20 @@ def test_lines_keep_their_order_across_splits_and_parts(small_splits, tmp_path):
     for part, codes in {9: range(1, 201), 10: range(201, 301)}.items():
         path = tmp_path / "catalogue-20240304.csv" / f"part-{part}.csv"
         write_csv(path, FIELDS, *({"codsap": str(code)} for code in codes))
-    lines = read_daily_file(small_splits, COMUNICACIONES, str(tmp_path / "catalogue"), MONDAY)
+    lines = read_daily_files(small_splits, COMUNICACIONES, str(tmp_path / "catalogue"), [MONDAY])
     assert set(bag(lines, "line_id", "codsap")) == {(n, str(n)) for n in range(1, 301)}
 
 
+def test_each_day_is_bound_by_its_own_header_and_numbered_on_its_own(spark, tmp_path):
+    headers = {MONDAY: FIELDS, TUESDAY: [*reversed(FIELDS), "file_date"], WEDNESDAY: FIELDS}
+    for day, columns in headers.items():
+        lines = ({"codsap": f"{day}/{number}"} for number in (1, 2))
+        write_csv(tmp_path / f"catalogue-{day:%Y%m%d}.csv", columns, *lines)
+    read = read_daily_files(spark, COMUNICACIONES, str(tmp_path / "catalogue"), headers)
+    expected = {(day, number, f"{day}/{number}"): 1 for day in headers for number in (1, 2)}
+    assert bag(read, "file_date", "line_id", "codsap") == expected
+
+
 def test_dropped_lines_are_numbered_as_in_their_file(small_splits, tmp_path):
     lines = ({"codsap": str(number)} for number in range(2, 302))
     write_csv(tmp_path / "a folder" / "comunicaciones-20240304.csv", FIELDS, *lines)
@@ -48,7 +58,7 @@ def test_a_file_saved_by_a_spreadsheet_is_bound_by_name(spark, tmp_path):
     write_csv(path, columns, {"codsap": "007", FIELDS[-1]: '"ñ, \\"x\\""', "extra": "dropped"})
     path.write_bytes(b"\xef\xbb\xbf" + path.read_bytes().replace(b"\n", b"\r\n"))
 
-    daily = read_daily_file(spark, COMUNICACIONES, str(tmp_path / "comunicaciones"), MONDAY)
+    daily = read_daily_files(spark, COMUNICACIONES, str(tmp_path / "comunicaciones"), [MONDAY])
     for lines in (daily, read_folder(spark, tmp_path)):
         assert bag(lines, "codsap", FIELDS[-1], FIELDS[1]) == {("007", 'ñ, "x"', None): 1}
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crisol.functions import sql
 from crisol.functions.codes import barcode_status, normal_code
-from crisol.functions.csv_text import cell_values, ends_within_quotes
+from crisol.functions.csv_text import cell_values, count_cells, ends_within_quotes
 from crisol.functions.derived import size_suffix, video_id
 from crisol.functions.measures import MEASURES
 from crisol.functions.survivorship import Rule
@@ -88,9 +88,10 @@ def read_by_hand(line):
 
 
 def test_every_short_csv_line_is_read_as_by_hand(spark):
-    lines = ["".join(line) for size in range(7) for line in product('a,"\\', repeat=size)]
+    lines = ["".join(line) for size in range(7) for line in product('🌸,"\\', repeat=size)]
     read = zip(evaluate(spark, cell_values, lines), evaluate(spark, ends_within_quotes, lines))
     assert dict(zip(lines, read)) == {line: read_by_hand(line) for line in lines}
+    assert evaluate(spark, count_cells, lines) == [len(read_by_hand(line)[0]) for line in lines]
 
 
 def test_a_huge_cell_full_of_escapes_is_read_whole(spark):

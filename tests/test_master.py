@@ -86,17 +86,17 @@ def test_a_backfill_that_stops_and_restarts_equals_an_unbroken_one(spark, tables
     store, extracts = tables.golden_branch(), tables.extracts()
     master.backfill(store, extracts, last=DAYS[2])
     assert "has no file for" in caplog.text and "2024-03-02" in caplog.text
-    visible = store.latest()
+    visible = store.current
     master.stage_load(store, between(extracts, DAYS[3], None))
 
     restarted = ProductTable(spark, store.root)
-    assert restarted.latest() == visible
+    assert restarted.current == visible
     assert master.backfill(restarted, extracts, files_per_version=3) > 0
     assert_same_state(restarted, unbroken)
 
-    finished = restarted.latest()
+    finished = restarted.current
     assert master.backfill(restarted, extracts) == 0
-    assert restarted.latest() == finished
+    assert restarted.current == finished
 
 
 def test_snapshots_are_read_by_date_and_never_replaced(tables, unbroken):

@@ -11,7 +11,7 @@ from crisol.operators.patch import PatchPolicy
 from crisol.operators.widths import declared_widths
 from crisol.plans import master, warehouse
 from crisol.session import concurrently
-from crisol.sources import product_table
+from crisol.sources import product_table, versioned
 from crisol.sources.product_table import REVISED_ROWS
 from crisol.sources.tables import Tables
 from crisol.sources.versioned import ROWS, VersionConflict, VersionedTable
@@ -46,10 +46,33 @@ def test_a_published_version_cannot_be_replaced(spark, tmp_path):
     assert table.read().count() == 2
 
 
+def test_a_writer_cannot_publish_over_a_change_that_it_has_not_seen(spark, tmp_path):
+    one, other = (VersionedTable(spark, str(tmp_path)) for _ in range(2))
+    for number in range(11):
+        one.publish(one.current.followed_by({}, f"a/{number}"))
+    with pytest.raises(VersionConflict):
+        other.commit({ROWS: spark.range(1)}, "late")
+    assert other.has_label("a/3") and not other.has_label("late")
+
+    other.refresh()
+    assert other.commit({ROWS: spark.range(1)}, "late").number == 12
+    assert one.has_label("late")
+
+
+def test_appends_are_gathered_into_a_bounded_number_of_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 4)
+    table = VersionedTable(spark, str(tmp_path))
+    for size in range(7):
+        rows = spark.range(size, numPartitions=1).selectExpr("id % 2 AS day", "id")
+        table.commit({ROWS: rows}, append=[ROWS], partition_by={ROWS: ["day"]})
+    assert len(table.current.parts[ROWS].folders) <= 4
+    assert bag(table.read(), "day", "id") == {(n % 2, n): 6 - n for n in range(6)}
+
+
 def test_a_small_delivery_leaves_the_bulk_alone_until_revisions_pile_up(sparing, tmp_path):
     rows = sparing.range(4000).selectExpr("string(id) AS codsap", "sha1(string(id)) AS text", "0 n")
     table = stored(rows, tmp_path)
-    bulk = table.latest().parts[ROWS]
+    bulk = table.current.parts[ROWS]
 
     def deliver(n_codes):
         is_delivered = F.col("codsap").cast("int") < n_codes
@@ -72,7 +95,7 @@ def test_a_small_delivery_leaves_the_bulk_alone_until_revisions_pile_up(sparing,
 def load_patch_and_retract(tables):
     store, extracts = tables.golden_branch(), tables.extracts(COMUNICACIONES)
     master.patch(store, between(extracts, None, DAYS[0]), PatchPolicy())
-    baseline, later = store.latest(), between(extracts, DAYS[1], None)
+    baseline, later = store.current, between(extracts, DAYS[1], None)
     master.load(store, later)
     day, spec = master.applied_files(store)[0]
     master.retract_file(store, baseline, later, spec, day)
@@ -94,7 +117,7 @@ def test_partial_rewrites_read_like_whole_ones(spark, sparing, awkward_dir, monk
         spark, lambda session: jobs(Tables(session, awkward_dir)), [spark, sparing]
     )
     whole, partial = tables[spark], tables[sparing]
-    assert REVISED_ROWS in partial.latest().parts and REVISED_ROWS not in whole.latest().parts
+    assert REVISED_ROWS in partial.current.parts and REVISED_ROWS not in whole.current.parts
     assert bag(partial.read(), *whole.read().columns) == bag(whole.read())
 
 

@@ -31,14 +31,14 @@ def run_backwards_with_a_stop(replay, writer, table):
     early, late = replay.waves
     replay.deliver(late)
     drain(writer)
-    published = table.latest()
+    published = table.current
     for record_of_batch in Path(replay.checkpoint, "commits").iterdir():
         record_of_batch.unlink()
     drain(writer)
-    assert table.latest() == published
+    assert table.current == published
     replay.deliver(early)
     drain(writer)
-    assert table.latest().number == published.number + 1
+    assert table.current.number == published.number + 1
 
 
 def test_golden_records_end_the_same(spark, tables):

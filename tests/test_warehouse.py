@@ -13,6 +13,7 @@ from crisol.plans.both_sinks import load_both_sinks
 from crisol.sources.handoff import MANIFEST, read_handoff
 from crisol.sources.product_table import ProductTable
 from crisol.sources.tables import Tables
+from crisol.sources.versioned import UNWRITTEN
 from crisol.sources.workspace import Workspace
 from crisol.specs import COMUNICACIONES
 from tests.awkward import DAYS
@@ -50,7 +51,7 @@ def test_a_stopped_merge_shows_nothing_and_its_retry_counts_once(spark, table, b
         [("1", "a"), ("1", "")] * 5
         + [("", "b"), (None, "old"), (None, "c"), ("2", None), ("3", "x" * 2000)]
     )
-    (folder,) = table.latest().parts["rows"].folders
+    (folder,) = table.current.parts["rows"].folders
     assert declared_widths(spark.read.parquet(folder)) == {TEXT: 1500}
 
 
@@ -61,7 +62,7 @@ def test_a_table_with_other_columns_stops_both_sinks(spark, table, batch, tmp_pa
         load_both_sinks(
             store, {COMUNICACIONES: table}, {COMUNICACIONES: batch}, {COMUNICACIONES: "monday"}
         )
-    assert table.latest() == narrower and store.latest() is None
+    assert table.current == narrower and store.current == UNWRITTEN
 
 
 def test_the_latest_merge_can_be_split_and_replayed(spark, awkward_dir):
