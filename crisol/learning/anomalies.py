@@ -1,7 +1,8 @@
 """Ranking golden records by how unusual they are for their product type.
 
 Each attribute and measure adds its surprise, in nats, beyond that of the type's most usual value.
-The greatest single term is kept as the reason, so that a steward knows where to look.
+The greatest single term is kept as the reason, so that a steward knows where to look. Many odd
+traits at once suggest that it is the product type itself that is wrong.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -39,6 +40,9 @@ MIN_SPREAD = 0.05
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
+# From this surprise on a trait counts as odd: it is some twenty times rarer than the usual value.
+ODD_SURPRISE = 3
+
 _TRAIT = [PRODUCT_TYPE, "trait"]
 
 
@@ -57,12 +61,14 @@ def rank_anomalies(records: DataFrame) -> DataFrame:
             # Decimals add up to the same total in any order, which keeps the ranks stable.
             F.sum(F.col("surprise").cast("decimal(12, 6)")).cast("double").alias("score"),
             F.max(F.struct("surprise", "trait", "value")).alias("worst"),
+            F.count_if(F.col("surprise") >= ODD_SURPRISE).alias("n_odd_traits"),
         )
     )
     identity = [RECORD_ID, CODE, PRODUCT_TYPE]
     scored = shuffle_join(typed.select(*identity), per_record, [RECORD_ID], "left").selectExpr(
         *identity,
         "coalesce(score, 0) AS anomaly_score",
+        "coalesce(n_odd_traits, 0) AS n_odd_traits",
         "IF(score > 0, worst.trait, NULL) AS reason",
         "IF(score > 0, worst.value, NULL) AS reason_value",
     )

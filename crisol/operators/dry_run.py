@@ -42,7 +42,7 @@ def line_record_pairs(records: DataFrame, extracts: Extracts) -> DataFrame:
     """
     lines = stack(extracts, "line_id", "file_date", code(), _incoming_name)
     winners = lines.groupBy(*FILE, CODE).agg(F.max("line_id").alias("winner"))
-    marked = lookup(lines, winners, [*FILE, CODE], "inner", spread_by=["line_id"])
+    marked = lookup(lines, winners, [*FILE, CODE], "left", spread_by=["line_id"])
     stored = records.select(RECORD_ID, code(), text(PRODUCT_NAME).alias("old_name"))
     pairs = pair_up(marked, stored, [CODE], spread_left_by=["line_id"], spread_right_by=[RECORD_ID])
     merged_name = after_line(extracts, PRODUCT_NAME, "old_name", f"struct(source, {PRODUCT_NAME})")

@@ -17,14 +17,10 @@ from crisol.functions.values import surrogate_id
 from crisol.operators.code_set import CodeSet
 from crisol.operators.conform import require_fields
 from crisol.operators.extracts import code, union_all
-from crisol.operators.skew import lookup
-from crisol.session import ROWS_PER_SALT
+from crisol.operators.skew import lookup, rows_per_salt
 from crisol.sources.workspace import checkpoint_measured
 from crisol.specs import GOLDEN_FIELDS, Extracts, SourceSpec
 
-# A code with more lines than this loses those without effect before they are gathered.
-MAX_GATHERED_LINES = 1_000
-
 
 @dataclass(frozen=True)
 class PatchPolicy:
@@ -139,8 +135,9 @@ def _without_idle_lines(lines: DataFrame, blocks: list[_Block]) -> DataFrame:
     """Reduce each hot code to a few hundred lines that give the same patch as all of them.
 
     Under any rule, a field is decided by the first or the last line in which it is blank or not.
+    This bounds how many lines are gathered for one code.
     """
-    limit = min(MAX_GATHERED_LINES, ROWS_PER_SALT.of(lines.sparkSession))
+    limit = rows_per_salt(lines.sparkSession)
     hot = CodeSet(lines.groupBy(CODE).count().where(F.col("count") > limit))
     if not hot.n_codes:
         return lines

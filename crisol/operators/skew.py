@@ -7,19 +7,19 @@ themselves. They count the keys first and salt only the hot ones, each as far as
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisol.functions.values import row_bytes
-from crisol.session import BROADCAST_BYTES, ROWS_PER_SALT
+from crisol.session import BROADCAST_BYTES, HOT_KEY_ROWS, concurrently
 
 # Bounds the list of hot keys. A key that misses the list holds less than a ten-thousandth of the
 # rows and is joined without salt.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 65_536
 
-# Where both sides repeat a key, a task's output is the product of its two inputs.
-MAX_PAIRED_ROWS_PER_SALT = 1_000
+# A key that is only just hot gets this many salts. Fewer would often fall into the same task.
+MIN_SALTS = 10
 
 SALTS = "_salts"
 
@@ -52,7 +52,7 @@ def lookup(
     spark = rows.sparkSession
     if how != "full" and table_bytes is not None and table_bytes <= BROADCAST_BYTES.of(spark):
         return rows.join(F.broadcast(table), list(on), how)
-    hot = _hot_keys(rows, on, ROWS_PER_SALT.of(spark))
+    hot = _hot_keys(rows, on, HOT_KEY_ROWS.of(spark))
     if hot is None:
         return shuffle_join(rows, table, on, how)
     left = _salted(rows, on, hot, one_salt(spread_by).alias("_salt"), F.lit(True).alias("_met"))
@@ -77,8 +77,10 @@ def pair_up(
     spread_right_by: Sequence[str],
 ) -> DataFrame:
     """An inner join in which a key may be hot on both sides: its rows are joined tile by tile."""
-    rows_per_salt = min(ROWS_PER_SALT.of(left.sparkSession), MAX_PAIRED_ROWS_PER_SALT)
-    hot_left, hot_right = (_hot_keys(side, on, rows_per_salt) for side in (left, right))
+    # A task's output is the product of its two inputs, so keys are split from a smaller size on.
+    spark, sides = left.sparkSession, {"left": left, "right": right}
+    hot = concurrently(spark, lambda side: _hot_keys(sides[side], on, rows_per_salt(spark)), sides)
+    hot_left, hot_right = hot.values()
     tile = []
     if hot_left is not None:
         left = _salted(left, on, hot_left, one_salt(spread_left_by).alias("_row"))
@@ -102,16 +104,21 @@ def shuffle_join(
     return left.join(right.hint("merge"), list(on), how)
 
 
-def hottest(counted: DataFrame, rows_per_salt: int) -> DataFrame | None:
+def hottest(counted: DataFrame, max_rows: int) -> DataFrame | None:
     """Of keys with their ``count``, the hot ones, ready to be broadcast; ``None`` if none is."""
-    hot = counted.where(F.col("count") > rows_per_salt)
+    hot = counted.where(F.col("count") > max_rows)
     listed = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).drop("count").toArrow()
     return F.broadcast(counted.sparkSession.createDataFrame(listed)) if len(listed) else None
 
 
-def salts_for(n_rows: Column, rows_per_salt: int) -> Column:
+def rows_per_salt(spark: SparkSession) -> int:
+    """How many rows of a hot key stay together."""
+    return max(HOT_KEY_ROWS.of(spark) // MIN_SALTS, 1)
+
+
+def salts_for(spark: SparkSession, n_rows: Column) -> Column:
     """Over how many salts so many rows of one key are spread, as the column ``_salts``."""
-    return F.least(F.ceil(n_rows / rows_per_salt), F.lit(MAX_SALTS)).cast("int").alias(SALTS)
+    return F.least(F.ceil(n_rows / rows_per_salt(spark)), F.lit(MAX_SALTS)).cast("int").alias(SALTS)
 
 
 def one_salt(spread_by: Sequence[str]) -> Column:
@@ -124,9 +131,9 @@ def every_salt() -> Column:
     return F.expr(f"explode(sequence(0, coalesce({SALTS}, 1) - 1))")
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, on: Sequence[str], max_rows: int) -> DataFrame | None:
     counted = rows.groupBy(*(F.col(name).alias(_hot(name)) for name in on)).count()
-    return hottest(counted.select("*", salts_for(F.col("count"), rows_per_salt)), rows_per_salt)
+    return hottest(counted.select("*", salts_for(rows.sparkSession, F.col("count"))), max_rows)
 
 
 def _hot(name: str) -> str:

@@ -17,7 +17,7 @@ from crisol.fields import CODE, ORIGIN, RECORD_ID
 from crisol.functions.values import surrogate_id
 from crisol.operators.extracts import union_all
 from crisol.operators.skew import SALTS, hottest, one_salt, salts_for
-from crisol.session import ROWS_PER_SALT
+from crisol.session import HOT_KEY_ROWS
 from crisol.specs import SourceSpec
 
 TURN = "_turn"
@@ -71,8 +71,7 @@ def _spread(rows: DataFrame) -> DataFrame:
     A hot code's records get one salt each, its updates get all of them, and its lines without
     effect get none, so they never reach the shuffle. Finding the hot codes reads no other field.
     """
-    rows_per_salt = ROWS_PER_SALT.of(rows.sparkSession)
-    hot_codes = hottest(rows.groupBy(CODE).count(), rows_per_salt)
+    hot_codes = hottest(rows.groupBy(CODE).count(), HOT_KEY_ROWS.of(rows.sparkSession))
     if hot_codes is None:
         return rows.selectExpr("*", "0 AS _salt", "bigint(NULL) AS _first_turn")
     turns_of_hot_codes = (
@@ -83,7 +82,7 @@ def _spread(rows: DataFrame) -> DataFrame:
         .agg(
             F.expr(f"min({TURN}) AS _first_turn"),
             F.expr(f"map_from_entries(collect_list(struct({TURN}, last_line))) AS _last_lines"),
-            salts_for(F.min_by("n_rows", TURN), rows_per_salt),
+            salts_for(rows.sparkSession, F.min_by("n_rows", TURN)),
         )
     )
     salts = F.when(

@@ -89,6 +89,8 @@ def backfill(
     finished = set(applied_files(store))
     _log_missing_files(extracts, finished.union(delivered), first, last)
     pending = [file for file in delivered if file not in finished]
+    if pending and any(day > pending[0][0] for day, _ in finished):
+        log.warning("a file of %s is applied after newer ones and overwrites them", pending[0][0])
     for files in batched(pending, files_per_version):
         load(store, only_files(extracts, files))
     return len(pending)

@@ -40,7 +40,7 @@ class Setting:
 
 
 # A key with more rows than this is spread over several tasks.
-ROWS_PER_SALT = Setting("spark.crisol.rowsPerSalt", 20_000)
+HOT_KEY_ROWS = Setting("spark.crisol.hotKeyRows", 10_000)
 
 # A table that grows with the data is broadcast only if it was measured to be no larger than this.
 BROADCAST_BYTES = Setting("spark.crisol.broadcastBytes", 64 * 2**20)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from crisol.fields import CODE
+from crisol.fields import CODE, RECORD_ID
 from crisol.functions.values import is_blank
+from crisol.operators.code_set import CodeSet
 from crisol.operators.extracts import code, days_of, is_late, records_per_code, stack, union_all
 from crisol.operators.skew import shuffle_join
 from crisol.sources.versioned import ROWS, VersionedTable
@@ -37,7 +38,7 @@ def count_arrivals(
         per_code = lines.groupBy(*_HOUR, CODE).agg(
             F.count("*").alias("n_lines"), F.count_if("late").alias("n_late")
         )
-        counted = shuffle_join(per_code, records_per_code(records), [CODE], "left").select(
+        counted = shuffle_join(per_code, _known_codes(lines, records), [CODE], "left").select(
             *_HOUR,
             "n_lines",
             "n_late",
@@ -56,6 +57,11 @@ def count_arrivals(
     return versioned_sink(arrivals, table, checkpoint_folder, commit)
 
 
+def _known_codes(batch: DataFrame, records: DataFrame) -> DataFrame:
+    """The codes of a batch that have records. A small batch spares the others any shuffle."""
+    return records_per_code(CodeSet(batch).rows_within(records.select(RECORD_ID, CODE), RECORD_ID))
+
+
 def hourly_arrivals(table: VersionedTable) -> DataFrame:
     """The figures that ``count_arrivals`` has kept."""
     counts = ", ".join(f"{count} bigint" for count in _HOURLY_COUNTS)
@@ -82,7 +88,8 @@ def track_launches(
     )
 
     def commit(updated: DataFrame, label: str) -> None:
-        new = shuffle_join(updated, records.select(CODE).distinct(), [CODE], "left_anti")
+        updated = checkpoint(updated)
+        new = shuffle_join(updated, _known_codes(updated, records), [CODE], "left_anti")
         table.commit({ROWS: new}, label, append=[ROWS])
 
     return versioned_sink(first_arrivals, table, checkpoint_folder, commit).outputMode("update")

@@ -2,12 +2,9 @@ import os
 
 import pytest
 
-from crisol.session import BROADCAST_BYTES, REWRITE_BYTES, ROWS_PER_SALT, build_session
+from crisol.session import BROADCAST_BYTES, HOT_KEY_ROWS, REWRITE_BYTES, build_session
 from tests import awkward
 
-# Tiny jobs end long before the optimising compiler could pay for itself.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +13,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
@@ -37,7 +34,7 @@ def _session_with(spark, settings):
 @pytest.fixture(scope="session")
 def strained(spark):
     """A session that treats nearly every key as hot and no table as small enough to broadcast."""
-    return _session_with(spark, {ROWS_PER_SALT: 2, BROADCAST_BYTES: 0})
+    return _session_with(spark, {HOT_KEY_ROWS: 2, BROADCAST_BYTES: 0})
 
 
 @pytest.fixture(scope="session")

@@ -133,8 +133,8 @@ def test_a_unit_slip_and_a_misfiled_record_are_reviewed_first(spark):
     )
     ranked = dicts(rank_anomalies(records).orderBy("review_rank"))
     assert [row["review_rank"] for row in ranked] == list(range(1, 44))
-    reasons = [(row["_id"], row["reason"]) for row in ranked[:2]]
-    assert reasons == [("slip", "weight_g"), ("misfiled", "codcategoria")]
+    reasons = [(row["_id"], row["reason"], row["n_odd_traits"]) for row in ranked[:2]]
+    assert reasons == [("slip", "weight_g", 1), ("misfiled", "codcategoria", 1)]
 
 
 def test_awkward_records_all_get_an_answer(spark, awkward_dir):

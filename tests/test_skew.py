@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crisol.operators import skew
 from crisol.operators.ordering import number_sorted
 from crisol.operators.upsert import apply_files
-from crisol.session import BROADCAST_BYTES, ROWS_PER_SALT
+from crisol.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from crisol.specs import SourceSpec
 from tests.support import bag, dicts, physical_plan
 
@@ -17,7 +17,7 @@ N_TASKS = 16
 def fixed_tasks(spark):
     """A session that salts from 50 rows on and does not merge its small partitions."""
     session = spark.newSession()
-    session.conf.set(ROWS_PER_SALT.key, 50)
+    session.conf.set(HOT_KEY_ROWS.key, 50)
     session.conf.set("spark.sql.shuffle.partitions", N_TASKS)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     return session
