@@ -15,7 +15,7 @@ from crisol.fields import CODE, LINE_ORDER
 from crisol.functions.values import fingerprint, texts_of
 from crisol.operators.extracts import code, stack, union_all
 from crisol.operators.ordering import last_per_group
-from crisol.operators.skew import bytes_of, lookup, shuffle_join
+from crisol.operators.skew import bytes_of, lookup, shuffle_join, spread_out
 from crisol.specs import Extracts, SourceSpec
 
 
@@ -52,9 +52,9 @@ def _repeat(rows: DataFrame, times: Column, spread_by: Sequence[str]) -> DataFra
     """Each row ``times`` times, in two steps so that no task makes all copies of one row."""
     share = F.ceil(F.sqrt(times))
     start = F.col("_start")
+    shares = rows.withColumn("_start", F.explode(F.sequence(F.lit(1), times, share)))
     return (
-        rows.withColumn("_start", F.explode(F.sequence(F.lit(1), times, share)))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *spread_by, start)
+        spread_out(shares, *spread_by, start)
         .withColumn("_copy", F.explode(F.sequence(start, F.least(start + share - 1, times))))
         .drop("_start", "_copy")
     )

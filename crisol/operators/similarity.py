@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crisol.functions import sql
 from crisol.operators.extracts import union_all
-from crisol.operators.skew import lookup, pair_up
+from crisol.operators.skew import lookup, pair_up, spread_out
 from crisol.sources.workspace import checkpoint, checkpoint_measured
 
 MAX_EDITS = 2
@@ -56,7 +56,7 @@ def _in_small_buckets(rows: DataFrame, crowded_bucket: int) -> DataFrame:
     marks the entries in which it stands as that partner, the text whose segments are meant.
     """
     unsplit = (
-        _spread_out(rows, "row.text")
+        checkpoint(spread_out(rows, "row.text"))
         .selectExpr("*", f"explode(sequence(0, least({MAX_EDITS}, length(row.text)))) AS growth")
         .selectExpr(
             "*",
@@ -82,14 +82,7 @@ def _in_small_buckets(rows: DataFrame, crowded_bucket: int) -> DataFrame:
             table_bytes=crowded.n_bytes,
         )
         settled.append(marked.where("count IS NULL"))
-        unsplit = _spread_out(marked.where("count IS NOT NULL"), "bucket", "rest")
-
-
-def _spread_out(rows: DataFrame, *by: str) -> DataFrame:
-    """Rows that are about to multiply, stored in at least as many partitions as there are cores."""
-    spark = rows.sparkSession
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return checkpoint(rows.repartition(max(usual, spark.sparkContext.defaultParallelism), *by))
+        unsplit = checkpoint(spread_out(marked.where("count IS NOT NULL"), "bucket", "rest"))
 
 
 def _split_buckets(entries: DataFrame) -> DataFrame:

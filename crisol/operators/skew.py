@@ -104,6 +104,13 @@ def shuffle_join(
     return left.join(right.hint("merge"), list(on), how)
 
 
+def spread_out(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Rows that are about to multiply, in partitions that are not merged for being small."""
+    spark = rows.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(usual, spark.sparkContext.defaultParallelism), *by)
+
+
 def hottest(counted: DataFrame, max_rows: int) -> DataFrame | None:
     """Of keys with their ``count``, the hot ones, ready to be broadcast; ``None`` if none is."""
     hot = counted.where(F.col("count") > max_rows)

@@ -1,12 +1,17 @@
 """Helpers for reading and writing Parquet tables."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crisol.sources.filesystem import FileSystem
+
 POSITION = "_position"
 
+USUAL_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def with_position(stored: DataFrame) -> DataFrame:
     """Tell equal rows of a Parquet table apart by a hash of where each lies in its file."""
@@ -14,13 +19,17 @@ def with_position(stored: DataFrame) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows that come from fewer files than there are cores.
+    """Spread rows whose files are too few and too small to occupy every core.
 
-    Encoding or unfolding wide rows costs far more than shuffling them, and a small file is read
-    by a single task. Input in many files is parallel already and is not shuffled.
+    Encoding wide rows costs far more than shuffling them, and a row group is read by a single
+    task. Larger input is parallel already and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.hint("rebalance") if 0 < len(rows.inputFiles()) < cores else rows
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores, files = spark.sparkContext.defaultParallelism, FileSystem(spark)
+    if not 0 < len(paths) < cores:
+        return rows
+    n_bytes = sum(files.size(unquote(path)) for path in paths)
+    return rows.hint("rebalance") if n_bytes < cores * USUAL_ROW_GROUP_BYTES else rows
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

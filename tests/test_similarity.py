@@ -20,6 +20,7 @@ def edit_distance(one, other):
 
 
 def mistyped(draw, text):
+    """The text with up to two typos. Like the names, they are made up for the test."""
     for _ in range(draw.randrange(3)):
         place = draw.randrange(len(text) + 1)
         text = text[:place] + draw.choice(["", "A", "ñ", "🌸"]) + text[place + draw.randrange(2) :]
