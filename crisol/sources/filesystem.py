@@ -78,6 +78,10 @@ class FileSystem:
 
     def write_text(self, path: str, content: str) -> None:
         """Create a small UTF-8 file, refusing to replace one."""
+        self.write_bytes(path, content.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file, refusing to replace one."""
         system, location = self.locate(path)
         with closing(system.create(location, False)) as stream:
-            stream.write(content.encode())
+            stream.write(content)
