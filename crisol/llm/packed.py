@@ -12,6 +12,9 @@ MIX_MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 N_CODE_POINTS = 0x110000
 
+# For each byte, whether it is anything but ASCII white space.
+IS_VISIBLE = np.array([not bytes([byte]).isspace() for byte in range(256)])
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -49,13 +52,21 @@ class Texts:
         joined = b"".join(view[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
         return Texts(np.frombuffer(joined, np.uint8), bounds_of(ends - starts))
 
+    def without(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
+        """The texts with ordered, disjoint stretches cut out, each of which lies in one text."""
+        rest = self.cut(np.append(0, ends), np.append(starts, len(self.data)))
+        n_cut_before = bounds_of(ends - starts)[np.searchsorted(starts, self.bounds)]
+        return Texts(rest.data, self.bounds - n_cut_before)
+
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Ordered stretches as one list per text, of ``start`` and ``end`` within that text."""
+        owner = self.owner(starts)
+        offsets = [starts - self.bounds[owner], ends - self.bounds[owner]]
+        return lists(owner, len(self), pa.StructArray.from_arrays(offsets, ["start", "end"]))
+
     def words(self, is_word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each maximal run of word bytes starts and ends. No run spans two texts."""
-        inside = np.pad(is_word_byte.take(self.data), 1)
-        before, after = inside[:-1], inside[1:]
-        apart = before != after
-        apart[self.bounds] = True
-        return np.flatnonzero(apart & after), np.flatnonzero(apart & before)
+        return true_runs(is_word_byte.take(self.data), self.bounds)
 
     def code_points(self) -> tuple[np.ndarray, np.ndarray]:
         """The code points of valid UTF-8 texts, and the byte at which each starts."""
@@ -111,6 +122,15 @@ def run_heads(*keys: np.ndarray) -> np.ndarray:
     return heads
 
 
+def true_runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each maximal run of true flags starts and ends. A run also ends at each bound."""
+    padded = np.pad(flags, 1)
+    before, after = padded[:-1], padded[1:]
+    apart = before != after
+    apart[bounds] = True
+    return np.flatnonzero(apart & after), np.flatnonzero(apart & before)
+
+
 def lists(owners: np.ndarray, n_lists: int, values: np.ndarray | pa.Array) -> pa.Array:
     """Values that are ordered by their owner, as one list per owner."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_lists + 1)), values)

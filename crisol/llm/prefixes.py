@@ -23,8 +23,6 @@ from crisol.llm import packed
 from crisol.llm.packed import KeyTable, Texts
 from crisol.llm.tasks import Columns
 
-IS_WORD_BYTE = np.array([not bytes([byte]).isspace() for byte in range(256)])
-
 PREFIX_SCHEMA = (
     "n_shingles long, singles array<long>, combinations array<struct<signature: long, reach: int>>"
 )
@@ -45,7 +43,7 @@ def shingle_set(text: bytes, n_words: int) -> set[tuple[bytes, ...]]:
 
 def hashed_shingles(texts: Texts, n_words: int) -> Tokens:
     """The hashes of each text's distinct shingles, longest first because long words are rare."""
-    starts, ends = texts.words(IS_WORD_BYTE)
+    starts, ends = texts.words(packed.IS_VISIBLE)
     word_counts = np.diff(np.searchsorted(starts, texts.bounds))
     word_owner = np.repeat(np.arange(len(texts)), word_counts)
     padded = np.zeros(len(starts) + n_words * len(texts), np.uint64)

@@ -1,7 +1,7 @@
 """Each corpus operator with its production settings, on a folder of Parquet tables.
 
 The folder holds ``documents``, ``benchmark``, ``labels`` and ``pages``. Every job returns one row
-per document or page, with digests in place of long values, so that two runs are easy to compare.
+per document or page, mostly with digests for long values, so that two runs are easy to compare.
 """
 
 from datetime import UTC, datetime
@@ -96,16 +96,17 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The lines that each document loses to an earlier occurrence, as ``start:end``."""
+    """What each document loses to earlier occurrences of its lines, and the text that it keeps."""
     lengths = F.transform("removed", lambda span: span.end - span.start)
     spans = F.transform("removed", lambda span: F.concat_ws(":", span.start, span.end))
     return remove_repeated_units(_documents(spark, sf_dir)).select(
         "doc_id",
-        F.col("n_units").alias("n_lines"),
-        _size("removed").alias("n_removed_lines"),
-        total(lengths).cast("long").alias("n_removed_chars"),
+        "n_words",
+        "n_removed_words",
+        total(lengths).cast("long").alias("n_removed_bytes"),
+        _size("removed").alias("n_spans"),
         F.array_join(spans, ",").alias("removed_spans"),
-        F.sha2("kept_text", 256).alias("kept_sha256"),
+        "kept_text",
     )
 
 

@@ -55,25 +55,3 @@ SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id)
     count(place) > 0 AS contaminated
 FROM (SELECT doc_id, len(w) AS n_words FROM docs) LEFT JOIN hits USING (doc_id) GROUP BY 1, 2
 """
-
-REPEATED_LINES = r"""
-WITH lines AS (
-    SELECT doc_id, unnest(l) AS line, generate_subscripts(l, 1) AS place
-    FROM (SELECT doc_id, regexp_extract_all(text, '[^\n]*\n|[^\n]+') AS l FROM documents)
-), trimmed AS (
-    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS core,
-        sum(length(line)) OVER (PARTITION BY doc_id ORDER BY place) AS stop
-    FROM lines
-), judged AS (
-    SELECT *, length(core) >= 50 AND row_number() OVER (
-        PARTITION BY length(core) >= 50, lower(regexp_replace(core, '[\x20\x09-\x0D]+', ' ', 'g'))
-        ORDER BY doc_id, place) > 1 AS removed
-    FROM trimmed
-)
-SELECT doc_id, count(line) AS n_lines, count(*) FILTER (removed) AS n_removed_lines,
-    coalesce(sum(length(line)) FILTER (removed), 0)::BIGINT AS n_removed_chars,
-    coalesce(string_agg((stop - length(line)) || ':' || stop, ',' ORDER BY place)
-        FILTER (removed), '') AS removed_spans,
-    sha256(coalesce(string_agg(line, '' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
-FROM documents LEFT JOIN judged USING (doc_id) GROUP BY 1
-"""

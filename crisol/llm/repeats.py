@@ -209,7 +209,7 @@ def _unique_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[C
 
         is_unique = np.zeros(len(segments.data), bool)
         is_unique[starts[alone(differs)]] = True
-        first, stop = Texts(is_unique.view(np.uint8), segments.bounds).words(np.arange(2) > 0)
+        first, stop = packed.true_runs(is_unique, segments.bounds)
         single = rows["n"].to_numpy()[segments.owner(first)] == 1
         first, stop = first[single], stop[single]
         *keys, offset = _places(rows, segments, first)
@@ -220,16 +220,10 @@ def _unique_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[C
 def _cut_out(text: pa.Array, unique: pa.Array, width: int) -> Columns:
     texts = Texts.of(text)
     starts, stops = _other_windows(texts, unique, width)
-    ends, owner = stops + width - 1, texts.owner(starts)
-    opens = packed.run_heads(owner) | (starts > np.roll(ends, 1))
-    starts, ends, owner = starts[opens], ends[np.roll(opens, -1)], owner[opens]
-
-    n_bytes = np.diff(texts.bounds)
-    n_removed = np.bincount(owner, ends - starts, len(texts)).astype(np.int64)
-    rest = texts.cut(np.append(0, ends), np.append(starts, len(texts.data))).data
-    offsets = [starts - texts.bounds[owner], ends - texts.bounds[owner]]
-    spans = packed.lists(owner, len(texts), pa.StructArray.from_arrays(offsets, ["start", "end"]))
-    return n_bytes, spans, Texts(rest, packed.bounds_of(n_bytes - n_removed)).to_arrow()
+    ends = stops + width - 1
+    opens = packed.run_heads(texts.owner(starts)) | (starts > np.roll(ends, 1))
+    starts, ends = starts[opens], ends[np.roll(opens, -1)]
+    return np.diff(texts.bounds), texts.spans(starts, ends), texts.without(starts, ends).to_arrow()
 
 
 def _window_stops(texts: Texts, width: int) -> np.ndarray:

@@ -3,88 +3,152 @@
 Units are grouped by the digest of their normal form, and each group is reduced to its earliest
 occurrence, which tasks do before the shuffle. Each document then learns which of its units are
 such firsts. So a line that occurs in every document is neither gathered nor joined on.
+
+A passage that is pasted into a long line would hide there, so long lines are wrapped into several
+units. They break where their own words say, not at a column, and so a passage wraps alike wherever
+it stands (Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting", 2003).
 """
 
-from operator import add
+from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crisol.llm.columns import ROW_KEY, let, row_key, running, whole_text, with_fields
+from crisol.llm import packed
+from crisol.llm.columns import ROW_KEY, SPANS, row_key, valid_text
+from crisol.llm.packed import IS_VISIBLE, Texts
+from crisol.llm.tasks import Columns, annotate
 from crisol.operators.skew import shuffle_join
 
-# What ends a unit: a line feed, or one followed by blank lines.
-LINE = r"\n"
-PARAGRAPH = r"\n\s*\n"
+# How many line feeds between two words end a unit.
+LINE, PARAGRAPH = 1, 2
 
-BLANKS = " \t\n\x0b\x0c\r"
+# A shorter piece of a wrapped line would recur by chance, so it is compared with what follows it.
+COMPARED_WORDS = 6
 
 
 def remove_repeated_units(
-    docs: DataFrame, separator: str = LINE, min_chars: int = 50, rank: Column | None = None
+    docs: DataFrame,
+    unit: int = LINE,
+    wrap_words: int | None = 12,
+    min_words: int = 20,
+    rank: Column | None = None,
 ) -> DataFrame:
-    """Remove each unit that equals an earlier one, in its own document or a better ranked one.
+    """Remove the units that equal an earlier one, in their own document or a better ranked one.
 
-    Units are compared in lower case, trimmed, and with each run of white space as one space. A
-    removed unit takes the separator after it along.
+    Units are compared by their words in lower case, whatever ASCII white space parts them. With
+    the defaults, a repeated passage of 48 words is always found, and at most 28 of its words stay.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
-        separator: The pattern that ends a unit, such as ``LINE`` or ``PARAGRAPH``.
-        min_chars: A unit that is shorter when trimmed always stays, as such units recur by chance.
+        unit: ``LINE`` or ``PARAGRAPH``.
+        wrap_words: The most words in a unit. With ``None``, only whole units are compared.
+        min_words: Consecutive repeated units go only if they have this many words together, so
+            that headings and stock phrases stay.
         rank: Orders the documents, least first and nulls last. Ties go by ``doc_id``, again with
             nulls last, and then by a hash of the text. Rows equal in id and text are one document
             and get the same result.
 
     Returns:
-        For each row, ``doc_id``, ``n_units``, the ``removed`` units as ``start`` and exclusive
-        ``end`` in code points of the original text, and the ``kept_text``. A null text is empty.
+        For each row, ``doc_id``, ``n_words``, ``n_removed_words``, the ``removed`` spans as UTF-8
+        byte offsets into the original, and the ``kept_text``. A null text is an empty one.
     """
-    ranks = [F.col("doc_id")] if rank is None else [rank, F.col("doc_id")]
-    order = F.struct(*(part for column in ranks for part in (column.isNull(), column)))
-    texts = docs.select(whole_text().alias("text"), "doc_id", order.alias("order"), *row_key())
-
-    def counts(unit: Column) -> Column:
-        return F.length(F.btrim(unit, F.lit(BLANKS))) >= max(min_chars, 1)
-
+    splitting = _Splitting(unit, wrap_words)
+    keyed = docs.select(valid_text().alias("text"), "doc_id", *row_key(), F.lit(rank).alias("rank"))
+    ranks = [] if rank is None else [F.isnull("rank"), "rank"]
+    order = F.struct(*ranks, F.isnull("doc_id"), *ROW_KEY, "place")
     firsts = (
-        texts.select("order", *ROW_KEY, F.posexplode(F.split("text", separator)))
-        .where(counts(F.col("col")))
-        .groupBy(F.unhex(F.sha2(normal_form(F.col("col")), 256)))
-        .agg(F.min(F.struct("order", *ROW_KEY, "pos")).alias("first"))
-        .groupBy(*(F.col(f"first.{name}").alias(name) for name in ROW_KEY))
-        .agg(F.collect_list("first.pos").alias("firsts"))
-    )
-
-    def cut(units: Column) -> Column:
-        counted = F.transform(units, lambda unit, i: F.when(counts(unit), i))
-        stay = F.array_append(F.coalesce("firsts", F.array().cast("array<int>")), F.lit(None))
-        separators = F.regexp_extract_all("text", F.lit(separator), 0)
-        whole = F.zip_with(units, separators, lambda unit, end: F.concat_ws("", unit, end))
-        parts = F.struct(whole.alias("units"), F.array_except(counted, stay).alias("repeats"))
-        return let(parts, lambda both: _without(both.units, both.repeats))
-
-    marked = shuffle_join(texts.drop("order"), firsts, ROW_KEY, "left")
-    result = with_fields(marked, let(F.split("text", separator), cut))
-    return result.select("doc_id", "n_units", "removed", "kept_text")
-
-
-def normal_form(unit: Column) -> Column:
-    """The form in which units are compared."""
-    return F.lower(F.trim(F.regexp_replace(unit, r"\s{2,}|[\t-\r]", " ")))
-
-
-def _without(units: Column, repeats: Column) -> Column:
-    def spans(ends: Column) -> Column:
-        return F.transform(
-            repeats,
-            lambda i: F.struct((ends[i] - F.length(units[i])).alias("start"), ends[i].alias("end")),
-        )
-
-    ends = running(F.transform(units, lambda unit: F.length(unit)), add)
-    staying = F.array_except(F.sequence(F.lit(0), F.size(units) - 1), repeats)
-    return F.struct(
-        F.size(F.array_remove(units, "")).cast("long").alias("n_units"),
-        let(ends, spans).alias("removed"),
-        F.array_join(F.transform(staying, lambda i: units[i]), "").alias("kept_text"),
+        annotate(keyed, splitting.digests, "units array<struct<a: long, b: long>>", F.col("text"))
+        .select("*", F.posexplode("units").alias("place", "digest"))
+        .groupBy("digest.a", "digest.b")
+        .agg(F.min(order).alias("first"))
+        .select(*(f"first.{name}" for name in [*ROW_KEY, "place"]))
+        .groupBy(*ROW_KEY)
+        .agg(F.collect_list("place").alias("firsts"))
     )
+    return annotate(
+        shuffle_join(keyed.drop("rank"), firsts, ROW_KEY, "left"),
+        partial(splitting.cut, min_words=min_words),
+        f"n_words long, n_removed_words long, removed {SPANS}, kept_text string",
+        F.col("text"),
+        F.col("firsts"),
+    ).select("doc_id", "n_words", "n_removed_words", "removed", "kept_text")
+
+
+@dataclass(frozen=True)
+class _Words:
+    """The words of some texts, whether each opens a line, and the words at which units start."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    owner: np.ndarray
+    hashes: np.ndarray
+    opens_line: np.ndarray
+    units: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Splitting:
+    """How texts fall into units. Here a paragraph is a line that takes two line feeds to end."""
+
+    n_line_feeds: int
+    wrap_words: int | None
+
+    def digests(self, text: pa.Array) -> Columns:
+        """For each text, the 128-bit digests of its units in order."""
+        words = self._words(text)
+        sizes = np.diff(words.units, append=len(words.hashes))
+        line_bounds = np.append(np.flatnonzero(words.opens_line), len(words.hashes))
+        left_in_line = line_bounds[np.searchsorted(line_bounds, words.units, "right")] - words.units
+        n_compared = np.minimum(np.maximum(sizes, COMPARED_WORDS), left_in_line)
+
+        unit, place = packed.unroll(n_compared)
+        position = packed.mix((sizes[unit] << 32 | place).view(np.uint64))
+        terms = packed.mix(words.hashes[words.units[unit] + place] + position)
+        first_terms = packed.bounds_of(n_compared)[:-1]
+        halves = [np.add.reduceat(t.view(np.int64), first_terms) for t in (terms, packed.mix(terms))]
+        digests = pa.StructArray.from_arrays(halves, ["a", "b"])
+        return [packed.lists(words.owner[words.units], len(text), digests)]
+
+    def cut(self, text: pa.Array, firsts: pa.Array, min_words: int) -> Columns:
+        """Cut out the long runs of units that are no firsts.
+
+        A run that opens a line takes the white space after it along, any other that before it.
+        """
+        texts, words = Texts.of(text), self._words(text)
+        word_bounds = np.searchsorted(words.starts, texts.bounds)
+        first_units = np.searchsorted(words.units, word_bounds[:-1])
+        n_firsts = firsts.value_lengths().fill_null(0).to_numpy()
+        repeats = np.ones(len(words.units), bool)
+        repeats[np.repeat(first_units, n_firsts) + firsts.flatten().to_numpy()] = False
+
+        sizes = np.diff(words.units, append=len(words.hashes))
+        first, stop = packed.true_runs(np.repeat(repeats, sizes), word_bounds)
+        first, stop = first[stop - first >= min_words], stop[stop - first >= min_words]
+        owner, opens_line = words.owner[first], words.opens_line[first]
+        next_word = np.minimum(np.append(words.starts, len(texts.data))[stop], texts.bounds[owner + 1])
+        starts = np.where(opens_line, words.starts[first], words.ends[first - 1])
+        ends = np.where(opens_line, next_word, words.ends[stop - 1])
+        n_removed = np.bincount(owner, stop - first, len(texts)).astype(np.int64)
+        kept = texts.without(starts, ends).to_arrow()
+        return np.diff(word_bounds), n_removed, texts.spans(starts, ends), kept
+
+    def _words(self, text: pa.Array) -> _Words:
+        texts, lower = Texts.of(text), Texts.of(pc.utf8_lower(text))
+        starts, ends = texts.words(IS_VISIBLE)
+        hashes, owner = packed.span_hashes(lower.data, *lower.words(IS_VISIBLE)), texts.owner(starts)
+        word_after_feed = np.searchsorted(starts, np.flatnonzero(texts.data == ord("\n")))
+        n_feeds_before = np.bincount(word_after_feed, minlength=len(starts) + 1)[:-1]
+        opens_line = packed.run_heads(owner) | (n_feeds_before >= self.n_line_feeds)
+
+        opens_unit = opens_line.copy()
+        if self.wrap_words:
+            ranks = hashes << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
+            least, line = packed.window_minima(ranks, self.wrap_words), np.cumsum(opens_line)
+            within_line = line[: len(least)] == line[self.wrap_words - 1 :]
+            opens_unit[least[within_line].astype(np.uint32)] = True
+        return _Words(starts, ends, owner, hashes, opens_line, np.flatnonzero(opens_unit))

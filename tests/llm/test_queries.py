@@ -35,7 +35,6 @@ def texts(sample_dir):
     [
         (queries.similar_document_groups, queries_sql.SIMILAR_DOCUMENT_GROUPS),
         (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
-        (queries.repeated_lines, queries_sql.REPEATED_LINES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -56,6 +55,21 @@ def test_repeated_strings(spark, sample_dir, texts):
     assert in_order(queries.repeated_strings(spark, sample_dir).collect()) == in_order(expected)
 
 
+def test_repeated_lines(spark, sample_dir, texts):
+    """A document loses words if it repeats 48 in a row, and only if it repeats six."""
+    results = {row.doc_id: row for row in queries.repeated_lines(spark, sample_dir).collect()}
+    seen = {6: set(), 48: set()}
+    for doc_id, text in sorted(texts):
+        row, words, repeats = results.pop(doc_id), text.lower().split(), {}
+        for width, earlier in seen.items():
+            windows = [hash(tuple(words[i : i + width])) for i in range(len(words) - width + 1)]
+            repeats[width] = len(set(windows) - earlier) < len(windows)
+            earlier.update(windows)
+        assert repeats[48] <= (row.n_removed_words >= 20) <= repeats[6]
+        assert len(row.kept_text.split()) == len(words) - row.n_removed_words
+        assert len(row.kept_text.encode()) == len(text.encode()) - row.n_removed_bytes
+
+
 def test_secret_spans(spark, sample_dir, texts):
     results = {row.doc_id: row for row in queries.secret_spans(spark, sample_dir).collect()}
     for doc_id, text in texts:

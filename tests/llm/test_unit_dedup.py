@@ -1,4 +1,5 @@
 import random
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -10,37 +11,80 @@ def kept(docs, **options):
     return in_order(remove_repeated_units(docs, **options).select("doc_id", "kept_text").collect())
 
 
-def test_the_first_occurrence_stays_and_offsets_are_those_of_the_original(spark):
-    rows = [(2, "😀 own\n  SAME \t line\r\nok\nsame line"), (1, "ok\nSame line\nok\nsame line\nend")]
-    results = remove_repeated_units(documents(spark, rows), min_chars=3).orderBy("doc_id").collect()
-    assert [row.kept_text for row in results] == ["ok\nSame line\nok\nend", "😀 own\nok\n"]
-    assert [list(map(tuple, row.removed)) for row in results] == [[(16, 26)], [(6, 21), (24, 33)]]
+def whole_lines_by_brute_force(rows, min_words):
+    seen = set()
+
+    def is_repeat(line):
+        n_before = len(seen)
+        seen.add(tuple(line.lower().split()))
+        return len(seen) == n_before
+
+    for doc_id, text in sorted(rows):
+        runs = [(repeat, "".join(run)) for repeat, run in groupby(text.splitlines(True), is_repeat)]
+        yield doc_id, "".join(t for repeat, t in runs if not repeat or len(t.split()) < min_words)
+
+
+def test_whole_lines_equal_a_plain_search(spark):
+    rng = random.Random(24)
+    lines = [prose(rng, rng.randint(1, 30), "es") for _ in range(150)]
+    spellings = [str, str.upper, lambda line: line.replace(" ", " \t") + "\r"]
+    rows = [
+        (n, "".join(f"{rng.choice(spellings)(line)}\n" for line in rng.choices(lines, k=n % 9)))
+        for n in range(80)
+    ]
+    expected = whole_lines_by_brute_force(rows, min_words=20)
+    assert kept(documents(spark, rows[::-1]), wrap_words=None) == in_order(expected)
+
+
+def test_offsets_are_those_of_the_original(spark):
+    rows = [(2, "😀 own\nSAME \t line\r\nok 2\nsame line"), (1, "ok\nSame line\nno\nsame line\nend")]
+    results = remove_repeated_units(documents(spark, rows), min_words=2).orderBy("doc_id").collect()
+    assert [row.kept_text for row in results] == ["ok\nSame line\nno\nend", "😀 own\nok 2\n"]
+    assert [list(map(tuple, row.removed)) for row in results] == [[(16, 26)], [(9, 22), (27, 36)]]
+
+
+def test_a_passage_is_found_inside_a_line_and_its_first_occurrence_stays(spark):
+    rng = random.Random(25)
+    passages = [prose(rng, 48) for _ in range(100)]
+    rows = [
+        (n, f"{prose(rng, 30, 'ru')} {passages[n % 100]} {prose(rng, 30, 'ru')}") for n in range(300)
+    ]
+    for row in remove_repeated_units(documents(spark, rows)).collect():
+        original = rows[row.doc_id][1]
+        if row.doc_id < 100:
+            assert row.kept_text == original
+        else:
+            ((start, end),) = row.removed
+            removed = original.encode()[start:end].decode()
+            assert removed.strip() in passages[row.doc_id % 100] and len(removed.split()) >= 20
+            assert row.kept_text == original.replace(removed, "")
 
 
 def test_a_rank_comes_before_the_id_and_nulls_come_last(spark):
     rows = [(1, "a\nb", None), (2, "a\nc", 5), (3, "c\na", 1), (None, "a\nd", 1)]
     docs = documents(spark, rows, "doc_id long, text string, age int")
     expected = [(1, "b"), (2, ""), (3, "c\na"), (None, "d")]
-    assert kept(docs, min_chars=1, rank=F.col("age")) == expected
+    assert kept(docs, min_words=1, rank=F.col("age")) == expected
 
 
 def test_paragraphs(spark):
     docs = documents(spark, [(1, "a\nb\n\nc"), (2, "a b\n \n\na\n\nc\nd")])
-    assert kept(docs, separator=PARAGRAPH, min_chars=1) == [(1, "a\nb\n\nc"), (2, "a\n\nc\nd")]
+    assert kept(docs, unit=PARAGRAPH, min_words=1) == [(1, "a\nb\n\nc"), (2, "a\n\nc\nd")]
 
 
 def test_a_line_in_every_document_and_a_very_long_text(spark):
     rng = random.Random(15)
-    footer, lines = prose(rng, 20), [f"{n} {prose(rng, 25)}\n" for n in range(20_000)]
-    rows = [(n, f"text {n}\n{footer}") for n in range(300)] + [(300, "".join(lines * 2))]
-    expected = [rows[0], *((n, f"text {n}\n") for n in range(1, 300)), (300, "".join(lines))]
+    footer, long_text = prose(rng, 20), "".join(f"{prose(rng, 25)} {n}\n" for n in range(20_000))
+    rows = [(n, f"text {n}\n{footer}") for n in range(300)] + [(300, long_text * 2)]
+    expected = [rows[0], *((n, f"text {n}\n") for n in range(1, 300)), (300, long_text)]
     assert kept(documents(spark, rows)) == in_order(expected)
 
 
 def test_odd_rows_lose_nothing(spark):
-    docs = with_clashes(documents(spark, odd_rows()), "order", "firsts", "removed", "kept_text")
+    docs = with_clashes(documents(spark, odd_rows()), "rank", "firsts", "removed", "kept_text")
     assert kept(docs) == in_order((doc_id, text or "") for doc_id, text in odd_rows())
 
 
-def test_empty_table(spark):
+def test_tables_without_words(spark):
     assert kept(documents(spark, [])) == []
+    assert kept(documents(spark, [(1, None), (2, " ")])) == [(1, ""), (2, " ")]
