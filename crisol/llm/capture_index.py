@@ -9,7 +9,7 @@ no process ever holds more than one part and the list of shards.
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import batched, chain
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from crisol.llm.columns import let
 from crisol.llm.members import Location, MemberReader, MemberWriter
-from crisol.llm.tasks import Columns, map_batches
+from crisol.llm.tasks import Columns, in_batches, map_batches, rows_of
 from crisol.llm.warc import CAPTURES, target_uri
 from crisol.operators.skew import spread_out
 
@@ -35,7 +35,6 @@ URL_PARTS = r"(?s)\A[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#:]*)(:\d
 EXTENTS = "first string, last string, file string, offset long, length long"
 BLOCK_READS = "low string, high string, file string, offset long, length long"
 
-ROWS_PER_BATCH = 4096
 LAST_CHARACTER = chr(0x10FFFF)
 
 
@@ -116,7 +115,7 @@ def _write_shard(
     batches: Iterator[pa.RecordBatch], folder: str, block_lines: int
 ) -> Iterator[Columns]:
     """Write the blocks and then their directory, and report the extent of the whole shard."""
-    waiting, directory = batched(_rows(batches), block_lines), []
+    waiting, directory = batched(rows_of(batches), block_lines), []
     if (opening := next(waiting, None)) is None:
         return
     with MemberWriter(folder, ".cdxj.gz") as shard:
@@ -125,7 +124,7 @@ def _write_shard(
             directory.append([block[0][0], block[-1][0], *location])
     with MemberWriter(folder, ".directory.json.gz") as listing:
         location = listing.append(json.dumps(directory).encode())
-    yield from _in_batches([(directory[0][0], directory[-1][1], *location)])
+    yield from in_batches([(directory[0][0], directory[-1][1], *location)])
 
 
 def _locate_blocks(
@@ -137,9 +136,9 @@ def _locate_blocks(
         def directory(shard: Extent) -> list[Extent]:
             return [_extent(entry) for entry in json.loads(files.read(shard.location))]
 
-        yield from _in_batches(
+        yield from in_batches(
             (low, high, *block.location)
-            for low, high in _rows(batches)
+            for low, high in rows_of(batches)
             for shard in _overlapping(shards.value, low, high)
             for block in _overlapping(directory(shard), low, high)
         )
@@ -158,7 +157,7 @@ def _search_blocks(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[C
                 found = json.loads(text)
                 yield found["url"], timestamp, found["filename"], found["offset"], found["length"]
 
-        yield from _in_batches(chain.from_iterable(captures(*read) for read in _rows(batches)))
+        yield from in_batches(chain.from_iterable(captures(*read) for read in rows_of(batches)))
 
 
 def _overlapping(extents: Sequence[Extent], low: str, high: str) -> Sequence[Extent]:
@@ -170,12 +169,3 @@ def _overlapping(extents: Sequence[Extent], low: str, high: str) -> Sequence[Ext
 def _extent(entry: Sequence) -> Extent:
     first, last, *location = entry
     return Extent(first, last, Location(*location))
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
-def _in_batches(rows: Iterable[tuple]) -> Iterator[Columns]:
-    return (list(zip(*some)) for some in batched(rows, ROWS_PER_BATCH))

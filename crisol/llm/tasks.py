@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from itertools import batched
 from weakref import WeakSet
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crisol.llm.columns import with_fields
-from crisol.llm.packed import Texts, bounds_of, run_heads
+from crisol.llm.packed import bounds_of, run_heads
 from crisol.sources.filesystem import FileSystem
 from crisol.sources.workspace import Workspace
 
@@ -25,6 +26,8 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 # Work arrays take some tens of bytes for each byte of text, and are fastest while they stay cached.
 BLOCK_BYTES = 2**17
 
+ROWS_PER_BATCH = 4096
+
 _supplied_contexts = WeakSet()
 
 
@@ -88,6 +91,18 @@ def whole_groups(
     yield from waiting
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of some batches as tuples of Python values."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_PER_BATCH):
+            yield from zip(*(it.to_pylist() for it in batch.slice(start, ROWS_PER_BATCH).columns))
+
+
+def in_batches(rows: Iterable[tuple]) -> Iterator[Columns]:
+    """Small rows as the columns of one batch after another."""
+    return (list(zip(*some)) for some in batched(rows, ROWS_PER_BATCH))
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crisol.llm.members import Location, MemberReader, MemberWriter
-from crisol.llm.tasks import Columns, blocks, map_batches
+from crisol.llm.tasks import Columns, blocks, map_batches, rows_of
 from crisol.operators.skew import lookup
 from crisol.sources.parquet import write_parquet
 from crisol.sources.workspace import checkpoint, checkpoint_measured
@@ -127,8 +127,7 @@ def _write(
         with MemberWriter(folder, ".warc.gz") as archive:
             archive.append(_info_record(archive.name, date))
             for block in chain([first], waiting):
-                pages = zip(*(column.to_pylist() for column in block.columns))
-                places = [archive.append(_page_record(*page, date)) for page in pages]
+                places = [archive.append(_page_record(*page, date)) for page in rows_of([block])]
                 yield block["url"], [timestamp] * len(places), *zip(*places)
                 if archive.n_bytes >= file_bytes:
                     break
@@ -191,14 +190,13 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
 def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[Columns]:
     records, n_bytes = [], 0
     with MemberReader(folder) as archives:
-        for batch in batches:
-            for place in map(Location, *(column.to_pylist() for column in batch.columns)):
-                content = archives.read(place)
-                records.append(_parse(content, place))
-                n_bytes += len(content)
-                if n_bytes >= BATCH_BYTES:
-                    yield list(zip(*records))
-                    records, n_bytes = [], 0
+        for place in map(Location._make, rows_of(batches)):
+            content = archives.read(place)
+            records.append(_parse(content, place))
+            n_bytes += len(content)
+            if n_bytes >= BATCH_BYTES:
+                yield list(zip(*records))
+                records, n_bytes = [], 0
     if records:
         yield list(zip(*records))
 
