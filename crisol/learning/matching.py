@@ -2,17 +2,18 @@
 
 A logistic regression weighs, for each group of fields, whether the records agree or conflict in
 it; a blank on either side says nothing. It also weighs how far their names agree, whichever
-source gave them, because many records lack the ERP's fields. Every feature is symmetric.
+source gave them, because many records lack the ERP's fields. Names are compared by their whole
+words. Every feature is symmetric.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crisol.fields import CODE, PRODUCT_NAME, RECORD_ID
 from crisol.functions import sql
-from crisol.functions.names import stems_of, words_of
+from crisol.functions.names import STEM_LENGTH, words_of
 from crisol.functions.values import unless_blank
 from crisol.learning.holdout import held_out_pair
 from crisol.operators.identity import normal_name, usable_barcode
@@ -36,27 +37,42 @@ FIELD_GROUPS = (
 NAME_FIELDS = (*(spec.name_field for spec in SOURCES), PRODUCT_NAME)
 NAME_PARTS = ("colortono", "descripcioncuc", "descripcioncuctono", "desnombrefantasiacatalogo")
 
-# Names that are more edits apart than this count as altogether different.
-MAX_NAME_EDITS = 12
+# Texts are spelt alike, or altogether differently, by the share of their characters that differs.
+TYPO_SHARE = 0.2
+ALIKE_SHARE = 0.1
+DIFFERENT_SHARE = 0.5
+
 REGULARISATION = 0.03
 
 
 def profiles_of(records: DataFrame) -> Measured:
-    """What is compared of each record: its ERP ``name``, its name ``stems`` and its ``groups``."""
+    """What is compared of each record.
+
+    That is its ERP ``name``, the words of each of its ``names``, all ``words`` that describe it,
+    and the values of its ``groups`` of fields.
+    """
     all_names = F.concat_ws(" ", *map(unless_blank, NAME_FIELDS + NAME_PARTS))
+    names = F.array_compact(F.array(*(words_of(unless_blank(name)) for name in NAME_FIELDS)))
     groups = sql.array(
         sql.array(f"IF({sql.is_blank(name)}, NULL, {name})" for name in group)
         for group in FIELD_GROUPS
     )
     profile = F.struct(
         normal_name().alias("name"),
-        F.array_distinct(stems_of(words_of(all_names))).alias("stems"),
+        F.sort_array(F.array_distinct(names)).alias("names"),
+        F.sort_array(F.array_distinct(words_of(all_names))).alias("words"),
         F.expr(groups).alias("groups"),
     )
     cleaned = records.withColumn("codean13", usable_barcode())
     return checkpoint_measured(cleaned.select(RECORD_ID, profile.alias("profile")))
 
 
+def field_of(name: str) -> Column:
+    """One of the ``FIELD_GROUPS``' fields in a ``profile``, null where it is blank."""
+    number, group = next(entry for entry in enumerate(FIELD_GROUPS) if name in entry[1])
+    return F.col("profile.groups")[number][group.index(name)]
+
+
 def compare(pairs: DataFrame, profiles: Measured, pair_id: str) -> DataFrame:
     """The pairs whose ``id_a`` and ``id_b`` both have a profile, with their ``features``.
 
@@ -69,22 +85,21 @@ def compare(pairs: DataFrame, profiles: Measured, pair_id: str) -> DataFrame:
         return lookup(rows, of_side, [key], "inner", spread_by=[pair_id], table_bytes=size)
 
     agreements = "(x, y) -> array_compact(zip_with(x, y, (one, other) -> one = other))"
-    clash = "least(size(array_except(a.stems, b.stems)), size(array_except(b.stems, a.stems))) > 0"
+    clash = f"{_says_more('a', 'b')} AND {_says_more('b', 'a')}"
     evidence = {
         "verdicts": f"zip_with(a.groups, b.groups, {agreements})",
-        "edits": f"levenshtein(a.name, b.name, {MAX_NAME_EDITS})",
+        "distance": _distance("a.name", "b.name"),
         # One name may be more detailed than the other. They clash if each says something else.
-        "clash": f"IF(least(size(a.stems), size(b.stems)) > 0, {clash}, NULL)",
+        "clash": f"IF(least(size(a.words), size(b.words)) > 0, {clash}, NULL)",
     }
     shares = (
         "flatten(transform(verdicts, it -> array("
         "size(array_remove(it, false)) / greatest(size(it), 1), "
         "size(array_remove(it, true)) / greatest(size(it), 1))))"
     )
-    name_signals = sql.array(
-        f"coalesce(double({signal}), 0)"
-        for signal in ("edits BETWEEN 0 AND 2", "edits > 2", "edits < 0", "clash", "NOT clash")
-    )
+    spellings = f"<= {ALIKE_SHARE}", f"> {ALIKE_SHARE}", f"> {DIFFERENT_SHARE}"
+    signals = [*(f"distance {bound}" for bound in spellings), "clash", "NOT clash"]
+    name_signals = sql.array(f"coalesce(double({signal}), 0)" for signal in signals)
     return (
         with_profile(checkpoint(with_profile(pairs, "a")), "b")
         .withColumns({name: F.expr(value) for name, value in evidence.items()})
@@ -93,6 +108,24 @@ def compare(pairs: DataFrame, profiles: Measured, pair_id: str) -> DataFrame:
     )
 
 
+def _distance(one: str, other: str) -> str:
+    """SQL for the edits between two texts, as a share of the longer."""
+    return f"levenshtein({one}, {other}) / greatest(length({one}), length({other}))"
+
+
+def _says_more(one: str, other: str) -> str:
+    """SQL for whether one profile has a word that the other lacks, also abbreviated or mistyped.
+
+    A word with a digit is only ever itself.
+    """
+    abbreviated = (
+        f"least(length(x), length(y)) >= {STEM_LENGTH} AND (startswith(x, y) OR startswith(y, x))"
+    )
+    is_variant = f"x || y NOT RLIKE '[0-9]' AND ({abbreviated} OR {_distance('x', 'y')} < {TYPO_SHARE})"
+    own_words = f"array_except({one}.words, {other}.words)"
+    return f"exists({own_words}, x -> NOT exists({other}.words, y -> {is_variant}))"
+
+
 def labelled_pairs(labels: DataFrame, profiles: Measured) -> DataFrame:
     """The stewards' pairs of existing records, with ``features`` and ``held_out``."""
     return checkpoint(compare(labels, profiles, "label_id").select("*", held_out_pair()))

@@ -1,58 +1,92 @@
-"""Resolving the golden collection into real products with the learned matcher."""
+"""Resolving the golden collection into real products with the learned matcher.
+
+Records with the same profile are scored once. Profiles meet in blocks: one for each identifier and
+build that they have, and one for each word, pair of neighbouring words and whole of every name. A
+small block is compared in full. A crowded one is split by one further attribute after another
+until its parts are small. None of this depends on the ids of the records.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crisol.fields import CODE, RECORD_ID
-from crisol.functions.names import stems_of, words_of
-from crisol.functions.values import text, unless_blank
 from crisol.learning import matching
-from crisol.operators.identity import (
-    clusters_of,
-    links_by_shared_keys,
-    normal_name,
-    similar_names,
-    usable_barcode,
+from crisol.operators.extracts import union_all
+from crisol.operators.identity import clusters_of
+from crisol.operators.skew import lookup, shuffle_join
+from crisol.sources.workspace import Measured, checkpoint, checkpoint_measured
+
+SMALL_BLOCK = 12
+
+# Profiles that have all of these fields and agree in them share a block.
+BLOCKING_FIELDS = (
+    (CODE,),
+    ("codean13",),
+    ("codcuc",),
+    ("codproducto", "descripcioncuc"),
+    ("codproducto", "codsubtipo"),
+    ("codlinea", "largo", "ancho", "alto"),
 )
-from crisol.sources.workspace import Measured, checkpoint
 
+# What splits a crowded block, in this order.
+SPLITTING_FIELDS = (
+    ("codsubtipo", "codlinea"),
+    ("descripcioncuc", "colortono"),
+    ("codproducto", "largo", "ancho", "alto"),
+)
 
-def candidate_pairs(records: DataFrame) -> DataFrame:
-    """The pairs ``id_a``, ``id_b`` that are worth scoring, a few per record.
 
-    A record is paired with the first record of each identifier, name or build that it shares,
-    and with the first of its own shade among those; nearly equal names are paired too. The
-    clustering then joins what the pairs leave implicit.
-    """
+def candidate_pairs(profiles: DataFrame) -> DataFrame:
+    """The pairs ``id_a``, ``id_b`` of distinct profiles that are worth scoring.
 
-    def key(*fields: str) -> Column:
-        return F.concat(*(F.concat(unless_blank(name), F.lit("|")) for name in fields))
-
-    shared = [unless_blank(CODE), usable_barcode(), unless_blank("codcuc"), normal_name()]
-    builds = [
-        key("codproducto", "codsubtipo", "codlinea"), key("largo", "ancho", "alto", "codlinea")
-    ]
-    shaded = [F.concat(it, F.lit("|"), text("colortono")) for it in (*shared, *builds)]
-    by_key = links_by_shared_keys(records, [*shared, *shaded, _opening_of_name()])
-    by_name = similar_names(records, F.min(RECORD_ID)).selectExpr(
-        "summary_a AS a", "summary_b AS b"
+    Profiles that stay crowded even by their words differ in little but their identifiers. They are
+    all compared with one of them, which connects them if the matcher accepts such a difference.
+    """
+    splits = [F.xxhash64(*map(matching.field_of, names)) for names in SPLITTING_FIELDS]
+    splits.append(F.xxhash64("profile.words"))
+    members = profiles.select(
+        RECORD_ID,
+        F.explode(_blocks()).alias("block"),
+        F.array(*splits).alias("splits"),
+        F.xxhash64("profile").alias("rank"),
     )
+    pairs, is_crowded = [], f"n > {SMALL_BLOCK}"
+    for level in range(len(splits) + 1):
+        members = checkpoint(members)
+        sizes = members.groupBy("block").agg(
+            F.count("*").alias("n"), F.min_by(RECORD_ID, "rank").alias("other")
+        )
+        sized = checkpoint_measured(
+            lookup(members, sizes.where("n > 1"), ["block"], "inner", spread_by=[RECORD_ID]),
+            count_where=is_crowded,
+        )
+        crowded = sized.rows.where(is_crowded)
+        small = sized.rows.where(f"NOT {is_crowded}").select("block", RECORD_ID)
+        pairs.append(shuffle_join(small, small.toDF("block", "other"), ["block"]))
+        if not sized.n_counted:
+            break
+        narrower = F.xxhash64("block", F.get("splits", level))
+        members = crowded.withColumn("block", narrower).drop("n", "other")
     return (
-        by_key.unionByName(by_name)
-        .selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b")
+        union_all(each.selectExpr(f"{RECORD_ID} AS one", "other") for each in [*pairs, crowded])
+        .selectExpr("least(one, other) AS id_a", "greatest(one, other) AS id_b")
+        .where("id_a <> id_b")
         .distinct()
     )
 
 
-def _opening_of_name() -> Column:
-    """The first three words of any source's name, the first of them abbreviated as the ERP may."""
-    words = words_of(F.coalesce(*map(unless_blank, matching.NAME_FIELDS)))
-    return F.array_join(F.concat(stems_of(F.slice(words, 1, 1)), F.slice(words, 2, 2)), " ")
-
-
 def resolve(records: DataFrame, profiles: Measured, model_path: str) -> DataFrame:
-    """Each record's ``cluster_id``: chains of pairs that the model accepts join records."""
-    candidates = checkpoint(candidate_pairs(records).withColumn("pair", F.xxhash64("id_a", "id_b")))
+    """Each record's ``cluster_id``: chains of pairs that the model accepts join records.
+
+    A record with neither a name nor a block has nothing to go by, and stays alone.
+    """
+    usable = profiles.rows.where(F.size(_blocks()) > 0)
+    distinct = checkpoint(usable.groupBy("profile").agg(F.min(RECORD_ID).alias("id_a")))
+    copies = lookup(usable, distinct, ["profile"], "inner", spread_by=[RECORD_ID])
+    pairs = candidate_pairs(distinct.withColumnRenamed("id_a", RECORD_ID)).unionByName(
+        copies.selectExpr("id_a", f"{RECORD_ID} AS id_b").where("id_a <> id_b")
+    )
+    candidates = checkpoint(pairs.withColumn("pair", F.xxhash64("id_a", "id_b")))
     scored = matching.score(matching.compare(candidates, profiles, "pair"), model_path)
     return clusters_of(records, scored.where("predicted").selectExpr("id_a AS a", "id_b AS b"))
 
@@ -62,3 +96,24 @@ def as_duplicates(clusters: DataFrame) -> DataFrame:
     return clusters.where("n_records > 1").selectExpr(
         RECORD_ID, "cluster_id AS survivor_id", "n_records"
     )
+
+
+def _blocks() -> Column:
+    """The hashes of the blocks that a profile belongs to."""
+
+    def of_fields(number: int, names: tuple[str, ...]) -> Column:
+        values = [matching.field_of(name) for name in names]
+        return F.when(F.concat(*values).isNotNull(), F.xxhash64(F.lit(number), *values))
+
+    def of_name(words: Column) -> Column:
+        neighbours = F.transform(words, lambda word, i: F.array(word, F.get(words, i + 1)))
+        without_sizes = F.filter(words, lambda word: ~word.rlike(r"\d"))
+        parts = F.filter(F.array_append(neighbours, without_sizes), lambda part: F.size(part) > 0)
+        return F.transform(parts, lambda part: F.xxhash64(F.sort_array(part)))
+
+    blocks = F.concat(
+        F.array(*(of_fields(*numbered) for numbered in enumerate(BLOCKING_FIELDS))),
+        F.transform("profile.words", lambda word: F.xxhash64(word)),
+        F.flatten(F.transform("profile.names", of_name)),
+    )
+    return F.array_distinct(F.array_compact(blocks))

@@ -8,13 +8,13 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from crisol.fields import ERP_NAME
+from crisol.fields import ERP_NAME, WEB_NAME
 from crisol.functions.values import unless_blank
 from crisol.learning import category, matching, resolution, weight
 from crisol.learning.anomalies import rank_anomalies
 from crisol.queries import learned
 from crisol.sources.tables import Tables
-from tests.support import bag, dicts, golden
+from tests.support import bag, dicts, frame, golden
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +107,36 @@ def test_resolved_products_agree_with_held_out_verdicts(many_labels, profiles, m
     outcomes = [(it["same_product"], clusters[it["id_a"]] == clusters[it["id_b"]]) for it in judged]
     assert f1(outcomes) >= 0.9
 
+    accepted = bag(matching.score(pairs, model_path).where("predicted AND same_product"), "id_a", "id_b")
+    together = [clusters[one] == clusters[other] for one, other in accepted]
+    assert sum(together) >= 0.99 * len(together)
+
+
+def test_all_members_of_a_block_meet_and_a_crowded_block_is_split(spark):
+    names = ["RELOJ", "CREMA FACIAL NOCHE", "NOCHE CREMA FACIAL"]
+    crowd = [{"codcuc": "shared", "codlinea": str(n // 2), "pesobruto": str(n)} for n in range(40)]
+    alike = [{ERP_NAME: "GEL", "codsap": str(n)} for n in range(30)]
+    named = [{"codean13": "4006381333931", ERP_NAME: name} for name in names]
+    profiles = matching.profiles_of(golden(spark, *named, *crowd, *alike))
+    pairs = [sorted(int(end[1:]) for end in it) for it in bag(resolution.candidate_pairs(profiles.rows))]
+
+    assert sorted(it for it in pairs if it[0] <= 43) == [
+        [1, 2],
+        [1, 3],
+        [2, 3],
+        *([n, n + 1] for n in range(4, 44, 2)),
+    ]
+    assert {end for pair in pairs for end in pair} == set(range(1, 74)) and len(pairs) == 23 + 29
+
+
+def test_names_are_compared_by_their_whole_words(spark):
+    names = ["Colonia Marina 100", "COL MARINA 100", "Colonia Marina 1000", "Collar Marfil 100"]
+    profiles = matching.profiles_of(golden(spark, *({WEB_NAME: name} for name in names)))
+    pairs = frame(spark, ({"id_a": "r1", "id_b": f"r{n}"} for n in range(1, 5)))
+    compared = matching.compare(pairs, profiles, "id_b").orderBy("id_b").collect()
+    itself, abbreviated, other_size, other_words = (row.features for row in compared)
+    assert itself == abbreviated != other_size == other_words
+
 
 def test_a_few_hundred_verdicts_are_enough_to_beat_the_barcode(spark, tables):
     barcodes = dict(list(bag(tables.golden().select("_id", unless_blank("codean13")))))
