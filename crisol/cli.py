@@ -5,6 +5,7 @@ import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,9 @@ from crisol import queries
 from crisol.operators.conform import SchemaMismatch
 from crisol.plans import daily, exchange, landing, master, snapshots, upkeep, warehouse
 from crisol.plans.environment import ConfigurationError, Environment, load_environment
+from crisol.plans.lists import show_conformed_lines
 from crisol.session import build_session
+from crisol.sources.documents import DocumentStore
 from crisol.sources.drop_folder import DropFolder
 from crisol.sources.product_table import ProductTable
 from crisol.sources.versioned import VersionConflict, VersionedTable
@@ -54,7 +57,7 @@ def _patch(spark: SparkSession, environment: Environment, args: Namespace) -> No
 
 
 def _backfill(spark: SparkSession, environment: Environment, args: Namespace) -> None:
-    """Apply the files of a range of dates that have not been applied yet."""
+    """Load the files of a range of dates that the golden records or the warehouse lack."""
     daily.run_backfill(spark, environment, args.first, args.last, args.source)
 
 
@@ -77,10 +80,11 @@ def _hand_off(spark: SparkSession, environment: Environment, args: Namespace) ->
 
 def _load_folder(spark: SparkSession, environment: Environment, args: Namespace) -> None:
     """Load a drop folder of CSV files, going on past those that lack a column."""
-    store, folder = ProductTable(spark, environment.collection), DropFolder(spark, args.folder)
-    landing.load_folder(store, folder)
+    sinks = daily.open_sinks(spark, environment)
+    folder = DropFolder(spark, args.folder, environment.sources, args.spreadsheets)
+    landing.load_folder(sinks, folder, partial(daily.read_files, spark, environment))
     if args.new_fields:
-        landing.adopt_new_fields(store, folder)
+        landing.adopt_new_fields(sinks.collection, folder)
 
 
 def _watch_folder(spark: SparkSession, environment: Environment, args: Namespace) -> None:
@@ -88,7 +92,8 @@ def _watch_folder(spark: SparkSession, environment: Environment, args: Namespace
     if environment.raw is None:
         raise ConfigurationError(f"the environment {args.env!r} has no setting 'raw'")
     raw = VersionedTable(spark, environment.raw)
-    writer = ingest_folder(DropFolder(spark, args.folder), raw, f"{raw.root}/_checkpoint")
+    folder = DropFolder(spark, args.folder, environment.sources, args.spreadsheets)
+    writer = ingest_folder(folder, raw, f"{raw.root}/_checkpoint")
     if args.once:
         drain(writer)
     else:
@@ -120,12 +125,34 @@ def _import(spark: SparkSession, environment: Environment, args: Namespace) -> N
 
 
 def _export(spark: SparkSession, environment: Environment, args: Namespace) -> None:
-    """Append the golden records, or those changed since a version, to another store."""
+    """Append the golden records, or the change set since a version, to another store."""
     store = ProductTable(spark, environment.collection)
     version = snapshots.version_as_of(store, args.as_of) if args.as_of else None
-    since = None if args.since is None else store.version(args.since)
-    records = exchange.records_to_export(store, version, since)
-    records.write.save(format=args.format, mode="append", **dict(args.option))
+    records = master.stored_records(store, version)
+    rows = exchange.as_documents(records)
+    if args.since is not None:
+        exported = master.stored_records(store, store.version(args.since))
+        rows = exchange.change_set(exchange.as_documents(exported), records)
+    rows.write.save(format=args.format, mode="append", **dict(args.option))
+
+
+def _sync(spark: SparkSession, environment: Environment, args: Namespace) -> None:
+    """Insert, replace and delete documents in a folder until it equals the golden records."""
+    records = ProductTable(spark, environment.collection).read()
+    exchange.sync(records, DocumentStore(spark, args.folder)).groupBy("action").count().show()
+
+
+def _preview(spark: SparkSession, environment: Environment, args: Namespace) -> None:
+    """Show the first lines of one day's files as the records that they would become."""
+    files = daily.expected_files(args.source, args.date, args.date)
+    show_conformed_lines(daily.read_files(spark, environment, files))
+
+
+def _compact(spark: SparkSession, environment: Environment, _args: Namespace) -> None:
+    """Merge the small files that deliveries have left in the golden records and the warehouse."""
+    sinks = daily.open_sinks(spark, environment)
+    for table in (sinks.collection, *sinks.warehouse.values()):
+        table.compact()
 
 
 def _status(spark: SparkSession, environment: Environment, _args: Namespace) -> None:
@@ -194,6 +221,10 @@ def _parser() -> ArgumentParser:
     watch_folder = add("watch-folder", _watch_folder)
     watch_folder.add_argument("folder")
     watch_folder.add_argument("--once", action="store_true", help="stop when it has caught up")
+    for command in (load_folder, watch_folder):
+        command.add_argument("--spreadsheets", action="store_true", help="allow BOM and CRLF")
+    add("preview", _preview, sources, day)
+    add("compact", _compact)
     add("consolidate", _consolidate)
     add("repair", _repair)
     add("purge", _purge, period)
@@ -201,6 +232,7 @@ def _parser() -> ArgumentParser:
     export = add("export", _export, store)
     export.add_argument("--as-of", type=_date, help="take the snapshot of this date")
     export.add_argument("--since", type=int, help="the version that the other store has")
+    add("sync", _sync).add_argument("folder")
     add("status", _status)
 
     query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)

@@ -11,10 +11,21 @@ PRODUCT_NAME = "desnombreproducto"
 ERP_NAME = "desproductosap"
 WEB_NAME = "desnombreproductowebredes"
 
-# Columns of a stored record that start with an underscore are bookkeeping, not fields.
 RECORD_ID = "_id"
 ORIGIN = "_origin"
 
+# The columns of a record that are no fields: those that are stored with it, and those that jobs
+# add while they work on it. Any other column is a field, also if it starts with an underscore.
+_STORED_COLUMNS = (RECORD_ID, ORIGIN, "_added_from", "_as_of", "_bucket", "_n_records", "_write")
+_WORK_COLUMNS = """
+    _added _copies _flag _key _line_id _met _metadata _n_held _position _purged _salt _salts
+""".split()
+_OWN_COLUMNS = frozenset([*_STORED_COLUMNS, *_WORK_COLUMNS])
+_OWN_PREFIXES = ("_hot_", "_mark_", "_patch_")
+
+# No header can give a name this ending, because it separates the names.
+_ESCAPE = ","
+
 # An extract line is later than another if it is greater in these columns.
 LINE_ORDER = ("file_date", "line_id")
 
@@ -87,11 +98,26 @@ WEBREDES_FIELDS = tuple(
 )
 
 
+def is_bookkeeping(column: str) -> bool:
+    """Whether a column of a record is the library's own and no product field."""
+    return column in _OWN_COLUMNS or column.startswith(_OWN_PREFIXES) and column[-1] != _ESCAPE
+
+
 def record_fields(columns: list[str]) -> list[str]:
     """The product fields among the columns of a stored record."""
-    return [column for column in columns if not column.startswith("_")]
+    return [column for column in columns if not is_bookkeeping(column)]
 
 
 def bookkeeping_columns(columns: list[str]) -> list[str]:
     """The columns of a stored record that are no product fields, each once."""
-    return [column for column in dict.fromkeys(columns) if column.startswith("_")]
+    return [column for column in dict.fromkeys(columns) if is_bookkeeping(column)]
+
+
+def stored_name(field: str) -> str:
+    """The column of a field: its name, unless the library needs that for itself."""
+    return field + _ESCAPE if is_bookkeeping(field) else field
+
+
+def delivered_name(column: str) -> str:
+    """The name under which a field's column came."""
+    return column.removesuffix(_ESCAPE)

@@ -13,11 +13,6 @@ class Rule(Enum):
     FILL_GAP = "fill_gap"
     OVERRIDE_UNLESS_BLANK = "override_unless_blank"
 
-    @property
-    def is_conditional(self) -> bool:
-        """Whether the outcome depends on the values, and so on every earlier file."""
-        return self in (Rule.FILL_GAP, Rule.OVERRIDE_UNLESS_BLANK)
-
     def survivor(self, old: str, new: str) -> str:
         """SQL for the surviving value, given SQL for the stored and the incoming one."""
         match self:

@@ -71,7 +71,8 @@ def row_bytes(schema: StructType) -> Column:
                 step = f"(total, item) -> total + {size('item', kind.elementType)}"
                 return f"{slot} + coalesce(aggregate({value}, 0L, {step}), 0)"
             case MapType():
-                raise TypeError(f"the size of the map {value} cannot be bounded")
+                keys = size(f"map_keys({value})", ArrayType(kind.keyType))
+                return f"{keys} + {size(f'map_values({value})', ArrayType(kind.valueType))}"
         return slot
 
     return F.expr(" + ".join(size(sql.quoted(column.name), column.dataType) for column in schema))

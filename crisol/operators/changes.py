@@ -1,32 +1,45 @@
 """How golden records change: file by file, or between two versions."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crisol.fields import CODE, LINE_ORDER, RECORD_ID, record_fields
+from crisol.fields import CODE, LINE_ORDER, RECORD_ID, delivered_name, record_fields
 from crisol.functions import sql
+from crisol.operators.ordering import last_per_group
 from crisol.operators.packing import RecordLayout, block_of
-from crisol.operators.skew import shuffle_join
-from crisol.operators.turns import STORED_TURN, TURN, of_each_update, records_with_updates
-from crisol.operators.upsert import after_line, conditional_fields, lines_in_turns
-from crisol.specs import Extracts, SourceSpec
+from crisol.operators.skew import lookup, shuffle_join
+from crisol.operators.turns import TURN
+from crisol.operators.upsert import best_offer, conditional_fields, lines_in_turns, offers
+from crisol.specs import Extracts
 
 
 def field_changes(records: DataFrame, extracts: Extracts) -> DataFrame:
-    """One row per stored record, file and field that the file changes, without replaying files."""
-    conditional = conditional_fields(extracts)
+    """One row per stored record, file and field that the file changes, without replaying files.
+
+    Before an update, the fields that a source replaces held what that source sent last.
+    """
+    conditional, blocks = conditional_fields(extracts), [block_of(spec) for spec in extracts]
+    earlier = _in_turn().rowsBetween(Window.unboundedPreceding, -1)
+    held = {
+        f"_before{block}": F.coalesce(F.last(block, True).over(earlier), f"_stored.{block}")
+        for block in blocks
+    }
     groups = [spec.replaced for spec in extracts] + [[name] for name in conditional]
     steps = [
-        *(_block_steps(spec) for spec in extracts),
-        *(_conditional_steps(extracts, name) for name in conditional),
+        *((f"_before{block}", block) for block in blocks),
+        *((f"array(_before_{name})", f"array(_after_{name})") for name in conditional),
     ]
+    numbered = sql.array(
+        f"struct({number} AS group_no, {before} AS before, {after} AS after)"
+        for number, (before, after) in enumerate(steps)
+    )
     names = sql.array(sql.array(map(sql.literal, group)) for group in groups)
     return (
-        _stored_with_updates(records, extracts, [*conditional, *map(block_of, extracts)])
-        .selectExpr(RECORD_ID, f"posexplode({sql.array(steps)}) AS (group_no, steps)")
-        .selectExpr(RECORD_ID, "group_no", "inline(steps)")
+        _updates(records, extracts, conditional, blocks, "inner")
+        .withColumns(held)
+        .selectExpr(RECORD_ID, "file_date", "source", f"inline({numbered})")
         .where("before <> after")
         .selectExpr("*", "posexplode(after)")
         .selectExpr(
@@ -43,15 +56,19 @@ def field_changes(records: DataFrame, extracts: Extracts) -> DataFrame:
 
 def value_lineage(records: DataFrame, extracts: Extracts, name: str) -> DataFrame:
     """Each stored record's final value of a conditional field, and the line that last set it."""
-    changes = f"filter({_conditional_steps(extracts, name)}, it -> it.before <> it.after)"
+    changes = f"_before_{name} <> _after_{name}"
+    line = sql.struct([f"_after_{name} AS value", "source", *LINE_ORDER])
     return (
-        _stored_with_updates(records, extracts, [name])
-        .withColumn("changes", F.expr(changes))
-        .withColumn("latest", F.try_element_at("changes", F.lit(-1)))
+        _updates(records, extracts, [name], [], "left")
+        .groupBy(CODE, RECORD_ID, F.col(f"_stored.{name}").alias("stored"))
+        .agg(
+            F.expr(f"int(count_if({changes})) AS n_changes"),
+            F.expr(f"max_by({line}, IF({changes}, {TURN}, NULL)) AS latest"),
+        )
         .selectExpr(
             RECORD_ID,
-            f"coalesce(latest.after[0], {sql.quoted(name)}) AS {sql.quoted(name)}",
-            "coalesce(array_size(changes), 0) AS n_changes",
+            f"coalesce(latest.value, stored) AS {name}",
+            "n_changes",
             "coalesce(latest.source, 'stored') AS source",
             "latest.file_date",
             "latest.line_id",
@@ -59,38 +76,41 @@ def value_lineage(records: DataFrame, extracts: Extracts, name: str) -> DataFram
     )
 
 
-def _stored_with_updates(
-    records: DataFrame, extracts: Extracts, columns: Collection[str]
-) -> DataFrame:
-    """The packed stored records, with these columns of each of their ``_updates``."""
-    stored = RecordLayout(records.columns, extracts).pack(records)
-    updates = {"_updates": of_each_update(F.struct("source", *LINE_ORDER, *columns))}
-    met = records_with_updates(stored, lines_in_turns(extracts), updates)
-    return met.where(F.col(TURN) == STORED_TURN)
-
-
-def _step(before: str, after: str) -> str:
-    """SQL for the update ``line`` with the arrays of some fields before and after it."""
-    position = (f"line.{name} AS {name}" for name in ("source", *LINE_ORDER))
-    return sql.struct([*position, f"{before} AS before", f"{after} AS after"])
+def _in_turn() -> WindowSpec:
+    return Window.partitionBy(CODE, RECORD_ID).orderBy(TURN)
 
 
-def _block_steps(spec: SourceSpec) -> str:
-    """SQL for the steps of a source's block. Before an update it held what the source sent last."""
-    block = block_of(spec)
-    own = f"filter(_updates, it -> it.source = {sql.literal(spec.name)})"
-    before = f"IF(i = 0, {block}, {own}[i - 1].{block})"
-    return f"transform({own}, (line, i) -> {_step(before, f'line.{block}')})"
-
-
-def _conditional_steps(specs: Collection[SourceSpec], name: str) -> str:
-    """SQL for the steps of a conditional field, which depends on all earlier updates."""
-
-    def after(n_updates: str) -> str:
-        fold = f"(so_far, it) -> {after_line(specs, name, 'so_far', 'it')}"
-        return f"array(aggregate(slice(_updates, 1, {n_updates}), {sql.quoted(name)}, {fold}))"
+def _updates(
+    records: DataFrame,
+    extracts: Extracts,
+    conditional: Sequence[str],
+    blocks: Sequence[str],
+    how: str,
+) -> DataFrame:
+    """A row for each stored record and file of its code, from that code's last line in the file.
 
-    return f"transform(_updates, (line, i) -> {_step(after('i'), after('i + 1'))})"
+    It has the line's blocks, the record's own values as ``_stored``, and each conditional field
+    before and after the file. Running windows give these, so the work is linear in the files.
+    """
+    columns = [*conditional, *blocks]
+    stored = RecordLayout(records.columns, extracts).pack(records)
+    lines = lines_in_turns(extracts).select(CODE, TURN, "source", *LINE_ORDER, *columns)
+    met = lookup(
+        stored.select(RECORD_ID, CODE, F.struct(*columns).alias("_stored")),
+        last_per_group(lines, [CODE, TURN], ["line_id"]),
+        [CODE],
+        how,
+        spread_by=[RECORD_ID],
+    )
+    so_far = _in_turn().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for name in conditional:
+        own, after = f"_stored.{name}", f"_after_{name}"
+        met = (
+            met.withColumns({key: it.over(so_far) for key, it in offers(extracts, name).items()})
+            .withColumn(after, best_offer(name, own))
+            .withColumn(f"_before_{name}", F.coalesce(F.lag(after).over(_in_turn()), own))
+        )
+    return met
 
 
 def diff_versions(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -106,7 +126,7 @@ def diff_versions(old: DataFrame, new: DataFrame) -> DataFrame:
         return records.selectExpr(RECORD_ID, f"{sql.array(values)} AS {alias}")
 
     differing = (
-        f"filter({sql.array(map(sql.literal, names))}, "
+        f"filter({sql.array(sql.literal(delivered_name(name)) for name in names)}, "
         f"(name, i) -> {sql.text('old[i]')} <> {sql.text('new[i]')})"
     )
     return (

@@ -12,16 +12,21 @@ from crisol.fields import (
     RECORD_ID,
     bookkeeping_columns,
     record_fields,
+    stored_name,
 )
 from crisol.functions import sql
 from crisol.functions.values import differences, is_blank, names_of, text, texts_of
 from crisol.operators.extracts import code
 from crisol.operators.ordering import last_per_group
 from crisol.operators.skew import lookup, shuffle_join
+from crisol.operators.turns import TURN
 from crisol.specs import SOURCES
 
 DELETION_FLAG = "peticionborrado"
 
+_ADDED_FROM = "_added_from"
+_LINE = f"struct<{TURN} bigint, line_id bigint, file_name string>"
+
 
 def duplicates_by_code(records: DataFrame) -> DataFrame:
     """The records that share a non-blank code, each with the smallest id as ``survivor_id``."""
@@ -74,6 +79,11 @@ def merge_duplicates(records: DataFrame, duplicates: DataFrame) -> DataFrame:
     )
 
 
+def requests_deletion(flag: Column | str) -> Column:
+    """Whether a value of the deletion flag asks for the product to go."""
+    return text(flag).isin("X", "x")
+
+
 def mark_deletions(records: DataFrame, erp_lines: DataFrame) -> DataFrame:
     """The records with ``_purged``, and with the deciding ERP line, if any, as ``_line_id``.
 
@@ -84,10 +94,10 @@ def mark_deletions(records: DataFrame, erp_lines: DataFrame) -> DataFrame:
     requests = last_per_group(coded, [CODE], LINE_ORDER).selectExpr(
         CODE, "line_id AS _line_id", f"{DELETION_FLAG} AS _flag"
     )
-    flag = sql.text(f"IF(_line_id IS NULL, {DELETION_FLAG}, _flag)")
+    flag = F.expr(f"IF(_line_id IS NULL, {DELETION_FLAG}, _flag)")
     return (
         lookup(records, requests, [CODE], "left", spread_by=[RECORD_ID])
-        .withColumn("_purged", F.expr(f"{flag} IN ('X', 'x')"))
+        .withColumn("_purged", requests_deletion(flag))
         .drop("_flag")
     )
 
@@ -118,35 +128,41 @@ def recompute_derived_fields(records: DataFrame) -> DataFrame:
 
 
 def add_fields(records: DataFrame, values: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The records with new fields, which are ``''`` for the codes that have no value.
+    """The records with further fields, which are ``''`` until their code has a value.
 
-    ``values`` has one row per code and ``field_name``, with ``field_value`` and the ``file_name``
-    and ``line_id`` that it is from. The latter two are kept, by field name, in ``_added_from``.
+    ``values`` has one row per code and ``field_name``, with ``field_value`` and the turn,
+    ``line_id`` and ``file_name`` that it is from. These three are kept, by field name, in
+    ``_added_from``, so that a later call replaces a value only by that of a later line.
     """
+    line = F.struct(TURN, "line_id", "file_name")
 
     def by_field(value: Column) -> Column:
         return F.map_from_entries(F.collect_list(F.struct("field_name", value)))
 
-    per_code = values.groupBy(F.col(CODE).alias("_code")).agg(
-        by_field(F.col("field_value")).alias("_added"),
-        by_field(F.struct("file_name", "line_id")).alias("_added_from"),
-    )
-    keyed = records.drop("_added_from").withColumn("_code", code())
-    added = (f"{sql.text(f'_added[{sql.literal(name)}]')} AS {sql.quoted(name)}" for name in names)
-    return (
-        lookup(keyed, per_code, ["_code"], "left", spread_by=[RECORD_ID])
-        .selectExpr("*", *added)
-        .drop("_code", "_added")
-    )
+    offered = F.struct(by_field(F.col("field_value")).alias("value"), by_field(line).alias("line"))
+    per_code = values.groupBy(F.col(CODE).alias("_key")).agg(offered.alias("_added"))
+    keyed = records.withColumn("_key", code())
+    joined = lookup(keyed, per_code, ["_key"], "left", spread_by=[RECORD_ID])
+
+    none = F.map_from_entries(F.array().cast(f"array<struct<key string, value {_LINE}>>"))
+    held = F.coalesce(_ADDED_FROM, none) if _ADDED_FROM in records.columns else none
+    new = F.coalesce("_added.line", none)
+    updates = {_ADDED_FROM: F.map_zip_with(held, new, lambda _, a, b: F.greatest(a, b))}
+    for name in names:
+        column = stored_name(name)
+        old = F.col(sql.quoted(column)) if column in records.columns else None
+        is_newer = F.coalesce(new[name] >= held[name], new[name].isNotNull())
+        updates[column] = text(F.when(is_newer, F.col("_added.value")[name]).otherwise(old))
+    return joined.withColumns(updates).drop("_key", "_added")
 
 
 def added_values(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per record and field that ``add_fields`` added, with the line behind its value."""
     cells = sql.array(
-        f"struct({sql.literal(name)} AS name, {sql.quoted(name)} AS value, "
-        f"_added_from[{sql.literal(name)}] AS line)"
+        f"struct({sql.literal(name)} AS name, {sql.quoted(stored_name(name))} AS value, "
+        f"{_ADDED_FROM}[{sql.literal(name)}] AS line)"
         for name in names
     )
-    cell = "field_name string, field_value string, line struct<file_name string, line_id bigint>"
+    cell = f"field_name string, field_value string, line {_LINE}"
     unfolded = records.selectExpr(RECORD_ID, f"inline(CAST({cells} AS array<struct<{cell}>>))")
-    return unfolded.select(RECORD_ID, "field_name", "field_value", "line.*")
+    return unfolded.select(RECORD_ID, "field_name", "field_value", "line.file_name", "line.line_id")

@@ -41,7 +41,7 @@ def supply(
 def conform(lines: DataFrame, spec: SourceSpec) -> DataFrame:
     """Each line as the record it would be inserted as, with the other sources' fields empty."""
     supplied = supply(lines, spec)
-    return supplied.selectExpr("*", *_empty_fields(COMMON_FIELDS, supplied.columns))
+    return supplied.selectExpr("*", *_empty_fields(spec.fill or COMMON_FIELDS, supplied.columns))
 
 
 def complete(records: DataFrame, fields: Iterable[str] = GOLDEN_FIELDS) -> DataFrame:

@@ -1,5 +1,7 @@
 """Checking raw CSV deliveries before they are loaded."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ ACCEPTED, REJECTED, IGNORED = "accepted", "rejected", "ignored"
 FILE_NAME_PATTERN = rf"\A({'|'.join(spec.name for spec in SOURCES)})-([0-9]{{8}})\.csv\z"
 
 
-def check_headers(files: DataFrame) -> DataFrame:
+def check_headers(files: DataFrame, specs: Iterable[SourceSpec] = SOURCES) -> DataFrame:
     """Judge each ``file_name`` and ``header``.
 
     A file is ``ignored`` unless it is named ``<source>-<yyyyMMdd>.csv`` with a real date, and
@@ -23,7 +25,7 @@ def check_headers(files: DataFrame) -> DataFrame:
     order. ``columns`` are the header's names in lower case.
     """
     day = F.try_to_date(F.regexp_extract("file_name", FILE_NAME_PATTERN, 2), "yyyyMMdd")
-    columns, expected = F.col("columns"), field_names(SOURCES)
+    columns, expected = F.col("columns"), field_names(specs)
     missing = F.filter(expected, lambda name: F.size(F.filter(columns, lambda it: it == name)) != 1)
     status = (
         F.when(F.col("source").isNull(), IGNORED)

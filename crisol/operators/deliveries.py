@@ -38,7 +38,7 @@ def calendar(extracts: Extracts) -> DataFrame:
         .select(F.explode("days").alias("file_date"))
         .withColumn("source", F.explode(names_of(spec.name for spec in extracts)))
     )
-    return join_per_file(expected, files, "left").selectExpr(
+    return join_per_file(expected, files, "left", ["file_date"]).selectExpr(
         *FILE,
         "concat(source, '-', date_format(file_date, 'yyyyMMdd'), '.csv') AS file_name",
         "n_lines IS NOT NULL AS present",

@@ -20,6 +20,7 @@ from crisol.operators.extracts import (
 from crisol.operators.ordering import last_per_group
 from crisol.operators.skew import lookup, pair_up, shuffle_join
 from crisol.operators.upsert import after_line
+from crisol.sources.workspace import checkpoint
 from crisol.specs import Extracts, SourceSpec
 
 
@@ -121,6 +122,10 @@ def near_miss_codes(records: DataFrame, extracts: Extracts) -> DataFrame:
     normal = normal_code(F.col(CODE))
     unknown = shuffle_join(incoming, stored, [CODE], "left_anti").withColumn("normal", normal)
     known = stored.withColumn("normal", normal).withColumnRenamed(CODE, "golden_codsap")
-    return shuffle_join(unknown.where("normal <> ''"), known, ["normal"]).select(
-        "source", CODE, "golden_codsap", "n_lines", "n_records"
-    )
+    return pair_up(
+        checkpoint(unknown.where("normal <> ''")),
+        checkpoint(known),
+        ["normal"],
+        spread_left_by=[CODE],
+        spread_right_by=["golden_codsap"],
+    ).select("source", CODE, "golden_codsap", "n_lines", "n_records")

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from crisol.fields import CODE
 from crisol.functions import sql
 from crisol.functions.values import names_of, text, texts_of
-from crisol.specs import Extracts, File, SourceSpec
+from crisol.operators.skew import lookup
+from crisol.sources.workspace import checkpoint_measured
+from crisol.specs import SOURCES, Extracts, File, SourceSpec
 
 # The columns that tell which file a stacked line is from.
 FILE = ("source", "file_date")
@@ -109,6 +111,12 @@ def only_files(extracts: Extracts, files: Iterable[File]) -> Extracts:
     }
 
 
+def together(*several: Extracts) -> Extracts:
+    """The lines of several sets of files, with the sources in the order of loading."""
+    specs = sorted({spec for extracts in several for spec in extracts}, key=SOURCES.index)
+    return {spec: union_all(it[spec] for it in several if spec in it) for spec in specs}
+
+
 def days_between(first: date, last: date) -> list[date]:
     """Every day from ``first`` to ``last``, both included."""
     return [first + timedelta(days) for days in range((last - first).days + 1)]
@@ -121,6 +129,8 @@ def days_of(lines: DataFrame) -> list[date]:
 
 def delivered_files(extracts: Extracts) -> list[File]:
     """The files that have lines, in the order of loading: at most one per source and day."""
+    if not extracts:
+        return []
     found = {tuple(row) for row in stack(extracts, "file_date").distinct().collect()}
     days = sorted({day for _, day in found})
     return [(day, spec) for day in days for spec in extracts if (spec.name, day) in found]
@@ -133,9 +143,12 @@ def first_day(extracts: Extracts) -> tuple[date | None, Extracts]:
     return first, only_files(extracts, (file for file in files if file[0] == first))
 
 
-def join_per_file(rows: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
-    """Join figures of whole files. They are broadcast: a century of files is a few megabytes."""
-    return rows.join(F.broadcast(files), list(FILE), how)
+def join_per_file(
+    rows: DataFrame, files: DataFrame, how: str = "inner", spread_by: Sequence[str] = (CODE,)
+) -> DataFrame:
+    """Join figures of whole files, which are computed once and broadcast if they fit."""
+    figures = checkpoint_measured(files)
+    return lookup(rows, figures.rows, FILE, how, spread_by=spread_by, table_bytes=figures.n_bytes)
 
 
 def records_per_code(records: DataFrame) -> DataFrame:

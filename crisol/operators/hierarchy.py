@@ -11,7 +11,7 @@ from crisol.functions.values import is_blank, unless_blank
 from crisol.operators.graph import follow_chains
 from crisol.operators.ordering import commonest, first_per_group
 from crisol.operators.skew import lookup
-from crisol.sources.workspace import checkpoint
+from crisol.sources.workspace import checkpoint, checkpoint_measured
 
 # Dimension X has its code in the field codX and its label in desX.
 DIMENSIONS = ("marca", "linea", "grupoarticulo", "categoria", "subcategoria", "tipo", "subtipo")
@@ -57,17 +57,17 @@ def misfiled_records(records: DataFrame, parents: Mapping[str, str] = PARENT_FIE
     filed = records.selectExpr(RECORD_ID, f"inline({filings})").where(
         ~is_blank("child_code") & ~is_blank("found_parent")
     )
-    votes = filed.groupBy(*child, "found_parent").agg(F.count("*").alias("n_found"))
+    votes = checkpoint(filed.groupBy(*child, "found_parent").agg(F.count("*").alias("n_found")))
     usual = votes.groupBy(*child).agg(
         commonest(F.col("found_parent"), F.col("n_found")).alias("usual_parent"),
         F.max("n_found").alias("n_usual"),
     )
-    outvoted = lookup(votes, usual, child, "inner", spread_by=["found_parent"]).where(
-        "found_parent <> usual_parent"
-    )
-    return lookup(filed, outvoted, [*child, "found_parent"], "inner", spread_by=[RECORD_ID]).select(
-        RECORD_ID, *child, "found_parent", "usual_parent", "n_found", "n_usual"
-    )
+    compared = lookup(votes, usual, child, "inner", spread_by=["found_parent"])
+    outvoted = checkpoint_measured(compared.where("found_parent <> usual_parent"))
+    filing = [*child, "found_parent"]
+    return lookup(
+        filed, outvoted.rows, filing, "inner", spread_by=[RECORD_ID], table_bytes=outvoted.n_bytes
+    ).select(RECORD_ID, *filing, "usual_parent", "n_found", "n_usual")
 
 
 def _products(records: DataFrame, fields: Sequence[str] = ()) -> DataFrame:

@@ -77,7 +77,7 @@ def contradicted_verdicts(labels: DataFrame) -> DataFrame:
     denied = pairs.where("n_different > 0")
     for end, other in ("ab", "ba"):
         of_end = components.toDF(end, f"component_{end}")
-        denied = lookup(denied, of_end, [end], "left", spread_by=[other])
+        denied = checkpoint(lookup(denied, of_end, [end], "left", spread_by=[other]))
     return denied.where("coalesce(component_a, a) = component_b").selectExpr(
         "a AS id_a",
         "b AS id_b",

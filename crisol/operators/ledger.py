@@ -1,25 +1,53 @@
-"""What each file of a load does to the size of the collection."""
+"""What each file of a load does to the size of the collection, and how files are told apart."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crisol.fields import CODE
-from crisol.operators.extracts import code, stack, union_all
+from crisol.functions.values import text
+from crisol.operators.extracts import code, field_values, stack, union_all
+from crisol.operators.skew import lookup
 from crisol.operators.turns import STORED_TURN, TURN, turn
-from crisol.specs import Extracts
+from crisol.specs import Extracts, SourceSpec
+
+APPLIED, PATCHED, RETRACTED = "applied", "patched", "retracted"
+
+# Applied only to the codes that no newer file of its source had brought.
+OVERTAKEN = "overtaken"
 
 LEDGER_SCHEMA = (
     "source string, file_date date, run_no int, "
-    "n_lines bigint, n_inserted bigint, n_updated bigint, n_records bigint"
+    "n_lines bigint, n_inserted bigint, n_updated bigint, n_records bigint, "
+    "status string, checksum string, version int"
 )
 
 
-def extend_ledger(ledger: DataFrame, records: DataFrame, extracts: Extracts) -> DataFrame:
+def checksum_of(lines: DataFrame, spec: SourceSpec) -> str:
+    """A digest of a file's content that does not depend on how its lines were read or numbered."""
+    of_line = F.xxhash64(field_values(spec)).cast("decimal(38, 0)")
+    return f"{int(lines.agg(F.sum(of_line)).first()[0] or 0) % 2**64:016x}"
+
+
+def unless_superseded(lines: DataFrame, newer: DataFrame) -> DataFrame:
+    """The lines whose code does not occur on a later date among the ``newer`` lines."""
+    last_days = newer.groupBy(text(CODE).alias("_key")).agg(F.max("file_date").alias("_last_day"))
+    return (
+        lookup(lines.withColumn("_key", code()), last_days, ["_key"], "left", spread_by=["line_id"])
+        .where("_last_day IS NULL OR _last_day < file_date")
+        .drop("_key", "_last_day")
+    )
+
+
+def extend_ledger(
+    ledger: DataFrame, records: DataFrame, extracts: Extracts, version: int, status: str = APPLIED
+) -> DataFrame:
     """The ledger with one more row for each file that is applied to ``records``."""
-    return ledger.unionByName(ledger_entries(ledger, records, extracts)).coalesce(1)
+    return ledger.unionByName(ledger_entries(ledger, records, extracts, version, status))
 
 
-def ledger_entries(ledger: DataFrame, records: DataFrame, extracts: Extracts) -> DataFrame:
+def ledger_entries(
+    ledger: DataFrame, records: DataFrame, extracts: Extracts, version: int, status: str = APPLIED
+) -> DataFrame:
     """The rows that applying the files to ``records`` adds to the ledger.
 
     A row tells the file's lines, how many of them are inserted, how many records it updates and
@@ -28,6 +56,9 @@ def ledger_entries(ledger: DataFrame, records: DataFrame, extracts: Extracts) ->
     lines = stack(extracts, code(), "file_date").withColumn(TURN, turn(extracts))
     stored = records.select(code(), F.lit(STORED_TURN).alias(TURN))
     turns_of_code = Window.partitionBy(CODE).orderBy(TURN)
+    n_records = F.col("count")
+    if status == PATCHED:
+        n_records = F.when(F.col(TURN) == STORED_TURN, n_records).otherwise(1)
     is_first = F.row_number().over(turns_of_code) == 1
     per_turn = (
         union_all([lines, stored])
@@ -35,8 +66,8 @@ def ledger_entries(ledger: DataFrame, records: DataFrame, extracts: Extracts) ->
         .count()
         .withColumns(
             {
-                "inserted": F.when(is_first, F.col("count")).otherwise(0),
-                "updated": F.when(is_first, 0).otherwise(F.first("count").over(turns_of_code)),
+                "inserted": F.when(is_first, n_records).otherwise(0),
+                "updated": F.when(is_first, 0).otherwise(F.first(n_records).over(turns_of_code)),
             }
         )
         .groupBy(TURN, "source", "file_date")
@@ -48,9 +79,15 @@ def ledger_entries(ledger: DataFrame, records: DataFrame, extracts: Extracts) ->
     )
     # One row per file is left, so a single window partition is small.
     in_turn = Window.orderBy(TURN)
-    runs_before = ledger.agg(F.count("*")).scalar()
+    runs_before = ledger.agg(F.count("run_no")).scalar()
     run_no = runs_before + F.count("source").over(in_turn)
     entries = per_turn.withColumns(
-        {"run_no": run_no.cast("int"), "n_records": F.sum("n_inserted").over(in_turn)}
+        {
+            "run_no": run_no.cast("int"),
+            "n_records": F.sum("n_inserted").over(in_turn),
+            "status": F.lit(status),
+            "checksum": F.lit(None).cast("string"),
+            "version": F.lit(version),
+        }
     )
     return entries.where(F.col(TURN) > STORED_TURN).drop(TURN)

@@ -47,9 +47,11 @@ class RecordLayout:
         self,
         columns: list[str],
         specs: Collection[SourceSpec],
-        fields: Iterable[str] = GOLDEN_FIELDS,
+        fields: Iterable[str] | None = None,
     ):
         _require_single_owners(specs)
+        if fields is None:
+            fields = [name for spec in specs for name in spec.fill] or GOLDEN_FIELDS
         supplied = [name for spec in specs for name in spec.supplied]
         self._fields = list(dict.fromkeys([*record_fields(columns), *fields, *supplied]))
         self._loose = _unpacked_fields(specs)

@@ -47,7 +47,7 @@ class _Block:
 
     @property
     def name(self) -> str:
-        return f"_{self.spec.name}_{self.rule.value}"
+        return f"_patch_{self.spec.name}_{self.rule.value}"
 
     def packed(self, columns: list[str]) -> str:
         return sql.array(sql.quoted(name) if name in columns else "''" for name in self.fields)
@@ -71,7 +71,7 @@ def patch_records(records: DataFrame, extracts: Extracts, policy: PatchPolicy) -
     values = dict.fromkeys(GOLDEN_FIELDS, "''") | {name: sql.quoted(name) for name in own}
     packed, patched = {}, {}
     for block in blocks:
-        stored = f"_stored{block.name}"
+        stored = f"{block.name}_stored"
         before = f"coalesce({stored}, array_repeat('', {len(block.fields)}))"
         packed[stored] = F.expr(block.packed(own))
         patched[stored] = F.expr(f"coalesce({block.survivors(before, block.name)}, {stored})")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from crisol.functions.values import row_bytes
 from crisol.session import BROADCAST_BYTES, HOT_KEY_ROWS, concurrently
 
-# Bounds the list of hot keys. A key that misses the list holds less than a ten-thousandth of the
-# rows and is joined without salt.
-MAX_HOT_KEYS = 10_000
+# The list of hot keys has room for this many per shuffle partition. So a key that misses it has
+# less than a sixteenth of the rows of an average task, and needs no salt.
+HOT_KEYS_PER_PARTITION = 16
+
 MAX_SALTS = 65_536
 
 # A key that is only just hot gets this many salts. Fewer would often fall into the same task.
@@ -106,15 +107,14 @@ def shuffle_join(
 
 def spread_out(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Rows that are about to multiply, in partitions that are not merged for being small."""
-    spark = rows.sparkSession
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(usual, spark.sparkContext.defaultParallelism), *by)
+    return rows.repartition(_n_partitions(rows.sparkSession), *by)
 
 
 def hottest(counted: DataFrame, max_rows: int) -> DataFrame | None:
     """Of keys with their ``count``, the hot ones, ready to be broadcast; ``None`` if none is."""
     hot = counted.where(F.col("count") > max_rows)
-    listed = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).drop("count").toArrow()
+    room = HOT_KEYS_PER_PARTITION * _n_partitions(counted.sparkSession)
+    listed = hot.orderBy(F.desc("count")).limit(room).drop("count").toArrow()
     return F.broadcast(counted.sparkSession.createDataFrame(listed)) if len(listed) else None
 
 
@@ -138,6 +138,11 @@ def every_salt() -> Column:
     return F.expr(f"explode(sequence(0, coalesce({SALTS}, 1) - 1))")
 
 
+def _n_partitions(spark: SparkSession) -> int:
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, spark.sparkContext.defaultParallelism)
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str], max_rows: int) -> DataFrame | None:
     counted = rows.groupBy(*(F.col(name).alias(_hot(name)) for name in on)).count()
     return hottest(counted.select("*", salts_for(rows.sparkSession, F.col("count"))), max_rows)

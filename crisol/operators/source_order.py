@@ -43,9 +43,8 @@ def order_sensitive_codes(records: DataFrame, day: Extracts) -> DataFrame:
         trial[narrow] = copies.withColumn("file_date", F.date_from_unix_date(place))
     packed = RecordLayout(records.columns, day).pack(records)
     stored = in_every_order(contested.rows_within(packed, RECORD_ID), list(day))
-    outcome = apply_files(
-        stored.select(RECORD_ID, *record_fields(stored.columns)), trial, fields=()
-    )
+    tried = dict.fromkeys(name for spec in trial for name in spec.fields)
+    outcome = apply_files(stored.select(RECORD_ID, *tried), trial, fields=())
     return _compare_orders(outcome, len(orders))
 
 

@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 from crisol.fields import CODE, ORIGIN, RECORD_ID
 from crisol.functions.values import surrogate_id
 from crisol.operators.extracts import union_all
-from crisol.operators.skew import SALTS, hottest, one_salt, salts_for
+from crisol.operators.skew import SALTS, hottest, lookup, one_salt, salts_for
 from crisol.session import HOT_KEY_ROWS
+from crisol.sources.workspace import checkpoint_measured
 from crisol.specs import SourceSpec
 
 TURN = "_turn"
 STORED_TURN = -(2**62)
 
-_IS_UPDATE = "_is_update"
+IS_UPDATE = "_is_update"
+
+# What tells the records and lines of one code apart.
+_ROW = (RECORD_ID, "line_id")
 
 
 def turn(specs: Collection[SourceSpec]) -> Column:
@@ -34,12 +38,12 @@ def turn(specs: Collection[SourceSpec]) -> Column:
 
 def of_last_update(value: Column) -> Column:
     """A summary for ``records_with_updates``: the value in the last update that has one."""
-    return F.last(F.when(F.col(_IS_UPDATE), value), ignorenulls=True)
+    return F.last(F.when(F.col(IS_UPDATE), value), ignorenulls=True)
 
 
 def of_each_update(value: Column) -> Column:
     """A summary for ``records_with_updates``: the value in each update, at most one per file."""
-    return F.collect_list(F.when(F.col(_IS_UPDATE), value))
+    return F.collect_list(F.when(F.col(IS_UPDATE), value))
 
 
 def records_with_updates(
@@ -57,10 +61,10 @@ def records_with_updates(
     ends_turn = ~F.lead(TURN).over(in_turn).eqNullSafe(F.col(TURN))
     return (
         _spread(rows)
-        .withColumns({_IS_UPDATE: F.col(TURN) > first_turn, "_ends_turn": ends_turn})
-        .where(f"_ends_turn OR NOT {_IS_UPDATE}")
+        .withColumns({IS_UPDATE: F.col(TURN) > first_turn, "_ends_turn": ends_turn})
+        .where(f"_ends_turn OR NOT {IS_UPDATE}")
         .withColumns({name: summary.over(all_turns) for name, summary in summaries.items()})
-        .where(f"NOT {_IS_UPDATE}")
+        .where(f"NOT {IS_UPDATE}")
         .withColumns(_identity(stored))
     )
 
@@ -82,15 +86,16 @@ def _spread(rows: DataFrame) -> DataFrame:
         .agg(
             F.expr(f"min({TURN}) AS _first_turn"),
             F.expr(f"map_from_entries(collect_list(struct({TURN}, last_line))) AS _last_lines"),
-            salts_for(rows.sparkSession, F.min_by("n_rows", TURN)),
+            salts_for(rows.sparkSession, F.min_by("n_rows", TURN)).alias("_n_salts"),
         )
     )
     salts = F.when(
         F.expr(f"{SALTS} IS NULL OR {TURN} = _first_turn"),
-        F.array(one_salt([RECORD_ID, "line_id"])),
+        F.array(one_salt(_ROW)),
     ).when(F.expr(f"line_id = _last_lines[{TURN}]"), F.expr(f"sequence(0, {SALTS} - 1)"))
-    marked = rows.join(F.broadcast(turns_of_hot_codes), CODE, "left")
-    return marked.withColumn("_salt", F.explode(salts))
+    turns = checkpoint_measured(turns_of_hot_codes)
+    marked = lookup(rows, turns.rows, [CODE], "left", spread_by=_ROW, table_bytes=turns.n_bytes)
+    return marked.withColumnRenamed("_n_salts", SALTS).withColumn("_salt", F.explode(salts))
 
 
 def _identity(stored: DataFrame) -> dict[str, Column]:

@@ -5,7 +5,7 @@ of a known code is updated from that code's last line in the file, field by fiel
 source's survivorship rules.
 
 After a series of files, then, a replaced field comes from the last update by the source that owns
-it, and a field under a conditional rule is folded over all updates. That takes one shuffle and
+it, and a field under a conditional rule from one of three updates. That takes one shuffle and
 one rewrite of the collection, however many files there are.
 """
 
@@ -17,34 +17,85 @@ from pyspark.sql import functions as F
 
 from crisol.fields import ORIGIN, bookkeeping_columns
 from crisol.functions import sql
+from crisol.functions.survivorship import Rule
 from crisol.operators.extracts import union_all
 from crisol.operators.packing import RecordLayout, block_of, pack_lines
-from crisol.operators.turns import TURN, of_each_update, of_last_update, records_with_updates, turn
-from crisol.specs import GOLDEN_FIELDS, Extracts, SourceSpec
+from crisol.operators.turns import (
+    IS_UPDATE,
+    TURN,
+    of_each_update,
+    of_last_update,
+    records_with_updates,
+    turn,
+)
+from crisol.specs import Extracts, SourceSpec
 
 AS_OF = "_as_of"
 
 
 def apply_files(
-    records: DataFrame, extracts: Extracts, *, fields: Iterable[str] = GOLDEN_FIELDS
+    records: DataFrame, extracts: Extracts, *, fields: Iterable[str] | None = None
 ) -> DataFrame:
     """The collection after all files: dates ascending, and sources in the order of ``extracts``.
 
-    The result has ``fields``, the supplied fields and whatever else the records had, none of them
-    null. Stored records keep their ``_id``; inserted ones name their file in ``_origin``.
+    The result has ``fields``, by default those of the fill list, the supplied fields and whatever
+    else the records had, none of them null. Stored records keep their ``_id``; inserted ones name
+    their file in ``_origin``.
     """
-    layout = RecordLayout(records.columns, extracts, fields)
-    blocks = [block_of(spec) for spec in extracts]
+    return apply_lines(records, lines_in_turns(extracts), extracts, fields)
+
+
+def apply_lines(
+    records: DataFrame,
+    lines: DataFrame,
+    specs: Collection[SourceSpec],
+    fields: Iterable[str] | None = None,
+) -> DataFrame:
+    """``apply_files`` for the ``lines_in_turns`` of the given sources."""
+    layout = RecordLayout(records.columns, specs, fields)
+    blocks = [block_of(spec) for spec in specs]
     summaries = {f"_last{block}": of_last_update(F.col(block)) for block in blocks}
-    summaries["_updates"] = of_each_update(F.struct("source", *conditional_fields(extracts)))
     survivors = {block: F.coalesce(f"_last{block}", block) for block in blocks}
-    merged = records_with_updates(layout.pack(records), lines_in_turns(extracts), summaries)
+    for name in conditional_fields(specs):
+        summaries |= offers(specs, name, IS_UPDATE)
+        survivors[name] = best_offer(name, sql.quoted(name))
+    merged = records_with_updates(layout.pack(records), lines, summaries)
     return layout.unpack(
-        merged.withColumns(survivors | _folded(extracts, "_updates")),
-        bookkeeping_columns([*records.columns, ORIGIN]),
+        merged.withColumns(survivors), bookkeeping_columns([*records.columns, ORIGIN])
     )
 
 
+def offers(specs: Collection[SourceSpec], name: str, counts: str = "true") -> dict[str, Column]:
+    """Three aggregates over lines in order, which say all that they do to a conditional field.
+
+    They are the last value that overrides, the first that fills a gap, and the last that tries to.
+    Only the lines that meet the SQL condition ``counts`` are taken.
+    """
+    value = sql.quoted(name)
+
+    def under(rule: Rule) -> str:
+        names = (sql.literal(it.name) for it in specs if name in it.supplied and it.rule(name) is rule)
+        return f"{counts} AND source IN ({', '.join(names) or 'NULL'})"
+
+    is_given = f"NOT {sql.is_blank(value)}"
+    overrides = f"{under(Rule.REPLACE)} OR {under(Rule.OVERRIDE_UNLESS_BLANK)} AND {is_given}"
+    picks = {
+        f"_override_{name}": ("last", overrides),
+        f"_filler_{name}": ("first", f"{under(Rule.FILL_GAP)} AND {is_given}"),
+        f"_attempt_{name}": ("last", under(Rule.FILL_GAP)),
+    }
+    return {
+        column: F.expr(f"{end}(IF({condition}, {value}, NULL), true)")
+        for column, (end, condition) in picks.items()
+    }
+
+
+def best_offer(name: str, own: str) -> Column:
+    """A conditional field after its ``offers``, given SQL for the record's own value."""
+    given = f"IF({sql.is_blank(own)}, NULL, {own})"
+    return F.expr(f"coalesce(_override_{name}, {given}, _filler_{name}, _attempt_{name}, {own}, '')")
+
+
 def states_as_of(records: DataFrame, extracts: Extracts, days: Sequence[date]) -> DataFrame:
     """For each of the days, in ``_as_of``, the collection after the files up to that day."""
     layout = RecordLayout(records.columns, extracts)

@@ -1,56 +1,114 @@
-"""Loading one day's files into the warehouse and the golden records together."""
+"""Loading files into the warehouse and the golden records together.
+
+All files are checked before either sink is written. Each sink records the files that it has taken,
+so if one write fails, the job is run again and only that sink has work left.
+"""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crisol.fields import CODE
-from crisol.operators.extracts import union_all
+from crisol.fields import CODE, ORIGIN
+from crisol.operators.conform import require_fields
+from crisol.operators.extracts import between, delivered_files, only_files, union_all
 from crisol.operators.merge import merge_counts
-from crisol.plans.master import applied_files, load, stored_ledger, stored_records
-from crisol.plans.warehouse import merge_batch, raw_fields, require_same_columns
+from crisol.plans import master, warehouse
 from crisol.session import concurrently
 from crisol.sources.product_table import ProductTable
-from crisol.specs import Extracts, SourceSpec
+from crisol.specs import Extracts, File, Reread, SourceSpec
 
 log = logging.getLogger(__name__)
 
 
-def load_both_sinks(
-    store: ProductTable,
-    warehouse: Mapping[SourceSpec, ProductTable],
-    extracts: Extracts,
-    batch_ids: Mapping[SourceSpec, str],
-) -> DataFrame:
-    """Merge one day's files into their warehouse tables and the collection, and report counts.
+@dataclass(frozen=True)
+class Sinks:
+    """The golden collection, and each source's warehouse table if there is a warehouse."""
 
-    All files are checked before either sink is written. If one write fails, the day is run again:
-    a finished merge is skipped, and a second load inserts nothing. The report has a row for every
-    source in ``warehouse``; its totals are counted in the written tables.
-    """
-    load_records, merges = partial(load, store, extracts), {}
-    for spec, table in warehouse.items():
-        if spec in extracts:
-            require_same_columns(table, raw_fields(extracts[spec], spec))
-            merges[spec] = partial(merge_batch, table, extracts[spec], spec, batch_ids[spec])
-        else:
-            log.warning("skipping %s: it sent no file", spec.name)
-
-    def warehouse_rows() -> Extracts:
-        return {spec: table.read(if_absent=f"{CODE} string") for spec, table in warehouse.items()}
-
-    before, runs_before = warehouse_rows(), len(applied_files(store))
-    took_effect = concurrently(store.spark, lambda write: write(), [*merges.values(), load_records])
-    batches = {spec: extracts[spec] for spec, merge in merges.items() if took_effect[merge]}
-    merged = merge_counts(before, batches, warehouse_rows())
-    loaded = stored_ledger(store).where(F.col("run_no") > runs_before)
-    sources = store.spark.range(1, numPartitions=1).select(
-        F.posexplode(F.lit([spec.name for spec in warehouse])).alias("place", "source")
-    )
-    return _report(union_all([sources, _merge_figures(merged), loaded]), stored_records(store))
+    collection: ProductTable
+    warehouse: Mapping[SourceSpec, ProductTable] = field(default_factory=dict)
+
+    def finished_files(self) -> set[File]:
+        """The files that no sink lacks."""
+        taken = {spec: warehouse.taken_days(table) for spec, table in self.warehouse.items()}
+        applied = master.applied_files(self.collection)
+        return {(day, spec) for day, spec in applied if spec not in taken or day in taken[spec]}
+
+    def admit(self, extracts: Extracts) -> Extracts:
+        """The lines that are not retracted. Fails unless both sinks can take their columns."""
+        for spec, lines in extracts.items():
+            require_fields(lines, spec)
+        for spec, table in self._tables_of(extracts).items():
+            warehouse.require_same_columns(table, warehouse.raw_fields(extracts[spec], spec))
+        return master.without_retracted(self.collection, extracts)
+
+    def load_day(self, extracts: Extracts, reread: Reread | None = None) -> DataFrame:
+        """Merge one day's files through staging, apply them to the records, and report counts.
+
+        The report has a row for every source of the warehouse. Its totals are counted in the
+        written tables.
+        """
+        extracts, store = self.admit(extracts), self.collection
+        days, merges = {spec: day for day, spec in delivered_files(extracts)}, {}
+        for spec, table in self.warehouse.items():
+            if spec in days:
+                file, read = (days[spec], spec), partial(master.reread_all, reread)
+                merges[spec] = partial(warehouse.merge_file, table, extracts[spec], file, read)
+            else:
+                log.warning("skipping %s: it sent no file", spec.name)
+
+        before, start = self._warehouse_rows(), store.current
+        took_effect = self._run(*merges.values(), partial(master.load, store, extracts, reread))
+        batches = {spec: extracts[spec] for spec, merge in merges.items() if took_effect[merge]}
+        origins = {f"{spec.name}-{day:%Y%m%d}": spec.name for spec, day in days.items()}
+        is_news = (F.col("version") > start.number) & F.col("file_date").isin(set(days.values()))
+        return _report(
+            [spec.name for spec in self.warehouse],
+            _merge_figures(merge_counts(before, batches, self._warehouse_rows())),
+            master.stored_ledger(store).where(is_news & F.col("source").isin(set(origins.values()))),
+            _growth(master.stored_records(store, start), master.stored_records(store), origins),
+        )
+
+    def catch_up(
+        self,
+        extracts: Extracts,
+        first: date | None = None,
+        last: date | None = None,
+        reread: Reread | None = None,
+    ) -> None:
+        """Give each sink the files of a range of dates that it lacks, late ones included."""
+        extracts = self.admit(extracts)
+        self._run(
+            partial(self.feed_warehouse, between(extracts, first, last)),
+            partial(master.backfill, self.collection, extracts, first, last, reread=reread),
+        )
+
+    def feed_warehouse(self, extracts: Extracts) -> None:
+        """Merge those of the admitted files that the warehouse lacks."""
+        tables = self._tables_of(extracts).items()
+        self._run(*(partial(warehouse.catch_up, table, extracts[it], it) for it, table in tables))
+
+    def retract(self, file: File, reread: Reread) -> None:
+        """Withdraw a file from both sinks. If the records cannot be repaired, neither is changed."""
+        _, spec = file
+        if spec in self.warehouse and file in master.applied_files(self.collection):
+            read = partial(master.reread_all, reread)
+            reread = partial(only_files, read(master.baseline_before(self.collection, file)[1]))
+            warehouse.retract_file(self.warehouse[spec], file, read)
+        master.retract_file(self.collection, file, reread)
+
+    def _tables_of(self, extracts: Extracts) -> dict[SourceSpec, ProductTable]:
+        return {spec: table for spec, table in self.warehouse.items() if spec in extracts}
+
+    def _warehouse_rows(self) -> Extracts:
+        return {it: table.read(if_absent=f"{CODE} string") for it, table in self.warehouse.items()}
+
+    def _run(self, *writes: Callable[[], object]) -> dict[Callable[[], object], object]:
+        return concurrently(self.collection.spark, lambda write: write(), writes)
 
 
 def _merge_figures(counts: DataFrame) -> DataFrame:
@@ -64,8 +122,23 @@ def _merge_figures(counts: DataFrame) -> DataFrame:
     )
 
 
-def _report(figures: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per source. The collection's size after it is its final size less later inserts."""
+def _growth(before: DataFrame, after: DataFrame, origins: Mapping[str, str]) -> DataFrame:
+    """The written records as ``n_stored``, by the source whose file has just brought them.
+
+    All others have no source, also those that an earlier run of the same file brought.
+    """
+
+    def sourced(records: DataFrame) -> DataFrame:
+        origin = F.col(ORIGIN) if ORIGIN in records.columns else F.lit("")
+        source = F.when(origin.isin(set(origins)), F.substring_index(origin, "-", 1))
+        return records.select(source.alias("source"), F.lit(1).alias("n_stored"))
+
+    older = sourced(before).dropna()
+    return union_all([sourced(after), older.withColumn("n_stored", F.lit(-1)), older.drop("source")])
+
+
+def _report(sources: list[str], *figures: DataFrame) -> DataFrame:
+    """One row per source. After it, the collection has the records of no later source."""
     columns = {
         "n_lines": "n_lines",
         "warehouse_deleted": "n_deleted",
@@ -73,15 +146,18 @@ def _report(figures: DataFrame, records: DataFrame) -> DataFrame:
         "warehouse_total": "n_after",
         "golden_inserted": "n_inserted",
         "golden_updated": "n_updated",
+        "golden_total": "n_stored",
     }
-    later_sources = Window.orderBy("place").rowsBetween(1, Window.unboundedFollowing)
-    later_inserts = F.coalesce(F.sum("golden_inserted").over(later_sources), F.lit(0))
-    golden_total = records.agg(F.count("*")).scalar() - later_inserts
+    places = figures[0].sparkSession.range(1, numPartitions=1)
+    places = places.select(F.posexplode(F.lit(sources)).alias("place", "source"))
     return (
-        figures.groupBy("source")
+        union_all([places, *figures])
+        .groupBy("source")
         .agg(
             F.max("place").alias("place"),
             *(F.coalesce(F.sum(figure), F.lit(0)).alias(name) for name, figure in columns.items()),
         )
-        .select("source", *columns, golden_total.alias("golden_total"))
+        .withColumn("golden_total", F.sum("golden_total").over(Window.orderBy("place")))
+        .where("place IS NOT NULL")
+        .drop("place")
     )

@@ -4,24 +4,30 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crisol.operators.extracts import days_between, field_values
+from crisol.operators.extracts import days_between
 from crisol.plans import master
-from crisol.plans.both_sinks import load_both_sinks
+from crisol.plans.both_sinks import Sinks
 from crisol.plans.environment import Environment
 from crisol.plans.snapshots import publish_snapshots
 from crisol.session import concurrently
-from crisol.sources.daily_files import dated_path, read_daily_files
-from crisol.sources.filesystem import FileSystem
+from crisol.sources.daily_files import read_daily_files
 from crisol.sources.product_table import ProductTable
 from crisol.specs import SOURCES, Extracts, File, SourceSpec, select_sources, source_named
 
 log = logging.getLogger(__name__)
 
 
+def open_sinks(spark: SparkSession, environment: Environment) -> Sinks:
+    """The environment's collection and, if it has one, its warehouse."""
+    specs = SOURCES if environment.warehouse else ()
+    tables = {spec: ProductTable(spark, f"{environment.warehouse}/{spec.name}") for spec in specs}
+    return Sinks(ProductTable(spark, environment.collection), tables)
+
+
 def expected_files(source: str, first: date, last: date) -> list[File]:
     """The files that one source, or ``all``, may have sent in a range of dates."""
     return [(day, spec) for day in days_between(first, last) for spec in select_sources(source)]
@@ -37,7 +43,7 @@ def read_files(spark: SparkSession, environment: Environment, files: Iterable[Fi
         base = environment.base(spec.name)
         return read_daily_files(spark, spec, base, days[spec], environment.csv_options)
 
-    found = concurrently(spark, read, [spec for spec in SOURCES if spec in days])
+    found = concurrently(spark, read, [spec for spec in environment.sources if spec in days])
     return {spec: lines for spec, lines in found.items() if lines is not None}
 
 
@@ -45,60 +51,46 @@ def run_daily(
     spark: SparkSession, environment: Environment, source: str = "all", day: date | None = None
 ) -> DataFrame:
     """Load one day's files, by default today's, and return the collection as it is stored then."""
-    day = day or date.today()
-    extracts = read_files(spark, environment, expected_files(source, day, day))
-    store = ProductTable(spark, environment.collection)
-    if environment.warehouse and extracts:
-        tables = {it: ProductTable(spark, f"{environment.warehouse}/{it.name}") for it in extracts}
-        batch_ids = {spec: _batch_id(day, lines, spec) for spec, lines in extracts.items()}
-        for counts in load_both_sinks(store, tables, extracts, batch_ids).collect():
+    day, read = day or date.today(), partial(read_files, spark, environment)
+    extracts, sinks = read(expected_files(source, day, day)), open_sinks(spark, environment)
+    if sinks.warehouse and extracts:
+        for counts in sinks.load_day(extracts, read).collect():
             log.info("loaded %s", counts.asDict())
     else:
-        master.load(store, extracts)
-    return master.stored_records(store)
-
-
-def _batch_id(day: date, lines: DataFrame, spec: SourceSpec) -> str:
-    """A file is known by its content: a retry finds it merged, and a corrected one is new."""
-    (checksum,) = lines.agg(F.hex(F.bit_xor(F.xxhash64("line_id", field_values(spec))))).first()
-    return f"{day}-{checksum}"
+        master.load(sinks.collection, extracts, read)
+    return master.stored_records(sinks.collection)
 
 
 def run_backfill(
     spark: SparkSession, environment: Environment, first: date, last: date, source: str = "all"
-) -> int:
-    """Catch the collection up over a range of dates; return the number of files applied."""
-    store = ProductTable(spark, environment.collection)
-    finished = set(master.applied_files(store))
-    pending = (file for file in expected_files(source, first, last) if file not in finished)
-    extracts = read_files(spark, environment, pending)
-    return master.backfill(store, extracts, first, last) if extracts else 0
+) -> None:
+    """Catch both sinks up over a range of dates. Files that both have taken are not opened."""
+    sinks, read = open_sinks(spark, environment), partial(read_files, spark, environment)
+    finished = sinks.finished_files()
+    extracts = read(file for file in expected_files(source, first, last) if file not in finished)
+    sinks.catch_up(extracts, first, last, read)
 
 
 def run_snapshots(spark: SparkSession, environment: Environment, first: date, last: date) -> None:
     """Apply the files of a range of dates and publish one snapshot per date that has any."""
-    extracts = read_files(spark, environment, expected_files("all", first, last))
-    if extracts:
-        publish_snapshots(ProductTable(spark, environment.collection), extracts)
+    sinks = open_sinks(spark, environment)
+    extracts = sinks.admit(read_files(spark, environment, expected_files("all", first, last)))
+    sinks.feed_warehouse(extracts)
+    publish_snapshots(sinks.collection, extracts)
 
 
 def run_retraction(spark: SparkSession, environment: Environment, source: str, day: date) -> None:
     """Withdraw one file. It and the files that were applied with or after it must be unchanged."""
-    store, spec = ProductTable(spark, environment.collection), source_named(source)
-    baseline, files = master.baseline_before(store, (day, spec))
-    for file_date, sender in files:
-        path = dated_path(environment.base(sender.name), file_date)
-        if not FileSystem(spark).exists(path):
-            raise FileNotFoundError(f"{path} is needed to rebuild the records")
-    master.retract_file(store, baseline, read_files(spark, environment, files), spec, day)
+    read = partial(read_files, spark, environment)
+    open_sinks(spark, environment).retract((day, source_named(source)), read)
 
 
 def run_patch(
     spark: SparkSession, environment: Environment, source: str = "all", day: date | None = None
 ) -> None:
     """Load one day's files field by field, under the environment's patch rules."""
-    day = day or date.today()
-    extracts = read_files(spark, environment, expected_files(source, day, day))
-    if extracts:
-        store = ProductTable(spark, environment.collection)
-        master.patch(store, extracts, environment.patch_policy)
+    day, read = day or date.today(), partial(read_files, spark, environment)
+    sinks = open_sinks(spark, environment)
+    if extracts := sinks.admit(read(expected_files(source, day, day))):
+        sinks.feed_warehouse(extracts)
+        master.patch(sinks.collection, extracts, environment.patch_policy, read)

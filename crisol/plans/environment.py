@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 
 from crisol.functions.survivorship import Rule
 from crisol.operators.patch import PatchPolicy
+from crisol.plans.lists import configured_sources
+from crisol.specs import SOURCES, SourceSpec
 
 
 class ConfigurationError(ValueError):
@@ -23,6 +25,7 @@ class Environment:
         raw: The versioned table to which a watched drop folder is appended.
         csv_options: Options for Spark's CSV reader, for files that need more than its defaults.
         patch_policy: The survivorship rules of the field-by-field upsert.
+        sources: The sources under the environment's column and rule lists.
     """
 
     collection: str
@@ -31,6 +34,7 @@ class Environment:
     raw: str | None = None
     csv_options: Mapping[str, str] = field(default_factory=dict)
     patch_policy: PatchPolicy = field(default_factory=PatchPolicy)
+    sources: tuple[SourceSpec, ...] = SOURCES
 
     def base(self, source: str) -> str:
         if source not in self.bases:
@@ -48,6 +52,7 @@ def load_environment(config_file: str, name: str) -> Environment:
     try:
         rules = {key: Rule(value) for key, value in settings.pop("patch_rules", {}).items()}
         default = rules.pop("default", PatchPolicy.default)
-        return Environment(**settings, patch_policy=PatchPolicy(default, rules))
+        sources = configured_sources(settings.pop("lists", {}))
+        return Environment(**settings, patch_policy=PatchPolicy(default, rules), sources=sources)
     except (TypeError, ValueError) as error:
         raise ConfigurationError(f"{config_file}, [{name}]: {error}") from error

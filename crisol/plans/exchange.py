@@ -3,18 +3,26 @@
 Any Spark data source will do, a document store's connector included, if it is on the class path.
 """
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from crisol.fields import RECORD_ID, record_fields
-from crisol.operators.changes import diff_versions
+from crisol.fields import RECORD_ID, delivered_name, record_fields
+from crisol.functions import sql
+from crisol.functions.values import fingerprint
 from crisol.operators.conform import SchemaMismatch, complete
+from crisol.operators.extracts import union_all
 from crisol.operators.skew import shuffle_join
-from crisol.plans.master import stored_records
-from crisol.sources.documents import read_collection, with_plain_id
+from crisol.sources.documents import (
+    DocumentStore,
+    read_collection,
+    with_plain_id,
+    write_documents,
+)
 from crisol.sources.product_table import ProductTable
-from crisol.sources.versioned import ROWS, Version, VersionConflict
+from crisol.sources.versioned import ROWS, VersionConflict, Write
 
 
 def import_collection(store: ProductTable, source_format: str, options: Mapping[str, str]) -> None:
@@ -35,15 +43,55 @@ def import_collection(store: ProductTable, source_format: str, options: Mapping[
     store.publish(staged)
 
 
-def records_to_export(
-    store: ProductTable, version: Version | None = None, since: Version | None = None
-) -> DataFrame:
-    """The ``_id`` and fields of a version's records, by default the current one.
+def as_documents(records: DataFrame) -> DataFrame:
+    """The ``_id`` and the fields of records, under the names by which other systems know them."""
+    fields = record_fields(records.columns)
+    named = (f"{sql.quoted(name)} AS {sql.quoted(delivered_name(name))}" for name in fields)
+    return records.selectExpr(RECORD_ID, *named)
 
-    With ``since``, only the records that are new or differ from that version are given.
+
+def change_set(documents: DataFrame, records: DataFrame) -> DataFrame:
+    """What turns the documents into the records, by ``_id``. Equal ones have no row.
+
+    The ``action`` is ``insert``, ``replace`` or ``delete``, and all but the last have the whole
+    ``document``. A field that one side lacks compares as ``''``.
     """
-    records = stored_records(store, version)
-    if since is not None:
-        changed = diff_versions(stored_records(store, since), records).select(RECORD_ID)
-        records = shuffle_join(records, changed, [RECORD_ID], "left_semi")
-    return records.drop(*set(records.columns) - {RECORD_ID, *record_fields(records.columns)})
+    wanted = as_documents(records)
+    names = sorted({*documents.columns, *wanted.columns} - {RECORD_ID})
+
+    def digest(rows: DataFrame, alias: str) -> Column:
+        own = set(rows.columns)
+        values = (sql.text(sql.quoted(name)) if name in own else "''" for name in names)
+        return fingerprint(F.expr(sql.array(values))).alias(alias)
+
+    action = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'replace' END"
+    return (
+        shuffle_join(
+            documents.select(RECORD_ID, digest(documents, "old")),
+            wanted.select(RECORD_ID, digest(wanted, "new"), F.struct("*").alias("document")),
+            [RECORD_ID],
+            "full",
+        )
+        .where("NOT old <=> new")
+        .selectExpr(RECORD_ID, f"{action} AS action", "document")
+    )
+
+
+def apply_change_set(target: DocumentStore, changes: DataFrame) -> None:
+    """Publish the store after the changes. Applying them a second time changes no document."""
+    documents, others = changes.where("action <> 'delete'").select("document.*"), []
+    if ROWS in target.current.parts:
+        touched, others = target.divide(changes)
+        unchanged = shuffle_join(touched, changes.select(RECORD_ID), [RECORD_ID], "left_anti")
+        documents = union_all([documents, unchanged])
+    target.commit({ROWS: Write(documents, others)})
+
+
+def sync(records: DataFrame, target: DocumentStore) -> DataFrame:
+    """Bring a store in line with the records, through a change set that is kept beside it."""
+    documents = target.read(if_absent=f"{RECORD_ID} string")
+    folder = f"{target.root}/changes/after-{target.current.number}-{uuid.uuid4().hex}"
+    changes = write_documents(change_set(documents, records), folder)
+    if not changes.select(RECORD_ID).isEmpty():
+        apply_change_set(target, changes)
+    return changes

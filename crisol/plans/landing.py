@@ -1,25 +1,38 @@
-"""Loading a drop folder of raw CSV files into the golden records."""
+"""Loading a drop folder of raw CSV files into the golden records and the warehouse."""
 
 import logging
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from crisol.fields import CODE
+from crisol.fields import CODE, RECORD_ID, record_fields, stored_name
 from crisol.functions.values import text
 from crisol.operators.cleanup import add_fields
 from crisol.operators.csv_checks import ACCEPTED, IGNORED, REJECTED
+from crisol.operators.extracts import only_files, together
 from crisol.operators.ordering import last_per_group
 from crisol.operators.turns import TURN, turn
-from crisol.plans.master import load, stored_records
-from crisol.sources.drop_folder import DropFolder, DroppedFile, bind_cells, parse_extracts
+from crisol.plans import master
+from crisol.plans.both_sinks import Sinks
+from crisol.sources.drop_folder import (
+    DropFolder,
+    DroppedFile,
+    bind_cells,
+    number_lines,
+    parse_extracts,
+)
 from crisol.sources.product_table import ProductTable
-from crisol.sources.versioned import ROWS
-from crisol.specs import SOURCES
+from crisol.specs import Extracts, File, Reread
 
 log = logging.getLogger(__name__)
 
+# The part of the collection that says from which files each adopted field has taken values.
+ADOPTED = "adopted"
+_ADOPTIONS = "file_name string, field_name string"
+
 
 def report_unusable(files: Iterable[DroppedFile]) -> None:
     """Log each file that is not loaded, with the reason."""
@@ -30,36 +43,56 @@ def report_unusable(files: Iterable[DroppedFile]) -> None:
             log.warning("ignoring %s: it is not named <source>-<yyyyMMdd>.csv", file.file_name)
 
 
-def load_folder(store: ProductTable, folder: DropFolder) -> list[DroppedFile]:
-    """Apply the folder's accepted files in the order of their dates; return all verdicts."""
-    files = folder.inspect()
+def load_folder(
+    sinks: Sinks, folder: DropFolder, elsewhere: Reread = lambda files: {}
+) -> list[DroppedFile]:
+    """Load the accepted files that a sink lacks, in the order of their dates; return all verdicts.
+
+    ``elsewhere`` gives the files around a late one that did not come through this folder.
+    """
+    files, finished = folder.inspect(), sinks.finished_files()
     report_unusable(files)
-    load(store, parse_extracts(folder.read_text(files), files))
+    accepted = {file.delivery: file for file in files if file.status == ACCEPTED}
+
+    def read(wanted: Collection[File]) -> Extracts:
+        own = [accepted[file] for file in wanted if file in accepted]
+        lines = parse_extracts(folder.read_text(own), own, folder.sources) if own else {}
+        return together(only_files(lines, wanted), elsewhere(set(wanted).difference(accepted)))
+
+    sinks.catch_up(read(accepted.keys() - finished), reread=read)
     return files
 
 
 def adopt_new_fields(store: ProductTable, folder: DropFolder) -> list[str]:
-    """Widen the collection by the columns that accepted files have and it lacks; return them.
+    """Carry the columns that accepted files have beyond the known fields into the collection.
 
-    A record takes each new field from its code's last line among the files that have the field.
+    A record takes each such field from its code's last line among the files that have the field,
+    whether they come now or in a later call. Returns the fields that this call has written.
     """
-    records = stored_records(store)
-    known = {"", *records.columns, *(name for spec in SOURCES for name in spec.fields)}
-    files = [file for file in folder.inspect() if file.status == ACCEPTED]
+    taken = set(map(tuple, store.read(ADOPTED, if_absent=_ADOPTIONS).collect()))
+    known = {"", *record_fields(master.stored_records(store).columns)}
+    known -= {stored_name(name) for _, name in taken}
+    known |= {stored_name(RECORD_ID), *(name for spec in folder.sources for name in spec.fields)}
+    retracted = {entry.file for entry in master.ledger_of(store)} - {*master.applied_files(store)}
 
     def new_fields(file: DroppedFile) -> list[str]:
-        return [name for name, n in Counter(file.columns).items() if n == 1 and name not in known]
+        once = (name for name, n in Counter(file.columns).items() if n == 1)
+        unknown = (name for name in once if stored_name(name) not in known)
+        return [name for name in unknown if (file.file_name, name) not in taken]
 
-    files = [file for file in files if new_fields(file)]
-    names = sorted({name for file in files for name in new_fields(file)})
+    accepted = (file for file in folder.inspect() if file.status == ACCEPTED)
+    files = [file for file in accepted if file.delivery not in retracted and new_fields(file)]
+    adoptions = [(file.file_name, name) for file in files for name in new_fields(file)]
+    names = sorted({name for _, name in adoptions})
     if not names:
         return names
 
+    lines = number_lines(folder.read_text(files))
     cells = (
-        bind_cells(folder.read_text(files), files, lambda file: [CODE, *new_fields(file)])
+        bind_cells(lines, files, lambda file: [CODE, *new_fields(file)])
         .select(
             text(F.col("values")[0]).alias(CODE),
-            turn(SOURCES).alias(TURN),
+            turn(folder.sources).alias(TURN),
             "file_name",
             "line_id",
             F.inline(F.arrays_zip("names", "values")).alias("field_name", "field_value"),
@@ -67,5 +100,8 @@ def adopt_new_fields(store: ProductTable, folder: DropFolder) -> list[str]:
         .where(F.col("field_name") != CODE)
     )
     latest = last_per_group(cells, [CODE, "field_name"], [TURN, "line_id"])
-    store.commit({ROWS: add_fields(records, latest, names)})
+    widen = partial(add_fields, values=latest, names=names)
+    listed = pa.table(list(map(list, zip(*adoptions))), ["file_name", "field_name"])
+    parts = {ADOPTED: store.spark.createDataFrame(listed).coalesce(1)}
+    store.commit(parts | store.revise(latest, widen, master.EMPTY_COLLECTION), append=[ADOPTED])
     return names

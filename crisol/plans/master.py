@@ -1,34 +1,50 @@
 """Loading extracts into the stored collection of golden records.
 
-The collection is a versioned table. Beside the records it holds a ledger of the files applied so
-far; both change in the same version, so a file is either applied and recorded or neither.
+The collection is a versioned table. Beside the records it holds a ledger that says of each file
+whether it was applied, patched or retracted. Both change in the same version, so a file has either
+taken effect and been recorded or neither. Every loader obeys the ledger: a patched or retracted
+file is not applied again, and a late file is fitted into its place and not laid over newer ones.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from dataclasses import replace
 from datetime import date
+from functools import partial
 from itertools import batched, pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crisol.fields import CODE, RECORD_ID
 from crisol.operators.code_set import CodeSet
-from crisol.operators.conform import require_fields
+from crisol.operators.conform import complete, require_fields
 from crisol.operators.extracts import (
     between,
     days_between,
     delivered_files,
     only_files,
     stack,
+    together,
     union_all,
 )
-from crisol.operators.ledger import LEDGER_SCHEMA, extend_ledger
+from crisol.operators.ledger import (
+    APPLIED,
+    LEDGER_SCHEMA,
+    OVERTAKEN,
+    PATCHED,
+    RETRACTED,
+    checksum_of,
+    extend_ledger,
+    unless_superseded,
+)
 from crisol.operators.patch import PatchPolicy, patch_records
 from crisol.operators.upsert import apply_files
+from crisol.sources.bucketed import COMPACTION
 from crisol.sources.product_table import Change, ProductTable
-from crisol.sources.versioned import ROWS, Version, VersionConflict
-from crisol.specs import SOURCES, Extracts, File, SourceSpec, source_named
+from crisol.sources.versioned import ROWS, Version, VersionConflict, Write
+from crisol.specs import Extracts, File, Reread, SourceSpec, load_order, source_named
 
 log = logging.getLogger(__name__)
 
@@ -37,40 +53,77 @@ LEDGER = "ledger"
 EMPTY_COLLECTION = f"{RECORD_ID} string, {CODE} string"
 
 
+class Entry(NamedTuple):
+    """One event in the ledger, and the version that recorded it."""
+
+    file: File
+    status: str
+    checksum: str | None
+    version: int
+
+
 def stored_records(store: ProductTable, version: Version | None = None) -> DataFrame:
     """The records of a version, by default the current one. An absent collection is empty."""
     return store.read(ROWS, version, if_absent=EMPTY_COLLECTION)
 
 
 def stored_ledger(store: ProductTable, version: Version | None = None) -> DataFrame:
-    """One row for each time that a file was applied, up to a version."""
+    """One row for each time that a file was applied, patched or retracted, up to a version."""
     return store.read(LEDGER, version, if_absent=LEDGER_SCHEMA)
 
 
+def ledger_of(store: ProductTable, version: Version | None = None) -> list[Entry]:
+    """The ledger's entries: those in effect in the order of loading, then the retracted ones."""
+    if LEDGER not in (version or store.current).parts:
+        return []
+    rows = stored_ledger(store, version).collect()
+    return [
+        Entry((row.file_date, source_named(row.source)), row.status, row.checksum, row.version)
+        for row in sorted(rows, key=lambda row: row.run_no or len(rows) + row.version)
+    ]
+
+
 def applied_files(store: ProductTable, version: Version | None = None) -> list[File]:
-    """The files in the ledger, in the order in which they were applied."""
-    entries = stored_ledger(store, version).select("run_no", "file_date", "source").collect()
-    return [(day, source_named(source)) for _, day, source in sorted(entries)]
+    """The files that are in effect, patched ones too, in the order in which they were loaded."""
+    return [entry.file for entry in _in_effect(ledger_of(store, version))]
 
 
-def stage_load(store: ProductTable, extracts: Extracts) -> Version:
-    """Write the collection and ledger as they are after the files, without publishing them."""
-    records = _revise(store, extracts, lambda stored: apply_files(stored, extracts))
-    ledger = extend_ledger(stored_ledger(store), stored_records(store), extracts)
-    return store.stage({**records, LEDGER: ledger})
+def without_retracted(store: ProductTable, extracts: Extracts) -> Extracts:
+    """The lines of all files but those that were retracted and have not been corrected since."""
+    for (day, spec), status, checksum, _ in ledger_of(store):
+        of_day = F.col("file_date") == day
+        if status != RETRACTED or spec not in extracts:
+            continue
+        if checksum_of(extracts[spec].where(of_day), spec) == checksum:
+            log.warning("skipping %s of %s: it has been retracted", spec.name, day)
+            extracts = {**extracts, spec: extracts[spec].where(~of_day)}
+    return extracts
 
 
-def _revise(store: ProductTable, extracts: Extracts, change: Change) -> dict[str, DataFrame]:
-    for spec, lines in extracts.items():
-        require_fields(lines, spec)
-    return store.revise(stack(extracts, CODE), change, EMPTY_COLLECTION)
+def load(store: ProductTable, extracts: Extracts, reread: Reread | None = None) -> None:
+    """Apply the files as one new version.
+
+    Files of the newest date may be applied again, on top. Any other file that belongs before one
+    in the ledger is fitted into its place, for which ``reread`` must give the files around it.
+    """
+    _require_fields(extracts)
+    entries, late = ledger_of(store), []
+    if entries:
+        patched = {entry.file for entry in entries if entry.status == PATCHED}
+        files = set(delivered_files(without_retracted(store, extracts)))
+        for day, spec in files & patched:
+            log.warning("skipping %s of %s: it has been patched in", spec.name, day)
+        extracts, late = only_files(extracts, files - patched), _late(files - patched, entries)
+    if late:
+        store.publish(_stage_late_load(store, extracts, reread))
+    elif extracts:
+        store.publish(stage_load(store, extracts))
 
 
-def load(store: ProductTable, extracts: Extracts) -> None:
-    """Apply the files as one new version, also those that have been applied before."""
-    if extracts:
-        version = store.publish(stage_load(store, extracts))
-        log.info("published version %d of %s", version.number, store.root)
+def stage_load(store: ProductTable, extracts: Extracts) -> Version:
+    """Write the collection and ledger as they are after the files, without publishing them."""
+    records = _revise(store, extracts, lambda stored: apply_files(stored, extracts), by_key=True)
+    return _stage(store, records, _extended_ledger(store, extracts))
 
 
 def backfill(
@@ -79,79 +132,192 @@ def backfill(
     first: date | None = None,
     last: date | None = None,
     files_per_version: int = 100,
+    reread: Reread | None = None,
 ) -> int:
     """Apply the files of a range of dates that the ledger lacks, and return how many they were.
 
-    After a stop it is simply called again. Each version rewrites the collection once, so
-    ``files_per_version`` trades that cost against the work that a stop can lose.
+    After a stop it is simply called again. ``files_per_version`` trades the cost of writing a
+    version against the work that a stop can lose. The files around a late one come from
+    ``reread``, by default from ``extracts``.
     """
-    delivered = delivered_files(between(extracts, first, last))
+    delivered = delivered_files(without_retracted(store, between(extracts, first, last)))
     finished = set(applied_files(store))
     _log_missing_files(extracts, finished.union(delivered), first, last)
     pending = [file for file in delivered if file not in finished]
-    if pending and any(day > pending[0][0] for day, _ in finished):
-        log.warning("a file of %s is applied after newer ones and overwrites them", pending[0][0])
     for files in batched(pending, files_per_version):
-        load(store, only_files(extracts, files))
+        load(store, only_files(extracts, files), reread or partial(only_files, extracts))
     return len(pending)
 
 
-def _log_missing_files(
-    specs: Iterable[SourceSpec], files: set[File], first: date | None, last: date | None
+def patch(
+    store: ProductTable, extracts: Extracts, policy: PatchPolicy, reread: Reread | None = None
 ) -> None:
-    days = [day for day, _ in files]
-    first, last = first or min(days, default=date.max), last or max(days, default=date.min)
-    for spec in specs:
-        missing = [day for day in days_between(first, last) if (day, spec) not in files]
-        if missing:
-            log.warning("%s has no file for %s", spec.name, ", ".join(map(str, missing)))
+    """Apply the lines field by field under the configured rules, as one new version.
+
+    A line is left out if its source has since sent a newer one for its code.
+    """
+    _require_fields(extracts)
+    extracts = without_retracted(store, extracts)
+    lines = _newest_only(store, extracts, reread)
+    records = _revise(store, lines, lambda stored: patch_records(stored, lines, policy))
+    store.publish(_stage(store, records, _extended_ledger(store, extracts, status=PATCHED)))
+
+
+def retract_file(store: ProductTable, file: File, reread: Reread) -> None:
+    """Publish the collection as it would be had one file never been applied.
+
+    Only the codes of that file are rebuilt. The ledger keeps its checksum, so that every loader
+    skips it until a corrected file takes its place.
+    """
+    day, spec = file
+    baseline, since = baseline_before(store, file)
+    extracts = reread_all(reread, since)
+    withdrawn = only_files(extracts, [file])
+    remaining = {**extracts, spec: extracts[spec].where(F.col("file_date") != day)}
+    entry = store.spark.range(1, numPartitions=1).select(
+        F.lit(spec.name).alias("source"),
+        F.lit(day).alias("file_date"),
+        F.lit(RETRACTED).alias("status"),
+        F.lit(checksum_of(withdrawn[spec], spec)).alias("checksum"),
+        F.lit(store.current.number + 1).alias("version"),
+    )
+    ledger = union_all([_replayed_ledger(store, baseline, remaining), entry])
+    store.publish(_stage(store, _rebuild(store, baseline, remaining, withdrawn), ledger))
 
 
 def baseline_before(store: ProductTable, file: File) -> tuple[Version, list[File]]:
-    """The last version before a file was applied, and the files that have been applied since.
+    """The last version that has only files before this one, and the files applied since.
 
-    These files must give the present state again, so the search is refused where another job has
-    changed the records in between, or where they were not applied once each and in order.
+    Replaying these files must give the present state again, so the search is refused where a
+    patch or another job has changed the records in between.
     """
-    applied = applied_files(store)
-    if file not in applied:
+    if file not in applied_files(store):
         raise FileNotFoundError(f"the ledger of {store.root} lacks {file[1].name} of {file[0]}")
-    before_file = applied[: applied.index(file)]
+    return _last_version_before(store, file)
+
+
+def _last_version_before(store: ProductTable, file: File) -> tuple[Version, list[File]]:
+    current = _in_effect(ledger_of(store))
     for later, baseline in pairwise(store.history()):
-        if later.parts.get(LEDGER) == baseline.parts.get(LEDGER):
+        is_load = later.parts.get(LEDGER) != baseline.parts.get(LEDGER)
+        if not is_load and not (later.label or "").startswith(COMPACTION):
             raise VersionConflict(f"version {later.number} is no load and cannot be replayed")
-        known = applied_files(store, baseline)
-        if known == before_file[: len(known)]:
+        known = _in_effect(ledger_of(store, baseline))
+        is_earlier = all(load_order(entry.file) < load_order(file) for entry in known)
+        if is_earlier and known == current[: len(known)]:
             break
-    since = applied[len(known) :]
-    if since != sorted(set(since), key=lambda it: (it[0], SOURCES.index(it[1]))):
-        raise VersionConflict(f"files after version {baseline.number} came twice or out of order")
-    return baseline, since
+    since = current[len(known) :]
+    if any(entry.status in (PATCHED, OVERTAKEN) for entry in since):
+        raise VersionConflict(f"not all files after version {baseline.number} can be replayed")
+    return baseline, sorted({entry.file for entry in since}, key=load_order)
 
 
-def retract_file(
-    store: ProductTable, baseline: Version, extracts: Extracts, spec: SourceSpec, day: date
-) -> None:
-    """Publish the collection as it would be had one file never been applied.
+def reread_all(reread: Reread | None, files: Collection[File]) -> Extracts:
+    """The lines of files that were loaded before, all of which must still be there."""
+    extracts = reread(files) if reread and files else {}
+    for day, spec in set(files).difference(delivered_files(extracts)):
+        raise FileNotFoundError(f"{spec.name} of {day} is needed to rebuild the records")
+    return extracts
+
+
+def replace_codes(records: DataFrame, codes: CodeSet, rebuilt: DataFrame) -> DataFrame:
+    """The records of all other codes, and the rebuilt ones."""
+    return complete(union_all([rebuilt, codes.rows_outside(records, RECORD_ID)]), fields=())
+
+
+def _in_effect(entries: list[Entry]) -> list[Entry]:
+    return [entry for entry in entries if entry.status != RETRACTED]
+
+
+def _late(files: Iterable[File], entries: list[Entry]) -> list[File]:
+    """The files that cannot simply be applied on top of the ledger's."""
+    done = {entry.file for entry in _in_effect(entries)}
+    newest = max(map(load_order, done), default=(date.min, 0))
+    rerun = {file for file in done if file[0] == newest[0]}
+    return [file for file in files if load_order(file) < newest and file not in rerun]
 
-    ``extracts`` are all files applied since ``baseline``, the withdrawn one included. Only the
-    codes of that file are rebuilt; all other records are carried over as they are.
+
+def _stage_late_load(store: ProductTable, extracts: Extracts, reread: Reread | None) -> Version:
+    """Replay the codes of the files, in the order of dates, from the last version before them.
+
+    A file that comes for the second time may have lost codes, so then all codes are replayed.
+    Where no replay is possible, only the lines that no newer file has overtaken are applied.
     """
-    withdrawn = extracts[spec].where(F.col("file_date") == day)
-    remaining = {**extracts, spec: extracts[spec].where(F.col("file_date") != day)}
-    affected, before = CodeSet(withdrawn), stored_records(store, baseline)
+    files = delivered_files(extracts)
+    try:
+        baseline, since = _last_version_before(store, files[0])
+    except VersionConflict as obstacle:
+        log.warning("%s; late lines are applied only where nothing newer has come", obstacle)
+        lines = _newest_only(store, extracts, reread)
+        records = _revise(store, lines, lambda stored: apply_files(stored, lines), by_key=True)
+        return _stage(store, records, _extended_ledger(store, extracts, status=OVERTAKEN))
+    replayed = together(extracts, reread_all(reread, set(since).difference(files)))
+    if set(since).isdisjoint(files):
+        records = _rebuild(store, baseline, replayed, extracts)
+    else:
+        records = Write(apply_files(stored_records(store, baseline), replayed), by_key=True)
+    return _stage(store, records, _replayed_ledger(store, baseline, replayed))
+
+
+def _rebuild(store: ProductTable, baseline: Version, since: Extracts, of: Extracts) -> Write:
+    """Rebuild the codes ``of`` some lines from a baseline and all files ``since``."""
+    affected = CodeSet(stack(of, CODE))
     rebuilt = apply_files(
-        affected.rows_within(before, RECORD_ID),
-        {source: affected.rows_within(lines, "line_id") for source, lines in remaining.items()},
+        affected.rows_within(stored_records(store, baseline), RECORD_ID),
+        {spec: affected.rows_within(lines, "line_id") for spec, lines in since.items()},
     )
+    return _revise(store, of, partial(replace_codes, codes=affected, rebuilt=rebuilt))
+
+
+def _newest_only(store: ProductTable, extracts: Extracts, reread: Reread | None) -> Extracts:
+    """The lines for whose code no later file of their source is in the ledger."""
+    done = set(applied_files(store))
+    files = delivered_files(extracts) if done else []
+    oldest = {spec: day for day, spec in reversed(files)}
+    later = {(day, spec) for day, spec in done.difference(files) if day > oldest.get(spec, day)}
+    newer = reread_all(reread, later)
+    return {
+        spec: unless_superseded(lines, newer[spec]) if spec in newer else lines
+        for spec, lines in extracts.items()
+    }
+
+
+def _require_fields(extracts: Extracts) -> None:
+    for spec, lines in extracts.items():
+        require_fields(lines, spec)
+
+
+def _revise(store: ProductTable, extracts: Extracts, change: Change, by_key: bool = False) -> Write:
+    return store.revise(stack(extracts, CODE), change, EMPTY_COLLECTION, by_key=by_key)[ROWS]
+
 
-    def repair(stored: DataFrame) -> DataFrame:
-        return union_all([affected.rows_outside(stored, RECORD_ID), rebuilt])
+def _extended_ledger(
+    store: ProductTable, extracts: Extracts, start: Version | None = None, status: str = APPLIED
+) -> DataFrame:
+    ledger, records = stored_ledger(store, start), stored_records(store, start)
+    return extend_ledger(ledger, records, extracts, store.current.number + 1, status)
 
-    ledger = extend_ledger(stored_ledger(store, baseline), before, remaining)
-    store.commit({**_revise(store, {spec: withdrawn}, repair), LEDGER: ledger})
 
+def _replayed_ledger(store: ProductTable, baseline: Version, since: Extracts) -> DataFrame:
+    is_retracted = F.col("status") == RETRACTED
+    replayed = _extended_ledger(store, since, baseline).where(~is_retracted)
+    return replayed.unionByName(stored_ledger(store).where(is_retracted))
 
-def patch(store: ProductTable, extracts: Extracts, policy: PatchPolicy) -> None:
-    """Apply the lines field by field under the configured rules, as one new version."""
-    store.commit(_revise(store, extracts, lambda stored: patch_records(stored, extracts, policy)))
+
+def _stage(store: ProductTable, records: Write, ledger: DataFrame) -> Version:
+    written = Observation()
+    counted = replace(records, rows=records.rows.observe(written, F.count("*").alias("n")))
+    version = store.stage({ROWS: counted, LEDGER: ledger.coalesce(1)})
+    log.info("wrote %d records for version %d of %s", written.get["n"], version.number, store.root)
+    return version
+
+
+def _log_missing_files(
+    specs: Iterable[SourceSpec], files: set[File], first: date | None, last: date | None
+) -> None:
+    days = [day for day, _ in files]
+    first, last = first or min(days, default=date.max), last or max(days, default=date.min)
+    for spec in specs:
+        missing = [day for day in days_between(first, last) if (day, spec) not in files]
+        if missing:
+            log.warning("%s has no file for %s", spec.name, ", ".join(map(str, missing)))

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from crisol.operators.extracts import delivered_files, only_files
 from crisol.operators.ledger import ledger_entries
 from crisol.operators.upsert import AS_OF, states_as_of
-from crisol.plans.master import LEDGER, stored_ledger, stored_records
+from crisol.plans.master import (
+    LEDGER,
+    applied_files,
+    stored_ledger,
+    stored_records,
+    without_retracted,
+)
 from crisol.sources.product_table import ProductTable
-from crisol.sources.versioned import ROWS, Version, VersionConflict
+from crisol.sources.versioned import ROWS, Version, VersionConflict, Write
 from crisol.specs import Extracts
 
 # A pass holds all its updates of a code in one row, which bounds how many days it should cover.
@@ -31,13 +37,14 @@ def snapshots(store: ProductTable) -> dict[date, Version]:
 def publish_snapshots(store: ProductTable, extracts: Extracts) -> None:
     """Publish, under each date that has files, the collection as it is after that date.
 
-    A date that is not later than the newest snapshot is refused before anything is written.
+    A date that is not later than every snapshot and loaded file is refused before anything is
+    written. Retracted files are skipped.
     """
-    files = delivered_files(extracts)
+    files = delivered_files(without_retracted(store, extracts))
     days = sorted({day for day, _ in files})
-    newest = max(snapshots(store), default=None)
+    newest = max([*snapshots(store), *(day for day, _ in applied_files(store))], default=None)
     if days and newest and days[0] <= newest:
-        raise VersionConflict(f"{store.root} already has snapshots up to {newest}")
+        raise VersionConflict(f"{store.root} already has snapshots or files up to {newest}")
     for period in batched(days, DAYS_PER_PASS):
         of_period = only_files(extracts, (file for file in files if file[0] in period))
         for version in _stage_snapshots(store, of_period, list(period)):
@@ -48,11 +55,12 @@ def _stage_snapshots(store: ProductTable, extracts: Extracts, days: list[date])
     """Write the snapshots of several days from one shuffle of the collection."""
     records, ledger = stored_records(store), stored_ledger(store)
     every_day = F.explode(F.lit(days))
-    entries = ledger_entries(ledger, records, extracts).withColumn(AS_OF, every_day)
+    entries = ledger_entries(ledger, records, extracts, store.current.number + 1)
     ledgers = ledger.withColumn(AS_OF, every_day).unionByName(
-        entries.where(f"file_date <= {AS_OF}")
+        entries.withColumn(AS_OF, every_day).where(f"file_date <= {AS_OF}")
     )
-    parts = {ROWS: states_as_of(records, extracts, days), LEDGER: ledgers}
+    states = states_as_of(records, extracts, days)
+    parts = {ROWS: Write(states, by_key=True), LEDGER: Write(ledgers)}
     return store.stage_series(parts, AS_OF, {day: f"{_LABEL_PREFIX}{day}" for day in days})
 
 

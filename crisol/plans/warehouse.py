@@ -1,37 +1,52 @@
 """Merging extracts into the warehouse, which keeps a raw copy of each source."""
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crisol.fields import CODE, LINE_ORDER
+from crisol.operators.code_set import CodeSet
 from crisol.operators.conform import SchemaMismatch, require_fields
-from crisol.operators.merge import delete_insert, matched_codes, merge_latest_line
+from crisol.operators.extracts import days_of, union_all
+from crisol.operators.ledger import checksum_of
+from crisol.operators.merge import (
+    delete_insert,
+    matched_codes,
+    merge_latest_line,
+    merge_newest_delivery,
+)
 from crisol.operators.skew import shuffle_join
 from crisol.operators.widths import declare_widths
 from crisol.sources.handoff import write_handoff
 from crisol.sources.parquet import POSITION, use_all_cores, with_position
 from crisol.sources.product_table import Change, ProductTable
-from crisol.sources.versioned import ROWS
+from crisol.sources.versioned import ROWS, Version, Write
 from crisol.sources.workspace import Workspace
-from crisol.specs import SourceSpec
+from crisol.specs import File, Reread, SourceSpec, source_named
 
 log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
 
+# The part of a table that lists the dates of the files that it has taken.
+FILES = "files"
+
 
 def raw_fields(lines: DataFrame, spec: SourceSpec, *keep: str) -> DataFrame:
-    """The source's fields as they came, after the given columns."""
+    """The source's built-in fields as they came, after the given columns.
+
+    Configured lists shape the golden records only, so the warehouse's tables keep their columns.
+    """
     require_fields(lines, spec)
-    return lines.selectExpr(*keep, *spec.fields)
+    return lines.selectExpr(*keep, *source_named(spec.name).fields)
 
 
 def revise_table(
     table: ProductTable, batch: DataFrame, spec: SourceSpec, merge: Change
-) -> dict[str, DataFrame]:
+) -> dict[str, Write]:
     """The parts to stage so that the table reads as ``merge`` of its rows, with declared widths."""
     require_same_columns(table, batch)
     return table.revise(batch, lambda target: declare_widths(merge(target), spec), batch.schema)
@@ -48,10 +63,10 @@ def require_same_columns(table: ProductTable, batch: DataFrame) -> None:
 
 
 def fill_staging(
-    table: ProductTable, lines: DataFrame, spec: SourceSpec, work: Workspace
-) -> dict[str, DataFrame]:
+    table: ProductTable, lines: DataFrame, spec: SourceSpec, work: Workspace, *keep: str
+) -> dict[str, Write]:
     """Write the batch and its matches to work tables, and describe the merged table from them."""
-    delivered = raw_fields(lines, spec)
+    delivered = raw_fields(lines, spec, *keep)
     require_same_columns(table, delivered)
     batch = work.write_table("batch", use_all_cores(delivered))
 
@@ -83,6 +98,86 @@ def merge_batch(
     return True
 
 
+def taken_days(table: ProductTable, version: Version | None = None) -> set[date]:
+    """The dates of the files that the table has taken, up to a version."""
+    if FILES not in (version or table.current).parts:
+        return set()
+    return {row.file_date for row in table.read(FILES, version).collect()}
+
+
+def merge_file(table: ProductTable, lines: DataFrame, file: File, reread: Reread) -> bool:
+    """Merge one day's file through staging, and tell whether that changed the table.
+
+    A file is known by its content: a retry finds it merged, and a corrected one is new. One that
+    is older than the table's newest is caught up in place of any earlier delivery of it, so that
+    it displaces nothing newer.
+    """
+    (day, spec), taken = file, taken_days(table)
+    if day < max(taken, default=day):
+        retract_file(table, file, reread)
+        return catch_up(table, lines, spec)
+    if day in taken and _holds(table, lines, spec, day):
+        log.info("the file of %s has been merged into %s before", day, table.root)
+        return False
+    with Workspace(table.spark) as work:
+        merged = fill_staging(table, lines, spec, work, *LINE_ORDER)
+        table.commit({**merged, FILES: _register(table, taken | {day})})
+    return True
+
+
+def catch_up(table: ProductTable, lines: DataFrame, spec: SourceSpec) -> bool:
+    """Merge all files that the table lacks as one version, and tell whether there were any.
+
+    A code ends with the lines of its newest file, each once, whenever that file came. Unlike in a
+    merge through staging, matched rows do not multiply lines, which would compound file by file.
+    """
+    taken = taken_days(table)
+    pending = set(days_of(lines)) - taken
+    if pending:
+        batch = raw_fields(lines, spec, *LINE_ORDER).where(F.col("file_date").isin(pending))
+        merge = partial(merge_newest_delivery, lines=batch, spread_by=[POSITION])
+        merged = revise_table(table, batch, spec, merge)
+        table.commit({**merged, FILES: _register(table, taken | pending)})
+    return bool(pending)
+
+
+def retract_file(table: ProductTable, file: File, reread: Reread) -> None:
+    """Rebuild the codes that have rows of one file from the last version without it."""
+    (day, spec), taken = file, taken_days(table)
+    if day not in taken:
+        return
+    others = taken - {day}
+    baseline = next(it for it in table.history() if taken_days(table, it) <= others)
+    withdrawn = table.read().where(F.col("file_date") == day)
+    since = reread([(it, spec) for it in others - taken_days(table, baseline)])
+    lines = raw_fields(since.get(spec, withdrawn.limit(0)), spec, *LINE_ORDER)
+    affected, before = CodeSet(withdrawn), table.read(version=baseline, if_absent=lines.schema)
+    rebuilt = merge_newest_delivery(
+        affected.rows_within(before.withColumn(POSITION, F.xxhash64("*")), POSITION),
+        affected.rows_within(lines, "line_id"),
+        spread_by=[POSITION],
+    )
+
+    def repair(rows: DataFrame) -> DataFrame:
+        return union_all([affected.rows_outside(rows, POSITION), rebuilt])
+
+    table.commit({**revise_table(table, withdrawn, spec, repair), FILES: _register(table, others)})
+
+
+def _holds(table: ProductTable, lines: DataFrame, spec: SourceSpec, day: date) -> bool:
+    """Whether the table has the same lines under that date, however often it has each."""
+
+    def checksum(rows: DataFrame) -> str:
+        return checksum_of(rows.select(*spec.fields).distinct(), spec)
+
+    return checksum(table.rows_near(lines).where(F.col("file_date") == day)) == checksum(lines)
+
+
+def _register(table: ProductTable, days: set[date]) -> DataFrame:
+    listed = F.lit(sorted(days)).cast("array<date>")
+    return table.spark.range(1, numPartitions=1).select(F.explode(listed).alias("file_date"))
+
+
 def merge_latest(table: ProductTable, lines: DataFrame, spec: SourceSpec) -> None:
     """Keep one current row per delivered code. This merge can be replayed at will.
 

@@ -1,6 +1,6 @@
 """Fragments shared by the DuckDB statements of the queries."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from crisol.fields import RETIRED_FIELDS, STEP_TEXTS, STEP_TITLES, VIDEO_IDS, VIDEO_LINKS
 from crisol.functions.derived import VIDEO_LINK_PATTERN
@@ -66,9 +66,10 @@ DERIVED = {
 }
 
 
-def conformed(spec: SourceSpec, lines: str) -> str:
+def conformed(spec: SourceSpec, lines: str, also_selected: Iterable[str] = ()) -> str:
     """The lines of one source with every stored field."""
     values = {name: name if name in spec.fields else "''" for name in STORED_FIELDS} | DERIVED[spec]
+    values |= {name: name if name in spec.fields else "''" for name in also_selected}
     return f"""
         SELECT line_id, file_date, {", ".join(f"{sql} AS {name}" for name, sql in values.items())}
         FROM (SELECT line_id, file_date, {filled(spec.fields)} FROM {lines})"""
@@ -102,7 +103,12 @@ def source_rank(order: Iterable[SourceSpec] = SOURCES) -> str:
     return f"list_position({[spec.name for spec in order]}, source)"
 
 
-def replay(lines: str, stored: str = RECORDS, order: str = f"file_date, {source_rank()}") -> str:
+def replay(
+    lines: str,
+    stored: str = RECORDS,
+    order: str = f"file_date, {source_rank()}",
+    owners: Mapping[str, str] = OWNERS,
+) -> str:
     """A ``WITH`` clause that applies conformed lines to stored records, one file after another.
 
     It defines ``files`` numbered by ``step``, the records after each step as ``states``, and the
@@ -110,13 +116,14 @@ def replay(lines: str, stored: str = RECORDS, order: str = f"file_date, {source_
     """
     updated = {
         name: f"CASE WHEN w.source = '{owner}' THEN w.{name} ELSE s.{name} END"
-        for name, owner in OWNERS.items()
+        for name, owner in owners.items()
     }
     updated["desnombreproducto"] = f"""CASE
         WHEN w.source = 'sap' AND {blank("s.desnombreproducto")} THEN w.desnombreproducto
         WHEN w.source = 'webRedes' AND NOT {blank("w.desnombreproducto")} THEN w.desnombreproducto
         ELSE s.desnombreproducto END"""
-    fields = ", ".join(STORED_FIELDS)
+    names = list(dict.fromkeys([*STORED_FIELDS, *owners]))
+    fields = ", ".join(names)
     return f"""
     WITH RECURSIVE
     stored AS MATERIALIZED ({stored}),
@@ -138,7 +145,7 @@ def replay(lines: str, stored: str = RECORDS, order: str = f"file_date, {source_
         SELECT * FROM births
         UNION ALL
         SELECT s.step + 1, s._id, s.stored_id,
-            {", ".join(updated.get(name, f"s.{name}") for name in STORED_FIELDS)}
+            {", ".join(updated.get(name, f"s.{name}") for name in names)}
         FROM states s LEFT JOIN winners w ON w.step = s.step + 1 AND w.codsap = s.codsap
         WHERE s.step < (SELECT count(*) FROM files)),
     outcome AS (SELECT * FROM states WHERE step = (SELECT count(*) FROM files))"""

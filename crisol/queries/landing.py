@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crisol.fields import RECORD_ID
+from crisol.functions import sql
 from crisol.operators.cleanup import added_values
 from crisol.operators.csv_checks import check_headers, count_lines, malformed_lines
-from crisol.operators.extracts import stack
+from crisol.plans.both_sinks import Sinks
 from crisol.plans.landing import adopt_new_fields, load_folder
-from crisol.queries.layout import RAW_HEADLINE, folded, loaded_records
+from crisol.queries.layout import RAW_HEADLINE, loaded_records, other_fields
 from crisol.sources.archive import restore_drop_folder
-from crisol.sources.drop_folder import DropFolder, parse_extracts
+from crisol.sources.drop_folder import DropFolder, DroppedFile, bind_cells, number_lines
 from crisol.sources.parquet import write_parquet
 from crisol.sources.tables import Tables
 from crisol.sources.workspace import Workspace
-from crisol.specs import SOURCES
+from crisol.specs import SOURCES, source_named
 
 
 def csv_header_check(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,11 +36,20 @@ def csv_read_extracts(spark: SparkSession, sf_dir: str) -> DataFrame:
     restored = restore_drop_folder(*Tables(spark, sf_dir).landing(), Workspace(spark))
     folder = DropFolder(spark, restored.path)
     files = folder.inspect()
-    lines = stack(parse_extracts(folder.read_text(files), files), "*")
-    leading = ["line_id", "source", "file_date"]
-    fields = [name for spec in SOURCES for name in spec.fields]
-    rows = restored.with_archive_ids(folded(lines, ["file_name", *leading], RAW_HEADLINE, fields))
-    return rows.select(*leading, *RAW_HEADLINE, "other_fields")
+    others = other_fields((name for spec in SOURCES for name in spec.fields), RAW_HEADLINE)
+
+    def own_fields(file: DroppedFile) -> list[str | None]:
+        own = source_named(file.source).fields
+        return [name if name in own else None for name in (*RAW_HEADLINE, *others)]
+
+    lines = restored.with_archive_ids(number_lines(folder.read_text(files)))
+    return bind_cells(lines, files, own_fields).selectExpr(
+        "line_id",
+        "source",
+        "file_date",
+        *sql.unpacked("values", RAW_HEADLINE),
+        f"slice(values, {len(RAW_HEADLINE) + 1}, {len(others)}) AS other_fields",
+    )
 
 
 def master_load_from_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,7 +57,7 @@ def master_load_from_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     restored = restore_drop_folder(*tables.landing(), Workspace(spark))
     store = tables.golden_branch()
-    load_folder(store, DropFolder(spark, restored.path))
+    load_folder(Sinks(store), DropFolder(spark, restored.path))
     return loaded_records(store.read())
 
 

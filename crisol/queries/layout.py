@@ -42,8 +42,13 @@ def folded_records(records: DataFrame, *leading: str) -> DataFrame:
     return folded(records, leading, RECORD_HEADLINE, record_fields(records.columns))
 
 
+def with_origin(records: DataFrame) -> DataFrame:
+    """The records in the form that a load leaves, also if there was nothing to load."""
+    if ORIGIN in records.columns:
+        return records
+    return complete(records).selectExpr("*", f"string(NULL) AS {ORIGIN}")
+
+
 def loaded_records(records: DataFrame) -> DataFrame:
     """Golden records after a load; ``stored_id`` is null for those that a file brought."""
-    if ORIGIN not in records.columns:
-        return folded_records(complete(records), RECORD_ID, f"{RECORD_ID} AS stored_id")
-    return folded_records(records, RECORD_ID, STORED_ID)
+    return folded_records(with_origin(records), RECORD_ID, STORED_ID)

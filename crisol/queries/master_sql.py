@@ -1,17 +1,23 @@
 """The loads of the golden records in DuckDB SQL, replayed one file after another."""
 
+from crisol.fields import STEP_TEXTS, STEP_TITLES, WEB_NAME
 from crisol.queries.common_sql import (
+    ALL_LINES,
     CONFORMED_LINES,
     FIRST_DATE,
+    OWNERS,
     RECORDS,
     STORED_FIELDS,
+    conformed,
     each,
+    extract,
     folded,
+    per_source,
     replay,
     source_rank,
 )
 from crisol.queries.layout import RAW_HEADLINE, RECORD_HEADLINE
-from crisol.specs import GOLDEN_FIELDS, SOURCES
+from crisol.specs import GOLDEN_FIELDS, SAP, SOURCES
 
 _RECORD = folded(RECORD_HEADLINE, STORED_FIELDS)
 
@@ -80,3 +86,45 @@ PATCHED_RECORDS = f"""
         SELECT _id AS stored_id, codsap, {each("coalesce(p.{0}, r.{0}, '') AS {0}", _PATCHED)}
         FROM ({RECORDS}) r FULL JOIN patches p USING (codsap))
     SELECT stored_id, {folded(RAW_HEADLINE, _PATCHED)} FROM patched"""
+
+RECORDS_AFTER_SMALL_FILES = records_after(
+    f"SELECT 'sap' AS source, * FROM ({conformed(SAP, 'sap_small_files')})"
+)
+
+_MATERIAL = "desmaterialmedidacatalogo"
+_WIDER_LINES = per_source(lambda spec: conformed(spec, extract(spec), [_MATERIAL, *STEP_TEXTS]))
+_WIDER_OWNERS = {
+    **{name: owner for name, owner in OWNERS.items() if name not in ("codean13", *STEP_TITLES)},
+    _MATERIAL: "comunicaciones",
+    WEB_NAME: "webRedes",
+}
+
+RECORDS_UNDER_WIDENED_LISTS = f"""
+    {replay(_WIDER_LINES, f"SELECT *, '' AS {_MATERIAL} FROM ({RECORDS})", owners=_WIDER_OWNERS)}
+    SELECT _id, stored_id, {folded([*RECORD_HEADLINE, _MATERIAL], STORED_FIELDS)} FROM outcome"""
+
+SYNCED_DOCUMENTS = f"""
+    {replay(CONFORMED_LINES)},
+    judged AS (
+        SELECT m.*, CASE WHEN m.stored_id IS NULL THEN 'insert'
+            WHEN [{each("m.{0}", STORED_FIELDS)}] = [{each("s.{0}", STORED_FIELDS)}] THEN 'keep'
+            ELSE 'replace' END AS action
+        FROM outcome m LEFT JOIN stored s ON s._id = m._id
+        WHERE m.peticionborrado NOT IN ('X', 'x'))
+    SELECT _id, stored_id, action, {_RECORD} FROM judged WHERE action <> 'keep'
+    UNION ALL
+    SELECT _id, _id, 'keep', {_RECORD} FROM golden_records
+    WHERE _id IN (SELECT _id FROM judged WHERE action = 'keep')"""
+
+
+def _arrived(table: str) -> str:
+    return f"(SELECT * FROM {table} WHERE arrived_at::DATE <= $run_date)"
+
+
+# For one run, whose date is the parameter.
+LATE_CODES_AFTER_RUN = f"""
+    {replay(per_source(lambda spec: conformed(spec, _arrived(extract(spec)))))}
+    SELECT $run_date AS run_date, stored_id, {_RECORD} FROM outcome
+    WHERE codsap IN (
+        SELECT codsap FROM ({ALL_LINES}) WHERE arrived_at::DATE = $run_date AND file_date < $run_date
+    )"""

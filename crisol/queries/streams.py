@@ -63,7 +63,8 @@ def stream_arrival_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, workspace = Tables(spark, sf_dir), Workspace(spark)
     table = VersionedTable(spark, workspace.path("hourly_arrivals"))
     streams, replay = replay_extracts(_envelopes(tables.extracts()), workspace)
-    replay.run(monitors.count_arrivals(streams, tables.golden(), table, replay.checkpoint))
+    known = monitors.store_known_codes(tables.golden(), workspace.path("known_codes"))
+    replay.run(monitors.count_arrivals(streams, known, table, replay.checkpoint))
     return monitors.hourly_arrivals(table)
 
 
@@ -72,7 +73,8 @@ def stream_launch_readiness(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, workspace = Tables(spark, sf_dir), Workspace(spark)
     table = VersionedTable(spark, workspace.path("launches"))
     streams, replay = replay_extracts(_envelopes(tables.extracts()), workspace)
-    replay.run(monitors.track_launches(streams, tables.golden(), table, replay.checkpoint))
+    known = monitors.store_known_codes(tables.golden(), workspace.path("known_codes"))
+    replay.run(monitors.track_launches(streams, known, table, replay.checkpoint))
     return monitors.launch_readiness(table, streams)
 
 

@@ -1,16 +1,19 @@
 """The warehouse's raw copies of the sources."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from crisol.operators.extracts import first_day
+from crisol.fields import CODE, record_fields
+from crisol.operators.extracts import first_day, union_all
 from crisol.operators.merge import merge_counts, reconcile
 from crisol.operators.widths import overlong_values
 from crisol.plans import warehouse
-from crisol.plans.daily import load_both_sinks
-from crisol.queries.layout import ERP_HEADLINE, folded
+from crisol.plans.both_sinks import Sinks
+from crisol.queries.layout import ERP_HEADLINE, STORED_ID, folded, with_origin
 from crisol.session import concurrently
 from crisol.sources.handoff import read_handoff
-from crisol.sources.tables import Tables
+from crisol.sources.tables import GOLDEN_RECORDS, Tables, warehouse_name
 from crisol.sources.workspace import Workspace
 from crisol.specs import COMUNICACIONES, SAP, SOURCES, WEBREDES, SourceSpec
 
@@ -84,9 +87,31 @@ def warehouse_handoff_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dual_sink_daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts per source after the first day is loaded into the warehouse and the collection."""
     tables = Tables(spark, sf_dir)
-    day, files = first_day(tables.extracts())
-    targets = concurrently(spark, tables.warehouse_branch, SOURCES)
-    return load_both_sinks(tables.golden_branch(), targets, files, dict.fromkeys(files, str(day)))
+    _, files = first_day(tables.extracts())
+    return _both_sinks(tables).load_day(files)
+
+
+def dual_sink_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of the collection and the three warehouse tables after both have taken all files."""
+    tables = Tables(spark, sf_dir)
+    sinks = _both_sinks(tables)
+    sinks.catch_up(tables.extracts())
+
+    def rows_of(name: str, rows: DataFrame, stored_id: str, fields: Iterable[str]) -> DataFrame:
+        return folded(rows, [f"'{name}' AS table_name", stored_id], [CODE], fields)
+
+    records = with_origin(sinks.collection.read())
+    copies = (
+        rows_of(warehouse_name(spec), table.read(), "NULL AS stored_id", spec.fields)
+        for spec, table in sinks.warehouse.items()
+    )
+    golden = rows_of(GOLDEN_RECORDS, records, STORED_ID, record_fields(records.columns))
+    return union_all([golden, *copies])
+
+
+def _both_sinks(tables: Tables) -> Sinks:
+    targets = concurrently(tables.spark, tables.warehouse_branch, SOURCES)
+    return Sinks(tables.golden_branch(), targets)
 
 
 def length_violations(spark: SparkSession, sf_dir: str) -> DataFrame:

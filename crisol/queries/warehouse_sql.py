@@ -2,13 +2,16 @@
 
 from crisol.queries.common_sql import (
     ALL_LINES,
+    CONFORMED_LINES,
     FIRST_DATE,
     OWNERS,
     RECORDS_PER_CODE,
+    STORED_FIELDS,
     each,
     extract,
     folded,
     per_source,
+    replay,
     source_rank,
     unfolded,
 )
@@ -112,3 +115,19 @@ def _reconciled(spec: SourceSpec) -> str:
 
 
 RECONCILIATION = per_source(_reconciled)
+
+
+def _caught_up(spec: SourceSpec) -> str:
+    row = f"'{_table(spec)}', NULL, {folded(['codsap'], spec.fields)}"
+    return f"""
+        SELECT {row} FROM {_table(spec)} ANTI JOIN {extract(spec)} USING (codsap)
+        UNION ALL
+        SELECT {row} FROM {extract(spec)} l ANTI JOIN {extract(spec)} later
+            ON later.codsap = l.codsap AND later.file_date > l.file_date"""
+
+
+BOTH_SINKS_AFTER_ALL_FILES = f"""
+    {replay(CONFORMED_LINES)}
+    SELECT 'golden_records' AS table_name, stored_id, {folded(["codsap"], STORED_FIELDS)}
+    FROM outcome
+    UNION ALL {" UNION ALL ".join(map(_caught_up, SOURCES))}"""

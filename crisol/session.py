@@ -45,8 +45,8 @@ HOT_KEY_ROWS = Setting("spark.crisol.hotKeyRows", 10_000)
 # A table that grows with the data is broadcast only if it was measured to be no larger than this.
 BROADCAST_BYTES = Setting("spark.crisol.broadcastBytes", 64 * 2**20)
 
-# A stored table up to this size is rewritten whole by every change, which keeps it fastest to read.
-REWRITE_BYTES = Setting("spark.crisol.rewriteBytes", 2**30)
+# A new table of products gets this many buckets, and keeps them.
+BUCKETS = Setting("spark.crisol.buckets", 16)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:

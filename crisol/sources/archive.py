@@ -1,6 +1,7 @@
 """Restoring archived deliveries to the files they came as, so that a load can be run on them."""
 
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crisol.fields import LINE_ORDER
 from crisol.operators.ordering import number_sorted
-from crisol.operators.skew import bytes_of, lookup
+from crisol.operators.skew import bytes_of, lookup, shuffle_join
 from crisol.sources.filesystem import FileSystem
 from crisol.sources.handoff import LINES_PER_FILE, LOSSLESS_CSV
 from crisol.sources.workspace import Workspace
@@ -48,9 +49,13 @@ class RestoredFolder:
     file_names: list[str]
     places: DataFrame
 
-    def with_archive_ids(self, rows: DataFrame, spread_by: str = "line_id") -> DataFrame:
-        """Turn the ``line_id`` of rows, a line number in ``file_name``, into the archive's id."""
-        found = lookup(rows, self.places, ["file_name", "line_id"], "left", spread_by=[spread_by])
+    def with_archive_ids(self, rows: DataFrame, spread_by: str | None = None) -> DataFrame:
+        """Turn the ``line_id`` of rows, a line number in ``file_name``, into the archive's id.
+
+        If many rows may be from one line, ``spread_by`` must tell them apart.
+        """
+        join = partial(lookup, spread_by=[spread_by]) if spread_by else shuffle_join
+        found = join(rows, self.places, ["file_name", "line_id"], "left")
         return found.drop("line_id").withColumnRenamed("archive_id", "line_id")
 
 

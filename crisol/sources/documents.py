@@ -5,6 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crisol.fields import RECORD_ID
+from crisol.sources.bucketed import BucketedTable
+
+
+class DocumentStore(BucketedTable):
+    """A folder of JSON documents, bucketed by ``_id``. A document lacks its null fields."""
+
+    key = RECORD_ID
+    file_format = "json"
 
 
 def write_documents(rows: DataFrame, folder: str) -> DataFrame:

@@ -10,17 +10,19 @@ from datetime import date
 from pathlib import PurePosixPath
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisol.functions import sql
 from crisol.functions.csv_text import cell_values, is_empty_line
 from crisol.operators.csv_checks import ACCEPTED, check_headers
 from crisol.operators.ordering import number_blocks
+from crisol.operators.skew import bytes_of, lookup
+from crisol.session import concurrently
 from crisol.sources.daily_files import file_split
-from crisol.sources.filesystem import Entry, FileSystem
+from crisol.sources.filesystem import FileSystem
 from crisol.sources.workspace import checkpoint
-from crisol.specs import SOURCES, Extracts, source_named
+from crisol.specs import SOURCES, Extracts, File, SourceSpec, source_named
 
 # Spark's file stream would otherwise skip a file that is a week older than the newest.
 _ANY_AGE = "36500d"
@@ -45,28 +47,53 @@ class DroppedFile:
     columns: list[str]
     crlf: bool
 
+    @property
+    def delivery(self) -> File:
+        """The day and source of a properly named file."""
+        return self.file_date, source_named(self.source)
+
 
 class DropFolder:
-    """Read access to the files in a folder."""
+    """Read access to the files in a folder.
+
+    Attributes:
+        sources: The sources whose fields the headers must name.
+        from_spreadsheets: Whether to overlook a byte order mark before the header and a carriage
+            return after each line. Otherwise they are part of the first and last name.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        sources: Sequence[SourceSpec] = SOURCES,
+        from_spreadsheets: bool = False,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.sources = sources
+        self.from_spreadsheets = from_spreadsheets
         self._files = FileSystem(spark)
 
-    def inspect(self, skip: Collection[str] = ()) -> list[DroppedFile]:
-        """Judge every file that is not to be skipped, by its name and first line alone."""
+    def inspect(self, names: Collection[str] | None = None) -> list[DroppedFile]:
+        """Judge the named files, by default all, by their name and first line alone."""
+        if names is None:
+            names = [entry.name for entry in self._files.entries(self.path)]
         listing = []
-        for entry in self._files.entries(self.path):
-            if entry.name not in skip:
-                line = self._first_line(entry)
-                header = line and line.removesuffix("\r")
-                listing.append({"file_name": entry.name, "header": header, "crlf": header != line})
-        verdicts = check_headers(
-            self.spark.createDataFrame(pa.Table.from_pylist(listing, _LISTING))
-        )
+        for name, line in concurrently(self.spark, self._first_line, names).items():
+            crlf = bool(self.from_spreadsheets and line and line.endswith("\r"))
+            if self.from_spreadsheets and line:
+                line = line.removeprefix("\N{BYTE ORDER MARK}").removesuffix("\r")
+            listing.append({"file_name": name, "header": line, "crlf": crlf})
+        headers = self.spark.createDataFrame(pa.Table.from_pylist(listing, _LISTING))
+        verdicts = check_headers(headers, self.sources)
         return [DroppedFile(*row) for row in verdicts.select(*DroppedFile.__match_args__).collect()]
 
+    def name_of(self, path: Column | str) -> Column:
+        """The name in this folder under which a URI lies, as it is encoded there."""
+        depth = len(PurePosixPath(self._files.absolute(self.path)).parts)
+        return F.split(F.regexp_replace(path, "^[^/]*(//[^/]*)?", ""), "/")[depth]
+
     def read_text(self, files: Sequence[DroppedFile]) -> DataFrame:
         """The raw lines of the accepted ones among the files."""
         paths = [f"{self.path}/{file.file_name}" for file in files if file.status == ACCEPTED]
@@ -78,18 +105,17 @@ class DropFolder:
         return self._located(reader.text(self.path, lineSep="\n"))
 
     def _located(self, text: DataFrame) -> DataFrame:
-        depth = len(PurePosixPath(self._files.absolute(self.path)).parts)
-        without_host = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
         return text.select(
-            F.split(without_host, "/")[depth].alias("file_name"),
+            self.name_of("_metadata.file_path").alias("file_name"),
             file_split().alias("split"),
             F.col("value").alias("line_text"),
         )
 
-    def _first_line(self, entry: Entry) -> str | None:
-        if not entry.is_folder:
-            return self._files.first_line(entry.path)
-        parts = self._files.entries(entry.path)
+    def _first_line(self, name: str) -> str | None:
+        path = f"{self.path}/{name}"
+        if not self._files.is_folder(path):
+            return self._files.first_line(path)
+        parts = self._files.entries(path)
         visible = (part for part in parts if not part.is_folder and part.name[0] not in "_.")
         return next(filter(None, (self._files.first_line(part.path) for part in visible)), None)
 
@@ -101,28 +127,35 @@ def verdict_table(spark: SparkSession, files: Sequence[DroppedFile]) -> DataFram
     ).coalesce(1)
 
 
+def number_lines(text: DataFrame) -> DataFrame:
+    """The raw lines below the headers. ``line_id`` is the number in the file, headers included."""
+    lines = number_blocks(text, ["file_name"], F.col("split"), "line_id", mark_first_as="opens")
+    return lines.where("NOT (opens AND split.start = 0)").drop("opens", "split")
+
+
 def bind_cells(
-    text: DataFrame, files: Sequence[DroppedFile], wanted: Callable[[DroppedFile], Sequence[str]]
+    lines: DataFrame, files: Sequence[DroppedFile], wanted: Callable[[DroppedFile], Sequence[str]]
 ) -> DataFrame:
-    """Parse the raw lines of the accepted files into the ``values`` of the wanted ``names``.
+    """Parse the numbered lines of the accepted files into the ``values`` of the wanted ``names``.
 
-    Short, long and torn lines are kept, empty ones are not. ``line_id`` is the line's number in
-    its file, header lines included.
+    Short, long and torn lines are kept, empty ones are not. ``None`` for a name gives null.
     """
+
+    def places(file: DroppedFile) -> list[int | None]:
+        return [name and file.columns.index(name) for name in wanted(file)]
+
     bindings = [
-        {**vars(file), "names": wanted(file), "places": list(map(file.columns.index, wanted(file)))}
+        {**vars(file), "names": wanted(file), "places": places(file)}
         for file in files
         if file.status == ACCEPTED
     ]
-    # Only one name per source and day is accepted, which keeps these few enough to broadcast.
-    per_file = text.sparkSession.createDataFrame(pa.Table.from_pylist(bindings, _BINDINGS))
+    per_file = lines.sparkSession.createDataFrame(pa.Table.from_pylist(bindings, _BINDINGS))
     line = F.when(F.col("crlf"), F.regexp_replace("line_text", r"\r\z", "")).otherwise(
         F.col("line_text")
     )
+    n_bytes = bytes_of(per_file.coalesce(1))
     return (
-        number_blocks(text, ["file_name"], F.col("split"), "line_id", mark_first_as="opens_split")
-        .where("NOT (opens_split AND split.start = 0)")
-        .join(F.broadcast(per_file), "file_name")
+        lookup(lines, per_file, ["file_name"], "inner", spread_by=["line_id"], table_bytes=n_bytes)
         .where(~is_empty_line(line))
         # As a plain column the cells would be inlined below, and parsed again for every place.
         .withColumn("cells", F.explode(F.array(cell_values(line))))
@@ -137,9 +170,12 @@ def bind_cells(
     )
 
 
-def parse_extracts(text: DataFrame, files: Sequence[DroppedFile]) -> Extracts:
+def parse_extracts(
+    text: DataFrame, files: Sequence[DroppedFile], specs: Sequence[SourceSpec] = SOURCES
+) -> Extracts:
     """The accepted files' lines by source, with one column per field and their ``file_name``."""
-    bound = bind_cells(text, files, lambda file: source_named(file.source).fields)
+    fields = {spec.name: spec.fields for spec in specs}
+    bound = bind_cells(number_lines(text), files, lambda file: fields[file.source])
     parsed = checkpoint(bound.drop("names"))
     return {
         spec: parsed.where(F.col("source") == spec.name).selectExpr(
@@ -148,5 +184,5 @@ def parse_extracts(text: DataFrame, files: Sequence[DroppedFile]) -> Extracts:
             "line_id",
             *sql.unpacked("values", spec.fields),
         )
-        for spec in SOURCES
+        for spec in specs
     }

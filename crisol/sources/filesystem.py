@@ -32,6 +32,10 @@ class FileSystem:
         system, location = self.locate(path)
         return system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        system, location = self.locate(path)
+        return system.getFileStatus(location).isDirectory()
+
     def absolute(self, path: str) -> str:
         """The path from the root of its file system, without scheme and host."""
         system, location = self.locate(path)
@@ -74,7 +78,7 @@ class FileSystem:
         with closing(hadoop.util.LineReader(system.open(location), b"\n")) as reader:
             if reader.readLine(line) == 0:
                 return None
-        return line.toString().removeprefix("\N{BYTE ORDER MARK}")
+        return line.toString()
 
     def write_text(self, path: str, content: str) -> None:
         """Create a small UTF-8 file, refusing to replace one."""

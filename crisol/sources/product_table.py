@@ -1,9 +1,4 @@
-"""A versioned table of product rows in which a small delivery does not rewrite a large table.
-
-Such a delivery writes only the rows of its own codes, beside the bulk of the table. Readers take
-those codes from the revised rows and all others from the bulk. Once the revised rows have grown
-to a good share of the table, the next change writes the table whole again.
-"""
+"""Stored product rows, bucketed by their code."""
 
 from collections.abc import Callable
 
@@ -11,83 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crisol.operators.code_set import CodeSet
-from crisol.session import BROADCAST_BYTES, REWRITE_BYTES
+from crisol.fields import CODE, LINE_ORDER, record_fields
+from crisol.sources.bucketed import BucketedTable
 from crisol.sources.parquet import POSITION, with_position
-from crisol.sources.versioned import ROWS, Version, VersionedTable
-
-REVISED_ROWS = f"{ROWS}.revised"
-REVISED_CODES = f"{ROWS}.revised_codes"
-
-MAX_REVISED_SHARE = 0.25
+from crisol.sources.versioned import ROWS, Write
 
 Change = Callable[[DataFrame], DataFrame]
 
 
-class ProductTable(VersionedTable):
+class ProductTable(BucketedTable):
     """The golden collection, or the warehouse's copy of one source."""
 
-    def read(
-        self,
-        part: str = ROWS,
-        version: Version | None = None,
-        if_absent: StructType | str | None = None,
-    ) -> DataFrame:
-        version = version or self.current
-        if part == ROWS and REVISED_ROWS in version.parts:
-            return self._merged_rows(version).drop(POSITION)
-        return super().read(part, version, if_absent)
+    key = CODE
 
     def revise(
-        self, delivered: DataFrame, change: Change, if_absent: StructType | str
-    ) -> dict[str, DataFrame]:
+        self,
+        delivered: DataFrame,
+        change: Change,
+        if_absent: StructType | str,
+        *,
+        by_key: bool = False,
+    ) -> dict[str, Write]:
         """The parts to stage so that the table reads as ``change`` of its rows.
 
-        ``change`` may be given the rows of the ``delivered`` codes alone, so it must have no
-        effect on the others. Each row comes with a ``_position`` that tells it from equal rows.
+        ``change`` is given only the files that hold a ``delivered`` code, so it must have no
+        effect on other codes. If it adds a field or declares a width, all files are rewritten, so
+        that they stay alike. Each row comes with a ``_position`` that tells it from equal rows.
+        ``by_key`` says that the change ends in a shuffle by code and salt.
         """
         if ROWS not in self.current.parts:
             rows = self.read(if_absent=if_absent).withColumn(POSITION, F.lit(0).cast("long"))
-            return {ROWS: change(rows).drop(POSITION)}
-        touched = self._small_delivery(delivered)
-        if touched is not None:
-            changed = change(self._merged_rows(self.current, touched)).drop(POSITION)
-            if set(changed.columns) == set(self.current.parts[ROWS].columns):
-                return self._with_changed(touched, changed)
-        return {ROWS: change(self._merged_rows(self.current)).drop(POSITION)}
-
-    def _small_delivery(self, delivered: DataFrame) -> CodeSet | None:
-        """The delivered codes, if the table is large and they are few enough to broadcast."""
-        if self._stored_bytes(ROWS) <= REWRITE_BYTES.of(self.spark):
-            return None
-        codes = CodeSet(delivered)
-        return codes if codes.n_bytes <= BROADCAST_BYTES.of(self.spark) else None
-
-    def _with_changed(self, touched: CodeSet, changed: DataFrame) -> dict[str, DataFrame]:
-        """The parts in which the touched codes have the changed rows."""
-
-        def and_untouched(rows: DataFrame) -> DataFrame:
-            return changed.unionByName(touched.rows_outside(rows, POSITION).drop(POSITION))
-
-        if REVISED_ROWS not in self.current.parts:
-            return {REVISED_ROWS: changed, REVISED_CODES: touched.codes}
-        if self._stored_bytes(REVISED_ROWS) > MAX_REVISED_SHARE * self._stored_bytes(ROWS):
-            return {ROWS: and_untouched(self._merged_rows(self.current))}
-        return {
-            REVISED_ROWS: and_untouched(self._scan(self.current, REVISED_ROWS)),
-            REVISED_CODES: touched.codes.union(self.read(REVISED_CODES)).distinct(),
-        }
-
-    def _merged_rows(self, version: Version, only: CodeSet | None = None) -> DataFrame:
-        bulk = self._scan(version, ROWS, only)
-        if REVISED_ROWS not in version.parts:
-            return bulk
-        unrevised = CodeSet(self.read(REVISED_CODES, version)).rows_outside(bulk, POSITION)
-        return self._scan(version, REVISED_ROWS, only).unionByName(unrevised)
-
-    def _scan(self, version: Version, part: str, only: CodeSet | None = None) -> DataFrame:
-        rows = with_position(super().read(part, version))
-        return rows if only is None else only.rows_within(rows, POSITION)
-
-    def _stored_bytes(self, part: str) -> int:
-        return sum(map(self._files.size, self.current.parts[part].folders))
+            return {ROWS: Write(change(rows).drop(POSITION), by_key=by_key)}
+        touched, others = self.divide(delivered)
+        changed = change(with_position(touched))
+        if others and _fields_of(changed) != _fields_of(touched):
+            changed, others = change(with_position(self.read())), []
+        return {ROWS: Write(changed.drop(POSITION), others, by_key)}
+
+
+def _fields_of(rows: DataFrame) -> dict[str, dict]:
+    """The product fields with their metadata. Other columns read as null where a file lacks them."""
+    names = set(record_fields(rows.columns)) - set(LINE_ORDER)
+    return {column.name: column.metadata for column in rows.schema if column.name in names}

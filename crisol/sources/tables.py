@@ -36,7 +36,7 @@ class Tables:
         return concurrently(self.spark, self.extract, specs or SOURCES)
 
     def warehouse(self, spec: SourceSpec) -> DataFrame:
-        return self.read(_warehouse_name(spec))
+        return self.read(warehouse_name(spec))
 
     def landing(self) -> tuple[DataFrame, DataFrame]:
         """The archived drop folder: its files and their raw lines."""
@@ -48,7 +48,7 @@ class Tables:
 
     def warehouse_branch(self, spec: SourceSpec) -> ProductTable:
         """A new table that starts from a source's warehouse copy and leaves it untouched."""
-        return self._branch(_warehouse_name(spec))
+        return self._branch(warehouse_name(spec))
 
     def _branch(self, name: str) -> ProductTable:
         table = ProductTable(self.spark, Workspace(self.spark).path(name))
@@ -56,5 +56,5 @@ class Tables:
         return table
 
 
-def _warehouse_name(spec: SourceSpec) -> str:
+def warehouse_name(spec: SourceSpec) -> str:
     return f"warehouse_{spec.name.lower()}"

@@ -14,11 +14,11 @@ Nothing is ever overwritten or deleted, so every version stays readable.
 import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from crisol.session import concurrently
@@ -38,16 +38,29 @@ class VersionConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """The folders that hold one part of a version, and their schema as JSON."""
+    """The folders or files of one part of a version, their schema as JSON, and their buckets."""
 
-    folders: list[str]
+    paths: list[str]
     schema: dict
+    n_buckets: int | None = None
 
     @property
     def columns(self) -> list[str]:
         return [column["name"] for column in self.schema["fields"]]
 
 
+@dataclass(frozen=True)
+class Write:
+    """The new rows of a part, and the stored paths that are ``kept`` beside them.
+
+    ``by_key`` tells a bucketed table that the rows have just been shuffled by its key.
+    """
+
+    rows: DataFrame
+    kept: Sequence[str] = ()
+    by_key: bool = False
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. A label, if it has one, is unique in the table."""
@@ -75,6 +88,8 @@ class VersionedTable:
             cannot publish over a change that it has not seen.
     """
 
+    file_format = "parquet"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -99,7 +114,7 @@ class VersionedTable:
         if not self._is_published(number):
             raise FileNotFoundError(f"{self.root} has no version {number}")
         entry = json.loads(self._files.first_line(self._entry(number)))
-        parts = {name: Part(**part) for name, part in entry["parts"].items()}
+        parts = {name: Part(*part.values()) for name, part in entry["parts"].items()}
         return Version(number, entry["label"], parts)
 
     def history(self) -> Iterator[Version]:
@@ -135,7 +150,7 @@ class VersionedTable:
 
     def stage(
         self,
-        parts: Mapping[str, DataFrame],
+        parts: Mapping[str, DataFrame | Write],
         label: str | None = None,
         *,
         append: Collection[str] = (),
@@ -150,19 +165,17 @@ class VersionedTable:
         parent = self.current
 
         def write(name: str) -> Part:
-            rows, schema = parts[name], parts[name].schema.jsonValue()
-            kept = parent.parts[name].folders if name in append and name in parent.parts else []
-            if len(kept) >= MAX_FOLDERS:
-                absorbed = sorted(kept, key=self._files.size)[: len(kept) // 2]
-                kept = [folder for folder in kept if folder not in absorbed]
-                rows = rows.unionByName(self._read(name, Part(absorbed, schema)))
-            folder = self._write(name, rows, (partition_by or {}).get(name, ()))
-            return Part([*kept, folder], schema)
+            new = parts[name] if isinstance(parts[name], Write) else Write(parts[name])
+            if name in append and name in parent.parts:
+                new = self._appended(name, new.rows, parent.parts[name].paths)
+            folder = self._write(name, new, list((partition_by or {}).get(name, ())))
+            part = self._part(name, folder, new.rows.schema.jsonValue())
+            return replace(part, paths=[*new.kept, *part.paths])
 
         return parent.followed_by(concurrently(self.spark, write, parts), label)
 
     def stage_series(
-        self, parts: Mapping[str, DataFrame], column: str, labels: Mapping[date, str]
+        self, parts: Mapping[str, Write], column: str, labels: Mapping[date, str]
     ) -> list[Version]:
         """Stage one version per labelled date in a single write; ``column`` dates each row.
 
@@ -172,9 +185,12 @@ class VersionedTable:
             self._require_unused(label)
         series = [self.current]
         folders = concurrently(self.spark, lambda it: self._write(it, parts[it], [column]), parts)
-        schemas = {name: rows.drop(column).schema.jsonValue() for name, rows in parts.items()}
+        schemas = {name: it.rows.drop(column).schema.jsonValue() for name, it in parts.items()}
         for day, label in labels.items():
-            written = {it: Part([f"{folders[it]}/{column}={day}"], schemas[it]) for it in parts}
+            written = {
+                name: self._part(name, f"{folder}/{column}={day}", schemas[name])
+                for name, folder in folders.items()
+            }
             series.append(series[-1].followed_by(written, label))
         return series[1:]
 
@@ -191,7 +207,9 @@ class VersionedTable:
         self.current = version
         return version
 
-    def commit(self, parts: Mapping[str, DataFrame], label: str | None = None, **how) -> Version:
+    def commit(
+        self, parts: Mapping[str, DataFrame | Write], label: str | None = None, **how
+    ) -> Version:
         """Stage a version and publish it."""
         return self.publish(self.stage(parts, label, **how))
 
@@ -209,13 +227,26 @@ class VersionedTable:
         if label is not None and self.has_label(label):
             raise VersionConflict(f"{self.root} already has a version {label!r}")
 
+    def _appended(self, name: str, rows: DataFrame, folders: list[str]) -> Write:
+        if len(folders) < MAX_FOLDERS:
+            return Write(rows, folders)
+        absorbed = sorted(folders, key=self._files.size)[: len(folders) // 2]
+        earlier = self._read(name, Part(absorbed, rows.schema.jsonValue()))
+        return Write(rows.unionByName(earlier), [it for it in folders if it not in absorbed])
+
+    def _reader(self, part: Part) -> DataFrameReader:
+        return self.spark.read.format(self.file_format).schema(StructType.fromJson(part.schema))
+
     def _read(self, name: str, part: Part) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(part.schema))
-        if len(part.folders) == 1:
-            return reader.parquet(*part.folders)
-        return reader.option("basePath", f"{self.root}/{name}").parquet(*part.folders).drop(_WRITE)
+        if len(part.paths) == 1:
+            return self._reader(part).load(part.paths)
+        return self._reader(part).load(part.paths, basePath=f"{self.root}/{name}").drop(_WRITE)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+    def _write(self, name: str, write: Write, partition_by: list[str]) -> str:
         folder = f"{self.root}/{name}/{_WRITE}={uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        write.rows.write.partitionBy(*partition_by).save(folder, self.file_format)
         return folder
+
+    def _part(self, name: str, folder: str, schema: dict) -> Part:
+        """How the manifest lists a folder that was just written."""
+        return Part([folder], schema)

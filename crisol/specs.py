@@ -1,6 +1,6 @@
 """What each source delivers and what it may do to a golden record."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -29,7 +29,7 @@ class Derivation:
 
 @dataclass(frozen=True, eq=False)
 class SourceSpec:
-    """One source of product data.
+    """One source of product data. It is known by its name, however its lists are configured.
 
     Attributes:
         name: The source's name, with which its file names begin.
@@ -40,6 +40,8 @@ class SourceSpec:
         warehouse_only: Delivered fields that do not reach the golden records.
         cleared: Golden fields that the source owns and always sets to ``''``.
         widths: Declared warehouse widths in bytes.
+        fill: The fields that every record has, if they are not the ``GOLDEN_FIELDS``.
+        shared: Fields that another source supplies as well, so that their order matters.
     """
 
     name: str
@@ -50,6 +52,14 @@ class SourceSpec:
     warehouse_only: tuple[str, ...] = field(default=(), repr=False)
     cleared: tuple[str, ...] = field(default=(), repr=False)
     widths: Mapping[str, int] = field(default_factory=dict, repr=False)
+    fill: tuple[str, ...] = field(default=(), repr=False)
+    shared: frozenset[str] = field(default=frozenset(), repr=False)
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, SourceSpec) and other.name == self.name
+
+    def __hash__(self) -> int:
+        return hash(self.name)
 
     @property
     def copied(self) -> list[str]:
@@ -63,13 +73,14 @@ class SourceSpec:
 
     @property
     def replaced(self) -> list[str]:
-        """The golden fields that every update overwrites."""
-        return [name for name in self.supplied if self.rule(name) is Rule.REPLACE]
+        """The golden fields that every update overwrites and no other source supplies."""
+        return [it for it in self.supplied if self.rule(it) is Rule.REPLACE and it not in self.shared]
 
     @property
     def conditional(self) -> list[str]:
-        """The golden fields that an update overwrites or not, depending on the values."""
-        return [name for name in self.supplied if self.rule(name).is_conditional]
+        """The golden fields whose outcome depends on the values or on the other sources' files."""
+        replaced = set(self.replaced)
+        return [it for it in self.supplied if self.rule(it) is not Rule.KEEP and it not in replaced]
 
     def rule(self, name: str) -> Rule:
         """The survivorship rule of a supplied field."""
@@ -83,6 +94,9 @@ Extracts = Mapping[SourceSpec, DataFrame]
 # A source sends at most one file a day.
 File = tuple[date, SourceSpec]
 
+# Gives the lines of files that were loaded before, as far as they can still be found.
+Reread = Callable[[Collection[File]], Extracts]
+
 SAP = SourceSpec(
     name="sap",
     fields=fields.SAP_FIELDS,
@@ -136,6 +150,12 @@ SOURCES = (SAP, COMUNICACIONES, WEBREDES)
 GOLDEN_FIELDS = (CODE, *dict.fromkeys(name for spec in SOURCES for name in spec.supplied))
 
 
+def load_order(file: File) -> tuple[date, int]:
+    """A key that sorts files as they are applied."""
+    day, spec = file
+    return day, SOURCES.index(spec)
+
+
 def source_named(name: str) -> SourceSpec:
     """The source with exactly this name."""
     for spec in SOURCES:

@@ -1,5 +1,7 @@
 """Taking in raw deliveries as they arrive, each exactly once."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +16,7 @@ from crisol.plans.landing import report_unusable
 from crisol.sources.drop_folder import DropFolder, parse_extracts, verdict_table
 from crisol.sources.versioned import ROWS, VersionedTable
 from crisol.specs import SOURCES, Extracts, SourceSpec
-from crisol.streaming.sinks import versioned_sink
+from crisol.streaming.sinks import files_of_batch, versioned_sink
 
 REGISTER = "register"
 
@@ -25,22 +27,19 @@ def ingest_folder(
     """Append the lines of each accepted file to its source's part of ``raw``, by ``file_date``.
 
     The part ``register`` records every file with its verdict; a bad file does not stop the stream.
+    A batch opens the headers of its own files only, and reads nothing that earlier ones stored.
     """
 
     def commit(text: DataFrame, label: str) -> None:
-        registered = {row.file_name for row in file_register(raw).select("file_name").collect()}
-        in_batch = {row.file_name for row in text.select("file_name").distinct().collect()}
-        # An empty file yields no row in any batch, so verdicts come from the folder's listing.
-        files = [
-            file
-            for file in folder.inspect(skip=registered)
-            if file.file_name in in_batch or file.status != ACCEPTED
-        ]
+        # An empty file yields no line, so the stream is asked which files it has taken.
+        paths = files_of_batch(raw.spark, checkpoint_folder, label)
+        names = paths.select(folder.name_of("path")).distinct().collect()
+        files = folder.inspect([unquote(name) for (name,) in names])
         report_unusable(files)
         sources = {file.source for file in files if file.status == ACCEPTED}
         parts = {
             spec.name: lines
-            for spec, lines in parse_extracts(text, files).items()
+            for spec, lines in parse_extracts(text, files, folder.sources).items()
             if spec.name in sources
         }
         raw.commit(

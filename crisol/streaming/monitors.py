@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from crisol.fields import CODE, RECORD_ID
+from crisol.fields import CODE
 from crisol.functions.values import is_blank
 from crisol.operators.code_set import CodeSet
-from crisol.operators.extracts import code, days_of, is_late, records_per_code, stack, union_all
+from crisol.operators.extracts import code, days_of, is_late, stack, union_all
 from crisol.operators.skew import shuffle_join
+from crisol.sources.product_table import ProductTable
 from crisol.sources.versioned import ROWS, VersionedTable
 from crisol.sources.workspace import checkpoint
 from crisol.specs import SAP, WEBREDES, Extracts, SourceSpec
@@ -27,23 +28,25 @@ DELIVERIES = "deliveries"
 
 
 def count_arrivals(
-    streams: Extracts, records: DataFrame, table: VersionedTable, checkpoint_folder: str
+    streams: Extracts, known: ProductTable, table: VersionedTable, checkpoint_folder: str
 ) -> DataStreamWriter:
     """Keep, per source and hour of arrival, the number of lines and of late or suspect ones.
 
-    A batch is counted per code before it meets the records, so a hot code is joined once an hour.
+    A batch is counted per code before it meets the ``known`` codes, so a hot one is joined once an
+    hour.
     """
 
     def commit(lines: DataFrame, label: str) -> None:
         per_code = lines.groupBy(*_HOUR, CODE).agg(
             F.count("*").alias("n_lines"), F.count_if("late").alias("n_late")
         )
-        counted = shuffle_join(per_code, _known_codes(lines, records), [CODE], "left").select(
+        found = _known_among(lines, known).withColumn("is_known", F.lit(True))
+        counted = shuffle_join(per_code, found, [CODE], "left").select(
             *_HOUR,
             "n_lines",
             "n_late",
             F.when(is_blank(CODE), F.col("n_lines")).otherwise(0).alias("n_blank_codes"),
-            F.expr("IF(n_records IS NULL, n_lines, 0) AS n_unknown"),
+            F.expr("IF(is_known, 0, n_lines) AS n_unknown"),
         )
         totals = (F.sum(count).alias(count) for count in _HOURLY_COUNTS)
         so_far = hourly_arrivals(table).unionByName(counted)
@@ -57,9 +60,17 @@ def count_arrivals(
     return versioned_sink(arrivals, table, checkpoint_folder, commit)
 
 
-def _known_codes(batch: DataFrame, records: DataFrame) -> DataFrame:
-    """The codes of a batch that have records. A small batch spares the others any shuffle."""
-    return records_per_code(CodeSet(batch).rows_within(records.select(RECORD_ID, CODE), RECORD_ID))
+def store_known_codes(records: DataFrame, folder: str) -> ProductTable:
+    """Write each code of the records once, by bucket, for the monitors to look batches up in."""
+    known = ProductTable(records.sparkSession, folder)
+    known.commit({ROWS: records.select(code()).distinct()})
+    return known
+
+
+def _known_among(batch: DataFrame, known: ProductTable) -> DataFrame:
+    """The known codes of a batch. Only its buckets are read, and a small one shuffles no others."""
+    codes = CodeSet(batch)
+    return codes.rows_within(known.rows_near(codes.codes), CODE).select(code()).distinct()
 
 
 def hourly_arrivals(table: VersionedTable) -> DataFrame:
@@ -69,30 +80,24 @@ def hourly_arrivals(table: VersionedTable) -> DataFrame:
 
 
 def track_launches(
-    streams: Extracts, records: DataFrame, table: VersionedTable, checkpoint_folder: str
+    streams: Extracts, known: ProductTable, table: VersionedTable, checkpoint_folder: str
 ) -> DataStreamWriter:
-    """Keep, for each code that the records lack, when each source first delivered it.
+    """Keep, for each code that is not ``known``, when each source first delivered it.
 
-    The stream's state holds the times. A batch appends those of its own codes and rewrites none.
+    The table is the stream's only state. A batch appends the times of its own unknown codes.
     """
-    first_arrivals = (
-        stack(streams, CODE, "arrived_at")
-        .where(~is_blank(CODE))
-        .groupBy(CODE)
-        .agg(
-            *(
-                F.min(F.when(F.col("source") == spec.name, F.col("arrived_at"))).alias(column)
-                for spec, column in zip(streams, _first_columns(streams))
-            )
-        )
-    )
+    first_arrivals = [
+        F.min(F.when(F.col("source") == spec.name, F.col("arrived_at"))).alias(column)
+        for spec, column in zip(streams, _first_columns(streams))
+    ]
 
-    def commit(updated: DataFrame, label: str) -> None:
-        updated = checkpoint(updated)
-        new = shuffle_join(updated, _known_codes(updated, records), [CODE], "left_anti")
+    def commit(lines: DataFrame, label: str) -> None:
+        per_code = lines.groupBy(CODE).agg(*first_arrivals)
+        new = shuffle_join(per_code, _known_among(lines, known), [CODE], "left_anti")
         table.commit({ROWS: new}, label, append=[ROWS])
 
-    return versioned_sink(first_arrivals, table, checkpoint_folder, commit).outputMode("update")
+    coded = stack(streams, CODE, "arrived_at").where(~is_blank(CODE))
+    return versioned_sink(coded, table, checkpoint_folder, commit)
 
 
 def launch_readiness(table: VersionedTable, specs: Iterable[SourceSpec]) -> DataFrame:

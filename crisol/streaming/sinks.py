@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from crisol.sources.filesystem import FileSystem
@@ -36,6 +36,14 @@ def versioned_sink(
     return stream.writeStream.option("checkpointLocation", checkpoint_folder).foreachBatch(write)
 
 
+def files_of_batch(spark: SparkSession, checkpoint_folder: str, label: str) -> DataFrame:
+    """The ``path`` of each file in a labelled batch, from the log of the stream's one source."""
+    batch_id = int(label.rpartition("-")[2])
+    entries = f"{checkpoint_folder}/sources/0/{{{batch_id},{batch_id}.compact}}"
+    logged = spark.read.json(entries, schema="path string, batchId long")
+    return logged.where(f"batchId = {batch_id}").select("path")
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Start or resume a stream, let it process all that has arrived, and stop it."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -173,6 +173,7 @@ def make_tables(seed):
         stored = maker.rows(spec.fields, 30, range(220, 245)) + maker.sample(records, 30)
         tables[f"{name}_extract"] = pa.Table.from_pylist(maker.extract(spec), extract_schema(spec))
         tables[f"warehouse_{name}"] = pa.Table.from_pylist(stored, raw_schema(spec))
+    tables["sap_small_files"] = tables["sap_extract"].slice(0, 18)
     return tables
 
 

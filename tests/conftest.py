@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from crisol.session import BROADCAST_BYTES, HOT_KEY_ROWS, REWRITE_BYTES, build_session
+from crisol.session import BROADCAST_BYTES, HOT_KEY_ROWS, build_session
 from tests import awkward
 
 
@@ -37,14 +37,10 @@ def strained(spark):
     return _session_with(spark, {HOT_KEY_ROWS: 2, BROADCAST_BYTES: 0})
 
 
-@pytest.fixture(scope="session")
-def sparing(spark):
-    """A session that treats every stored table as too large to rewrite for a small delivery."""
-    return _session_with(spark, {REWRITE_BYTES: 0})
-
-
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

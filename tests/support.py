@@ -90,17 +90,20 @@ def _hashable(value):
     return float(f"{value:.12g}") if isinstance(value, float) else value
 
 
-def run_sql(folder, statement):
+def run_sql(folder, statement, **parameters):
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
         for table in Path(folder).glob("*.parquet"):
             connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
-        result = connection.sql(statement)
+        result = connection.sql(statement, params=parameters or None)
         return list(result.columns), result.fetchall()
 
 
 def assert_matches_sql(result, folder, statement):
-    columns, rows = run_sql(folder, statement)
+    assert_same_rows(result, *run_sql(folder, statement))
+
+
+def assert_same_rows(result, columns, rows):
     assert result.columns == columns
     actual, expected = bag(result), Counter(map(_hashable, rows))
     surplus, missing = list(actual - expected), list(expected - actual)

@@ -37,6 +37,9 @@ STATEMENTS = [
     (master.master_upsert_webredes, master_sql.RECORDS_AFTER_WEBREDES),
     (master.master_initial_load, master_sql.RECORDS_OF_FIRST_DAY_ALONE),
     (master.master_backfill, master_sql.RECORDS_AFTER_ALL_FILES),
+    (master.master_small_delivery, master_sql.RECORDS_AFTER_SMALL_FILES),
+    (master.master_configured_load, master_sql.RECORDS_UNDER_WIDENED_LISTS),
+    (master.outside_store_sync, master_sql.SYNCED_DOCUMENTS),
     (master.master_rerun_day, master_sql.RECORDS_AFTER_FIRST_DAY_TWICE),
     (master.master_restart_after_stop, master_sql.LEDGER),
     (master.master_retract_file, master_sql.RECORDS_WITHOUT_FIRST_SAP_FILE),
@@ -60,6 +63,7 @@ STATEMENTS = [
     (warehouse.warehouse_copy_removal, warehouse_sql.CODES_WITH_COPIES),
     (warehouse.warehouse_handoff_export, warehouse_sql.HANDED_OFF_LINES),
     (warehouse.dual_sink_daily_run, warehouse_sql.SINK_COUNTS),
+    (warehouse.dual_sink_backfill, warehouse_sql.BOTH_SINKS_AFTER_ALL_FILES),
     (warehouse.length_violations, warehouse_sql.OVERLONG_VALUES),
     (warehouse.warehouse_reconciliation, warehouse_sql.RECONCILIATION),
     (landing.csv_header_check, landing_sql.HEADER_VERDICTS),

@@ -9,15 +9,19 @@ import pytest
 
 from crisol.cli import main
 from crisol.fields import ERP_NAME, PRODUCT_NAME, WEB_NAME
+from crisol.plans.exchange import apply_change_set
+from crisol.sources.documents import DocumentStore
 from crisol.sources.handoff import read_handoff
 from crisol.sources.product_table import ProductTable
 from crisol.sources.versioned import UNWRITTEN, VersionedTable
 from crisol.specs import COMUNICACIONES, SAP, WEBREDES
 from crisol.streaming.ingest import file_register
-from tests.support import bag, write_csv
+from tests.support import bag, dicts, write_csv
 
 EXAMPLE_CONFIG = Path(__file__).parent.parent / "crisol.example.toml"
 
+BACKFILL = "backfill --first 20240304 --last 20240306"
+
 
 class Deployment:
     """The example environment, in a folder of its own."""
@@ -38,6 +42,9 @@ class Deployment:
     def records(self, *fields):
         return sorted(bag(self.table().read(), "codsap", *fields).elements())
 
+    def raw_rows(self, spec, *fields):
+        return sorted(bag(self.table(f"warehouse/{spec.name}").read(), "codsap", *fields).elements())
+
 
 @pytest.fixture
 def site(spark, tmp_path):
@@ -72,12 +79,109 @@ def test_a_day_without_files_or_with_a_broken_one_writes_nothing(site, capsys):
 def test_a_bad_file_is_withdrawn_after_a_backfill(site):
     site.deliver(SAP, "20240304", {"codsap": "1", ERP_NAME: "BAD"}, {"codsap": "2"})
     site.deliver(SAP, "20240306", {"codsap": "1", ERP_NAME: "GOOD"})
-    assert site.run("backfill --first 20240304 --last 20240306") == 0
+    assert site.run(BACKFILL) == 0
     assert site.records(PRODUCT_NAME) == [("1", "BAD"), ("2", "")]
     assert site.run("retract --source sap --date 20240304") == 0
     assert site.records(PRODUCT_NAME) == [("1", "GOOD")]
+    assert site.raw_rows(SAP, ERP_NAME) == [("1", "GOOD")]
     assert site.run("retract --source sap --date 20240304") == 1
 
+    for command in (BACKFILL, "daily --date 20240304", f"load-folder {site.folder}/incoming"):
+        assert site.run(command) == 0
+        assert site.records(PRODUCT_NAME) == site.raw_rows(SAP, ERP_NAME) == [("1", "GOOD")]
+
+    site.deliver(SAP, "20240304", {"codsap": "1", ERP_NAME: "MENDED"})
+    assert site.run(BACKFILL) == 0
+    assert site.records(PRODUCT_NAME, ERP_NAME) == [("1", "MENDED", "GOOD")]
+
+
+@pytest.mark.parametrize("command", [BACKFILL, "daily --date 20240304", "load-folder {}/incoming"])
+def test_a_late_file_does_not_overwrite_its_successor_in_either_sink(site, command):
+    site.deliver(SAP, "20240305", {"codsap": "1", ERP_NAME: "NEW"})
+    assert site.run("daily --date 20240305") == 0
+    site.deliver(SAP, "20240304", {"codsap": "1", ERP_NAME: "OLD"}, {"codsap": "2", ERP_NAME: "GEL"})
+    assert site.run(command.format(site.folder)) == 0
+    assert site.records(ERP_NAME) == site.raw_rows(SAP, ERP_NAME) == [("1", "NEW"), ("2", "GEL")]
+    assert site.records(PRODUCT_NAME) == [("1", "OLD"), ("2", "GEL")]
+
+
+def test_an_old_day_that_comes_again_replaces_its_first_delivery(site):
+    site.deliver(SAP, "20240304", {"codsap": "1", ERP_NAME: "OLD"}, {"codsap": "gone"})
+    site.deliver(SAP, "20240305", {"codsap": "1", ERP_NAME: "NEW"})
+    assert site.run(BACKFILL) == 0
+    site.deliver(SAP, "20240304", {"codsap": "1", ERP_NAME: "MENDED"})
+    assert site.run("daily --date 20240304") == 0
+    assert site.records(PRODUCT_NAME, ERP_NAME) == [("1", "MENDED", "NEW")]
+    assert site.raw_rows(SAP, ERP_NAME) == [("1", "NEW")]
+
+
+def test_a_late_file_yields_to_newer_lines_where_it_cannot_be_replayed(site):
+    site.deliver(SAP, "20240305", {"codsap": "1", ERP_NAME: "NEW"})
+    assert site.run(BACKFILL) == site.run("repair") == 0
+    site.deliver(SAP, "20240304", {"codsap": "1", ERP_NAME: "OLD"}, {"codsap": "2", ERP_NAME: "GEL"})
+    assert site.run(BACKFILL) == 0
+    assert site.records(ERP_NAME) == [("1", "NEW"), ("2", "GEL")]
+
+
+def test_a_drop_folder_is_not_loaded_again_over_newer_files(site):
+    write_csv(site.folder / "drop/sap-20240304.csv", SAP.fields, {"codsap": "1", ERP_NAME: "OLD"})
+    site.deliver(SAP, "20240305", {"codsap": "1", ERP_NAME: "NEW"})
+    load_folder = f"load-folder {site.folder}/drop"
+    assert site.run(load_folder) == site.run("daily --date 20240305") == site.run(load_folder) == 0
+    assert site.records(ERP_NAME) == site.raw_rows(SAP, ERP_NAME) == [("1", "NEW")]
+    assert site.table().current.number == 2
+
+
+def test_a_backfill_does_not_erase_what_a_patch_protected(site):
+    site.deliver(SAP, "20240304", {"codsap": "1", "gama": "top"})
+    site.deliver(SAP, "20240305", {"codsap": "1", ERP_NAME: "GEL"})
+    for command in ("daily --date 20240304", "patch --date 20240305", BACKFILL):
+        assert site.run(command) == 0
+    assert site.records("gama", ERP_NAME) == [("1", "top", "GEL")]
+
+
+def test_the_lists_of_the_environment_add_and_share_fields(site, capsys, caplog):
+    lists = """
+        [local.lists]
+        fill.add = ["zona"]
+        sap = { select.add = ["zona"], rules = ["zona"] }
+        webRedes = { select.add = ["zona", "gama"], rules.add = ["zona", "gama"] }
+    """
+    site.config.write_text(site.config.read_text() + lists)
+    erp, web = [*SAP.fields, "zona"], [*WEBREDES.fields, "zona", "gama"]
+    site.deliver(SAP, "20240304", {"codsap": "1", "zona": "a", "gama": "a", "sexo": "a"}, columns=erp)
+    site.deliver(WEBREDES, "20240304", {"codsap": "1", "zona": "b", "gama": "b"}, columns=web)
+    site.deliver(SAP, "20240305", {"codsap": "1", "zona": "c", "gama": "c", "sexo": "c"}, columns=erp)
+    assert site.run(BACKFILL) == 0
+    assert site.records("zona", "gama", "sexo") == [("1", "c", "b", "a")]
+
+    assert site.run("preview --date 20240305") == 0
+    assert '"zona": "c"' in caplog.messages[-1]
+    site.deliver(SAP, "20240306", {"codsap": "1"})
+    assert site.run(BACKFILL) == 1
+    assert "lacks required columns: zona" in capsys.readouterr().err
+
+
+def test_an_outside_store_follows_inserts_changes_and_deletions(site):
+    def documents():
+        assert site.run(f"sync {site.folder}/outside") == 0
+        store = DocumentStore(site.spark, f"{site.folder}/outside")
+        return store.current.number, sorted(bag(store.read(), "codsap", "gama").elements())
+
+    site.deliver(SAP, "20240304", *({"codsap": code} for code in "123"))
+    assert site.run(BACKFILL) == 0
+    assert documents() == (1, [("1", ""), ("2", ""), ("3", "")])
+    lines = {"codsap": "1", "gama": "top"}, {"codsap": "2", "peticionborrado": "X"}, {"codsap": "4"}
+    site.deliver(SAP, "20240305", *lines)
+    assert site.run(BACKFILL) == site.run("purge --first 20240305 --last 20240305") == 0
+    expected = [("1", "top"), ("3", ""), ("4", "")]
+    assert documents() == documents() == (2, expected)
+
+    changes = site.spark.read.json(f"{site.folder}/outside/changes/after-1-*")
+    assert bag(changes, "action") == {("insert",): 1, ("replace",): 1, ("delete",): 1}
+    apply_change_set(DocumentStore(site.spark, f"{site.folder}/outside"), changes)
+    assert documents() == (3, expected)
+
 
 def test_documents_are_imported_and_only_changes_are_exported(site):
     documents = [
@@ -93,7 +197,9 @@ def test_documents_are_imported_and_only_changes_are_exported(site):
     )
     assert site.run("snapshots --first 20240304 --last 20240305") == 0
     assert site.run(f"export --as-of 20240309 --since 1 --option path={site.folder}/out") == 0
-    exported = site.spark.read.json(f"{site.folder}/out")
+    changes = site.spark.read.json(f"{site.folder}/out")
+    assert bag(changes, "_id", "action") == {("a", "replace"): 1}
+    exported = changes.select("document.*")
     assert bag(exported, "_id", "deslinkvideoid001", "rare") == {("a", "abcdefghijk", "7"): 1}
     assert "_origin" not in exported.columns
 
@@ -131,6 +237,21 @@ def test_a_drop_folder_is_loaded_past_its_bad_files(site, caplog):
     assert "comunicaciones-20240305.csv: it lacks desmaterialmedidacatalogo" in caplog.text
 
 
+def test_adopted_fields_of_any_name_take_later_values_and_are_exported(site):
+    names = ["_code", "_nota", "_origin", "a.b", "source"]
+
+    def deliver(day, value):
+        line, columns = dict.fromkeys(names, value), [*COMUNICACIONES.fields, *names]
+        site.deliver(COMUNICACIONES, day, {"codsap": "1", **line}, columns=columns)
+        assert site.run(f"load-folder {site.folder}/incoming --new-fields") == 0
+
+    for day, value in {"20240305": "first", "20240306": "newest", "20240304": "late"}.items():
+        deliver(day, value)
+    assert site.run(f"export --option path={site.folder}/out") == 0
+    (document,) = dicts(site.spark.read.json(f"{site.folder}/out"))
+    assert [document[name] for name in names] == ["newest"] * len(names)
+
+
 def test_a_watched_folder_takes_each_file_once(site):
     incoming = site.folder / "incoming"
     site.deliver(COMUNICACIONES, "20240305", {"codsap": "1"})

@@ -2,19 +2,20 @@
 
 import pytest
 
+from crisol.operators.csv_checks import check_headers
 from crisol.sources.archive import restore_drop_folder
 from crisol.sources.daily_files import read_daily_files
 from crisol.sources.drop_folder import DropFolder, parse_extracts
 from crisol.sources.tables import Tables
 from crisol.sources.workspace import Workspace
 from crisol.specs import COMUNICACIONES
-from tests.support import MONDAY, TUESDAY, WEDNESDAY, bag, write_csv
+from tests.support import MONDAY, TUESDAY, WEDNESDAY, bag, frame, write_csv
 
 FIELDS = COMUNICACIONES.fields
 
 
-def read_folder(spark, path):
-    folder = DropFolder(spark, str(path))
+def read_folder(spark, path, **options):
+    folder = DropFolder(spark, str(path), **options)
     files = folder.inspect()
     return parse_extracts(folder.read_text(files), files)[COMUNICACIONES]
 
@@ -59,10 +60,28 @@ def test_a_file_saved_by_a_spreadsheet_is_bound_by_name(spark, tmp_path):
     path.write_bytes(b"\xef\xbb\xbf" + path.read_bytes().replace(b"\n", b"\r\n"))
 
     daily = read_daily_files(spark, COMUNICACIONES, str(tmp_path / "comunicaciones"), [MONDAY])
-    for lines in (daily, read_folder(spark, tmp_path)):
+    for lines in (daily, read_folder(spark, tmp_path, from_spreadsheets=True)):
         assert bag(lines, "codsap", FIELDS[-1], FIELDS[1]) == {("007", 'ñ, "x"', None): 1}
 
 
+def test_the_check_and_the_load_judge_headers_alike(spark):
+    header = ",".join(FIELDS)
+    headers = [f"\N{BYTE ORDER MARK}{header}", f"{header}\r", f" {header}", f"{header},extra\r"]
+    files = frame(
+        spark,
+        (
+            {"file_name": f"comunicaciones-2024030{day}.csv", "arrived_at": day, "header": header}
+            for day, header in enumerate(headers, 1)
+        ),
+    )
+    lines = files.selectExpr("arrived_at AS line_id", "file_name", "'7' AS line_text")
+    restored = restore_drop_folder(files, lines, Workspace(spark))
+    verdicts = {(file.file_name, file.status) for file in DropFolder(spark, restored.path).inspect()}
+
+    assert verdicts == set(bag(check_headers(files), "file_name", "status"))
+    assert bag(read_folder(spark, restored.path), "file_date") == {(MONDAY,): 1}
+
+
 def test_an_empty_folder_has_no_lines(spark, tmp_path):
     assert read_folder(spark, tmp_path).isEmpty()
 

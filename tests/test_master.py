@@ -1,21 +1,36 @@
 """Loading the golden records: the rules on small cases, and the guarantees of the jobs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from crisol.fields import ERP_NAME, PRODUCT_NAME, WEB_NAME
 from crisol.functions.survivorship import Rule
 from crisol.operators.conform import SchemaMismatch
-from crisol.operators.extracts import between
+from crisol.operators.extracts import between, delivered_files, only_files, stack
 from crisol.operators.patch import PatchPolicy, patch_records
 from crisol.operators.upsert import apply_files
 from crisol.plans import master
+from crisol.plans.arrivals import load_arrivals
 from crisol.plans.snapshots import publish_snapshots, snapshots, version_as_of
+from crisol.queries import master_sql
+from crisol.queries.master import master_late_arrivals
 from crisol.sources.product_table import ProductTable
 from crisol.sources.tables import Tables
 from crisol.sources.versioned import VersionConflict
 from crisol.specs import COMUNICACIONES, SAP, WEBREDES
 from tests.awkward import DAYS
-from tests.support import MONDAY, TUESDAY, WEDNESDAY, bag, dicts, extract, golden, stored
+from tests.support import (
+    MONDAY,
+    TUESDAY,
+    WEDNESDAY,
+    assert_same_rows,
+    bag,
+    dicts,
+    extract,
+    golden,
+    run_sql,
+    stored,
+)
 
 
 def test_the_erp_name_fills_gaps_and_the_web_name_overrides(spark):
@@ -79,7 +94,42 @@ def unbroken(tables):
 
 def assert_same_state(store, other, version=None):
     assert bag(store.read(version=version), *other.read().columns) == bag(other.read())
-    assert bag(master.stored_ledger(store, version)) == bag(master.stored_ledger(other))
+    ledgers = master.stored_ledger(store, version), master.stored_ledger(other)
+    assert bag(ledgers[0].drop("version")) == bag(ledgers[1].drop("version"))
+
+
+def test_late_files_end_as_if_they_had_come_in_time(tables, unbroken):
+    store, extracts = tables.golden_branch(), tables.extracts()
+    files = delivered_files(extracts)
+    master.backfill(store, only_files(extracts, files[:2] + files[5:]), files_per_version=4)
+    store.compact()
+    assert master.backfill(store, only_files(extracts, files[:2] + files[4:])) == 1
+    assert master.backfill(store, extracts) == 2
+    assert_same_state(store, unbroken)
+
+
+def test_each_night_leaves_what_a_backfill_of_all_arrivals_would(tables):
+    arrivals = stack(tables.extracts(), F.to_date("arrived_at").alias("day"))
+    runs = [
+        run_sql(tables.folder, master_sql.LATE_CODES_AFTER_RUN, run_date=day)
+        for (day,) in bag(arrivals, "day")
+    ]
+    expected = [row for _, rows in runs for row in rows]
+    assert expected
+    assert_same_rows(master_late_arrivals(tables.spark, tables.folder), runs[0][0], expected)
+
+
+def test_a_late_line_takes_its_place_and_a_finished_night_is_not_repeated(spark, tmp_path):
+    store = ProductTable(spark, str(tmp_path))
+    newer = {"codsap": "1", "gama": "top", "file_date": TUESDAY}
+    load_arrivals(store, {SAP: extract(spark, SAP, newer, newer | {"codsap": "2"})}, TUESDAY)
+    untouched = bag(store.read().where("codsap = '2'"))
+    late = extract(spark, SAP, *({"codsap": "1", "gama": "low", ERP_NAME: name} for name in "AB"))
+    for _ in range(2):
+        load_arrivals(store, {SAP: late}, WEDNESDAY)
+        own = store.read().where("codsap = '1'")
+        assert bag(own, PRODUCT_NAME, "gama") == {("A", "top"): 1, ("B", "top"): 1}
+        assert bag(store.read().where("codsap = '2'")) == untouched
 
 
 def test_a_backfill_that_stops_and_restarts_equals_an_unbroken_one(spark, tables, unbroken, caplog):

@@ -44,10 +44,10 @@ def test_salted_lookup_equals_the_plain_join(strained, how):
 
 
 def test_keys_that_miss_the_hot_list_are_still_joined(strained, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
-    rows = strained.range(60).selectExpr("id % 6 AS key", "id")
-    table = strained.range(4).selectExpr("id AS key")
-    assert skew.lookup(rows, table, ["key"], "inner", spread_by=["id"]).count() == 40
+    monkeypatch.setattr(skew, "HOT_KEYS_PER_PARTITION", 1)
+    rows = strained.range(6000).selectExpr("id % 600 AS key", "id")
+    table = strained.range(400).selectExpr("id AS key")
+    assert skew.lookup(rows, table, ["key"], "inner", spread_by=["id"]).count() == 4000
 
 
 def test_lookup_spreads_a_hot_key(fixed_tasks):

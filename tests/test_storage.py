@@ -1,24 +1,27 @@
-"""Versioned tables, partial rewrites and scratch space."""
+"""Versioned tables, their buckets, and scratch space."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from crisol.operators.extracts import between
+from crisol.operators.extracts import between, only_files, union_all
 from crisol.operators.patch import PatchPolicy
 from crisol.operators.widths import declared_widths
 from crisol.plans import master, warehouse
-from crisol.session import concurrently
-from crisol.sources import product_table, versioned
-from crisol.sources.product_table import REVISED_ROWS
+from crisol.session import BUCKETS, concurrently
+from crisol.sources import versioned
+from crisol.sources.product_table import ProductTable
 from crisol.sources.tables import Tables
 from crisol.sources.versioned import ROWS, VersionConflict, VersionedTable
 from crisol.sources.workspace import CHECKPOINT_SETTING, Workspace, shared_folder
 from crisol.specs import COMUNICACIONES, WEBREDES
 from tests.awkward import DAYS
-from tests.support import bag, stored
+from tests.support import bag, frame, physical_plan, stored
 
 
 def test_parts_change_together_and_only_when_published(spark, tmp_path):
@@ -65,60 +68,90 @@ def test_appends_are_gathered_into_a_bounded_number_of_folders(spark, tmp_path,
     for size in range(7):
         rows = spark.range(size, numPartitions=1).selectExpr("id % 2 AS day", "id")
         table.commit({ROWS: rows}, append=[ROWS], partition_by={ROWS: ["day"]})
-    assert len(table.current.parts[ROWS].folders) <= 4
+    assert len(table.current.parts[ROWS].paths) <= 4
     assert bag(table.read(), "day", "id") == {(n % 2, n): 6 - n for n in range(6)}
 
 
-def test_a_small_delivery_leaves_the_bulk_alone_until_revisions_pile_up(sparing, tmp_path):
-    rows = sparing.range(4000).selectExpr("string(id) AS codsap", "sha1(string(id)) AS text", "0 n")
-    table = stored(rows, tmp_path)
-    bulk = table.current.parts[ROWS]
+def count_delivery(table, *codes):
+    """Add one to ``n`` in the rows of the codes, or insert them."""
+    delivered = frame(table.spark, ({"codsap": code, "n": 1} for code in codes))
 
-    def deliver(n_codes):
-        is_delivered = F.col("codsap").cast("int") < n_codes
+    def change(rows):
+        return union_all([rows, delivered]).groupBy("codsap").agg(F.sum("n").alias("n"))
 
-        def count_delivery(current):
-            return current.withColumn("n", F.col("n") + is_delivered.cast("int"))
+    return table.commit(table.revise(delivered, change, delivered.schema)).parts[ROWS].paths
 
-        return table.commit(table.revise(rows.where(is_delivered), count_delivery, rows.schema))
 
-    assert deliver(10).parts[ROWS] == bulk
-    assert deliver(5).parts[ROWS] == bulk
-    assert table.read(REVISED_ROWS).count() == 10
-    assert deliver(3000).parts[ROWS] == bulk
-    assert bag(table.read(), "n") == {(3,): 5, (2,): 5, (1,): 2990, (0,): 1000}
+def local(path):
+    return Path(urlsplit(path).path)
 
-    assert list(deliver(1).parts) == [ROWS]
-    assert bag(table.read(), "n") == {(4,): 1, (3,): 4, (2,): 5, (1,): 2990, (0,): 1000}
 
+def test_a_delivery_neither_reads_nor_writes_the_buckets_of_other_codes(spark, tmp_path):
+    table = stored(spark.range(400).selectExpr("string(id) AS codsap", "0L AS n"), tmp_path / "a b")
+    before = table.current.parts[ROWS].paths
+    (own,) = (it for it in before if "7" in pq.read_table(local(it))["codsap"].to_pylist())
+    others = {local(it): local(it).read_bytes() for it in before if it != own}
+    assert len(before) == BUCKETS.default
 
-def load_patch_and_retract(tables):
+    # The other files are spoilt on purpose during the delivery, so that reading one would fail.
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    after = count_delivery(table, "7")
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    assert set(before) - set(after) == {own} and len(after) == len(before)
+    assert bag(table.read(), "n") == {(0,): 399, (1,): 1}
+    assert "Exchange" not in physical_plan(table.read())
+
+
+def test_new_codes_rewrite_nothing_and_compaction_merges_their_files(spark, tmp_path):
+    few_buckets = spark.newSession()
+    few_buckets.conf.set(BUCKETS.key, 3)
+    stored(few_buckets.range(40).selectExpr("string(id) AS codsap", "0L AS n"), tmp_path)
+    table = ProductTable(spark, str(tmp_path))
+    before = table.current.parts[ROWS].paths
+
+    assert set(before) < set(count_delivery(table, "new", "newer"))
+    count_delivery(table, "new", "3")
+    table.compact()
+    assert len(table.current.parts[ROWS].paths) == 3
+    assert bag(table.read(), "n") == {(0,): 39, (1,): 2, (2,): 1}
+
+
+def test_a_new_field_reaches_every_file(spark, tmp_path):
+    table = stored(spark.range(40).selectExpr("string(id) AS codsap"), tmp_path)
+    delivered = frame(spark, [{"codsap": "7"}])
+    table.commit(table.revise(delivered, lambda it: it.withColumn("zona", F.lit("")), "codsap string"))
+    assert bag(table.read(), "zona") == {("",): 40}
+
+
+def patch_load_and_retract(tables):
     store, extracts = tables.golden_branch(), tables.extracts(COMUNICACIONES)
     master.patch(store, between(extracts, None, DAYS[0]), PatchPolicy())
-    baseline, later = store.current, between(extracts, DAYS[1], None)
-    master.load(store, later)
-    day, spec = master.applied_files(store)[0]
-    master.retract_file(store, baseline, later, spec, day)
+    later = {COMUNICACIONES: extracts[COMUNICACIONES].where("line_id % 9 = 0")}
+    master.backfill(store, later)
+    master.retract_file(store, master.applied_files(store)[1], partial(only_files, later))
     return store
 
 
 def merge_two_batches(tables):
     table, lines = tables.warehouse_branch(WEBREDES), tables.extract(WEBREDES)
-    for batch, condition in enumerate(["line_id % 9 = 0", "line_id % 7 = 0"]):
+    for batch, condition in enumerate(["line_id % 9 = 0", "line_id % 31 = 0"]):
         warehouse.merge_batch(table, lines.where(condition), WEBREDES, f"batch-{batch}")
-    assert declared_widths(table.read()) == WEBREDES.widths
+    for path in table.current.parts[ROWS].paths:
+        assert declared_widths(tables.spark.read.parquet(path)) == WEBREDES.widths
     return table
 
 
-@pytest.mark.parametrize("jobs", [load_patch_and_retract, merge_two_batches])
-def test_partial_rewrites_read_like_whole_ones(spark, sparing, awkward_dir, monkeypatch, jobs):
-    monkeypatch.setattr(product_table, "MAX_REVISED_SHARE", 1000)
-    tables = concurrently(
-        spark, lambda session: jobs(Tables(session, awkward_dir)), [spark, sparing]
-    )
-    whole, partial = tables[spark], tables[sparing]
-    assert REVISED_ROWS in partial.current.parts and REVISED_ROWS not in whole.current.parts
-    assert bag(partial.read(), *whole.read().columns) == bag(whole.read())
+@pytest.mark.parametrize("jobs", [patch_load_and_retract, merge_two_batches])
+def test_partial_rewrites_read_like_whole_ones(spark, awkward_dir, jobs):
+    one_bucket = spark.newSession()
+    one_bucket.conf.set(BUCKETS.key, 1)
+    sessions = [one_bucket, spark]
+    whole, partly = concurrently(spark, lambda it: jobs(Tables(it, awkward_dir)), sessions).values()
+    assert set(partly.current.parts[ROWS].paths) & set(partly.version(2).parts[ROWS].paths)
+    assert bag(partly.read(), *whole.read().columns) == bag(whole.read())
 
 
 def test_a_workspace_lies_in_the_shared_folder_and_removes_only_itself(spark):

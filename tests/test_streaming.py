@@ -4,16 +4,19 @@ from pathlib import Path
 
 import pytest
 
+from crisol.operators.csv_checks import count_values
 from crisol.queries import streams_sql
-from crisol.queries.layout import loaded_records
+from crisol.queries.layout import ERP_HEADLINE, folded, loaded_records
+from crisol.sources.archive import restore_drop_folder
+from crisol.sources.drop_folder import DropFolder
 from crisol.sources.tables import Tables
 from crisol.sources.versioned import VersionedTable
 from crisol.sources.workspace import Workspace
 from crisol.specs import SAP, WEBREDES
-from crisol.streaming import merges, monitors
-from crisol.streaming.replay import replay_extracts
+from crisol.streaming import ingest, merges, monitors
+from crisol.streaming.replay import replay_drop_folder, replay_extracts
 from crisol.streaming.sinks import drain
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, bag
 
 
 @pytest.fixture
@@ -26,6 +29,11 @@ def table(spark, tmp_path):
     return VersionedTable(spark, str(tmp_path))
 
 
+@pytest.fixture
+def known(spark, tables):
+    return monitors.store_known_codes(tables.golden(), Workspace(spark).path("known"))
+
+
 def run_backwards_with_a_stop(replay, writer, table):
     """Deliver the late wave first, and stop between publishing it and recording that."""
     early, late = replay.waves
@@ -58,12 +66,56 @@ def test_the_warehouse_ends_the_same(spark, tables):
     assert_matches_sql(rows, tables.folder, streams_sql.NEWEST_WEB_DELIVERIES)
 
 
-def test_the_state_of_launches_ends_the_same(spark, tables, table):
+def test_the_state_of_launches_ends_the_same(spark, tables, known, table):
     streams, replay = replay_extracts(tables.extracts(), Workspace(spark), n_waves=2)
-    writer = monitors.track_launches(streams, tables.golden(), table, replay.checkpoint)
+    writer = monitors.track_launches(streams, known, table, replay.checkpoint)
     run_backwards_with_a_stop(replay, writer, table)
     readiness = monitors.launch_readiness(table, streams)
     assert_matches_sql(readiness, tables.folder, streams_sql.LAUNCH_READINESS)
+    assert table.read().join(known.read(), "codsap").isEmpty()
+    assert not Path(replay.checkpoint, "state").exists()
+
+
+def test_each_arrival_is_counted_once(spark, tables, known, table):
+    streams, replay = replay_extracts(tables.extracts(), Workspace(spark), n_waves=2)
+    writer = monitors.count_arrivals(streams, known, table, replay.checkpoint)
+    run_backwards_with_a_stop(replay, writer, table)
+    assert_matches_sql(monitors.hourly_arrivals(table), tables.folder, streams_sql.HOURLY_ARRIVALS)
+
+
+def test_a_batch_is_looked_up_in_its_own_buckets(spark, known):
+    assert len(known.rows_near(known.read().limit(1)).inputFiles()) == 1
+    assert len(known.read().inputFiles()) > 5
+
+
+def test_each_distinct_line_is_appended_once(spark, tables, table):
+    streams, replay = replay_extracts(tables.extracts(SAP), Workspace(spark), n_waves=2)
+    writer = ingest.drop_resent_lines(streams[SAP], SAP, table, replay.checkpoint)
+    run_backwards_with_a_stop(replay, writer, table)
+    lines = folded(ingest.distinct_lines(table, SAP), ["file_date"], ERP_HEADLINE, SAP.fields)
+    assert_matches_sql(lines, tables.folder, streams_sql.DISTINCT_SAP_LINES)
+
+
+def test_each_dropped_file_is_ingested_and_registered_once(spark, tables, table):
+    workspace, (files, lines) = Workspace(spark), tables.landing()
+    folder, replay = replay_drop_folder(restore_drop_folder(files, lines, workspace), workspace, 2)
+    run_backwards_with_a_stop(replay, ingest.ingest_folder(folder, table, replay.checkpoint), table)
+    counts = count_values(ingest.file_register(table), ingest.ingested_extracts(table))
+    assert_matches_sql(counts, tables.folder, streams_sql.INGESTED_FILE_COUNTS)
+    assert ingest.file_register(table).count() == files.count()
+
+
+def test_empty_files_are_registered_also_when_the_log_of_the_stream_is_compacted(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.fileSource.log.compactInterval", 2)
+    raw, incoming = VersionedTable(session, f"{tmp_path}/raw"), tmp_path / "incoming"
+    incoming.mkdir()
+    writer = ingest.ingest_folder(DropFolder(session, str(incoming)), raw, f"{tmp_path}/checkpoint")
+    names = ["sap-20240304.csv", "100% a note.txt", "sap-20240305.csv"]
+    for name in names:
+        (incoming / name).touch()
+        drain(writer)
+    assert bag(ingest.file_register(raw), "file_name") == {(name,): 1 for name in names}
 
 
 def test_each_match_is_appended_once(spark, tables, table):

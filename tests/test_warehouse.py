@@ -9,15 +9,15 @@ import pytest
 from crisol.operators.conform import SchemaMismatch
 from crisol.operators.widths import declared_widths
 from crisol.plans import warehouse
-from crisol.plans.both_sinks import load_both_sinks
+from crisol.plans.both_sinks import Sinks
 from crisol.sources.handoff import MANIFEST, read_handoff
 from crisol.sources.product_table import ProductTable
 from crisol.sources.tables import Tables
 from crisol.sources.versioned import UNWRITTEN
 from crisol.sources.workspace import Workspace
-from crisol.specs import COMUNICACIONES
+from crisol.specs import COMUNICACIONES, SAP, SOURCES, WEBREDES
 from tests.awkward import DAYS
-from tests.support import bag, extract, frame, raw_schema, stored
+from tests.support import bag, extract, frame, golden, raw_schema, stored
 
 TEXT = "desmaterialmedidacatalogo"
 
@@ -51,20 +51,49 @@ def test_a_stopped_merge_shows_nothing_and_its_retry_counts_once(spark, table, b
         [("1", "a"), ("1", "")] * 5
         + [("", "b"), (None, "old"), (None, "c"), ("2", None), ("3", "x" * 2000)]
     )
-    (folder,) = table.current.parts["rows"].folders
-    assert declared_widths(spark.read.parquet(folder)) == {TEXT: 1500}
+    for path in table.current.parts["rows"].paths:
+        assert declared_widths(spark.read.parquet(path)) == {TEXT: 1500}
 
 
-def test_a_table_with_other_columns_stops_both_sinks(spark, table, batch, tmp_path):
+@pytest.mark.parametrize("load", [Sinks.load_day, Sinks.catch_up])
+def test_a_table_with_other_columns_stops_both_sinks(spark, table, batch, tmp_path, load):
     narrower = table.commit({"rows": table.read().drop(TEXT)})
     store = ProductTable(spark, str(tmp_path / "collection"))
     with pytest.raises(SchemaMismatch, match=TEXT):
-        load_both_sinks(
-            store, {COMUNICACIONES: table}, {COMUNICACIONES: batch}, {COMUNICACIONES: "monday"}
-        )
+        load(Sinks(store, {COMUNICACIONES: table}), {COMUNICACIONES: batch})
     assert table.current == narrower and store.current == UNWRITTEN
 
 
+def test_both_sinks_catch_up_alike_in_any_order_and_only_once(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    extracts = tables.extracts(COMUNICACIONES)
+    at_once, piecemeal = (
+        Sinks(tables.golden_branch(), {COMUNICACIONES: tables.warehouse_branch(COMUNICACIONES)})
+        for _ in range(2)
+    )
+    at_once.catch_up(extracts)
+    piecemeal.catch_up(extracts, first=DAYS[2])
+    piecemeal.catch_up(extracts)
+    piecemeal.catch_up(extracts)
+
+    for sink in (lambda it: it.collection, lambda it: it.warehouse[COMUNICACIONES]):
+        expected = sink(at_once).read()
+        assert bag(sink(piecemeal).read(), *expected.columns) == bag(expected)
+        assert sink(piecemeal).current.number == 3
+
+
+def test_the_totals_of_a_day_are_counted_in_the_written_records(spark, tmp_path):
+    store = stored(golden(spark, {"codsap": "1"}), tmp_path / "collection")
+    sinks = Sinks(store, {spec: ProductTable(spark, f"{tmp_path}/{spec.name}") for spec in SOURCES})
+    files = {
+        SAP: extract(spark, SAP, {"codsap": "1"}, {"codsap": "2"}),
+        WEBREDES: extract(spark, WEBREDES, {"codsap": "3"}, {"codsap": "3"}),
+    }
+    for totals in ([2, 2, 4], [4, 4, 4]):
+        report = bag(sinks.load_day(files), "source", "golden_total")
+        assert dict(list(report)) == {spec.name: n for spec, n in zip(SOURCES, totals)}
+
+
 def test_the_latest_merge_can_be_split_and_replayed(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
     lines = tables.extract(COMUNICACIONES)
