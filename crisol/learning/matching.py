@@ -121,7 +121,8 @@ def _says_more(one: str, other: str) -> str:
     abbreviated = (
         f"least(length(x), length(y)) >= {STEM_LENGTH} AND (startswith(x, y) OR startswith(y, x))"
     )
-    is_variant = f"x || y NOT RLIKE '[0-9]' AND ({abbreviated} OR {_distance('x', 'y')} < {TYPO_SHARE})"
+    mistyped = f"{_distance('x', 'y')} < {TYPO_SHARE}"
+    is_variant = f"x || y NOT RLIKE '[0-9]' AND ({abbreviated} OR {mistyped})"
     own_words = f"array_except({one}.words, {other}.words)"
     return f"exists({own_words}, x -> NOT exists({other}.words, y -> {is_variant}))"
 

@@ -74,8 +74,8 @@ def offers(specs: Collection[SourceSpec], name: str, counts: str = "true") -> di
     value = sql.quoted(name)
 
     def under(rule: Rule) -> str:
-        names = (sql.literal(it.name) for it in specs if name in it.supplied and it.rule(name) is rule)
-        return f"{counts} AND source IN ({', '.join(names) or 'NULL'})"
+        sources = (spec.name for spec in specs if name in spec.supplied and spec.rule(name) is rule)
+        return f"{counts} AND source IN ({', '.join(map(sql.literal, sources)) or 'NULL'})"
 
     is_given = f"NOT {sql.is_blank(value)}"
     overrides = f"{under(Rule.REPLACE)} OR {under(Rule.OVERRIDE_UNLESS_BLANK)} AND {is_given}"
@@ -93,7 +93,8 @@ def offers(specs: Collection[SourceSpec], name: str, counts: str = "true") -> di
 def best_offer(name: str, own: str) -> Column:
     """A conditional field after its ``offers``, given SQL for the record's own value."""
     given = f"IF({sql.is_blank(own)}, NULL, {own})"
-    return F.expr(f"coalesce(_override_{name}, {given}, _filler_{name}, _attempt_{name}, {own}, '')")
+    choices = [f"_override_{name}", given, f"_filler_{name}", f"_attempt_{name}", own]
+    return F.expr(f"coalesce({', '.join(choices)}, '')")
 
 
 def states_as_of(records: DataFrame, extracts: Extracts, days: Sequence[date]) -> DataFrame:

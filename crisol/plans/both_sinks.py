@@ -64,12 +64,16 @@ class Sinks:
         before, start = self._warehouse_rows(), store.current
         took_effect = self._run(*merges.values(), partial(master.load, store, extracts, reread))
         batches = {spec: extracts[spec] for spec, merge in merges.items() if took_effect[merge]}
-        origins = {f"{spec.name}-{day:%Y%m%d}": spec.name for spec, day in days.items()}
-        is_news = (F.col("version") > start.number) & F.col("file_date").isin(set(days.values()))
+        origins = {f"{spec.name}-{day:%Y%m%d}" for spec, day in days.items()}
+        entries = master.stored_ledger(store).where(
+            (F.col("version") > start.number)
+            & F.col("file_date").isin(set(days.values()))
+            & F.col("source").isin([spec.name for spec in days])
+        )
         return _report(
             [spec.name for spec in self.warehouse],
             _merge_figures(merge_counts(before, batches, self._warehouse_rows())),
-            master.stored_ledger(store).where(is_news & F.col("source").isin(set(origins.values()))),
+            entries,
             _growth(master.stored_records(store, start), master.stored_records(store), origins),
         )
 
@@ -93,7 +97,7 @@ class Sinks:
         self._run(*(partial(warehouse.catch_up, table, extracts[it], it) for it, table in tables))
 
     def retract(self, file: File, reread: Reread) -> None:
-        """Withdraw a file from both sinks. If the records cannot be repaired, neither is changed."""
+        """Withdraw a file from both sinks. Neither changes unless the records can be rebuilt."""
         _, spec = file
         if spec in self.warehouse and file in master.applied_files(self.collection):
             read = partial(master.reread_all, reread)
@@ -122,7 +126,7 @@ def _merge_figures(counts: DataFrame) -> DataFrame:
     )
 
 
-def _growth(before: DataFrame, after: DataFrame, origins: Mapping[str, str]) -> DataFrame:
+def _growth(before: DataFrame, after: DataFrame, origins: set[str]) -> DataFrame:
     """The written records as ``n_stored``, by the source whose file has just brought them.
 
     All others have no source, also those that an earlier run of the same file brought.
@@ -130,11 +134,12 @@ def _growth(before: DataFrame, after: DataFrame, origins: Mapping[str, str]) ->
 
     def sourced(records: DataFrame) -> DataFrame:
         origin = F.col(ORIGIN) if ORIGIN in records.columns else F.lit("")
-        source = F.when(origin.isin(set(origins)), F.substring_index(origin, "-", 1))
+        source = F.when(origin.isin(origins), F.substring_index(origin, "-", 1))
         return records.select(source.alias("source"), F.lit(1).alias("n_stored"))
 
     older = sourced(before).dropna()
-    return union_all([sourced(after), older.withColumn("n_stored", F.lit(-1)), older.drop("source")])
+    not_theirs = older.withColumn("n_stored", F.lit(-1))
+    return union_all([sourced(after), not_theirs, older.drop("source")])
 
 
 def _report(sources: list[str], *figures: DataFrame) -> DataFrame:

@@ -126,5 +126,5 @@ LATE_CODES_AFTER_RUN = f"""
     {replay(per_source(lambda spec: conformed(spec, _arrived(extract(spec)))))}
     SELECT $run_date AS run_date, stored_id, {_RECORD} FROM outcome
     WHERE codsap IN (
-        SELECT codsap FROM ({ALL_LINES}) WHERE arrived_at::DATE = $run_date AND file_date < $run_date
-    )"""
+        SELECT codsap FROM ({ALL_LINES})
+        WHERE arrived_at::DATE = $run_date AND file_date < $run_date)"""

@@ -45,6 +45,6 @@ class ProductTable(BucketedTable):
 
 
 def _fields_of(rows: DataFrame) -> dict[str, dict]:
-    """The product fields with their metadata. Other columns read as null where a file lacks them."""
+    """The product fields with their metadata. Any other column may be missing from a file."""
     names = set(record_fields(rows.columns)) - set(LINE_ORDER)
     return {column.name: column.metadata for column in rows.schema if column.name in names}

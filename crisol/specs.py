@@ -74,7 +74,8 @@ class SourceSpec:
     @property
     def replaced(self) -> list[str]:
         """The golden fields that every update overwrites and no other source supplies."""
-        return [it for it in self.supplied if self.rule(it) is Rule.REPLACE and it not in self.shared]
+        own = (name for name in self.supplied if name not in self.shared)
+        return [name for name in own if self.rule(name) is Rule.REPLACE]
 
     @property
     def conditional(self) -> list[str]:

@@ -22,6 +22,8 @@ EXAMPLE_CONFIG = Path(__file__).parent.parent / "crisol.example.toml"
 
 BACKFILL = "backfill --first 20240304 --last 20240306"
 
+LATE_LINES = {"codsap": "1", ERP_NAME: "OLD"}, {"codsap": "2", ERP_NAME: "GEL"}
+
 
 class Deployment:
     """The example environment, in a folder of its own."""
@@ -43,7 +45,8 @@ class Deployment:
         return sorted(bag(self.table().read(), "codsap", *fields).elements())
 
     def raw_rows(self, spec, *fields):
-        return sorted(bag(self.table(f"warehouse/{spec.name}").read(), "codsap", *fields).elements())
+        rows = self.table(f"warehouse/{spec.name}").read()
+        return sorted(bag(rows, "codsap", *fields).elements())
 
 
 @pytest.fixture
@@ -99,7 +102,7 @@ def test_a_bad_file_is_withdrawn_after_a_backfill(site):
 def test_a_late_file_does_not_overwrite_its_successor_in_either_sink(site, command):
     site.deliver(SAP, "20240305", {"codsap": "1", ERP_NAME: "NEW"})
     assert site.run("daily --date 20240305") == 0
-    site.deliver(SAP, "20240304", {"codsap": "1", ERP_NAME: "OLD"}, {"codsap": "2", ERP_NAME: "GEL"})
+    site.deliver(SAP, "20240304", *LATE_LINES)
     assert site.run(command.format(site.folder)) == 0
     assert site.records(ERP_NAME) == site.raw_rows(SAP, ERP_NAME) == [("1", "NEW"), ("2", "GEL")]
     assert site.records(PRODUCT_NAME) == [("1", "OLD"), ("2", "GEL")]
@@ -118,7 +121,7 @@ def test_an_old_day_that_comes_again_replaces_its_first_delivery(site):
 def test_a_late_file_yields_to_newer_lines_where_it_cannot_be_replayed(site):
     site.deliver(SAP, "20240305", {"codsap": "1", ERP_NAME: "NEW"})
     assert site.run(BACKFILL) == site.run("repair") == 0
-    site.deliver(SAP, "20240304", {"codsap": "1", ERP_NAME: "OLD"}, {"codsap": "2", ERP_NAME: "GEL"})
+    site.deliver(SAP, "20240304", *LATE_LINES)
     assert site.run(BACKFILL) == 0
     assert site.records(ERP_NAME) == [("1", "NEW"), ("2", "GEL")]
 
@@ -148,10 +151,10 @@ def test_the_lists_of_the_environment_add_and_share_fields(site, capsys, caplog)
         webRedes = { select.add = ["zona", "gama"], rules.add = ["zona", "gama"] }
     """
     site.config.write_text(site.config.read_text() + lists)
-    erp, web = [*SAP.fields, "zona"], [*WEBREDES.fields, "zona", "gama"]
-    site.deliver(SAP, "20240304", {"codsap": "1", "zona": "a", "gama": "a", "sexo": "a"}, columns=erp)
-    site.deliver(WEBREDES, "20240304", {"codsap": "1", "zona": "b", "gama": "b"}, columns=web)
-    site.deliver(SAP, "20240305", {"codsap": "1", "zona": "c", "gama": "c", "sexo": "c"}, columns=erp)
+    columns = {SAP: [*SAP.fields, "zona"], WEBREDES: [*WEBREDES.fields, "zona", "gama"]}
+    for spec, day, value in zip([SAP, WEBREDES, SAP], ["20240304", "20240304", "20240305"], "abc"):
+        line = {"codsap": "1", "zona": value, "gama": value, "sexo": value}
+        site.deliver(spec, day, line, columns=columns[spec])
     assert site.run(BACKFILL) == 0
     assert site.records("zona", "gama", "sexo") == [("1", "c", "b", "a")]
 

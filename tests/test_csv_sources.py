@@ -76,7 +76,7 @@ def test_the_check_and_the_load_judge_headers_alike(spark):
     )
     lines = files.selectExpr("arrived_at AS line_id", "file_name", "'7' AS line_text")
     restored = restore_drop_folder(files, lines, Workspace(spark))
-    verdicts = {(file.file_name, file.status) for file in DropFolder(spark, restored.path).inspect()}
+    verdicts = {(it.file_name, it.status) for it in DropFolder(spark, restored.path).inspect()}
 
     assert verdicts == set(bag(check_headers(files), "file_name", "status"))
     assert bag(read_folder(spark, restored.path), "file_date") == {(MONDAY,): 1}

@@ -107,8 +107,8 @@ def test_resolved_products_agree_with_held_out_verdicts(many_labels, profiles, m
     outcomes = [(it["same_product"], clusters[it["id_a"]] == clusters[it["id_b"]]) for it in judged]
     assert f1(outcomes) >= 0.9
 
-    accepted = bag(matching.score(pairs, model_path).where("predicted AND same_product"), "id_a", "id_b")
-    together = [clusters[one] == clusters[other] for one, other in accepted]
+    accepted = matching.score(pairs, model_path).where("predicted AND same_product")
+    together = [clusters[one] == clusters[other] for one, other in bag(accepted, "id_a", "id_b")]
     assert sum(together) >= 0.99 * len(together)
 
 
@@ -118,7 +118,8 @@ def test_all_members_of_a_block_meet_and_a_crowded_block_is_split(spark):
     alike = [{ERP_NAME: "GEL", "codsap": str(n)} for n in range(30)]
     named = [{"codean13": "4006381333931", ERP_NAME: name} for name in names]
     profiles = matching.profiles_of(golden(spark, *named, *crowd, *alike))
-    pairs = [sorted(int(end[1:]) for end in it) for it in bag(resolution.candidate_pairs(profiles.rows))]
+    candidates = bag(resolution.candidate_pairs(profiles.rows))
+    pairs = [sorted(int(end.removeprefix("r")) for end in pair) for pair in candidates]
 
     assert sorted(it for it in pairs if it[0] <= 43) == [
         [1, 2],

@@ -121,8 +121,8 @@ def test_new_codes_rewrite_nothing_and_compaction_merges_their_files(spark, tmp_
 
 def test_a_new_field_reaches_every_file(spark, tmp_path):
     table = stored(spark.range(40).selectExpr("string(id) AS codsap"), tmp_path)
-    delivered = frame(spark, [{"codsap": "7"}])
-    table.commit(table.revise(delivered, lambda it: it.withColumn("zona", F.lit("")), "codsap string"))
+    line = frame(spark, [{"codsap": "7"}])
+    table.commit(table.revise(line, lambda rows: rows.withColumn("zona", F.lit("")), line.schema))
     assert bag(table.read(), "zona") == {("",): 40}
 
 
