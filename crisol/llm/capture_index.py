@@ -30,7 +30,10 @@ from crisol.operators.skew import spread_out
 # The list of shards is collected and broadcast, so their number is bounded.
 MAX_SHARDS = 2**15
 
-URL_PARTS = r"(?s)\A[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#:]*)(:\d*)?([^?#]*)\??([^#]*)"
+# After the scheme, the user and a leading www, the groups are host, port, path and query.
+URL_PARTS = (
+    r"(?s)\A[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#:]*)(:\d*)?([^?#]*)\??([^#]*)"
+)
 
 EXTENTS = "first string, last string, file string, offset long, length long"
 BLOCK_READS = "low string, high string, file string, offset long, length long"

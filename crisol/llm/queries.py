@@ -39,7 +39,7 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known forms."""
+    """Each document's secrets as ``kind:start:end``, and counts and a digest of known forms."""
     docs = _documents(spark, sf_dir)
 
     def of_kind(*kinds: str) -> Column:
@@ -83,7 +83,7 @@ def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word windows of which benchmark items."""
     benchmark = Tables(spark, sf_dir).read("benchmark")
     return find_contamination(_documents(spark, sf_dir), benchmark, n_words=10).select(
         "doc_id",

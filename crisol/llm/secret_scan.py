@@ -73,22 +73,19 @@ def find_secrets(docs: DataFrame, bars: Mapping[str, float]) -> DataFrame:
         return ~match.value.rlike(PLAIN) & let(_tested(match.value), passes)
 
     def spans(rank: int, matches: Column) -> Column:
-        return F.transform(
-            matches,
-            lambda m: F.struct(m.start.alias("start"), F.lit(rank).alias("rank"), m.end.alias("end")),
-        )
+        ranked = F.transform(matches, lambda match: F.struct(match.start, F.lit(rank), match.end))
+        return ranked.cast("array<struct<start: int, rank: int, end: int>>")
 
     def listed(ordered: Column) -> Column:
         def is_news(span: Column, i: Column) -> Column:
             covered = F.coalesce(F.get(ordered, i - 1).end, F.lit(0))
             return (span.rank < KINDS.index(RANDOM)) | (covered < span.end)
 
-        return F.transform(
-            F.filter(ordered, is_news),
-            lambda s: F.struct(
-                F.lit(KINDS)[s.rank].alias("kind"), s.start.alias("start"), s.end.alias("end")
-            ),
-        )
+        def named(span: Column) -> Column:
+            fields = F.struct(F.lit(KINDS)[span.rank], span.start, span.end)
+            return fields.cast("struct<kind: string, start: int, end: int>")
+
+        return F.transform(F.filter(ordered, is_news), named)
 
     text = whole_text()
     found = [_matches(text, form) for form in KNOWN_FORMS.values()]

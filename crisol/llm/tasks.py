@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from itertools import batched
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -28,7 +29,7 @@ BLOCK_BYTES = 2**17
 
 ROWS_PER_BATCH = 4096
 
-_supplied_contexts = WeakSet()
+_supplying, _supplied_contexts = Lock(), WeakSet()
 
 
 def map_batches(
@@ -114,15 +115,16 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 def _supply_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, so that it need not be installed there."""
     context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        _add_sources(archive, files("crisol"), "crisol")
-    path = Workspace(spark).path("crisol-sources.zip")
-    FileSystem(spark).write_bytes(path, content.getvalue())
-    context.addPyFile(path)
-    _supplied_contexts.add(context)
+    with _supplying:
+        if context in _supplied_contexts:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            _add_sources(archive, files("crisol"), "crisol")
+        path = Workspace(spark).path("crisol-sources.zip")
+        FileSystem(spark).write_bytes(path, content.getvalue())
+        context.addPyFile(path)
+        _supplied_contexts.add(context)
 
 
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:

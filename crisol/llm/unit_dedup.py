@@ -110,8 +110,8 @@ class _Splitting:
         position = packed.mix((sizes[unit] << 32 | place).view(np.uint64))
         terms = packed.mix(words.hashes[words.units[unit] + place] + position)
         first_terms = packed.bounds_of(n_compared)[:-1]
-        halves = [np.add.reduceat(t.view(np.int64), first_terms) for t in (terms, packed.mix(terms))]
-        digests = pa.StructArray.from_arrays(halves, ["a", "b"])
+        halves = (np.add.reduceat(each, first_terms) for each in (terms, packed.mix(terms)))
+        digests = pa.StructArray.from_arrays([half.view(np.int64) for half in halves], ["a", "b"])
         return [packed.lists(words.owner[words.units], len(text), digests)]
 
     def cut(self, text: pa.Array, firsts: pa.Array, min_words: int) -> Columns:
@@ -130,7 +130,7 @@ class _Splitting:
         first, stop = packed.true_runs(np.repeat(repeats, sizes), word_bounds)
         first, stop = first[stop - first >= min_words], stop[stop - first >= min_words]
         owner, opens_line = words.owner[first], words.opens_line[first]
-        next_word = np.minimum(np.append(words.starts, len(texts.data))[stop], texts.bounds[owner + 1])
+        next_word = np.append(words.starts, len(texts.data))[stop].clip(max=texts.bounds[owner + 1])
         starts = np.where(opens_line, words.starts[first], words.ends[first - 1])
         ends = np.where(opens_line, next_word, words.ends[stop - 1])
         n_removed = np.bincount(owner, stop - first, len(texts)).astype(np.int64)
@@ -140,7 +140,8 @@ class _Splitting:
     def _words(self, text: pa.Array) -> _Words:
         texts, lower = Texts.of(text), Texts.of(pc.utf8_lower(text))
         starts, ends = texts.words(IS_VISIBLE)
-        hashes, owner = packed.span_hashes(lower.data, *lower.words(IS_VISIBLE)), texts.owner(starts)
+        hashes = packed.span_hashes(lower.data, *lower.words(IS_VISIBLE))
+        owner = texts.owner(starts)
         word_after_feed = np.searchsorted(starts, np.flatnonzero(texts.data == ord("\n")))
         n_feeds_before = np.bincount(word_after_feed, minlength=len(starts) + 1)[:-1]
         opens_line = packed.run_heads(owner) | (n_feeds_before >= self.n_line_feeds)

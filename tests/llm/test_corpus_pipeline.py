@@ -14,7 +14,8 @@ def write_tables(spark, folder, rows):
     full = [(doc_id, text, lang, None, text and len(text) or None) for doc_id, text, lang in rows]
     docs = with_clashes(documents(spark, full, SCHEMA), "score", "spans", "secrets", "ids")
     docs.write.parquet(f"{folder}/documents.parquet")
-    documents(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = documents(spark, [(1, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

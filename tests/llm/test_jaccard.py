@@ -51,7 +51,8 @@ def test_similar_sets_share_a_signature_that_reaches_far_enough(percent, frequen
     tokens = np.unique(hashed_shingles(packed, 2).hashes)
     frequent = np.array([token for token in tokens if rng.random() < frequent_share])
     counts = np.array(rng.choices([2, 5], k=len(frequent)))
-    sizes, singles, combined = PrefixScheme(2, percent, (2, 5)).sign(packed, KeyTable(frequent, counts))
+    scheme = PrefixScheme(2, percent, (2, 5))
+    sizes, singles, combined = scheme.sign(packed, KeyTable(frequent, counts))
 
     reaches = [
         {token: size - place for place, token in enumerate(rare)}

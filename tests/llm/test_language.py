@@ -61,7 +61,8 @@ def test_a_full_filter_does_not_win_by_chance(filters):
 def test_more_languages_than_one_byte_holds(spark):
     rows = [(f"{letter * 5} {letter * 3}", f"l{letter}") for letter in "abcdefghijk"]
     docs = documents(spark, rows, LABELLED)
-    assert all(r.lang_pred == r.lang for r in identify_languages(docs, learn_languages(docs)).collect())
+    results = identify_languages(docs, learn_languages(docs)).collect()
+    assert all(row.lang_pred == row.lang for row in results)
 
 
 def test_nothing_to_learn_from(spark):

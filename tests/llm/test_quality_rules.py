@@ -57,7 +57,7 @@ def test_cutoffs_follow_the_closest_peers(request, session):
     ]
     judged = apply_quality_rules(documents(request.getfixturevalue(session), rows, SCHEMA))
     dropped = judged.where("NOT kept").select("doc_id", "outliers").collect()
-    assert dict(dropped) == {1: ["symbols"], 2: ["symbols"], 3: ["symbols"], 4: ["word_length"], 5: []}
+    assert dict(dropped) == dict.fromkeys([1, 2, 3], ["symbols"]) | {4: ["word_length"], 5: []}
 
 
 def test_without_peers_only_the_base_rules_apply(spark):

@@ -14,7 +14,8 @@ from tests.llm.corpora import in_order
 
 
 def table(folder, name, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
+    stored = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns))
+    return list(zip(*stored.to_pydict().values()))
 
 
 def digest(content):
@@ -111,7 +112,8 @@ def test_quality_verdicts(spark, sample_dir, texts):
     assert not any(row.kept and row.base_failed for row in results)
 
     quality = dict(table(sample_dir, "labels", "doc_id", "quality"))
-    agree = [r.kept == quality[r.doc_id] for r in results if r.doc_id in quality and not r.base_failed]
+    judged = [row for row in results if row.doc_id in quality and not row.base_failed]
+    agree = [row.kept == quality[row.doc_id] for row in judged]
     assert sum(agree) >= 0.95 * len(agree)
 
 
@@ -119,7 +121,8 @@ def test_quality_scores(spark, sample_dir, texts):
     quality = dict(table(sample_dir, "labels", "doc_id", "quality"))
     results = queries.quality_scores(spark, sample_dir).collect()
     assert {row.doc_id: row.held_out for row in results} == {n: is_held_out(n) for n, _ in texts}
-    right = [r.predicted == quality[r.doc_id] for r in results if r.held_out and r.doc_id in quality]
+    judged = [row for row in results if row.held_out and row.doc_id in quality]
+    right = [row.predicted == quality[row.doc_id] for row in judged]
     assert sum(right) >= 0.95 * len(right)
 
 

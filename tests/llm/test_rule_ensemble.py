@@ -11,7 +11,7 @@ LABELS = "doc_id long, quality int"
 def labelled_texts(seed, n):
     """Good texts, and ones that are spoilt on purpose in one of three ways."""
     rng = random.Random(seed)
-    spoilers = [str.upper, lambda text: text.replace(" ", " ## "), lambda text: f"{text[:40]} " * 12]
+    spoilers = [str.upper, lambda it: it.replace(" ", " ## "), lambda it: f"{it[:40]} " * 12]
     for doc_id in range(n):
         text, quality = prose(rng, rng.randint(30, 120)), int(rng.random() < 0.6)
         yield doc_id, text if quality else rng.choice(spoilers)(text), quality
@@ -22,7 +22,8 @@ def model(spark):
     rows = list(labelled_texts(18, 500))
     labels = [(doc_id, quality ^ (doc_id % 40 == 0)) for doc_id, _, quality in rows]
     labels += [(None, 1), (9000, None), (9001, 7), (8999, 1), (8999, 1), (12345, 0)]
-    docs = with_clashes(documents(spark, [row[:2] for row in rows] + odd_rows()), "label", "quality")
+    docs = documents(spark, [row[:2] for row in rows] + odd_rows())
+    docs = with_clashes(docs, "label", "quality")
     return learn_rules(docs, with_clashes(documents(spark, labels, LABELS), "text"), max_rows=400)
 
 
@@ -51,7 +52,9 @@ def test_a_value_on_the_threshold_is_not_above_it(spark):
     assert dict(scores.select("doc_id", "score").collect()) == {1: 0.5, 2: 1.0}
 
 
-@pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 1), (2, 0)], 0.5)])
+@pytest.mark.parametrize(
+    "labels, score", [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 1), (2, 0)], 0.5)]
+)
 def test_too_little_to_learn_from(spark, labels, score):
     docs = documents(spark, [(1, "same"), (2, "same")])
     model = learn_rules(docs, documents(spark, labels, LABELS))

@@ -10,7 +10,9 @@ from crisol.llm.randomness import ALPHABETS, encoding_of, randomness
 from crisol.llm.secret_scan import BARS, calibrate, find_secrets, lowest_bar, redacted
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 PATTERNS = [
     ("assign", re.compile(ASSIGNMENT, re.ASCII | re.IGNORECASE), 2, 6),
     ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
@@ -60,9 +62,9 @@ def test_random_keys_have_evenly_spread_p_values(spark, length):
 
 
 def test_each_kind_of_order_is_noticed(spark):
-    uneven, sorted_up, zigzag = "00010002000300040005000a", "0123456789abcdef" * 3, "08192a3b4c5d6e7f" * 2
+    patterns = "00010002000300040005000a", "0123456789abcdef" * 3, "08192a3b4c5d6e7f" * 2
     names = ["AbstractSingletonProxyFactoryBean", "usr/share/locale/messages/index", "a+b_" * 6]
-    assert max(p_values(spark, [uneven, sorted_up, zigzag, *names])) < 0.001
+    assert max(p_values(spark, [*patterns, *names])) < 0.001
 
 
 def test_keys_of_unknown_form_are_added_and_prose_is_not(spark):

@@ -47,7 +47,8 @@ def test_a_passage_is_found_inside_a_line_and_its_first_occurrence_stays(spark):
     rng = random.Random(25)
     passages = [prose(rng, 48) for _ in range(100)]
     rows = [
-        (n, f"{prose(rng, 30, 'ru')} {passages[n % 100]} {prose(rng, 30, 'ru')}") for n in range(300)
+        (n, f"{prose(rng, 30, 'ru')} {passages[n % 100]} {prose(rng, 30, 'ru')}")
+        for n in range(300)
     ]
     for row in remove_repeated_units(documents(spark, rows)).collect():
         original = rows[row.doc_id][1]

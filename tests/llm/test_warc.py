@@ -117,7 +117,8 @@ def test_url_keys(spark):
 
 def test_small_payloads_are_not_revisited(spark, tmp_path):
     rows = [(n, "http://a.example/", html) for n, html in enumerate(["ab", "ab", "abc", "abc"])]
-    captures = write_archives(documents(spark, rows, PAGES), str(tmp_path), NOON, min_revisit_bytes=3)
+    pages = documents(spark, rows, PAGES)
+    captures = write_archives(pages, str(tmp_path), NOON, min_revisit_bytes=3)
     records = read_records(captures, str(tmp_path)).select("page_id", "refers_to")
     assert dict(records.collect()) == {0: None, 1: None, 2: 3, 3: None}
 
