@@ -25,7 +25,7 @@ def prose(rng: random.Random, n: int, lang: str = "en") -> str:
 def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
     """Null, empty, blank and unusual texts, repeated rows, and null and repeated ids."""
     rng = random.Random(first_id)
-    texts = [None, "", " \t\n ", "x", "12 34", "\0﻿", "😀 ñ 日本語\r\n", "a" * 3000]
+    texts = [None, "", " \t\n ", "x", "12 34", "\0\ufeff", "😀 ñ\u00a0日本語\r\n", "a" * 3000]
     twice = (first_id - 1, prose(rng, 60))
     return [
         *enumerate(texts, first_id),

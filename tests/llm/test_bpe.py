@@ -20,7 +20,7 @@ from tests.llm.corpora import documents, odd_rows, prose, with_clashes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-tricky_texts = st.lists(st.text("'' strevmldSé日7½!😀\n\t ́\0", max_size=14), max_size=6)
+tricky_texts = st.lists(st.text("'' strevmldSé日7½!😀\n\t\u00a0\u0301\0", max_size=14), max_size=6)
 
 
 def tiktoken_encoding():
@@ -86,7 +86,7 @@ def test_decoding_stored_ids(spark, vocabulary, expected):
     rows = [(1, hello), (2, None), (3, []), (4, [-1, None, 10**6])]
     decoded = bpe.decode(spark.createDataFrame(rows, "id int, ids array<int>"), vocabulary)
     texts = [bytes(row.decoded).decode() for row in decoded.orderBy("id").collect()]
-    assert texts == ["héllo wörld", "", "", "�" * 3]
+    assert texts == ["héllo wörld", "", "", "\ufffd" * 3]
 
 
 def test_a_full_cache_changes_nothing(monkeypatch, expected):

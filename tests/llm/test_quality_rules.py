@@ -30,7 +30,7 @@ def by_brute_force(text):
 
 def test_counts_equal_a_plain_count(spark):
     rng = random.Random(16)
-    parts = ["a", "b😀", "<#>", " ", " ", " ", "\n", "\r", "\x0b", " ", "a b a b ", "\x1c"]
+    parts = ["a", "b😀", "<#>", " ", " ", " ", "\n", "\r", "\x0b", "\u00a0", "a b a b ", "\x1c"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 90))) for _ in range(300)]
     texts += [prose(rng, 20_000) * 2]
     rows = [(doc_id, text, None, "web") for doc_id, text in [*enumerate(texts), *odd_rows()]]

@@ -88,8 +88,8 @@ def test_the_bar_rises_with_the_share_of_lookalikes():
 def test_redaction_covers_overlapping_spans_once(spark):
     value = "0123456789abcdef01234567"
     cases = {
-        f'😀 token = "{value}"﻿ and {value}': '😀 token = "<SECRET>"﻿ and <SECRET>',
-        f"{value}﻿secret=x.{value}.y z": "<SECRET>﻿secret=<SECRET> z",
+        f'😀 token = "{value}"\ufeff and {value}': '😀 token = "<SECRET>"\ufeff and <SECRET>',
+        f"{value}\ufeffsecret=x.{value}.y z": "<SECRET>\ufeffsecret=<SECRET> z",
         "nothing here": "nothing here",
         None: None,
     }
