@@ -68,7 +68,7 @@ def url_key(url: Column) -> Column:
         )
         return F.when(host == "", address).otherwise(reversed_host)
 
-    return let(F.regexp_replace(F.lower(target_uri(url)), r"[\x00-\x20]", "%20"), key)
+    return let(F.lower(target_uri(url)), key)
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ Paths may be local or any URI that ``pyarrow.fs`` can open.
 
 import uuid
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple, Self
 from urllib.parse import quote, urlsplit
 
@@ -14,6 +15,8 @@ from pyarrow import fs
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
 COMPRESSION_LEVEL = 3
 
+READ_BYTES = 2**18
+
 
 class Location(NamedTuple):
     """Where a member lies: the file's name within its folder, and the range of bytes."""
@@ -60,11 +63,30 @@ class MemberReader:
         self._name, self._file = None, pa.BufferReader(b"")
 
     def read(self, location: Location) -> bytes:
-        if location.file != self._name:
+        compressed = self._opened(location.file).read_at(location.length, location.offset)
+        return zlib.decompress(compressed, GZIP_FORMAT)
+
+    def scan(self, name: str) -> Iterator[tuple[Location, bytes]]:
+        """Each member of a file with its content, one at a time. A cut-off file is an error."""
+        file, start = self._opened(name), 0
+        waiting = file.read_at(READ_BYTES, 0)
+        while waiting:
+            member, end = zlib.decompressobj(GZIP_FORMAT), start + len(waiting)
+            parts = [member.decompress(waiting)]
+            while not member.eof:
+                if not (waiting := file.read_at(READ_BYTES, end)):
+                    raise EOFError(f"{name} ends inside the member at byte {start}")
+                parts.append(member.decompress(waiting))
+                end += len(waiting)
+            end -= len(member.unused_data)
+            yield Location(name, start, end - start), b"".join(parts)
+            start, waiting = end, member.unused_data or file.read_at(READ_BYTES, end)
+
+    def _opened(self, name: str) -> pa.NativeFile:
+        if name != self._name:
             self._file.close()
-            self._file = self._system.open_input_file(f"{self._folder}/{location.file}")
-            self._name = location.file
-        return zlib.decompress(self._file.read_at(location.length, location.offset), GZIP_FORMAT)
+            self._file, self._name = self._system.open_input_file(f"{self._folder}/{name}"), name
+        return self._file
 
     def __enter__(self) -> Self:
         return self

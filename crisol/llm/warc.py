@@ -1,4 +1,4 @@
-"""Writing pages as WARC 1.1 archives, and reading single records back by their byte range."""
+"""Writing pages as WARC 1.1 archives, listing archives, and reading records by byte range."""
 
 import base64
 import hashlib
@@ -7,16 +7,14 @@ from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
-from string import punctuation
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisol.llm.members import Location, MemberReader, MemberWriter
-from crisol.llm.tasks import Columns, blocks, map_batches, rows_of
-from crisol.operators.skew import lookup
+from crisol.llm.tasks import Columns, blocks, in_batches, map_batches, rows_of
+from crisol.operators.skew import lookup, shuffle_join
 from crisol.sources.parquet import write_parquet
 from crisol.sources.workspace import checkpoint, checkpoint_measured
 
@@ -35,6 +33,7 @@ RECORDS = (
 # Records are handed to Spark once they add up to this much.
 BATCH_BYTES = 2**22
 
+TIMESTAMP = "%Y%m%d%H%M%S"
 BLANK_LINE = b"\r\n\r\n"
 
 
@@ -83,11 +82,21 @@ def write_archives(
     return write_parquet(map_batches(marked, write, CAPTURES), f"{folder}/captures")
 
 
+def list_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each response and revisit lies in the ``.warc.gz`` files that a crawler has left.
+
+    Each file is streamed by one task, and must have one gzip member for each record.
+    """
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz")
+    names = files.select(F.substring_index("path", "/", -1))
+    return map_batches(names, partial(_list, folder=folder), CAPTURES)
+
+
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """Read the record at each ``file``, ``offset`` and ``length``, with the columns ``RECORDS``.
 
     The digest is the bare base32 SHA-1 of the full payload, and a response that does not match
-    its own fails the job. A revisit has a null payload. Addresses come back percent-encoded.
+    its own fails the job. A revisit has a null payload.
     """
     places = captures.select(*Location._fields).sortWithinPartitions("file", "offset")
     return map_batches(places, partial(_read, folder=folder), RECORDS)
@@ -98,30 +107,38 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
 
     They stay null if the response is not among the records.
     """
-    records, key = checkpoint(records), ["refers_to", "payload_digest"]
-    responses = records.where(F.col("record_type") == RESPONSE)
-    revisited = checkpoint_measured(
-        responses.withColumn("refers_to", F.col("page_id"))
-        .join(records.select(*key).dropna().distinct(), key, "left_semi")
-        .groupBy(*key)
+    is_response = F.col("record_type") == RESPONSE
+    response_id = F.when(is_response, F.col("page_id")).otherwise(F.col("refers_to"))
+    keyed = checkpoint(records.withColumn("key", F.concat_ws(" ", "payload_digest", response_id)))
+    wanted = keyed.where(~is_response).select("key").distinct()
+    found = checkpoint_measured(
+        shuffle_join(keyed.where(is_response), wanted, ["key"], "left_semi")
+        .groupBy("key")
         .agg(F.first(F.struct(*columns)).alias("response"))
     )
     joined = lookup(
-        records, revisited.rows, key, "left", spread_by=["page_id"], table_bytes=revisited.n_bytes
+        keyed, found.rows, ["key"], "left", spread_by=records.columns, table_bytes=found.n_bytes
     )
     filled = {name: F.coalesce(name, F.col("response")[name]) for name in columns}
     return joined.withColumns(filled).select(*records.columns)
 
 
 def target_uri(url: Column) -> Column:
-    """The address under which a page is archived."""
-    return F.coalesce(F.nullif(F.trim(url.cast("string")), F.lit("")), F.lit(NO_URL))
+    """The address under which a page is archived, with all but printable ASCII percent-encoded."""
+
+    def encoded(run: Column) -> Column:
+        escapes = F.regexp_replace(F.hex(run), "..", "%$0")
+        return F.when(run.rlike("[!-~]"), run).otherwise(escapes)
+
+    address = F.coalesce(F.nullif(F.trim(url.cast("string")), F.lit("")), F.lit(NO_URL))
+    runs = F.regexp_extract_all(address, F.lit("[!-~]+|[^!-~]+"), 0)
+    return F.array_join(F.transform(runs, encoded), "")
 
 
 def _write(
     batches: Iterator[pa.RecordBatch], folder: str, at: datetime, file_bytes: int
 ) -> Iterator[Columns]:
-    date, timestamp = f"{at:%Y-%m-%dT%H:%M:%SZ}", f"{at:%Y%m%d%H%M%S}"
+    date, timestamp = f"{at:%Y-%m-%dT%H:%M:%SZ}", at.strftime(TIMESTAMP)
     waiting = blocks(batches, min(BATCH_BYTES, file_bytes))
     for first in waiting:
         with MemberWriter(folder, ".warc.gz") as archive:
@@ -161,7 +178,7 @@ def _page_record(
         "WARC-Type": RESPONSE,
         "WARC-Record-ID": record_id(page_id, url),
         "WARC-Date": date,
-        "WARC-Target-URI": quote(url, safe=punctuation),
+        "WARC-Target-URI": url,
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Page-ID": page_id,
         "Content-Type": "application/http; msgtype=response",
@@ -174,7 +191,7 @@ def _page_record(
         "WARC-Type": REVISIT,
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": record_id(original_id, original_url),
-        "WARC-Refers-To-Target-URI": quote(original_url, safe=punctuation),
+        "WARC-Refers-To-Target-URI": original_url,
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original_id,
     }
@@ -187,6 +204,18 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
     return b"".join([header, BLANK_LINE, block, BLANK_LINE])
 
 
+def _list(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[Columns]:
+    def captures(archives: MemberReader, name: str) -> Iterator[tuple]:
+        for place, content in archives.scan(name):
+            fields, _ = _split(content)
+            if fields["warc-type"] in (RESPONSE, REVISIT):
+                at = datetime.fromisoformat(fields["warc-date"])
+                yield fields["warc-target-uri"], at.strftime(TIMESTAMP), *place
+
+    with MemberReader(folder) as archives:
+        yield from in_batches(it for (name,) in rows_of(batches) for it in captures(archives, name))
+
+
 def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[Columns]:
     records, n_bytes = [], 0
     with MemberReader(folder) as archives:
@@ -201,19 +230,26 @@ def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[Columns]:
         yield list(zip(*records))
 
 
-def _parse(content: bytes, place: Location) -> tuple:
-    header, _, rest = content.partition(BLANK_LINE)
-    fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
-    kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    payload = None
-    if kind == RESPONSE:
-        payload = rest[: int(fields["Content-Length"])].partition(BLANK_LINE)[2]
-        if _digest(payload) != digest:
+def _split(record: bytes) -> tuple[dict[str, str], bytes]:
+    """A record's header fields by their names in lower case, and its block."""
+    header, _, rest = record.partition(BLANK_LINE)
+    lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n")[1:])
+    fields = {name.lower(): value.strip() for name, _, value in lines}
+    return fields, rest[: int(fields["content-length"])]
+
+
+def _parse(record: bytes, place: Location) -> tuple:
+    fields, block = _split(record)
+    algorithm, _, stated = fields.get("warc-payload-digest", "").partition(":")
+    payload, digest = None, stated if algorithm == "sha1" else None
+    if fields["warc-type"] == RESPONSE:
+        payload, expected = block.partition(BLANK_LINE)[2], digest
+        if expected not in (None, digest := _digest(payload)):
             raise ValueError(f"the payload at {place} does not match its digest")
     page_id, refers_to = (
-        int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID")
+        int(fields[name]) if name in fields else None for name in ("page-id", "refers-to-page-id")
     )
-    return page_id, fields["WARC-Target-URI"], kind, refers_to, digest, payload
+    return page_id, fields["warc-target-uri"], fields["warc-type"], refers_to, digest, payload
 
 
 def _digest(payload: bytes) -> str:

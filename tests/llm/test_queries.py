@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from crisol.llm import queries, queries_sql
+from crisol.llm.__main__ import main
 from tests.llm import test_bpe, test_quality_rules, test_repeats, test_secret_scan, test_warc
 from tests.llm.corpora import in_order
 
@@ -130,3 +131,8 @@ def test_quality_scores(spark, sample_dir, texts):
 def test_built_in_functions_suffice(spark, sample_dir, query, capsys):
     query(spark, sample_dir).explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
+
+
+def test_a_job_is_run_by_name(spark, sample_dir, texts, tmp_path):
+    main(["benchmark_overlap", sample_dir, f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(texts)

@@ -10,8 +10,8 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from crisol.llm.capture_index import CaptureIndex, url_key
-from crisol.llm.members import MemberWriter
-from crisol.llm.warc import read_records, resolve_revisits, write_archives
+from crisol.llm.members import MemberReader, MemberWriter
+from crisol.llm.warc import list_captures, read_records, resolve_revisits, write_archives
 from tests.llm.corpora import documents, in_order, prose, with_clashes
 
 PAGES = "page_id long, url string, html string"
@@ -84,6 +84,32 @@ def test_archives_can_be_read_from_start_to_end(index, folder):
     assert {h["WARC-Refers-To"] for h in headers if h["WARC-Type"] == "revisit"} < responses
 
 
+def test_listing_the_archives_finds_what_the_writer_reported(spark, index, folder):
+    reported = spark.read.parquet(f"{folder}/archives/captures").collect()
+    assert sorted(list_captures(spark, f"{folder}/archives").collect()) == sorted(reported)
+
+
+def test_the_archive_of_another_crawler_is_indexed_and_read(spark, tmp_path):
+    # A made-up crawl, with headers in another spelling and none of this library's own.
+    def record(kind, block, *more):
+        fields = [f"warc-type:{kind}", "WARC-Target-URI: http://a.example/", *more]
+        fields += ["WARC-Date: 2024-03-04T12:00:00Z", f"content-length: {len(block)}"]
+        return gzip.compress("\r\n".join(["WARC/1.0", *fields, "", block, "", ""]).encode())
+
+    digest = f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(b'hi').digest()).decode()}"
+    response = record("response", "HTTP/1.1 200 OK\r\n\r\nhi")
+    crawl = record("request", "GET /") + response + record("revisit", "", digest)
+    (tmp_path / "a crawl.warc.gz").write_bytes(crawl)
+    captures = list_captures(spark, str(tmp_path))
+    found = CaptureIndex.build(captures, f"{tmp_path}/index").captures_of(captures)
+    records = resolve_revisits(read_records(found, str(tmp_path))).select("record_type", "payload")
+    assert sorted(records.collect()) == [("response", b"hi"), ("revisit", b"hi")]
+
+    (tmp_path / "cut").write_bytes(crawl[:-5])
+    with pytest.raises(EOFError), MemberReader(str(tmp_path)) as files:
+        list(files.scan("cut"))
+
+
 def test_lookups_by_url_and_by_site(spark, index, folder):
     urls = ["HTTP://www.site3.example:80/page/10#top", "http://hot.example", "http://no.example/"]
     captures = index.captures_of(documents(spark, [(url,) for url in urls * 2], "url string"))
@@ -108,6 +134,7 @@ def test_url_keys(spark):
     keys = {
         "https://me@WWW2.Blog.Example.com:443/A?y=2&x=1#top": "com,example,blog)/a?x=1&y=2",
         "http://example.com:8080": "com,example:8080)/",
+        "http://a.example/ñ/%C3%B1": "example,a)/%c3%b1/%c3%b1",
         "not a url": "not%20a%20url",
         None: "about:blank",
     }
