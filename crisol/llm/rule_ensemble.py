@@ -40,9 +40,6 @@ STATISTICS = [
     *CHARACTER_SHARES,
 ]
 
-# The bounded training sample is fitted in this many tasks.
-FITTING_TASKS = 4
-
 
 class Condition(NamedTuple):
     """A statistic is above a threshold, or is not."""
@@ -101,8 +98,9 @@ def learn_rules(
     Args:
         docs: Rows with ``doc_id`` and ``text``.
         labels: Rows with ``doc_id`` and ``quality``.
-        max_rows: The most labels to learn from. They are chosen by a hash of their id, and this
-            also bounds their broadcast.
+        max_rows: The most labels to learn from. They are chosen by a hash of their id. This also
+            bounds their broadcast, and the one ordered partition in which their statistics are
+            fitted, so that the model does not depend on the layout of the input.
         n_trees: How many trees propose rules.
         depth: The most conditions in a rule.
         penalty: The strength of the lasso. More leaves fewer rules.
@@ -121,9 +119,8 @@ def learn_rules(
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
         .select("doc_id", "label", text_statistics(F.col("text")).alias("statistics"))
-        .repartition(FITTING_TASKS, "doc_id")
+        .repartition(1)
         .sortWithinPartitions("doc_id")
-        .coalesce(FITTING_TASKS)
     )
     n_rows, n_good = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     rules = _tree_paths(sample, n_trees, depth) if 0 < n_good < n_rows else []
