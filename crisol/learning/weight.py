@@ -12,6 +12,7 @@ from crisol.functions.measures import MEASURES
 from crisol.functions.values import unless_blank
 from crisol.learning.holdout import held_out_record
 from crisol.operators.skew import lookup
+from crisol.sources.workspace import checkpoint_measured
 from crisol.sources.workspace import checkpoint
 
 # From the broadest to the narrowest, below a level that holds all products.
@@ -61,11 +62,12 @@ def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
         "(above, it) -> (it.n * it.log_density + "
         f"{PRIOR_WEIGHT} * coalesce(above, it.log_density)) / (it.n + {PRIOR_WEIGHT}))"
     )
-    densities = (
+    densities = checkpoint_measured(
         lookup(places, model, ["level", "group"], "inner", spread_by=["groups"])
         .groupBy("groups")
         .agg(F.exp(F.expr(blend)).alias("density"))
     )
-    return lookup(examples, densities, ["groups"], "left", spread_by=[RECORD_ID]).select(
-        *examples.columns, (F.col("volume_cm3") * F.col("density")).alias("predicted_g")
-    )
+    n_bytes = densities.n_bytes
+    return lookup(
+        examples, densities.rows, ["groups"], "left", spread_by=[RECORD_ID], table_bytes=n_bytes
+    ).select(*examples.columns, (F.col("volume_cm3") * F.col("density")).alias("predicted_g"))
