@@ -8,13 +8,12 @@ file is not applied again, and a late file is fitted into its place and not laid
 
 import logging
 from collections.abc import Collection, Iterable
-from dataclasses import replace
 from datetime import date
 from functools import partial
 from itertools import batched, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crisol.fields import CODE, RECORD_ID
@@ -305,10 +304,10 @@ def _replayed_ledger(store: ProductTable, baseline: Version, since: Extracts) ->
 
 
 def _stage(store: ProductTable, records: Write, ledger: DataFrame) -> Version:
-    written = Observation()
-    counted = replace(records, rows=records.rows.observe(written, F.count("*").alias("n")))
-    version = store.stage({ROWS: counted, LEDGER: ledger.coalesce(1)})
-    log.info("wrote %d records for version %d of %s", written.get["n"], version.number, store.root)
+    version = store.stage({ROWS: records, LEDGER: ledger.coalesce(1)})
+    if log.isEnabledFor(logging.INFO):
+        n_written = store.rows_written(version).count()
+        log.info("wrote %d records for version %d of %s", n_written, version.number, store.root)
     return version
 
 

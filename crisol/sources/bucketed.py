@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crisol.functions.values import text
 from crisol.operators.skew import lookup
 from crisol.session import BUCKETS
-from crisol.sources.versioned import ROWS, Part, VersionedTable, Write
+from crisol.sources.versioned import ROWS, Part, Version, VersionedTable, Write
 from crisol.sources.workspace import checkpoint_measured
 
 BUCKET = "_bucket"
@@ -66,6 +66,12 @@ class BucketedTable(VersionedTable):
         others = [path for path in stored.paths if path not in touched]
         return self._read(ROWS, replace(stored, paths=sorted(touched))), others
 
+    def rows_written(self, version: Version) -> DataFrame:
+        """The rows in the files that a version has not carried over from the one before it."""
+        new, old = version.parts[ROWS], self.version(version.number - 1).parts.get(ROWS)
+        paths = set(new.paths).difference(old.paths if old else ())
+        return self._read(ROWS, replace(new, paths=sorted(paths)))
+
     def compact(self) -> None:
         """Write all rows anew, which merges the small files that inserts have left."""
         if ROWS in self.current.parts:

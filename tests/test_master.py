@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crisol.fields import ERP_NAME, PRODUCT_NAME, WEB_NAME
 from crisol.functions.survivorship import Rule
-from crisol.operators.conform import SchemaMismatch
+from crisol.operators.conform import SchemaMismatch, complete
 from crisol.operators.extracts import between, delivered_files, only_files, stack
 from crisol.operators.patch import PatchPolicy, patch_records
 from crisol.operators.upsert import apply_files
@@ -189,6 +189,24 @@ def test_a_retraction_starts_before_the_file_and_not_across_other_jobs(spark, tm
         master.baseline_before(store, files[1])
 
 
+def test_the_only_file_can_be_retracted(spark, tmp_path):
+    store = ProductTable(spark, str(tmp_path))
+    extracts = {SAP: extract(spark, SAP, {"codsap": "1"})}
+    master.load(store, extracts)
+    master.retract_file(store, (MONDAY, SAP), lambda files: extracts)
+    master.patch(store, extracts, PatchPolicy())
+    assert master.backfill(store, extracts) == 0 and store.read().isEmpty()
+    assert bag(master.stored_ledger(store), "status") == {("retracted",): 1}
+
+
+def test_a_small_delivery_reports_how_few_records_it_wrote(spark, tmp_path, caplog):
+    store = stored(complete(golden(spark, *({"codsap": str(n)} for n in range(200)))), tmp_path)
+    with caplog.at_level("INFO", "crisol"):
+        master.load(store, {SAP: extract(spark, SAP, {"codsap": "7"}, {"codsap": "new"})})
+    assert 2 <= int(caplog.messages[-1].split()[1]) < 30
+    assert store.read().count() == 201
+
+
 def patched_by_hand(rule, value, offers):
     for offer in offers:
         takes_it = {
