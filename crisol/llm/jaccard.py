@@ -7,19 +7,18 @@ of near copies in linear work, and then only members that are still apart are co
 are skipped are connected already, so the groups are those of the full join.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crisol.llm.columns import whole_text
 from crisol.llm.counting import frequent_keys
 from crisol.llm.packed import Texts
-from crisol.llm.prefixes import PREFIX_SCHEMA, PrefixScheme, hashed_shingles, shingle_set
-from crisol.llm.tasks import Columns, annotate, blocks, map_batches
+from crisol.llm.prefixes import PREFIX_SCHEMA, PrefixScheme, hashed_shingles
+from crisol.llm.tasks import annotate
+from crisol.llm.verification import verified_links
 from crisol.operators.graph import connected_components
 from crisol.operators.skew import lookup, pair_up
 from crisol.sources.workspace import Measured, Workspace, checkpoint, checkpoint_measured
@@ -51,9 +50,9 @@ def near_duplicate_groups(
     """
     if n_words < 1 or not 0 < percent <= 100:
         raise ValueError("n_words must be positive and percent between 1 and 100")
-    scheme, work = PrefixScheme(n_words, percent, class_counts), Workspace(docs.sparkSession)
+    scheme, spark = PrefixScheme(n_words, percent, class_counts), docs.sparkSession
     texts = docs.select(whole_text().cast("binary").alias("text"), F.col("doc_id").cast("long"))
-    signed = work.write_table("prefixes", _signed(texts, scheme))
+    signed = Workspace(spark).write_table("prefixes", _signed(texts, scheme))
 
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     copied = linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
@@ -64,7 +63,8 @@ def near_duplicate_groups(
     entries = checkpoint(_index(originals))
     indexed = checkpoint_measured(entries.selectExpr("node AS doc_id").distinct())
     needed = _attach(texts, indexed, "doc_id", "text", "left_semi").distinct()
-    components = _Linker(scheme, work.write_table("texts", needed)).connect(entries, copies)
+    with Workspace(spark) as work:
+        components = _Linker(scheme, work.write_table("texts", needed)).connect(entries, copies)
     return _labelled(signed.selectExpr("doc_id AS node", "n_shingles"), components).selectExpr(
         "node AS doc_id", "n_shingles", "component AS component_id"
     )
@@ -150,7 +150,7 @@ class _Linker:
         entries = entries.withColumns({"component": F.col("node"), "stray": F.lit(True)})
         n_pairs_before = float("inf")
         while True:
-            rest = checkpoint(_beside_pivots(entries))
+            rest = _beside_pivots(entries)
             components = self._join(rest, known)
             entries, known = checkpoint(_unsettled(rest, components)), components.rows
             n_entries, n_pairs = entries.agg(F.count("*"), F.sum("n_strays")).first()
@@ -162,37 +162,15 @@ class _Linker:
 
     def _join(self, meetings: DataFrame, known: DataFrame) -> Measured:
         """The components after verifying each entry that may link with the ``other`` beside it."""
-        most_shared = F.least("reach", "other.reach")
+        most_shared, n_both = F.least("reach", "other.reach"), F.col("size") + F.col("other.size")
         pairs = checkpoint(
             meetings.where("component <> other.component")
-            .where(self._similar(most_shared, F.col("size") + F.col("other.size")))
-            .selectExpr("other.node AS a", "node AS b")
-            .distinct()
+            .where(self.scheme.is_similar(most_shared, n_both))
+            .groupBy(F.col("other.node").alias("a"), F.col("node").alias("b"))
+            .agg(F.expr("min(family) AS family"), F.expr("max(greatest(size, other.size)) AS size"))
         )
-        for side, partner in ("ba", "ab"):
-            texts = self.texts.selectExpr(f"doc_id AS {side}", f"text AS text_{side}")
-            pairs = lookup(pairs, texts, [side], "inner", spread_by=[partner])
-        compared = map_batches(
-            pairs.select("text_a", "text_b", "a", "b"),
-            partial(_compare, n_words=self.scheme.n_words),
-            "a long, b long, n_shared long, n_both long",
-        )
-        links = compared.where(self._similar(F.col("n_shared"), F.col("n_both")))
-        return checkpoint_measured(connected_components(links.select("a", "b").union(known)))
-
-    def _similar(self, n_shared: Column, n_both: Column) -> Column:
-        return 100 * n_shared >= self.scheme.percent * (n_both - n_shared)
-
-
-def _compare(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[Columns]:
-    """Count the shared shingles of each pair. Pairs of one pivot arrive together."""
-    pivot_set = lru_cache(maxsize=1)(shingle_set)
-    for block in blocks(batches):
-        counts = []
-        for text_a, text_b in zip(block["text_a"].to_pylist(), block["text_b"].to_pylist()):
-            a, b = pivot_set(text_a, n_words), shingle_set(text_b, n_words)
-            counts.append((len(a & b), len(a) + len(b)))
-        yield block["a"], block["b"], *zip(*counts)
+        links = verified_links(pairs, self.texts, self.scheme)
+        return checkpoint_measured(connected_components(links.union(known)))
 
 
 def _other() -> Column:
@@ -206,8 +184,9 @@ def _beside_pivots(entries: DataFrame) -> DataFrame:
     """
     priority = F.struct(~F.col("stray"), "rare_share", "node", "size")
     pivots = entries.groupBy("bucket").agg(F.min_by(_other(), priority).alias("other"))
-    beside = lookup(entries, pivots, ["bucket"], "inner", spread_by=["node"])
-    return beside.where("node <> other.node OR size <> other.size")
+    beside = _attach(entries, checkpoint_measured(pivots), "bucket", "node", "inner")
+    others = beside.where("node <> other.node OR size <> other.size")
+    return others.withColumn("family", F.col("other.node"))
 
 
 def _beside_strays(entries: DataFrame) -> DataFrame:
@@ -219,20 +198,20 @@ def _beside_strays(entries: DataFrame) -> DataFrame:
 
 
 def _unsettled(entries: DataFrame, components: Measured) -> DataFrame:
-    """The entries of buckets with several components. A ``stray`` is not in the largest."""
+    """The entries of buckets with several components: the largest, their ``family``, and strays."""
     labelled = _labelled(entries.select(*ENTRY), components)
     mixed = (
         labelled.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
+            F.max(F.struct("count", "component"))["component"].alias("family"),
             (F.sum("count") - F.max("count")).cast("double").alias("n_strays"),
         )
         .where("n_strays > 0")
     )
     return _attach(labelled, checkpoint_measured(mixed), "bucket", "node", "inner").select(
-        *ENTRY, "component", "n_strays", F.expr("component <> largest AS stray")
+        *ENTRY, "component", "family", "n_strays", F.expr("component <> family AS stray")
     )
 
 

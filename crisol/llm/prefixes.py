@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from crisol.llm import packed
 from crisol.llm.packed import KeyTable, Texts
@@ -75,6 +76,10 @@ class PrefixScheme:
     percent: int
     class_counts: Sequence[int]
 
+    def is_similar(self, n_shared: int | Column, n_both: int | Column) -> bool | Column:
+        """Whether two sets link, given the size of their overlap and the sum of their sizes."""
+        return 100 * n_shared >= self.percent * (n_both - n_shared)
+
     def sign(self, texts: Texts, frequencies: KeyTable) -> Columns:
         """Each text's set size, its rare signatures in order, and its combined ones.
 
