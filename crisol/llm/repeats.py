@@ -174,7 +174,8 @@ def _with_runs(texts: DataFrame, runs: DataFrame, name: str) -> DataFrame:
 def _bounded_buckets(segments: DataFrame, width: int, bucket_size: int) -> DataFrame:
     """The distinct segments in the order of their anchors, no more than ``bucket_size`` to each.
 
-    Where an anchor has more, each of its windows becomes a segment filed under its own hash.
+    Where an anchor has more, each of its windows becomes a segment filed under its own hash. Both
+    cases read all columns, so that they share one shuffle of the segments.
     """
     n_segments = F.count("*").over(Window.partitionBy("anchor"))
     sized = _distinct(segments).withColumn("fits", n_segments <= bucket_size)
@@ -183,8 +184,8 @@ def _bounded_buckets(segments: DataFrame, width: int, bucket_size: int) -> DataF
     windows = (
         sized.where("NOT fits")
         .select("*", offsets)
-        .withColumns({"segment": window, "lead": F.lit(0), "start": F.expr("start + offset")})
-        .withColumn("anchor", F.xxhash64("segment"))
+        .withColumns({"lead": F.expr("lead - offset"), "start": F.expr("start + offset")})
+        .withColumns({"segment": window, "anchor": F.xxhash64(window)})
     )
     fitting = sized.where("fits").drop("fits")
     return fitting.unionByName(_distinct(windows)).sortWithinPartitions("anchor")
