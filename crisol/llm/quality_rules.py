@@ -3,7 +3,7 @@
 What is odd in a news feed is ordinary in a forum, and word lengths differ between languages. So
 each signal's quartiles are sketched per language and source, and a document fails if it lies far
 outside them (Tukey's fences). Unlike a cut at a fixed quantile, that spares a clean source whole.
-Tasks build the sketches and Spark merges them, so a source of any size shuffles one per task.
+The sketches of the sources are merged into those of their language and of the whole corpus.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crisol.llm import text_stats
+from crisol.llm import quantiles, text_stats
 from crisol.llm.columns import let, share, whole_text, with_fields
 from crisol.operators.skew import lookup
 from crisol.sources.workspace import checkpoint, checkpoint_measured
@@ -21,14 +21,13 @@ MIN_WORDS = 10
 REPEAT_WINDOW_WORDS = 5
 MAX_REPEAT_PERCENT = 20
 
-# A quartile's rank is off by at most the inverse of this.
-SKETCH_ACCURACY = 1000
-
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 # The peers that a document is held against, from the closest to the widest.
 PEER_GROUPS = (("lang", "source"), ("lang",), ())
 
+_SKETCHED = ["peers", "signal"]
+
 
 @dataclass(frozen=True)
 class Signal:
@@ -130,15 +129,16 @@ def _peer_key(columns: Sequence[str]) -> Column:
 
 
 def _quartiles(measured: DataFrame, signals: Sequence[Signal], min_peers: int) -> DataFrame:
-    sketched = (
-        F.percentile_approx(signal.value(), [0.25, 0.75], SKETCH_ACCURACY).alias(signal.name)
-        for signal in signals
+    """For each group of ``peers`` that is large enough, the ``quartiles`` by signal."""
+    values = F.create_map(*(part for s in signals for part in (F.lit(s.name), s.value())))
+    observed = measured.where("NOT base_failed").select(
+        "peer_keys", F.explode(values).alias("signal", "value")
     )
+    closest = quantiles.sketch(observed, ["peer_keys", "signal"], "value")
+    merged = quantiles.merge(closest.withColumn("peers", F.explode("peer_keys")), _SKETCHED)
     return (
-        measured.where("NOT base_failed")
-        .withColumn("peers", F.explode("peer_keys"))
-        .groupBy("peers")
-        .agg(F.struct(*sketched).alias("quartiles"), F.count("*").alias("n"))
+        quantiles.quantiles(merged, _SKETCHED, [0.25, 0.75])
         .where(F.col("n") >= min_peers)
-        .drop("n")
+        .groupBy("peers")
+        .agg(F.map_from_entries(F.collect_list(F.struct("signal", "quantiles"))).alias("quartiles"))
     )
