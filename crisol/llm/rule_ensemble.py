@@ -92,8 +92,8 @@ def learn_rules(
     """Fit the rules to the documents whose ``quality`` is labelled 0 or 1.
 
     Other labels, and rows without an id, are ignored. An id with several labels or texts counts
-    once, with the least of each. If the labels do not differ, there are no rules and every text
-    gets their smoothed mean, which is one half without any label.
+    once, with the least label and statistics. If the labels do not differ, there are no rules and
+    every text gets their smoothed mean, which is one half without any label.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
@@ -116,9 +116,10 @@ def learn_rules(
     sample = checkpoint(
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.min("text").alias("text"))
         .select("doc_id", "label", text_statistics(F.col("text")).alias("statistics"))
+        .repartition("doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.min("statistics").alias("statistics"))
         .repartition(1)
         .sortWithinPartitions("doc_id")
     )
