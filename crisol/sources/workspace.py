@@ -13,6 +13,8 @@ from crisol.sources.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+BYTES_PER_TASK = 2**24
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -46,11 +48,17 @@ class Measured:
 
 
 def checkpoint_measured(rows: DataFrame, count_where: str = "true") -> Measured:
-    """Checkpoint the rows, and in the same pass size them and count those that meet a condition."""
+    """Checkpoint the rows, and in the same pass size them and count those that meet a condition.
+
+    Rows that turn out to be few are read back by few tasks, however many wrote them. Otherwise the
+    small tables of an iterative job would spend their time on starting tasks.
+    """
     seen = Observation()
     n_counted = F.expr(f"sum(bigint({count_where})) AS n_counted")
     kept = checkpoint(rows.observe(seen, n_counted, F.sum(row_bytes(rows.schema)).alias("n_bytes")))
-    return Measured(kept, **{name: total or 0 for name, total in seen.get.items()})
+    totals = {name: total or 0 for name, total in seen.get.items()}
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return Measured(kept.coalesce(n_cores + totals["n_bytes"] // BYTES_PER_TASK), **totals)
 
 
 class Workspace:
