@@ -21,14 +21,18 @@ from crisol.llm.tasks import annotate
 from crisol.llm.verification import verified_links
 from crisol.operators.graph import connected_components
 from crisol.operators.skew import lookup, pair_up
-from crisol.sources.workspace import Measured, Workspace, checkpoint, checkpoint_measured
+from crisol.sources.workspace import Measured, Workspace, checkpoint_measured
 
 # Pivots are tried for as long as the open pairs outnumber the index entries by this factor and
 # the last pivots settled this share of them. What is left then is compared pair by pair.
 PAIRS_PER_ENTRY = 64
 MIN_PROGRESS = 0.1
 
-ENTRY = ["bucket", "node", "size", "reach", "rare_share"]
+# Sets whose sizes differ by less than this factor may fall into one band.
+SIZE_BAND = 1.02
+
+# An entry can lead to a link only with a set of at most the size ``max_partner``.
+ENTRY = ["bucket", "node", "size", "max_partner", "rare_share"]
 
 
 def near_duplicate_groups(
@@ -60,7 +64,7 @@ def near_duplicate_groups(
     copies = linkable.where("node <> doc_id").selectExpr("doc_id AS node", "node AS component")
     originals = linkable.where("node IS NULL OR node = doc_id").drop("node")
 
-    entries = checkpoint(_index(originals))
+    entries = checkpoint_measured(_index(originals, scheme)).rows
     indexed = checkpoint_measured(entries.selectExpr("node AS doc_id").distinct())
     needed = _attach(texts, indexed, "doc_id", "text", "left_semi").distinct()
     with Workspace(spark) as work:
@@ -108,33 +112,39 @@ def _signed(texts: DataFrame, scheme: PrefixScheme) -> DataFrame:
     ).drop("text")
 
 
-def _index(signed: DataFrame) -> DataFrame:
+def _index(signed: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """The entries of all buckets in which two texts may meet.
 
-    A rare token's bucket is small by its rarity. Most have one member and are dropped, and those
-    with the same members are merged.
+    A rare token's bucket is small by its rarity. Most have one member and are dropped, and so are
+    members whose size suits no other. Buckets with the same members are merged.
     """
     sets = signed.withColumnsRenamed({"doc_id": "node", "n_shingles": "size"})
-    bucket = Window.partitionBy("signature")
-    low, high = F.min("node").over(bucket), F.max("node").over(bucket)
-    members = F.xxhash64(low, high, F.bit_xor(F.xxhash64("node")).over(bucket))
+    size, bucket = F.col("size"), Window.partitionBy("signature")
+    by_size = bucket.orderBy("size", "node")
+    smaller = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    suits_smaller = size <= F.max("max_partner").over(smaller)
+    suits_larger = F.lead("size").over(by_size) <= F.col("max_partner")
+    members = F.xxhash64(F.min("node").over(bucket), F.bit_xor(F.xxhash64("node")).over(bucket))
     rare = (
         sets.select("node", "size", F.posexplode("singles").alias("position", "signature"))
-        .repartition("signature")
-        .withColumns({"bucket": members, "shared": low < high})
+        .withColumn("shared", F.count("*").over(bucket) > 1)
         .where("shared")
-        .selectExpr("bucket", "node", "size", "size - position AS reach", "1D AS rare_share")
+        .withColumn("max_partner", scheme.largest_partner(size, size - F.col("position")))
+        .withColumn("suits", suits_smaller | suits_larger)
+        .where("suits")
+        .withColumns({"bucket": members, "rare_share": F.lit(1.0)})
     )
     combined = sets.selectExpr(
         "node",
         "size",
         "size(singles) / size AS rare_share",
         "inline(combinations) AS (bucket, reach)",
-    )
+    ).withColumn("max_partner", scheme.largest_partner(size, F.col("reach")))
     return (
-        rare.unionByName(combined)
+        rare.select(*ENTRY)
+        .union(combined.select(*ENTRY))
         .groupBy("bucket", "node", "size")
-        .agg(F.max("reach").alias("reach"), F.min("rare_share").alias("rare_share"))
+        .agg(F.max("max_partner").alias("max_partner"), F.min("rare_share").alias("rare_share"))
     )
 
 
@@ -152,48 +162,70 @@ class _Linker:
         while True:
             rest = _beside_pivots(entries)
             components = self._join(rest, known)
-            entries, known = checkpoint(_unsettled(rest, components)), components.rows
+            entries, known = checkpoint_measured(_unsettled(rest, components)).rows, components.rows
             n_entries, n_pairs = entries.agg(F.count("*"), F.sum("n_strays")).first()
             if not n_entries:
                 return components
             if not PAIRS_PER_ENTRY * n_entries < n_pairs <= (1 - MIN_PROGRESS) * n_pairs_before:
-                return self._join(_beside_strays(entries), known)
+                return self._join(_beside_strays(entries, self.scheme.percent), known)
             n_pairs_before = n_pairs
 
     def _join(self, meetings: DataFrame, known: DataFrame) -> Measured:
         """The components after verifying each entry that may link with the ``other`` beside it."""
-        most_shared, n_both = F.least("reach", "other.reach"), F.col("size") + F.col("other.size")
-        pairs = checkpoint(
+        pairs = checkpoint_measured(
             meetings.where("component <> other.component")
-            .where(self.scheme.is_similar(most_shared, n_both))
+            .where("size <= other.max_partner AND other.size <= max_partner")
             .groupBy(F.col("other.node").alias("a"), F.col("node").alias("b"))
             .agg(F.expr("min(family) AS family"), F.expr("max(greatest(size, other.size)) AS size"))
         )
-        links = verified_links(pairs, self.texts, self.scheme)
+        links = verified_links(pairs.rows, self.texts, self.scheme)
         return checkpoint_measured(connected_components(links.union(known)))
 
 
 def _other() -> Column:
-    return F.struct("node", "size", "reach", "component").alias("other")
+    return F.struct("node", "size", "max_partner", "component").alias("other")
 
 
 def _beside_pivots(entries: DataFrame) -> DataFrame:
-    """All entries but the pivots, each with its bucket's pivot as ``other``.
+    """The entries that may link within their bucket, but for its pivot, which is their ``other``.
 
     The pivot is the stray with the fewest rare shingles, which lies nearest to its family's centre.
     """
     priority = F.struct(~F.col("stray"), "rare_share", "node", "size")
-    pivots = entries.groupBy("bucket").agg(F.min_by(_other(), priority).alias("other"))
-    beside = _attach(entries, checkpoint_measured(pivots), "bucket", "node", "inner")
-    others = beside.where("node <> other.node OR size <> other.size")
-    return others.withColumn("family", F.col("other.node"))
+    pivots = (
+        entries.groupBy("bucket")
+        .agg(
+            F.min_by(_other(), priority).alias("other"),
+            F.min("size").alias("least_size"),
+            F.count("*").alias("n"),
+        )
+        .where("n > 1")
+    )
+    return (
+        _attach(entries, checkpoint_measured(pivots.drop("n")), "bucket", "node", "inner")
+        .where("max_partner >= least_size AND (node <> other.node OR size <> other.size)")
+        .withColumn("family", F.col("other.node"))
+    )
 
 
-def _beside_strays(entries: DataFrame) -> DataFrame:
-    """Each entry with each stray of its bucket as ``other``, in tiles where a bucket is large."""
-    strays = entries.where("stray").select("bucket", _other())
+def _beside_strays(entries: DataFrame, percent: int) -> DataFrame:
+    """Each entry with each stray of its bucket that may link with a set of its size, as ``other``.
+
+    Bands of sizes turn that range into a join key, and a large band is joined in tiles.
+    """
+
+    def band(size: Column | str) -> Column:
+        return F.floor(F.log(SIZE_BAND, size))
+
+    low = F.greatest("smallest", F.ceil(F.col("size") * percent / 100))
+    high = F.least("largest", "max_partner")
+    strays, bands = entries.where(F.col("stray") & (low <= high)), F.sequence(band(low), band(high))
     return pair_up(
-        entries, strays, ["bucket"], spread_left_by=["node"], spread_right_by=["other.node"]
+        entries.withColumn("band", band("size")),
+        strays.select("bucket", F.explode(bands).alias("band"), _other()),
+        ["bucket", "band"],
+        spread_left_by=["node"],
+        spread_right_by=["other.node"],
     ).where("NOT stray OR other.node < node")
 
 
@@ -202,17 +234,18 @@ def _unsettled(entries: DataFrame, components: Measured) -> DataFrame:
     labelled = _labelled(entries.select(*ENTRY), components)
     mixed = (
         labelled.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("n"), F.min("size").alias("low"), F.max("size").alias("high"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("count", "component"))["component"].alias("family"),
-            (F.sum("count") - F.max("count")).cast("double").alias("n_strays"),
+            F.max(F.struct("n", "component"))["component"].alias("family"),
+            (F.sum("n") - F.max("n")).cast("double").alias("n_strays"),
+            F.min("low").alias("smallest"),
+            F.max("high").alias("largest"),
         )
         .where("n_strays > 0")
     )
-    return _attach(labelled, checkpoint_measured(mixed), "bucket", "node", "inner").select(
-        *ENTRY, "component", "family", "n_strays", F.expr("component <> family AS stray")
-    )
+    in_mixed = _attach(labelled, checkpoint_measured(mixed), "bucket", "node", "inner")
+    return in_mixed.withColumn("stray", F.expr("component <> family"))
 
 
 def _labelled(rows: DataFrame, components: Measured) -> DataFrame:

@@ -19,13 +19,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from crisol.llm import packed
 from crisol.llm.packed import KeyTable, Texts
 from crisol.llm.tasks import Columns
 
 PREFIX_SCHEMA = (
-    "n_shingles long, singles array<long>, combinations array<struct<signature: long, reach: int>>"
+    "n_shingles long, singles array<long>, combinations array<struct<signature: long, reach: long>>"
 )
 
 
@@ -80,6 +81,10 @@ class PrefixScheme:
         """Whether two sets link, given the size of their overlap and the sum of their sizes."""
         return 100 * n_shared >= self.percent * (n_both - n_shared)
 
+    def largest_partner(self, size: Column, reach: Column) -> Column:
+        """The size of the largest set with which an overlap of ``reach`` is enough for a link."""
+        return F.floor(reach * (100 + self.percent) / self.percent) - size
+
     def sign(self, texts: Texts, frequencies: KeyTable) -> Columns:
         """Each text's set size, its rare signatures in order, and its combined ones.
 

@@ -99,6 +99,21 @@ def test_further_pivots_find_the_same_groups(spark, monkeypatch):
     assert in_order(groups.collect()) == by_brute_force(rows, 5, 80)
 
 
+def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
+    verify, n_pairs = jaccard.verified_links, []
+
+    def counted(pairs, *others):
+        n_pairs.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "verified_links", counted)
+    passage = prose(random.Random(27), 104)
+    rows = [(n, passage + "".join(f" {n}/{i}" for i in range(1 + n % 30))) for n in range(3000)]
+    groups = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id")
+    assert dict(groups.collect()) == {n: 0 if n % 30 < 24 else n for n in range(3000)}
+    assert sum(n_pairs) < 3000
+
+
 def test_a_pair_exactly_on_the_threshold_links(spark):
     numbers = [str(n) for n in range(20)]
     rows = [(1, " ".join(numbers)), (2, " ".join(numbers[:17])), (3, " ".join(numbers[4:]))]
