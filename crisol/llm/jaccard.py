@@ -18,9 +18,9 @@ from crisol.llm.counting import frequent_keys
 from crisol.llm.packed import Texts
 from crisol.llm.prefixes import PREFIX_SCHEMA, PrefixScheme, hashed_shingles
 from crisol.llm.tasks import annotate
-from crisol.llm.verification import verified_links
+from crisol.llm.verification import plausible, verified_links
 from crisol.operators.graph import connected_components
-from crisol.operators.skew import lookup, pair_up
+from crisol.operators.skew import lookup, pair_up, shuffle_join
 from crisol.sources.workspace import Measured, Workspace, checkpoint_measured
 
 # Pivots are tried for as long as the open pairs outnumber the index entries by this factor and
@@ -65,10 +65,13 @@ def near_duplicate_groups(
     originals = linkable.where("node IS NULL OR node = doc_id").drop("node")
 
     entries = checkpoint_measured(_index(originals, scheme)).rows
-    indexed = checkpoint_measured(entries.selectExpr("node AS doc_id").distinct())
-    needed = _attach(texts, indexed, "doc_id", "text", "left_semi").distinct()
-    with Workspace(spark) as work:
-        components = _Linker(scheme, work.write_table("texts", needed)).connect(entries, copies)
+    indexed = entries.selectExpr("node AS doc_id").distinct()
+    bitmaps = checkpoint_measured(
+        shuffle_join(originals, indexed, ["doc_id"], "left_semi")
+        .selectExpr("doc_id AS node", "struct(n_shingles AS size, parities) AS set")
+        .distinct()
+    )
+    components = _Linker(scheme, texts, bitmaps).connect(entries, copies)
     return _labelled(signed.selectExpr("doc_id AS node", "n_shingles"), components).selectExpr(
         "node AS doc_id", "n_shingles", "component AS component_id"
     )
@@ -154,6 +157,7 @@ class _Linker:
 
     scheme: PrefixScheme
     texts: DataFrame
+    bitmaps: Measured
 
     def connect(self, entries: DataFrame, known: DataFrame) -> Measured:
         """Grow the ``known`` components until no bucket hides a link between two of them."""
@@ -176,8 +180,9 @@ class _Linker:
             meetings.where("component <> other.component")
             .where("size <= other.max_partner AND other.size <= max_partner")
             .groupBy(F.col("other.node").alias("a"), F.col("node").alias("b"))
-            .agg(F.expr("min(family) AS family"), F.expr("max(greatest(size, other.size)) AS size"))
+            .agg(F.min("family").alias("family"))
         )
+        pairs = checkpoint_measured(plausible(pairs.rows, self.bitmaps, self.scheme))
         links = verified_links(pairs.rows, self.texts, self.scheme)
         return checkpoint_measured(connected_components(links.union(known)))
 

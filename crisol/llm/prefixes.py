@@ -26,7 +26,8 @@ from crisol.llm.packed import KeyTable, Texts
 from crisol.llm.tasks import Columns
 
 PREFIX_SCHEMA = (
-    "n_shingles long, singles array<long>, combinations array<struct<signature: long, reach: long>>"
+    "n_shingles long, parities array<long>, singles array<long>, "
+    "combinations array<struct<signature: long, reach: long>>"
 )
 
 
@@ -66,6 +67,19 @@ def hashed_shingles(texts: Texts, n_words: int) -> Tokens:
     return Tokens(owner[order], hashes[order])
 
 
+def parities(tokens: Tokens, sizes: np.ndarray) -> pa.Array:
+    """For each set a bitmap of a power of two, at least its size, in which each token flips a bit.
+
+    Folded to one length, two bitmaps differ in no more bits than their sets differ in tokens
+    (Sandes et al., "Bitmap Filter: Speeding up Exact Set Similarity Joins", 2020).
+    """
+    n_bits = 2 ** np.frexp(np.maximum(sizes, 63))[1].astype(np.int64)
+    bounds = packed.bounds_of(n_bits)
+    flipped = bounds[tokens.owner] + (tokens.hashes.view(np.int64) & (n_bits - 1)[tokens.owner])
+    bits = np.packbits(np.bincount(flipped, minlength=bounds[-1]) % 2 == 1)
+    return pa.ListArray.from_arrays(bounds // 64, bits.view(np.int64))
+
+
 @dataclass(frozen=True)
 class PrefixScheme:
     """Shingles of ``n_words``, a least Jaccard similarity in ``percent``, and the token classes.
@@ -86,7 +100,7 @@ class PrefixScheme:
         return F.floor(reach * (100 + self.percent) / self.percent) - size
 
     def sign(self, texts: Texts, frequencies: KeyTable) -> Columns:
-        """Each text's set size, its rare signatures in order, and its combined ones.
+        """Each text's set size and ``parities``, its rare signatures in order, and the others.
 
         The ``reach`` of a signature bounds the overlap with any set that shares no earlier one.
         For a rare token it is the set size less the token's position.
@@ -110,6 +124,7 @@ class PrefixScheme:
         combinations = pa.StructArray.from_arrays(fields, ["signature", "reach"])
         return (
             sizes,
+            parities(Tokens(owner, hashes), sizes),
             packed.lists(rare_owner[in_prefix], len(texts), singles),
             packed.lists(signer, len(texts), combinations),
         )

@@ -1,7 +1,9 @@
 """Verifying candidate pairs on their words, without sending a text along with every pair.
 
-The pairs of one *family* of similar texts mostly involve the same documents. So each family is cut
-into tiles of bounded size, and a tile gets each of its texts once and its pairs as bare ids.
+Chance candidates grow with the square of the corpus, so they are refuted by bitmaps of a bit or two
+per shingle before any text moves. The remaining pairs of one *family* of similar texts mostly
+involve the same documents. So each family is cut into tiles of bounded size, and a tile gets each
+of its texts once and its pairs as bare ids.
 """
 
 from collections import defaultdict
@@ -14,17 +16,46 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crisol.llm.columns import let, total
 from crisol.llm.prefixes import PrefixScheme, shingle_set
 from crisol.llm.tasks import Columns, in_batches, map_batches, rows_of
 from crisol.operators.extracts import union_all
 from crisol.operators.skew import lookup
-from crisol.sources.workspace import checkpoint_measured
+from crisol.session import BROADCAST_BYTES
+from crisol.sources.workspace import Measured, checkpoint_measured
 
 # Each side of a tile has about this many texts, or fewer if they would have more shingles.
 TILE_TEXTS = 32
 TILE_SHINGLES = 2**18
 
 
+def plausible(pairs: DataFrame, bitmaps: Measured, scheme: PrefixScheme) -> DataFrame:
+    """The stored pairs ``a``-``b`` that may be similar by their bitmaps, with the larger ``size``.
+
+    ``bitmaps`` has each ``node`` with its ``set``, a struct of ``size`` and ``parities``.
+    """
+    for side, partner in ("ab", "ba"):
+        own, n_bytes = bitmaps.rows.toDF(side, f"set_{side}"), bitmaps.n_bytes
+        pairs = lookup(pairs, own, [side], "left", spread_by=[partner], table_bytes=n_bytes)
+    length = F.least(F.size("set_a.parities"), F.size("set_b.parities"))
+
+    def differing_bits(both: Column) -> Column:
+        def folded(i: Column) -> Column:
+            places = F.sequence(i + length, F.size(both) - 1, length)
+            return F.bit_count(F.aggregate(places, both[i], lambda x, at: x.bitwiseXOR(both[at])))
+
+        return total(F.transform(F.sequence(F.lit(0), length - 1), folded))
+
+    n_both = F.col("set_a.size") + F.col("set_b.size")
+    n_differing = let(F.concat("set_a.parities", "set_b.parities"), differing_bits)
+    most_shared = F.least((n_both - n_differing) / 2, "set_a.size", "set_b.size")
+    return (
+        pairs.where(let(most_shared, lambda n_shared: scheme.is_similar(n_shared, n_both)))
+        .withColumn("size", F.greatest("set_a.size", "set_b.size"))
+        .drop("set_a", "set_b")
+    )
+
+
 def verified_links(pairs: DataFrame, texts: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """Edges ``a``-``b`` that connect exactly what the similar ones among the pairs connect.
 
@@ -46,8 +77,7 @@ def verified_links(pairs: DataFrame, texts: DataFrame, scheme: PrefixScheme) ->
         pairs, large.rows, ["family"], "left", spread_by=["a", "b"], table_bytes=large.n_bytes
     ).select(F.xxhash64("family", *blocks).alias("tile"), "a", "b")
 
-    members = tiled.select("tile", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    contents = lookup(members, texts, ["doc_id"], "inner", spread_by=["tile"])
+    contents = _texts_of_tiles(tiled, texts)
     tiles = (
         union_all([contents.selectExpr("text", "tile", "doc_id AS a"), tiled])
         .repartition("tile")
@@ -56,6 +86,15 @@ def verified_links(pairs: DataFrame, texts: DataFrame, scheme: PrefixScheme) ->
     return map_batches(tiles, partial(_verify, scheme=scheme), "a long, b long")
 
 
+def _texts_of_tiles(tiled: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each text once for each tile that needs it. The pivot of a large family is in many."""
+    ends = tiled.select("tile", F.explode(F.array("a", "b")).alias("doc_id"))
+    members = checkpoint_measured(ends.distinct())
+    if members.n_bytes <= BROADCAST_BYTES.of(texts.sparkSession):
+        return texts.join(F.broadcast(members.rows), "doc_id")
+    return lookup(members.rows, texts, ["doc_id"], "inner", spread_by=["tile"])
+
+
 def _verify(batches: Iterator[pa.RecordBatch], scheme: PrefixScheme) -> Iterator[Columns]:
     tiles = groupby(rows_of(batches), key=itemgetter(1))
     return in_batches(edge for _, rows in tiles for edge in _connect(rows, scheme))
@@ -63,7 +102,7 @@ def _verify(batches: Iterator[pa.RecordBatch], scheme: PrefixScheme) -> Iterator
 
 def _connect(rows: Iterable[tuple], scheme: PrefixScheme) -> list[tuple[int, int]]:
     """Each linked id of one tile with the least id that it reaches there. Texts come first."""
-    texts, parent = defaultdict(list), {}
+    texts, parent = defaultdict(set), {}
 
     @cache
     def sets_of(node: int) -> list[set]:
@@ -80,7 +119,7 @@ def _connect(rows: Iterable[tuple], scheme: PrefixScheme) -> list[tuple[int, int
 
     for text, _, a, b in rows:
         if b is None:
-            texts[a].append(text)
+            texts[a].add(text)
             continue
         low, high = sorted((root(a), root(b)))
         if low != high and link(a, b):

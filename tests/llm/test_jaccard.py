@@ -9,6 +9,8 @@ from crisol.llm import jaccard
 from crisol.llm.jaccard import keep_one_per_group, near_duplicate_groups
 from crisol.llm.packed import KeyTable, Texts
 from crisol.llm.prefixes import PrefixScheme, hashed_shingles
+from crisol.llm.verification import plausible
+from crisol.sources.workspace import checkpoint_measured
 from tests.llm.corpora import documents, in_order, odd_rows, prose, with_clashes, words
 
 
@@ -52,7 +54,7 @@ def test_similar_sets_share_a_signature_that_reaches_far_enough(percent, frequen
     frequent = np.array([token for token in tokens if rng.random() < frequent_share])
     counts = np.array(rng.choices([2, 5], k=len(frequent)))
     scheme = PrefixScheme(2, percent, (2, 5))
-    sizes, singles, combined = scheme.sign(packed, KeyTable(frequent, counts))
+    sizes, _, singles, combined = scheme.sign(packed, KeyTable(frequent, counts))
 
     reaches = [
         {token: size - place for place, token in enumerate(rare)}
@@ -66,6 +68,20 @@ def test_similar_sets_share_a_signature_that_reaches_far_enough(percent, frequen
             assert max(min(x[key], y[key]) for key in x.keys() & y.keys()) >= len(a & b)
 
 
+def test_bitmaps_refute_strangers_and_no_similar_pair(spark):
+    rng, scheme = random.Random(28), PrefixScheme(2, 80, (2,))
+    texts = [text for n in (64, 64, 128, 128, 256) for text in family(rng, 12, n, n // 12)]
+    sizes, bitmaps, *_ = scheme.sign(Texts.of(pa.array(texts)), KeyTable(*np.empty((2, 0), "u8")))
+    sets = pa.StructArray.from_arrays([sizes, bitmaps], ["size", "parities"])
+    table = spark.createDataFrame(pa.table({"node": range(len(texts)), "set": sets}))
+    pairs = list(combinations(range(len(texts)), 2))
+    left = plausible(spark.createDataFrame(pairs, ["a", "b"]), checkpoint_measured(table), scheme)
+
+    links = {(a, b) for a, b in pairs if similar(shingles(texts[a], 2), shingles(texts[b], 2), 80)}
+    relatives = {(a, b) for a, b in pairs if a // 12 == b // 12}
+    assert links and links <= {(row.a, row.b) for row in left.collect()} <= relatives
+
+
 @pytest.mark.parametrize(
     "session, n_words, percent, class_counts",
     [("spark", 4, 85, (16, 4096)), ("strained", 5, 80, (3, 12))],
