@@ -27,6 +27,10 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 # Work arrays take some tens of bytes for each byte of text, and are fastest while they stay cached.
 BLOCK_BYTES = 2**17
 
+# A batch on its way to a task is held several times over, outside the heap that Spark manages.
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
+
 ROWS_PER_BATCH = 4096
 
 _supplying, _supplied_contexts = Lock(), WeakSet()
@@ -36,7 +40,7 @@ def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into batches of the given schema."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(
         lambda batches: (_batch(columns, arrow_schema) for columns in task(batches)), schema
@@ -54,7 +58,7 @@ def annotate(
 
     Only the inputs leave the JVM. The first is a text or a list, and its length sizes the blocks.
     """
-    _supply_library(docs.sparkSession)
+    _prepare(docs.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     @F.arrow_udf(schema)
@@ -112,6 +116,13 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for tasks on texts. A batch size that the user has set is left alone."""
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, BATCH_BYTES)
+    _supply_library(spark)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, so that it need not be installed there."""
     context = spark.sparkContext

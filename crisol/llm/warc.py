@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisol.llm.members import Location, MemberReader, MemberWriter
-from crisol.llm.tasks import Columns, blocks, in_batches, map_batches, rows_of
+from crisol.llm.tasks import BATCH_BYTES, Columns, blocks, in_batches, map_batches, rows_of
 from crisol.operators.skew import lookup, shuffle_join
 from crisol.sources.parquet import write_parquet
 from crisol.sources.workspace import checkpoint, checkpoint_measured
@@ -30,9 +30,6 @@ RECORDS = (
     "payload binary"
 )
 
-# Records are handed to Spark once they add up to this much.
-BATCH_BYTES = 2**22
-
 TIMESTAMP = "%Y%m%d%H%M%S"
 BLANK_LINE = b"\r\n\r\n"
 
