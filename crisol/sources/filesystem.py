@@ -41,6 +41,11 @@ class FileSystem:
         system, location = self.locate(path)
         return system.makeQualified(location).toUri().getPath()
 
+    def uri(self, path: str) -> str:
+        """The path as an encoded URI, which means the same to a process without these settings."""
+        system, location = self.locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of all files below a folder."""
         system, location = self.locate(path)
