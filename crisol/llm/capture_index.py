@@ -26,6 +26,7 @@ from crisol.llm.members import Location, MemberReader, MemberWriter
 from crisol.llm.tasks import Columns, in_batches, map_batches, rows_of
 from crisol.llm.warc import CAPTURES, target_uri
 from crisol.operators.skew import spread_out
+from crisol.sources.filesystem import FileSystem
 
 # The list of shards is collected and broadcast, so their number is bounded.
 MAX_SHARDS = 2**15
@@ -90,7 +91,7 @@ class CaptureIndex:
             .sortWithinPartitions(*order)
             .select("key", F.concat_ws(" ", "key", "timestamp", details))
         )
-        write = partial(_write_shard, folder=folder, block_lines=block_lines)
+        write = partial(_write_shard, folder=FileSystem(spark).uri(folder), block_lines=block_lines)
         map_batches(lines, write, EXTENTS).repartition(1).write.parquet(f"{folder}/shards")
         return cls(spark, folder)
 
@@ -108,9 +109,10 @@ class CaptureIndex:
         listed = self.spark.read.schema(EXTENTS).parquet(f"{self.folder}/shards").collect()
         shards = self.spark.sparkContext.broadcast(sorted(map(_extent, listed)))
         ranges = keys.distinct().orderBy("low").withColumn("high", F.concat("low", F.lit(ending)))
-        locate = partial(_locate_blocks, folder=self.folder, shards=shards)
+        uri = FileSystem(self.spark).uri(self.folder)
+        locate = partial(_locate_blocks, folder=uri, shards=shards)
         reads = spread_out(map_batches(ranges, locate, BLOCK_READS), "file", "offset")
-        search = partial(_search_blocks, folder=self.folder)
+        search = partial(_search_blocks, folder=uri)
         return map_batches(reads.sortWithinPartitions("file", "offset"), search, CAPTURES)
 
 

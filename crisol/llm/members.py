@@ -1,13 +1,12 @@
 """Files of separately compressed gzip members, which tasks write once and read by byte range.
 
-Paths may be local or any URI that ``pyarrow.fs`` can open.
+Folders are given as URIs that ``pyarrow.fs`` can open.
 """
 
 import uuid
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple, Self
-from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -96,6 +95,4 @@ class MemberReader:
 
 
 def _resolve(folder: str) -> tuple[fs.FileSystem, str]:
-    if not urlsplit(folder).scheme:
-        return fs.LocalFileSystem(), folder
-    return fs.FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe="/:@"))
+    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

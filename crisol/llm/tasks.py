@@ -134,7 +134,7 @@ def _supply_library(spark: SparkSession) -> None:
             _add_sources(archive, files("crisol"), "crisol")
         path = Workspace(spark).path("crisol-sources.zip")
         FileSystem(spark).write_bytes(path, content.getvalue())
-        context.addPyFile(path)
+        context.addPyFile(FileSystem(spark).uri(path))
         _supplied_contexts.add(context)
 
 

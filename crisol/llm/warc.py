@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crisol.llm.members import Location, MemberReader, MemberWriter
 from crisol.llm.tasks import BATCH_BYTES, Columns, blocks, in_batches, map_batches, rows_of
 from crisol.operators.skew import lookup, shuffle_join
+from crisol.sources.filesystem import FileSystem
 from crisol.sources.parquet import write_parquet
 from crisol.sources.workspace import checkpoint, checkpoint_measured
 
@@ -75,7 +76,8 @@ def write_archives(
         spread_by=["page_id", "url"],
         table_bytes=originals.n_bytes,
     ).select("payload", "page_id", "url", "original_id", "original_url")
-    write = partial(_write, folder=folder, at=captured_at.astimezone(UTC), file_bytes=file_bytes)
+    uri = FileSystem(pages.sparkSession).uri(folder)
+    write = partial(_write, folder=uri, at=captured_at.astimezone(UTC), file_bytes=file_bytes)
     return write_parquet(map_batches(marked, write, CAPTURES), f"{folder}/captures")
 
 
@@ -86,7 +88,7 @@ def list_captures(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz")
     names = files.select(F.substring_index("path", "/", -1))
-    return map_batches(names, partial(_list, folder=folder), CAPTURES)
+    return map_batches(names, partial(_list, folder=FileSystem(spark).uri(folder)), CAPTURES)
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
@@ -96,7 +98,8 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     its own fails the job. A revisit has a null payload.
     """
     places = captures.select(*Location._fields).sortWithinPartitions("file", "offset")
-    return map_batches(places, partial(_read, folder=folder), RECORDS)
+    uri = FileSystem(captures.sparkSession).uri(folder)
+    return map_batches(places, partial(_read, folder=uri), RECORDS)
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:

@@ -106,7 +106,7 @@ def test_the_archive_of_another_crawler_is_indexed_and_read(spark, tmp_path):
     assert sorted(records.collect()) == [("response", b"hi"), ("revisit", b"hi")]
 
     (tmp_path / "cut").write_bytes(crawl[:-5])
-    with pytest.raises(EOFError), MemberReader(str(tmp_path)) as files:
+    with pytest.raises(EOFError), MemberReader(tmp_path.as_uri()) as files:
         list(files.scan("cut"))
 
 
@@ -153,14 +153,14 @@ def test_small_payloads_are_not_revisited(spark, tmp_path):
 def test_a_damaged_payload_is_refused(spark, tmp_path):
     # This record is made up, with a digest that is wrong on purpose.
     record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Payload-Digest: sha1:A\r\nContent-Length: 0"
-    with MemberWriter(str(tmp_path), ".warc.gz") as writer:
+    with MemberWriter(tmp_path.as_uri(), ".warc.gz") as writer:
         place = writer.append(record + b"\r\n\r\n" * 2)
     with pytest.raises(PythonException, match="does not match its digest"):
         read_records(spark.createDataFrame([place]), str(tmp_path)).collect()
 
 
 def test_a_failed_task_leaves_no_finished_file(tmp_path):
-    with pytest.raises(ZeroDivisionError), MemberWriter(str(tmp_path), ".warc.gz") as writer:
+    with pytest.raises(ZeroDivisionError), MemberWriter(tmp_path.as_uri(), ".warc.gz") as writer:
         writer.append(bytes(1 // 0))
     assert not list(tmp_path.glob("*.warc.gz"))
 
