@@ -30,6 +30,7 @@ MIN_PROGRESS = 0.1
 
 # Sets whose sizes differ by less than this factor may fall into one band.
 SIZE_BAND = 1.02
+SMALL_BUCKET = 32
 
 # An entry can lead to a link only with a set of at most the size ``max_partner``.
 ENTRY = ["bucket", "node", "size", "max_partner", "rare_share"]
@@ -216,11 +217,13 @@ def _beside_pivots(entries: DataFrame) -> DataFrame:
 def _beside_strays(entries: DataFrame, percent: int) -> DataFrame:
     """Each entry with each stray of its bucket that may link with a set of its size, as ``other``.
 
-    Bands of sizes turn that range into a join key, and a large band is joined in tiles.
+    In a large bucket, bands of sizes turn that range into a join key, and a large band is joined
+    in tiles. A stray in a small bucket has about as few partners as bands, so that is one band.
     """
 
     def band(size: Column | str) -> Column:
-        return F.floor(F.log(SIZE_BAND, size))
+        is_large = F.col("n_members") > SMALL_BUCKET
+        return F.when(is_large, F.floor(F.log(SIZE_BAND, size))).otherwise(0)
 
     low = F.greatest("smallest", F.ceil(F.col("size") * percent / 100))
     high = F.least("largest", "max_partner")
@@ -244,6 +247,7 @@ def _unsettled(entries: DataFrame, components: Measured) -> DataFrame:
         .agg(
             F.max(F.struct("n", "component"))["component"].alias("family"),
             (F.sum("n") - F.max("n")).cast("double").alias("n_strays"),
+            F.sum("n").alias("n_members"),
             F.min("low").alias("smallest"),
             F.max("high").alias("largest"),
         )
