@@ -31,10 +31,9 @@ def count_keys(texts: DataFrame, keys_of: KeysOf, min_per_chunk: int = 1) -> Dat
         lag = min_per_chunk - 1
         for keys in _chunks(map(keys_of, blocks(batches))):
             keys.sort()
-            later = keys[lag:]
-            surplus = later[later == keys[: len(later)]]
-            heads = np.flatnonzero(run_heads(surplus))
-            yield surplus[heads].view(np.int64), np.diff(heads, append=len(surplus)) + lag
+            earlier, later = keys[: max(len(keys) - lag, 0)], keys[lag:]
+            starts = np.flatnonzero(run_heads(earlier) & (earlier == later))
+            yield keys[starts].view(np.int64), np.searchsorted(keys, keys[starts], "right") - starts
 
     return map_batches(texts, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -61,12 +60,14 @@ def frequent_keys(
 
 
 def _chunks(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    waiting, n_waiting = [], 0
+    """The keys in chunks, each of which overwrites the one before it."""
+    buffer, n_filled = np.empty(CHUNK_KEYS, np.uint64), 0
     for array in arrays:
-        waiting.append(array)
-        n_waiting += len(array)
-        if n_waiting >= CHUNK_KEYS:
-            chunk, waiting, n_waiting = np.concatenate(waiting), [], 0
-            yield chunk
-    if waiting:
-        yield np.concatenate(waiting)
+        while len(array):
+            part, array = np.split(array, [CHUNK_KEYS - n_filled])
+            buffer[n_filled : n_filled + len(part)] = part
+            n_filled += len(part)
+            if n_filled == CHUNK_KEYS:
+                yield buffer
+                n_filled = 0
+    yield buffer[:n_filled]
