@@ -5,8 +5,11 @@ occurrence, which tasks do before the shuffle. Each document then learns which o
 such firsts. So a line that occurs in every document is neither gathered nor joined on.
 
 A passage that is pasted into a long line would hide there, so long lines are wrapped into several
-units. They break where their own words say, not at a column, and so a passage wraps alike wherever
+pieces. They break where their own words say, not at a column, and so a passage wraps alike wherever
 it stands (Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting", 2003).
+
+Both whole lines and their pieces are units, but a line never has the digest of a piece. Otherwise
+a short line would lose its first occurrence to a long one that happens to end in the same words.
 """
 
 from dataclasses import dataclass
@@ -40,15 +43,16 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Remove the units that equal an earlier one, in their own document or a better ranked one.
 
-    Units are compared by their words in lower case, whatever ASCII white space parts them. With
-    the defaults, a repeated passage of 48 words is always found, and at most 28 of its words stay.
+    Units are compared by their words in lower case, whatever ASCII white space parts them. A whole
+    line or paragraph that repeats always goes, however short it is. With the defaults, a repeated
+    passage of 48 words is always found, and at most 28 of its words stay.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
         unit: ``LINE`` or ``PARAGRAPH``.
-        wrap_words: The most words in a unit. With ``None``, only whole units are compared.
-        min_words: Consecutive repeated units go only if they have this many words together, so
-            that headings and stock phrases stay.
+        wrap_words: The most words in a piece. With ``None``, only whole units are compared.
+        min_words: Pieces of a line that is new as a whole go only in a repeated run of this many
+            words, so that stock phrases are not cut out of sentences. A run may span lines.
         rank: Orders the documents, least first and nulls last. Ties go by ``doc_id``, again with
             nulls last, and then by a hash of the text. Rows equal in id and text are one document
             and get the same result.
@@ -81,7 +85,11 @@ def remove_repeated_units(
 
 @dataclass(frozen=True)
 class _Words:
-    """The words of some texts, whether each opens a line, and the words at which units start."""
+    """The words of some texts, whether each opens a line, and the words at which units start.
+
+    A whole line comes just before its pieces, of which it has at least one. So the step from one
+    unit to the next is zero for a line, and for a piece its size.
+    """
 
     starts: np.ndarray
     ends: np.ndarray
@@ -105,6 +113,7 @@ class _Splitting:
         line_bounds = np.append(np.flatnonzero(words.opens_line), len(words.hashes))
         left_in_line = line_bounds[np.searchsorted(line_bounds, words.units, "right")] - words.units
         n_compared = np.minimum(np.maximum(sizes, COMPARED_WORDS), left_in_line)
+        n_compared[sizes == 0] = np.diff(line_bounds)
 
         unit, place = packed.unroll(n_compared)
         position = packed.mix((sizes[unit] << 32 | place).view(np.uint64))
@@ -115,7 +124,7 @@ class _Splitting:
         return [packed.lists(words.owner[words.units], len(text), digests)]
 
     def cut(self, text: pa.Array, firsts: pa.Array, min_words: int) -> Columns:
-        """Cut out the long runs of units that are no firsts.
+        """Cut out the lines, and the long runs of pieces, that are no firsts.
 
         A run that opens a line takes the white space after it along, any other that before it.
         """
@@ -127,8 +136,12 @@ class _Splitting:
         repeats[np.repeat(first_units, n_firsts) + firsts.flatten().to_numpy()] = False
 
         sizes = np.diff(words.units, append=len(words.hashes))
-        first, stop = packed.true_runs(np.repeat(repeats, sizes), word_bounds)
-        first, stop = first[stop - first >= min_words], stop[stop - first >= min_words]
+        in_line = repeats[sizes == 0][np.cumsum(words.opens_line) - 1]
+        in_run = np.repeat(repeats, sizes)
+        first, stop = packed.true_runs(in_run, word_bounds)
+        in_run[np.flatnonzero(in_run)] = np.repeat(stop - first >= min_words, stop - first)
+
+        first, stop = packed.true_runs(in_line | in_run, word_bounds)
         owner, opens_line = words.owner[first], words.opens_line[first]
         next_word = np.append(words.starts, len(texts.data))[stop].clip(max=texts.bounds[owner + 1])
         starts = np.where(opens_line, words.starts[first], words.ends[first - 1])
@@ -146,10 +159,12 @@ class _Splitting:
         n_feeds_before = np.bincount(word_after_feed, minlength=len(starts) + 1)[:-1]
         opens_line = packed.run_heads(owner) | (n_feeds_before >= self.n_line_feeds)
 
-        opens_unit = opens_line.copy()
+        opens_piece = opens_line.copy()
         if self.wrap_words:
             ranks = hashes << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
             least, line = packed.window_minima(ranks, self.wrap_words), np.cumsum(opens_line)
             within_line = line[: len(least)] == line[self.wrap_words - 1 :]
-            opens_unit[least[within_line].astype(np.uint32)] = True
-        return _Words(starts, ends, owner, hashes, opens_line, np.flatnonzero(opens_unit))
+            opens_piece[least[within_line].astype(np.uint32)] = True
+        pieces = np.flatnonzero(opens_piece)
+        units = np.repeat(pieces, 1 + opens_line[pieces])
+        return _Words(starts, ends, owner, hashes, opens_line, units)

@@ -72,6 +72,18 @@ def test_repeated_lines(spark, sample_dir, texts):
         assert len(row.kept_text.encode()) == len(text.encode()) - row.n_removed_bytes
 
 
+def test_every_later_occurrence_of_a_line_is_removed(spark, sample_dir, texts):
+    results = {row.doc_id: row for row in queries.repeated_lines(spark, sample_dir).collect()}
+    seen = set()
+    for doc_id, text in sorted(texts):
+        spans = re.findall(r"(\d+):(\d+)", results[doc_id].removed_spans)
+        for line in re.finditer(rb"\S(.*\S)?", text.encode()):
+            words = tuple(line[0].decode().lower().encode().split())
+            if words in seen:
+                assert any(int(a) <= line.start() and line.end() <= int(b) for a, b in spans)
+            seen.add(words)
+
+
 def test_secret_spans(spark, sample_dir, texts):
     results = {row.doc_id: row for row in queries.secret_spans(spark, sample_dir).collect()}
     for doc_id, text in texts:

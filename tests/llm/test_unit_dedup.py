@@ -1,5 +1,4 @@
 import random
-from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ def kept(docs, **options):
     return in_order(remove_repeated_units(docs, **options).select("doc_id", "kept_text").collect())
 
 
-def whole_lines_by_brute_force(rows, min_words):
+def whole_lines_by_brute_force(rows):
     seen = set()
 
     def is_repeat(line):
@@ -20,8 +19,7 @@ def whole_lines_by_brute_force(rows, min_words):
         return len(seen) == n_before
 
     for doc_id, text in sorted(rows):
-        runs = [(repeat, "".join(run)) for repeat, run in groupby(text.splitlines(True), is_repeat)]
-        yield doc_id, "".join(t for repeat, t in runs if not repeat or len(t.split()) < min_words)
+        yield doc_id, "".join(line for line in text.splitlines(True) if not is_repeat(line))
 
 
 def test_whole_lines_equal_a_plain_search(spark):
@@ -32,10 +30,39 @@ def test_whole_lines_equal_a_plain_search(spark):
         (n, "".join(f"{rng.choice(spellings)(line)}\n" for line in rng.choices(lines, k=n % 9)))
         for n in range(80)
     ]
-    expected = whole_lines_by_brute_force(rows, min_words=20)
+    expected = whole_lines_by_brute_force(rows)
     assert kept(documents(spark, rows[::-1]), wrap_words=None) == in_order(expected)
 
 
+def test_repeated_lines_and_copies_go_however_short(spark):
+    rng = random.Random(26)
+    lines = {n: prose(rng, n) for n in range(1, 25)}
+    between = [(100 + n, f"head {n}\n{line}\nfoot {n}") for n, line in lines.items()]
+    copies = [(200 + n, line) for n, line in lines.items()]
+    expected = [
+        *lines.items(),
+        *((100 + n, f"head {n}\nfoot {n}") for n in lines),
+        *((200 + n, "") for n in lines),
+    ]
+    assert kept(documents(spark, [*copies, *between, *lines.items()])) == in_order(expected)
+
+
+def test_a_short_line_that_only_ends_an_earlier_one_stays_once(spark):
+    words = prose(random.Random(27), 60).split()
+    tails = {n: " ".join(words[-n:]) for n in range(1, 20)}
+    firsts = [(0, " ".join(words)), *tails.items()]
+    docs = documents(spark, [*firsts, *((100 + n, tail) for n, tail in tails.items())])
+    assert kept(docs) == in_order([*firsts, *((100 + n, "") for n in tails)])
+
+
+def test_a_short_phrase_stays_while_the_repeated_line_after_it_goes(spark):
+    rng = random.Random(28)
+    phrase, footer = prose(rng, 16), prose(rng, 3)
+    lines = [f"{prose(rng, 30, 'ru')} {n} {phrase}\n" for n in range(20)]
+    rows = [(n, line + footer) for n, line in enumerate(lines)]
+    assert kept(documents(spark, rows)) == in_order([rows[0], *enumerate(lines[1:], 1)])
+
+
 def test_offsets_are_those_of_the_original(spark):
     rows = [(2, "😀 own\nSAME \t line\r\nok 2\nsame line"), (1, "ok\nSame line\nno\nsame line\nend")]
     results = remove_repeated_units(documents(spark, rows), min_words=2).orderBy("doc_id").collect()
@@ -73,6 +100,11 @@ def test_paragraphs(spark):
     assert kept(docs, unit=PARAGRAPH, min_words=1) == [(1, "a\nb\n\nc"), (2, "a\n\nc\nd")]
 
 
+def test_a_short_paragraph_goes_but_not_its_lines_alone(spark):
+    docs = documents(spark, [(1, "a\nb\n\nc"), (2, "a\nb\n\nb\nc")])
+    assert kept(docs, unit=PARAGRAPH) == [(1, "a\nb\n\nc"), (2, "b\nc")]
+
+
 def test_a_line_in_every_document_and_a_very_long_text(spark):
     rng = random.Random(15)
     footer, long_text = prose(rng, 20), "".join(f"{prose(rng, 25)} {n}\n" for n in range(20_000))
