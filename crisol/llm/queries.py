@@ -49,7 +49,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         each = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
         return F.array_join(each, ",")
 
-    return secret_scan.find_secrets(docs, secret_scan.calibrate(docs)).select(
+    return secret_scan.find_secrets(docs, secret_scan.calibrate(docs), whole_matches=True).select(
         "doc_id",
         *(_size(of_kind(kind)).alias(f"n_{kind}") for kind in secret_scan.KNOWN_FORMS),
         F.sha2(written(of_kind(*secret_scan.KNOWN_FORMS)), 256).alias("base_sha256"),

@@ -55,13 +55,16 @@ BARS = (0.001, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5)
 UTF32_MARK = "\N{BYTE ORDER MARK}".encode("utf-32-be")
 
 
-def find_secrets(docs: DataFrame, bars: Mapping[str, float]) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, bars: Mapping[str, float], *, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, in code points.
 
     They are ordered by start and then as in ``KINDS``, and ends are exclusive. The span of an
-    assignment is its value. Spans of different kinds may overlap, but a random token is left out
-    if a known form covers it from its start. ``bars`` come from ``calibrate``; tokens of a length
-    and encoding that it lacks must reach the lowest bar. Nothing is shuffled.
+    assignment is its value, which is what redaction needs; with ``whole_matches`` it starts at the
+    keyword. Spans of different kinds may overlap, but a random token is left out if the span before
+    it covers it. ``bars`` come from ``calibrate``; tokens of a length and encoding that it lacks
+    must reach the lowest bar. Nothing is shuffled.
     """
     bar_of = F.create_map(*(F.lit(part) for entry in bars.items() for part in entry))
 
@@ -88,7 +91,7 @@ def find_secrets(docs: DataFrame, bars: Mapping[str, float]) -> DataFrame:
         return F.transform(F.filter(ordered, is_news), named)
 
     text = whole_text()
-    found = [_matches(text, form) for form in KNOWN_FORMS.values()]
+    found = [_matches(text, form, whole_matches) for form in KNOWN_FORMS.values()]
     found.append(F.filter(_matches(text, CANDIDATE), is_random))
     ordered = F.sort_array(F.concat(*(spans(rank, each) for rank, each in enumerate(found))))
     return with_fields(docs, F.struct(let(ordered, listed).alias("secrets")))
@@ -165,14 +168,16 @@ def _tested(token: Column) -> Column:
     )
 
 
-def _matches(text: Column, form: Form) -> Column:
+def _matches(text: Column, form: Form, whole: bool = False) -> Column:
     """The ``value``, ``start`` and ``end`` of the leftmost matches that do not overlap.
 
-    The lengths of the matches and of the gaps between them add up to their positions.
+    The lengths of the matches and of the gaps between them add up to their positions. The start is
+    that of the value, or that of the ``whole`` match.
     """
 
-    def describe(value: Column, end: Column) -> Column:
-        start = end - F.length(value)
+    def describe(match: Column, end: Column) -> Column:
+        value = F.regexp_extract(match, form.pattern, form.group)
+        start = end - F.length(match if whole else value)
         return F.struct(value.alias("value"), start.alias("start"), end.alias("end"))
 
     def locate(matches: Column) -> Column:
@@ -180,10 +185,9 @@ def _matches(text: Column, form: Form) -> Column:
         steps = F.zip_with(
             F.slice(gaps, 1, F.size(matches)), matches, lambda a, b: F.length(a) + F.length(b)
         )
-        values = F.transform(matches, lambda m: F.regexp_extract(m, form.pattern, form.group))
-        return F.zip_with(values, running(steps, add), describe)
+        return F.zip_with(matches, running(steps, add), describe)
 
     hinted = F.exists(F.lit(list(form.hints)), lambda hint: text.contains(hint))
     searched = F.when(hinted, text).otherwise("")
     matches = let(F.regexp_extract_all(searched, F.lit(form.pattern), 0), locate)
-    return F.filter(matches, lambda match: match.end - match.start >= form.min_chars)
+    return F.filter(matches, lambda match: F.length(match.value) >= form.min_chars)

@@ -87,7 +87,7 @@ def test_every_later_occurrence_of_a_line_is_removed(spark, sample_dir, texts):
 def test_secret_spans(spark, sample_dir, texts):
     results = {row.doc_id: row for row in queries.secret_spans(spark, sample_dir).collect()}
     for doc_id, text in texts:
-        row, spans = results.pop(doc_id), test_secret_scan.by_brute_force(text)
+        row, spans = results.pop(doc_id), test_secret_scan.by_brute_force(text, whole_matches=True)
         written, kinds = [":".join(map(str, span)) for span in spans], [span[0] for span in spans]
         assert row[1:4] == tuple(map(kinds.count, ["assign", "access", "hex"]))
         assert row.base_sha256 == digest(",".join(written))

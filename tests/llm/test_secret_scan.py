@@ -20,9 +20,9 @@ PATTERNS = [
 ]
 
 
-def by_brute_force(text):
+def by_brute_force(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, min_chars in PATTERNS
         for match in pattern.finditer(text or "")
         if len(match[group]) >= min_chars
@@ -53,6 +53,16 @@ def test_known_forms_equal_a_plain_search(spark):
         assert [tuple(s) for s in row.secrets if s.kind != "random"] == by_brute_force(row.text)
 
 
+def test_a_whole_match_starts_at_its_keyword_and_is_judged_by_its_value(spark):
+    cases = {
+        f'😀 Token = "{"ab01" * 6}"': [("assign", 2, 35), ("hex", 11, 35)],
+        "password: short": [],
+        "apikey=sixsix": [("assign", 0, 13)],
+    }
+    found = find_secrets(documents(spark, list(enumerate(cases))), {}, whole_matches=True)
+    assert {row.text: list(map(tuple, row.secrets)) for row in found.collect()} == cases
+
+
 @pytest.mark.parametrize("length", [20, 64])
 def test_random_keys_have_evenly_spread_p_values(spark, length):
     rng = random.Random(length)
