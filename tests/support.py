@@ -1,9 +1,12 @@
 """Building small inputs and comparing results."""
 
+import random
+import re
 from collections import Counter
 from contextlib import redirect_stdout
 from datetime import date, datetime
 from io import StringIO
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -72,6 +75,37 @@ def physical_plan(rows):
     return printed.getvalue()
 
 
+def stages_of(spark, job):
+    """Run a job, and return the metrics of the stages that it took."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        none = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        listed = context.statusStore().stageList(None, False, False, none, None).iterator()
+        while listed.hasNext():
+            yield listed.next()
+
+    newest = next((stage.stageId() for stage in stages()), -1)
+    job()
+    return list(takewhile(lambda stage: stage.stageId() > newest, stages()))
+
+
+def widest_shuffle(rows):
+    """The most columns that any shuffle of the plan carries."""
+    return max(map(int, re.findall(r"\) Exchange\nInput \[(\d+)\]", physical_plan(rows))))
+
+
+def sparse_lines(spec, n_lines):
+    """Made-up lines with a code each and a short value in a random third of their fields."""
+    rng = random.Random(n_lines)
+    return [
+        {name: rng.choice(["a", "bb"]) for name in spec.fields if rng.random() < 1 / 3}
+        | {"codsap": str(number)}
+        for number in range(n_lines)
+    ]
+
+
 def dicts(rows):
     return rows.toArrow().to_pylist()
 
