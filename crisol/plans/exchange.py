@@ -15,6 +15,7 @@ from crisol.functions.values import fingerprint
 from crisol.operators.conform import SchemaMismatch, complete
 from crisol.operators.extracts import union_all
 from crisol.operators.skew import shuffle_join
+from crisol.operators.squeezing import TextColumns
 from crisol.sources.documents import (
     DocumentStore,
     read_collection,
@@ -23,6 +24,10 @@ from crisol.sources.documents import (
 )
 from crisol.sources.product_table import ProductTable
 from crisol.sources.versioned import ROWS, VersionConflict, Write
+from crisol.sources.workspace import checkpoint
+
+# The digests that are compared. The comma keeps their names apart from any that a header can give.
+_OLD, _NEW = "digest,old", "digest,new"
 
 
 def import_collection(store: ProductTable, source_format: str, options: Mapping[str, str]) -> None:
@@ -64,16 +69,15 @@ def change_set(documents: DataFrame, records: DataFrame) -> DataFrame:
         values = (sql.text(sql.quoted(name)) if name in own else "''" for name in names)
         return fingerprint(F.expr(sql.array(values))).alias(alias)
 
-    action = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'replace' END"
-    return (
-        shuffle_join(
-            documents.select(RECORD_ID, digest(documents, "old")),
-            wanted.select(RECORD_ID, digest(wanted, "new"), F.struct("*").alias("document")),
-            [RECORD_ID],
-            "full",
-        )
-        .where("NOT old <=> new")
-        .selectExpr(RECORD_ID, f"{action} AS action", "document")
+    old, new = F.col(_OLD), F.col(_NEW)
+    action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("replace")
+    digested = wanted.select("*", digest(wanted, _NEW))
+    texts = TextColumns(digested, apart=[RECORD_ID, _NEW])
+    stored = documents.select(RECORD_ID, digest(documents, _OLD))
+    changed = shuffle_join(stored, texts.squeeze(digested), [RECORD_ID], "full")
+    document = F.when(new.isNotNull(), F.expr(sql.struct(map(sql.quoted, wanted.columns))))
+    return texts.loosen(changed.where(~old.eqNullSafe(new))).select(
+        RECORD_ID, action.alias("action"), document.alias("document")
     )
 
 
@@ -81,9 +85,11 @@ def apply_change_set(target: DocumentStore, changes: DataFrame) -> None:
     """Publish the store after the changes. Applying them a second time changes no document."""
     documents, others = changes.where("action <> 'delete'").select("document.*"), []
     if ROWS in target.current.parts:
-        touched, others = target.divide(changes)
-        unchanged = shuffle_join(touched, changes.select(RECORD_ID), [RECORD_ID], "left_anti")
-        documents = union_all([documents, unchanged])
+        ids = checkpoint(changes.select(RECORD_ID))
+        touched, others = target.divide(ids)
+        texts = TextColumns(touched, apart=[RECORD_ID])
+        unchanged = shuffle_join(texts.squeeze(touched), ids, [RECORD_ID], "left_anti")
+        documents = union_all([documents, texts.loosen(unchanged)])
     target.commit({ROWS: Write(documents, others)})
 
 
@@ -91,7 +97,7 @@ def sync(records: DataFrame, target: DocumentStore) -> DataFrame:
     """Bring a store in line with the records, through a change set that is kept beside it."""
     documents = target.read(if_absent=f"{RECORD_ID} string")
     folder = f"{target.root}/changes/after-{target.current.number}-{uuid.uuid4().hex}"
-    changes = write_documents(change_set(documents, records), folder)
+    changes = write_documents(change_set(documents, records), folder, target.compression)
     if not changes.select(RECORD_ID).isEmpty():
         apply_change_set(target, changes)
     return changes

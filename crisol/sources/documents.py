@@ -9,15 +9,16 @@ from crisol.sources.bucketed import BucketedTable
 
 
 class DocumentStore(BucketedTable):
-    """A folder of JSON documents, bucketed by ``_id``. A document lacks its null fields."""
+    """A folder of gzipped JSON documents, bucketed by ``_id``. A document lacks its null fields."""
 
     key = RECORD_ID
     file_format = "json"
+    compression = "gzip"
 
 
-def write_documents(rows: DataFrame, folder: str) -> DataFrame:
+def write_documents(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Write one document per row, without its null fields, and return the rows as read back."""
-    rows.write.json(folder, ignoreNullFields=True)
+    rows.write.json(folder, ignoreNullFields=True, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
 
 
