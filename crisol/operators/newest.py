@@ -35,7 +35,7 @@ def apply_newest(records: DataFrame, lines: DataFrame, specs: Collection[SourceS
         f"struct(max({claim}) AS claim, max_by({name}, {claim}) AS value) AS {_offer_of(name)}"
         for name, claim in claims.items()
     )
-    offers = lines.groupBy(CODE).agg(*map(F.expr, strongest))
+    offers = layout.squeeze(lines).groupBy(CODE).agg(*map(F.expr, strongest))
 
     updates = {}
     for name in claims:
@@ -47,7 +47,8 @@ def apply_newest(records: DataFrame, lines: DataFrame, specs: Collection[SourceS
         updates[name] = F.expr(f"IF({wins}, {offer}.value, {name})")
         updates[_mark_of(name)] = F.expr(f"IF({wins}, {offer}.claim, {mark})")
 
-    merged = join_offers(layout.pack(records), offers, "stream").withColumns(updates)
+    stored = layout.squeeze(layout.pack(records))
+    merged = join_offers(stored, offers, "stream").withColumns(updates)
     return layout.unpack(
         merged, bookkeeping_columns([*records.columns, ORIGIN, *map(_mark_of, claims)])
     )

@@ -25,7 +25,7 @@ def upsert_golden_records(
 
     def commit(lines: DataFrame, label: str) -> None:
         upsert = partial(apply_newest, lines=lines, specs=streams)
-        store.commit(store.revise(lines, upsert, EMPTY_COLLECTION), label)
+        store.commit(store.revise(lines, upsert, EMPTY_COLLECTION, by_key=store.is_large()), label)
 
     packed = union_all(pack_lines(lines, spec) for spec, lines in streams.items())
     return versioned_sink(packed, store, checkpoint_folder, commit)

@@ -48,17 +48,24 @@ def replay_extracts(
     start, end = (bound or 0 for bound in period)
     wave = F.floor((second - start) * n_waves / (end - start + 1))
 
-    def split(spec: SourceSpec) -> None:
-        lines = use_all_cores(extracts[spec]).withColumn("wave", wave)
-        lines.write.partitionBy("wave").parquet(workspace.path(f"waiting/{spec.name}"))
-        files.make_folder(workspace.path(f"arrived/{spec.name}"))
+    # Each wave is a scan of its own, because a partitioned write would sort the wide lines.
+    def lay_out(delivery: tuple[SourceSpec, int]) -> None:
+        spec, number = delivery
+        lines = use_all_cores(extracts[spec].where(wave == number))
+        folder = workspace.path(f"waiting/{spec.name}/wave={number}")
+        lines.write.parquet(folder, compression="zstd")
 
-    concurrently(spark, split, extracts)
+    specs = {spec.name: spec for spec in extracts}
+    found = stack(extracts, wave.alias("wave")).dropna().distinct().collect()
+    concurrently(spark, lay_out, [(specs[name], number) for name, number in found])
+    for name in specs:
+        files.make_folder(workspace.path(f"arrived/{name}"))
     waves = [
         {
             entry.path: workspace.path(f"arrived/{spec.name}/{number}-{entry.name}")
             for spec in extracts
             for entry in files.entries(workspace.path(f"waiting/{spec.name}/wave={number}"))
+            if entry.name.endswith(".parquet")
         }
         for number in range(n_waves)
     ]
