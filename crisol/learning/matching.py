@@ -6,6 +6,8 @@ source gave them, because many records lack the ERP's fields. Names are compared
 words. Every feature is symmetric.
 """
 
+from itertools import accumulate
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,7 @@ from crisol.functions.values import unless_blank
 from crisol.learning.holdout import held_out_pair
 from crisol.operators.identity import normal_name, usable_barcode
 from crisol.operators.skew import lookup
+from crisol.operators.squeezing import loosen, squeeze
 from crisol.sources.workspace import Measured, checkpoint, checkpoint_measured
 from crisol.specs import SOURCES
 
@@ -78,10 +81,21 @@ def compare(pairs: DataFrame, profiles: Measured, pair_id: str) -> DataFrame:
 
     ``pair_id`` is a column that tells the pairs of one record apart.
     """
+    # What is compared travels as one flat array. No word has a space in it.
+    flat = "concat(array(profile.name, array_join(profile.words, ' ')), flatten(profile.groups))"
+    *starts, n_texts = accumulate(map(len, FIELD_GROUPS), initial=2)
+
+    def nested(side: str) -> Column:
+        groups = (F.slice(side, at + 1, len(group)) for at, group in zip(starts, FIELD_GROUPS))
+        return F.struct(
+            F.get(side, 0).alias("name"),
+            F.array_remove(F.split(F.get(side, 1), " "), "").alias("words"),
+            F.array(*groups).alias("groups"),
+        )
 
     def with_profile(rows: DataFrame, side: str) -> DataFrame:
         key, size = f"id_{side}", profiles.n_bytes
-        of_side = profiles.rows.toDF(key, side)
+        of_side = squeeze(profiles.rows.selectExpr(RECORD_ID, flat).toDF(key, side), [side])
         return lookup(rows, of_side, [key], "inner", spread_by=[pair_id], table_bytes=size)
 
     agreements = "(x, y) -> array_compact(zip_with(x, y, (one, other) -> one = other))"
@@ -100,8 +114,10 @@ def compare(pairs: DataFrame, profiles: Measured, pair_id: str) -> DataFrame:
     spellings = f"<= {ALIKE_SHARE}", f"> {ALIKE_SHARE}", f"> {DIFFERENT_SHARE}"
     signals = [*(f"distance {bound}" for bound in spellings), "clash", "NOT clash"]
     name_signals = sql.array(f"coalesce(double({signal}), 0)" for signal in signals)
+    met = with_profile(checkpoint(with_profile(pairs, "a")), "b")
     return (
-        with_profile(checkpoint(with_profile(pairs, "a")), "b")
+        loosen(met, {"a": n_texts, "b": n_texts})
+        .withColumns({"a": nested("a"), "b": nested("b")})
         .withColumns({name: F.expr(value) for name, value in evidence.items()})
         .withColumn("features", array_to_vector(F.expr(f"concat({shares}, {name_signals})")))
         .select(*pairs.columns, "features")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crisol.fields import CODE, RECORD_ID
+from crisol.functions.values import fingerprint
 from crisol.learning import matching
 from crisol.operators.extracts import union_all
 from crisol.operators.identity import clusters_of
@@ -44,35 +45,48 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     """
     splits = [F.xxhash64(*map(matching.field_of, names)) for names in SPLITTING_FIELDS]
     splits.append(F.xxhash64("profile.words"))
-    members = profiles.select(
-        RECORD_ID,
-        F.explode(_blocks()).alias("block"),
-        F.array(*splits).alias("splits"),
-        F.xxhash64("profile").alias("rank"),
+    # A profile is in a dozen blocks or more, so it travels as a number and leaves the rest here.
+    numbered = checkpoint(
+        profiles.select(
+            RECORD_ID,
+            F.monotonically_increasing_id().alias("one"),
+            _blocks().alias("blocks"),
+            F.array(*splits).alias("splits"),
+            F.xxhash64("profile").alias("rank"),
+        )
     )
+    members = numbered.select("one", F.explode("blocks").alias("block"))
     pairs, is_crowded = [], f"n > {SMALL_BLOCK}"
     for level in range(len(splits) + 1):
-        members = checkpoint(members)
-        sizes = members.groupBy("block").agg(
-            F.count("*").alias("n"), F.min_by(RECORD_ID, "rank").alias("other")
-        )
+        sizes = members.groupBy("block").agg(F.count("*").alias("n"))
         sized = checkpoint_measured(
-            lookup(members, sizes.where("n > 1"), ["block"], "inner", spread_by=[RECORD_ID]),
+            lookup(members, sizes.where("n > 1"), ["block"], "inner", spread_by=["one"]),
             count_where=is_crowded,
         )
-        crowded = sized.rows.where(is_crowded)
-        small = sized.rows.where(f"NOT {is_crowded}").select("block", RECORD_ID)
+        crowded = sized.rows.where(is_crowded).select("block", "one")
+        small = sized.rows.where(f"NOT {is_crowded}").select("block", "one")
         pairs.append(shuffle_join(small, small.toDF("block", "other"), ["block"]))
         if not sized.n_counted:
             break
-        narrower = F.xxhash64("block", F.get("splits", level))
-        members = crowded.withColumn("block", narrower).drop("n", "other")
-    return (
-        union_all(each.selectExpr(f"{RECORD_ID} AS one", "other") for each in [*pairs, crowded])
-        .selectExpr("least(one, other) AS id_a", "greatest(one, other) AS id_b")
-        .where("id_a <> id_b")
+        if level < len(splits):
+            split = numbered.select("one", F.get("splits", level).alias("split"))
+            narrower = F.xxhash64("block", "split").alias("block")
+            members = checkpoint(shuffle_join(crowded, split, ["one"]).select("one", narrower))
+        else:
+            ranked = shuffle_join(crowded, numbered, ["one"])
+            centres = ranked.groupBy("block").agg(F.min_by("one", "rank").alias("other"))
+            pairs.append(lookup(crowded, centres, ["block"], "inner", spread_by=["one"]))
+    found = (
+        union_all(pairs)
+        .selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
+        .where("one <> other")
         .distinct()
     )
+    for side, across in (("one", "other"), ("other", "one")):
+        ids = numbered.selectExpr(f"one AS {side}", f"{RECORD_ID} AS {side}_id")
+        found = lookup(checkpoint(found), ids, [side], "inner", spread_by=[across])
+    in_order = "least(one_id, other_id) AS id_a", "greatest(one_id, other_id) AS id_b"
+    return found.selectExpr(*in_order).where("id_a <> id_b")
 
 
 def resolve(records: DataFrame, profiles: Measured, model_path: str) -> DataFrame:
@@ -82,7 +96,9 @@ def resolve(records: DataFrame, profiles: Measured, model_path: str) -> DataFram
     """
     usable = profiles.rows.where(F.size(_blocks()) > 0)
     distinct = checkpoint(usable.groupBy("profile").agg(F.min(RECORD_ID).alias("id_a")))
-    copies = lookup(usable, distinct, ["profile"], "inner", spread_by=[RECORD_ID])
+    digest = F.unhex(fingerprint(F.col("profile"))).alias("digest")
+    own, first = usable.select(RECORD_ID, digest), distinct.select("id_a", digest)
+    copies = lookup(own, first, ["digest"], "inner", spread_by=[RECORD_ID])
     pairs = candidate_pairs(distinct.withColumnRenamed("id_a", RECORD_ID)).unionByName(
         copies.selectExpr("id_a", f"{RECORD_ID} AS id_b").where("id_a <> id_b")
     )

@@ -18,7 +18,8 @@ from crisol.functions import sql
 from crisol.functions.values import differences, is_blank, names_of, text, texts_of
 from crisol.operators.extracts import code
 from crisol.operators.ordering import last_per_group
-from crisol.operators.skew import lookup, shuffle_join
+from crisol.operators.skew import lookup, rows_per_salt, shuffle_join
+from crisol.operators.squeezing import loosen, squeeze
 from crisol.operators.turns import TURN
 from crisol.specs import SOURCES
 
@@ -43,25 +44,32 @@ def merge_duplicates(records: DataFrame, duplicates: DataFrame) -> DataFrame:
     """One record per group of duplicates, and all other records, with ``_n_records``.
 
     ``duplicates`` has ``_id``, ``survivor_id`` and ``n_records`` for every member of a group. A
-    survivor's blank fields take the first value, in id order, that its group has. Groups are
-    merged cell by cell, so that none is ever gathered in one place.
+    survivor's blank fields take the first value, in id order, that its group has. Large groups
+    are merged cell by cell, so that none is ever gathered in one place.
     """
     names = record_fields(records.columns)
     bookkeeping = [name for name in bookkeeping_columns(records.columns) if name != "_n_records"]
-    # Spark infers no filter from a non-null id or an outer explode, so that both joins below read
+    # Spark infers no filter from a non-null id or an outer explode, so that all joins below read
     # the same shuffle of the records.
     keyed = records.withColumn(RECORD_ID, text(RECORD_ID))
-    packed = keyed.select(*bookkeeping, texts_of(names).alias("own"))
+    packed = squeeze(keyed.select(*bookkeeping, texts_of(names).alias("own")), ["own"])
     retired = duplicates.where(F.col(RECORD_ID) != F.col("survivor_id"))
-    offered = (
-        shuffle_join(packed, retired, [RECORD_ID])
-        .select("survivor_id", RECORD_ID, F.posexplode_outer("own"))
-        .where(~is_blank("col"))
-        .groupBy("survivor_id", "pos")
-        .agg(F.min_by("col", RECORD_ID).alias("col"))
-        .groupBy(F.col("survivor_id").alias(RECORD_ID))
-        .agg(F.map_from_entries(F.collect_list(F.struct("pos", "col"))).alias("offered"))
-    )
+    givers, sizes = shuffle_join(packed, retired, [RECORD_ID]), {"own": len(names)}
+
+    def first_values(rows: DataFrame) -> DataFrame:
+        return (
+            loosen(rows, sizes)
+            .select("survivor_id", RECORD_ID, F.posexplode_outer("own"))
+            .where(~is_blank("col"))
+            .groupBy("survivor_id", "pos")
+            .agg(F.min_by("col", RECORD_ID).alias("col"))
+            .groupBy(F.col("survivor_id").alias(RECORD_ID))
+            .agg(F.map_from_entries(F.collect_list(F.struct("pos", "col"))).alias("offered"))
+        )
+
+    is_small = F.col("n_records") <= rows_per_salt(records.sparkSession)
+    small, large = givers.where(is_small).repartition("survivor_id"), givers.where(~is_small)
+    offered = first_values(small).unionByName(first_values(large))
     filled = F.transform(
         "own", lambda value, i: F.coalesce(F.when(is_blank(value), F.col("offered")[i]), value)
     )
@@ -69,7 +77,7 @@ def merge_duplicates(records: DataFrame, duplicates: DataFrame) -> DataFrame:
         f"survivor_id IS NULL OR survivor_id = {RECORD_ID}"
     )
     return (
-        shuffle_join(survivors, offered, [RECORD_ID], "left")
+        loosen(shuffle_join(survivors, offered, [RECORD_ID], "left"), sizes)
         .withColumn("own", F.when(F.col("offered").isNull(), F.col("own")).otherwise(filled))
         .selectExpr(
             *bookkeeping,
