@@ -12,6 +12,7 @@ from crisol.operators.csv_checks import ACCEPTED
 from crisol.operators.extracts import days_of, field_values
 from crisol.operators.ordering import first_per_group
 from crisol.operators.skew import shuffle_join
+from crisol.operators.squeezing import loosen, squeeze
 from crisol.plans.landing import report_unusable
 from crisol.sources.drop_folder import DropFolder, parse_extracts, verdict_table
 from crisol.sources.versioned import ROWS, VersionedTable
@@ -79,9 +80,11 @@ def drop_resent_lines(
 
     def commit(lines: DataFrame, label: str) -> None:
         identity = ["file_date", "_digest"]
-        distinct = first_per_group(lines, identity, ["line_id"])
+        distinct = first_per_group(squeeze(lines, ["field_values"]), identity, ["line_id"])
         seen = distinct_lines(table, spec).where(F.col("file_date").isin(days_of(lines)))
-        fresh = shuffle_join(distinct, seen, identity, "left_anti").selectExpr(
+        unseen = shuffle_join(distinct, seen, identity, "left_anti")
+        in_order = unseen.sortWithinPartitions("file_date")
+        fresh = loosen(in_order, {"field_values": len(spec.fields)}).selectExpr(
             "line_id",
             *identity,
             *sql.unpacked("field_values", spec.fields),

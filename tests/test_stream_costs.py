@@ -2,8 +2,10 @@
 
 from crisol.operators.newest import apply_newest
 from crisol.operators.packing import pack_lines
+from crisol.sources.versioned import VersionedTable
 from crisol.sources.workspace import Workspace
 from crisol.specs import SAP
+from crisol.streaming.ingest import drop_resent_lines
 from crisol.streaming.replay import replay_extracts
 from tests.support import bag, extract, golden, sparse_lines, stages_of
 
@@ -18,3 +20,12 @@ def test_an_upsert_shuffles_few_bytes_for_sparse_lines(spark):
     lines = pack_lines(extract(spark, SAP, *sparse_lines(SAP, 1000)), SAP)
     stages = stages_of(spark, lambda: bag(apply_newest(golden(spark), lines, [SAP]), "gama"))
     assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 1000 * 300
+
+
+def test_resent_lines_are_sorted_and_shuffled_in_few_bytes(spark, tmp_path):
+    table, lines = VersionedTable(spark, str(tmp_path)), sparse_lines(SAP, 1000)
+    streams, replay = replay_extracts({SAP: extract(spark, SAP, *lines)}, Workspace(spark))
+    writer = drop_resent_lines(streams[SAP], SAP, table, replay.checkpoint)
+    stages = stages_of(spark, lambda: replay.run(writer))
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 1000 * 350
+    assert table.read().count() == 1000
