@@ -16,6 +16,7 @@ from crisol.functions.values import fingerprint, texts_of
 from crisol.operators.extracts import code, stack, union_all
 from crisol.operators.ordering import last_per_group
 from crisol.operators.skew import bytes_of, lookup, shuffle_join, spread_out
+from crisol.operators.squeezing import TextColumns
 from crisol.specs import Extracts, SourceSpec
 
 
@@ -88,8 +89,9 @@ def merge_newest_delivery(
     newest = (
         rows.where("file_date IS NOT NULL").groupBy(CODE).agg(F.max("file_date").alias("_newest"))
     )
-    return (
-        lookup(rows, newest, [CODE], "left", spread_by=[*spread_by, "line_id"])
+    texts = TextColumns(rows, apart=[CODE, *spread_by])
+    return texts.loosen(
+        lookup(texts.squeeze(rows), newest, [CODE], "left", spread_by=[*spread_by, "line_id"])
         .where("_newest IS NULL OR file_date = _newest")
         .drop("_newest")
     )

@@ -5,10 +5,12 @@ import re
 import pytest
 
 from crisol.operators.extracts import between
+from crisol.operators.merge import merge_newest_delivery
 from crisol.operators.upsert import apply_files
 from crisol.queries import conform, deliveries, dry_run, estimates, quality
 from crisol.sources.tables import Tables
-from tests.support import MONDAY, physical_plan
+from crisol.specs import SAP
+from tests.support import MONDAY, TUESDAY, bag, extract, physical_plan, widest_shuffle
 
 
 def operators(rows):
@@ -49,3 +51,11 @@ def test_statistics_per_field_read_each_column_once(spark, sample_dir):
 def test_a_preview_is_cut_down_before_the_shuffle(spark, sample_dir):
     steps = operators(deliveries.extract_preview(spark, sample_dir))
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+
+
+def test_a_catch_up_shuffles_narrow_rows_and_keeps_null_apart_from_empty(spark):
+    older = extract(spark, SAP, {"codsap": "1", "gama": "low"})
+    newer = extract(spark, SAP, {"codsap": "1", "sexo": "", "file_date": TUESDAY})
+    merged = merge_newest_delivery(older, newer, spread_by=[])
+    assert widest_shuffle(merged) < 10
+    assert bag(merged, *newer.columns) == bag(newer)
