@@ -1,10 +1,14 @@
 """Selecting wide rows by a set of product codes, without shuffling them if the set is small."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from crisol.fields import CODE
 from crisol.operators.extracts import code
 from crisol.operators.skew import lookup
+from crisol.operators.squeezing import TextColumns
+from crisol.session import BROADCAST_BYTES
 from crisol.sources.workspace import checkpoint_measured
 
 
@@ -27,5 +31,8 @@ class CodeSet:
 
     def _select(self, rows: DataFrame, how: str, spread_by: str) -> DataFrame:
         keyed, keys = rows.withColumn("_key", code()), self.codes.withColumnRenamed(CODE, "_key")
-        found = lookup(keyed, keys, ["_key"], how, spread_by=[spread_by], table_bytes=self.n_bytes)
-        return found.drop("_key")
+        join = partial(lookup, table=keys, on=["_key"], how=how, spread_by=[spread_by])
+        if self.n_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
+            return join(keyed, table_bytes=self.n_bytes).drop("_key")
+        texts = TextColumns(keyed, apart=["_key", CODE, spread_by])
+        return texts.loosen(join(texts.squeeze(keyed))).drop("_key")

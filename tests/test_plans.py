@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from crisol.operators.code_set import CodeSet
 from crisol.operators.extracts import between
 from crisol.operators.merge import merge_newest_delivery
 from crisol.operators.upsert import apply_files
@@ -59,3 +60,13 @@ def test_a_catch_up_shuffles_narrow_rows_and_keeps_null_apart_from_empty(spark):
     merged = merge_newest_delivery(older, newer, spread_by=[])
     assert widest_shuffle(merged) < 10
     assert bag(merged, *newer.columns) == bag(newer)
+
+
+def test_codes_too_many_to_broadcast_meet_narrow_rows(strained):
+    lines = extract(strained, SAP, {"codsap": "1", "gama": ""}, {"gama": "top"})
+    coded, uncoded = lines.where("line_id = 1"), lines.where("line_id = 2")
+    codes = CodeSet(coded)
+    for select, expected in ((codes.rows_within, coded), (codes.rows_outside, uncoded)):
+        found = select(lines, "line_id")
+        assert widest_shuffle(found) < 10
+        assert bag(found) == bag(expected)
