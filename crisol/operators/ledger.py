master_retract_file: count the codes once per load

Symptom: A backfill followed by a retraction read its input about twelve times over.
Evidence: Each of the two loads scanned all four tables separately for the hot codes, their turns and the ledger, and the withdrawn file's codes were scanned three times.
Fix: One small count per load now serves both the salting and the ledger, and the rebuild reuses the withdrawn codes to find its files. ledger_entries and extend_ledger take that count instead of the records and extracts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2576 -> 3370 s, shuffle 4.83 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.88 GB, longest task 23 -> 29 s, peak JVM execution memory of a task 245 -> 245 MB; at 6 GB of input CPU 18659 -> 14251 s, shuffle 45.51 -> 43.78 GB, spill 0.00 -> 0.00 GB, read 19.18 -> 17.32 GB, longest task 67 -> 46 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 3221 -> 2464 s, shuffle 4.47 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.85 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 312 -> 312 MB.

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crisol.fields import CODE
+from crisol.fields import CODE, LINE_ORDER
 from crisol.functions.values import text
 from crisol.operators.extracts import code, field_values, stack, union_all
 from crisol.operators.skew import lookup
 from crisol.operators.turns import STORED_TURN, TURN, turn
+from crisol.session import HOT_KEY_ROWS
 from crisol.specs import Extracts, SourceSpec
 
 APPLIED, PATCHED, RETRACTED = "applied", "patched", "retracted"
@@ -38,45 +39,62 @@ def unless_superseded(lines: DataFrame, newer: DataFrame) -> DataFrame:
     )
 
 
-def extend_ledger(
-    ledger: DataFrame, records: DataFrame, extracts: Extracts, version: int, status: str = APPLIED
-) -> DataFrame:
-    """The ledger with one more row for each file that is applied to ``records``."""
-    return ledger.unionByName(ledger_entries(ledger, records, extracts, version, status))
-
-
-def ledger_entries(
-    ledger: DataFrame, records: DataFrame, extracts: Extracts, version: int, status: str = APPLIED
-) -> DataFrame:
-    """The rows that applying the files to ``records`` adds to the ledger.
+def count_turns(records: DataFrame, extracts: Extracts, status: str = APPLIED) -> DataFrame:
+    """The ``n_rows``, ``n_inserted``, ``n_updated`` and ``last_line`` of each turn of a load.
 
-    A row tells the file's lines, how many of them are inserted, how many records it updates and
-    the size of the collection afterwards. Only the codes are read.
+    Each hot code has rows of its own, and all other codes are summed up under a null code. So one
+    small result serves both the ledger and the spreading of hot codes. No other field is read.
     """
-    lines = stack(extracts, code(), "file_date").withColumn(TURN, turn(extracts))
+    lines = stack(extracts, code(), *LINE_ORDER).withColumn(TURN, turn(extracts))
     stored = records.select(code(), F.lit(STORED_TURN).alias(TURN))
     turns_of_code = Window.partitionBy(CODE).orderBy(TURN)
-    n_records = F.col("count")
+    all_turns = turns_of_code.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_records = F.col("n_rows")
     if status == PATCHED:
         n_records = F.when(F.col(TURN) == STORED_TURN, n_records).otherwise(1)
     is_first = F.row_number().over(turns_of_code) == 1
-    per_turn = (
+    is_hot = F.sum("n_rows").over(all_turns) > HOT_KEY_ROWS.of(records.sparkSession)
+    return (
         union_all([lines, stored])
         .groupBy(CODE, TURN, "source", "file_date")
-        .count()
+        .agg(F.count("*").alias("n_rows"), F.max("line_id").alias("last_line"))
         .withColumns(
             {
                 "inserted": F.when(is_first, n_records).otherwise(0),
                 "updated": F.when(is_first, 0).otherwise(F.first(n_records).over(turns_of_code)),
+                "is_hot": is_hot,
             }
         )
-        .groupBy(TURN, "source", "file_date")
+        .groupBy(F.when(F.col("is_hot"), F.col(CODE)).alias(CODE), TURN, "source", "file_date")
         .agg(
-            F.sum("count").alias("n_lines"),
+            F.sum("n_rows").alias("n_rows"),
             F.sum("inserted").alias("n_inserted"),
             F.sum("updated").alias("n_updated"),
+            F.max("last_line").alias("last_line"),
         )
     )
+
+
+def extend_ledger(
+    ledger: DataFrame, counts: DataFrame, version: int, status: str = APPLIED
+) -> DataFrame:
+    """The ledger with one more row for each file in the ``count_turns`` of a load."""
+    return ledger.unionByName(ledger_entries(ledger, counts, version, status))
+
+
+def ledger_entries(
+    ledger: DataFrame, counts: DataFrame, version: int, status: str = APPLIED
+) -> DataFrame:
+    """The rows that a load adds to the ledger, given its ``count_turns``.
+
+    A row tells the file's lines, how many of them are inserted, how many records it updates and
+    the size of the collection afterwards.
+    """
+    per_turn = counts.groupBy(TURN, "source", "file_date").agg(
+        F.sum("n_rows").alias("n_lines"),
+        F.sum("n_inserted").alias("n_inserted"),
+        F.sum("n_updated").alias("n_updated"),
+    )
     # One row per file is left, so a single window partition is small.
     in_turn = Window.orderBy(TURN)
     runs_before = ledger.agg(F.count("run_no")).scalar()

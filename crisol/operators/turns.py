@@ -47,12 +47,16 @@ def of_each_update(value: Column) -> Column:
 
 
 def records_with_updates(
-    stored: DataFrame, lines: DataFrame, summaries: Mapping[str, Column]
+    stored: DataFrame,
+    lines: DataFrame,
+    summaries: Mapping[str, Column],
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Every stored or inserted record as it first was, with summaries of its updates.
 
     ``lines`` have ``source``, ``file_date``, ``line_id`` and their turn. An inserted line gets an
     ``_id`` and names its file in ``_origin``. Without updates a summary is null or empty.
+    ``counts``, the stored result of ``count_turns``, spares the two scans that find the hot codes.
     """
     rows = union_all([stored.withColumn(TURN, F.lit(STORED_TURN)), lines])
     in_turn = Window.partitionBy(CODE, "_salt").orderBy(TURN, "line_id")
@@ -60,7 +64,7 @@ def records_with_updates(
     first_turn = F.coalesce("_first_turn", F.min(TURN).over(all_turns))
     ends_turn = ~F.lead(TURN).over(in_turn).eqNullSafe(F.col(TURN))
     return (
-        _spread(rows)
+        _spread(rows, counts)
         .withColumns({IS_UPDATE: F.col(TURN) > first_turn, "_ends_turn": ends_turn})
         .where(f"_ends_turn OR NOT {IS_UPDATE}")
         .withColumns({name: summary.over(all_turns) for name, summary in summaries.items()})
@@ -69,25 +73,19 @@ def records_with_updates(
     )
 
 
-def _spread(rows: DataFrame) -> DataFrame:
+def _spread(rows: DataFrame, counts: DataFrame | None) -> DataFrame:
     """The rows with a ``_salt``, and for hot codes with the ``_first_turn``.
 
     A hot code's records get one salt each, its updates get all of them, and its lines without
     effect get none, so they never reach the shuffle. Finding the hot codes reads no other field.
     """
-    hot_codes = hottest(rows.groupBy(CODE).count(), HOT_KEY_ROWS.of(rows.sparkSession))
-    if hot_codes is None:
+    hot_turns = _count_hot_turns(rows) if counts is None else _pick_hot_turns(counts)
+    if hot_turns is None:
         return rows.selectExpr("*", "0 AS _salt", "bigint(NULL) AS _first_turn")
-    turns_of_hot_codes = (
-        rows.join(hot_codes, CODE)
-        .groupBy(CODE, TURN)
-        .agg(F.expr("count(*) AS n_rows"), F.expr("max(line_id) AS last_line"))
-        .groupBy(CODE)
-        .agg(
-            F.expr(f"min({TURN}) AS _first_turn"),
-            F.expr(f"map_from_entries(collect_list(struct({TURN}, last_line))) AS _last_lines"),
-            salts_for(rows.sparkSession, F.min_by("n_rows", TURN)).alias("_n_salts"),
-        )
+    turns_of_hot_codes = hot_turns.groupBy(CODE).agg(
+        F.expr(f"min({TURN}) AS _first_turn"),
+        F.expr(f"map_from_entries(collect_list(struct({TURN}, last_line))) AS _last_lines"),
+        salts_for(rows.sparkSession, F.min_by("n_rows", TURN)).alias("_n_salts"),
     )
     salts = F.when(
         F.expr(f"{SALTS} IS NULL OR {TURN} = _first_turn"),
@@ -98,6 +96,25 @@ def _spread(rows: DataFrame) -> DataFrame:
     return marked.withColumnRenamed("_n_salts", SALTS).withColumn("_salt", F.explode(salts))
 
 
+def _count_hot_turns(rows: DataFrame) -> DataFrame | None:
+    """The ``n_rows`` and ``last_line`` of each hot code in each turn; ``None`` if none is hot."""
+    hot_codes = hottest(rows.groupBy(CODE).count(), HOT_KEY_ROWS.of(rows.sparkSession))
+    if hot_codes is None:
+        return None
+    return (
+        rows.join(hot_codes, CODE)
+        .groupBy(CODE, TURN)
+        .agg(F.expr("count(*) AS n_rows"), F.expr("max(line_id) AS last_line"))
+    )
+
+
+def _pick_hot_turns(counts: DataFrame) -> DataFrame | None:
+    """The same from turns that have been counted already."""
+    per_code = counts.dropna(subset=[CODE]).groupBy(CODE).agg(F.sum("n_rows").alias("count"))
+    hot_codes = hottest(per_code, HOT_KEY_ROWS.of(counts.sparkSession))
+    return None if hot_codes is None else counts.join(hot_codes, CODE)
+
+
 def _identity(stored: DataFrame) -> dict[str, Column]:
     """The ``_id`` and ``_origin`` of a record: its own if it was stored, else from its line."""
     file = F.concat("source", F.lit("-"), F.date_format("file_date", "yyyyMMdd"))

@@ -34,15 +34,22 @@ AS_OF = "_as_of"
 
 
 def apply_files(
-    records: DataFrame, extracts: Extracts, *, fields: Iterable[str] | None = None
+    records: DataFrame,
+    extracts: Extracts,
+    *,
+    fields: Iterable[str] | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The collection after all files: dates ascending, and sources in the order of ``extracts``.
 
     The result has ``fields``, by default those of the fill list, the supplied fields and whatever
     else the records had, none of them null. Stored records keep their ``_id``; inserted ones name
     their file in ``_origin``.
+
+    With ``counts``, the stored ``count_turns`` of the same files, the input is read only once.
+    They may cover further codes as well.
     """
-    return apply_lines(records, lines_in_turns(extracts), extracts, fields)
+    return apply_lines(records, lines_in_turns(extracts), extracts, fields, counts)
 
 
 def apply_lines(
@@ -50,6 +57,7 @@ def apply_lines(
     lines: DataFrame,
     specs: Collection[SourceSpec],
     fields: Iterable[str] | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """``apply_files`` for the ``lines_in_turns`` of the given sources."""
     layout = RecordLayout(records.columns, specs, fields)
@@ -60,7 +68,7 @@ def apply_lines(
         summaries |= offers(specs, name, IS_UPDATE)
         survivors[name] = best_offer(name, sql.quoted(name))
     stored = layout.squeeze(layout.pack(records))
-    merged = records_with_updates(stored, layout.squeeze(lines), summaries)
+    merged = records_with_updates(stored, layout.squeeze(lines), summaries, counts)
     return layout.unpack(
         merged.withColumns(survivors), bookkeeping_columns([*records.columns, ORIGIN])
     )
@@ -98,7 +106,9 @@ def best_offer(name: str, own: str) -> Column:
     return F.expr(f"coalesce({', '.join(choices)}, '')")
 
 
-def states_as_of(records: DataFrame, extracts: Extracts, days: Sequence[date]) -> DataFrame:
+def states_as_of(
+    records: DataFrame, extracts: Extracts, days: Sequence[date], counts: DataFrame | None = None
+) -> DataFrame:
     """For each of the days, in ``_as_of``, the collection after the files up to that day."""
     layout = RecordLayout(records.columns, extracts)
     blocks = [block_of(spec) for spec in extracts]
@@ -108,10 +118,9 @@ def states_as_of(records: DataFrame, extracts: Extracts, days: Sequence[date]) -
         block: F.expr(f"coalesce(try_element_at(array_compact({so_far}.{block}), -1), {block})")
         for block in blocks
     }
+    summaries = {"_updates": of_each_update(update)}
     states = (
-        records_with_updates(
-            layout.pack(records), lines_in_turns(extracts), {"_updates": of_each_update(update)}
-        )
+        records_with_updates(layout.pack(records), lines_in_turns(extracts), summaries, counts)
         .withColumn(AS_OF, F.explode(F.lit(list(days))))
         .where(f"file_date IS NULL OR file_date <= {AS_OF}")
         .withColumns(survivors | _folded(extracts, so_far))

@@ -35,6 +35,7 @@ from crisol.operators.ledger import (
     PATCHED,
     RETRACTED,
     checksum_of,
+    count_turns,
     extend_ledger,
     unless_superseded,
 )
@@ -43,6 +44,7 @@ from crisol.operators.upsert import apply_files
 from crisol.sources.bucketed import COMPACTION
 from crisol.sources.product_table import Change, ProductTable
 from crisol.sources.versioned import ROWS, Version, VersionConflict, Write
+from crisol.sources.workspace import checkpoint_measured
 from crisol.specs import Extracts, File, Reread, SourceSpec, load_order, source_named
 
 log = logging.getLogger(__name__)
@@ -121,8 +123,15 @@ def load(store: ProductTable, extracts: Extracts, reread: Reread | None = None)
 
 def stage_load(store: ProductTable, extracts: Extracts) -> Version:
     """Write the collection and ledger as they are after the files, without publishing them."""
-    records = _revise(store, extracts, lambda stored: apply_files(stored, extracts), by_key=True)
-    return _stage(store, records, _extended_ledger(store, extracts))
+    counts = shared_counts(stored_records(store), extracts)
+    change = partial(apply_files, extracts=extracts, counts=counts)
+    records = _revise(store, extracts, change, by_key=True)
+    return _stage(store, records, _extended_ledger(store, counts))
+
+
+def shared_counts(records: DataFrame, extracts: Extracts) -> DataFrame:
+    """The ``count_turns`` of a load, computed once for both its upsert and its ledger."""
+    return checkpoint_measured(count_turns(records, extracts)).rows
 
 
 def backfill(
@@ -159,7 +168,8 @@ def patch(
     extracts = without_retracted(store, extracts)
     lines = _newest_only(store, extracts, reread)
     records = _revise(store, lines, lambda stored: patch_records(stored, lines, policy))
-    store.publish(_stage(store, records, _extended_ledger(store, extracts, status=PATCHED)))
+    counts = count_turns(stored_records(store), extracts, PATCHED)
+    store.publish(_stage(store, records, _extended_ledger(store, counts, status=PATCHED)))
 
 
 def retract_file(store: ProductTable, file: File, reread: Reread) -> None:
@@ -180,8 +190,9 @@ def retract_file(store: ProductTable, file: File, reread: Reread) -> None:
         F.lit(checksum_of(withdrawn[spec], spec)).alias("checksum"),
         F.lit(store.current.number + 1).alias("version"),
     )
-    ledger = union_all([_replayed_ledger(store, baseline, remaining), entry])
-    store.publish(_stage(store, _rebuild(store, baseline, remaining, withdrawn), ledger))
+    counts = shared_counts(stored_records(store, baseline), remaining)
+    ledger = union_all([_replayed_ledger(store, baseline, counts), entry])
+    store.publish(_stage(store, _rebuild(store, baseline, remaining, withdrawn, counts), ledger))
 
 
 def baseline_before(store: ProductTable, file: File) -> tuple[Version, list[File]]:
@@ -249,23 +260,30 @@ def _stage_late_load(store: ProductTable, extracts: Extracts, reread: Reread | N
         log.warning("%s; late lines are applied only where nothing newer has come", obstacle)
         lines = _newest_only(store, extracts, reread)
         records = _revise(store, lines, lambda stored: apply_files(stored, lines), by_key=True)
-        return _stage(store, records, _extended_ledger(store, extracts, status=OVERTAKEN))
+        counts = count_turns(stored_records(store), extracts)
+        return _stage(store, records, _extended_ledger(store, counts, status=OVERTAKEN))
     replayed = together(extracts, reread_all(reread, set(since).difference(files)))
+    earlier = stored_records(store, baseline)
+    counts = shared_counts(earlier, replayed)
     if set(since).isdisjoint(files):
-        records = _rebuild(store, baseline, replayed, extracts)
+        records = _rebuild(store, baseline, replayed, extracts, counts)
     else:
-        records = Write(apply_files(stored_records(store, baseline), replayed), by_key=True)
-    return _stage(store, records, _replayed_ledger(store, baseline, replayed))
+        records = Write(apply_files(earlier, replayed, counts=counts), by_key=True)
+    return _stage(store, records, _replayed_ledger(store, baseline, counts))
 
 
-def _rebuild(store: ProductTable, baseline: Version, since: Extracts, of: Extracts) -> Write:
-    """Rebuild the codes ``of`` some lines from a baseline and all files ``since``."""
+def _rebuild(
+    store: ProductTable, baseline: Version, since: Extracts, of: Extracts, counts: DataFrame
+) -> Write:
+    """Rebuild the codes ``of`` some lines from a baseline, all files ``since`` and their counts."""
     affected = CodeSet(stack(of, CODE))
     rebuilt = apply_files(
         affected.rows_within(stored_records(store, baseline), RECORD_ID),
         {spec: affected.rows_within(lines, "line_id") for spec, lines in since.items()},
+        counts=counts,
     )
-    return _revise(store, of, partial(replace_codes, codes=affected, rebuilt=rebuilt))
+    change = partial(replace_codes, codes=affected, rebuilt=rebuilt)
+    return store.revise(affected.codes, change, EMPTY_COLLECTION)[ROWS]
 
 
 def _newest_only(store: ProductTable, extracts: Extracts, reread: Reread | None) -> Extracts:
@@ -291,15 +309,14 @@ def _revise(store: ProductTable, extracts: Extracts, change: Change, by_key: boo
 
 
 def _extended_ledger(
-    store: ProductTable, extracts: Extracts, start: Version | None = None, status: str = APPLIED
+    store: ProductTable, counts: DataFrame, start: Version | None = None, status: str = APPLIED
 ) -> DataFrame:
-    ledger, records = stored_ledger(store, start), stored_records(store, start)
-    return extend_ledger(ledger, records, extracts, store.current.number + 1, status)
+    return extend_ledger(stored_ledger(store, start), counts, store.current.number + 1, status)
 
 
-def _replayed_ledger(store: ProductTable, baseline: Version, since: Extracts) -> DataFrame:
+def _replayed_ledger(store: ProductTable, baseline: Version, counts: DataFrame) -> DataFrame:
     is_retracted = F.col("status") == RETRACTED
-    replayed = _extended_ledger(store, since, baseline).where(~is_retracted)
+    replayed = _extended_ledger(store, counts, baseline).where(~is_retracted)
     return replayed.unionByName(stored_ledger(store).where(is_retracted))
 
 

@@ -11,6 +11,7 @@ from crisol.operators.upsert import AS_OF, states_as_of
 from crisol.plans.master import (
     LEDGER,
     applied_files,
+    shared_counts,
     stored_ledger,
     stored_records,
     without_retracted,
@@ -54,12 +55,13 @@ def publish_snapshots(store: ProductTable, extracts: Extracts) -> None:
 def _stage_snapshots(store: ProductTable, extracts: Extracts, days: list[date]) -> list[Version]:
     """Write the snapshots of several days from one shuffle of the collection."""
     records, ledger = stored_records(store), stored_ledger(store)
+    counts = shared_counts(records, extracts)
     every_day = F.explode(F.lit(days))
-    entries = ledger_entries(ledger, records, extracts, store.current.number + 1)
+    entries = ledger_entries(ledger, counts, store.current.number + 1)
     ledgers = ledger.withColumn(AS_OF, every_day).unionByName(
         entries.withColumn(AS_OF, every_day).where(f"file_date <= {AS_OF}")
     )
-    states = states_as_of(records, extracts, days)
+    states = states_as_of(records, extracts, days, counts)
     parts = {ROWS: Write(states, by_key=True), LEDGER: Write(ledgers)}
     return store.stage_series(parts, AS_OF, {day: f"{_LABEL_PREFIX}{day}" for day in days})
 
