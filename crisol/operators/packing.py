master_versioned_snapshots: keep records packed until they are written

Symptom: Publishing seven snapshots from 0.08 GB of input took 629 CPU seconds.
Evidence: The shuffle and write stages took 598 of them. Records were shuffled as loose arrays, and each day's copy was unpacked into columns, joined again for the sort and unpacked a second time.
Fix: Texts are joined once per record and line, stay joined through the shuffle and the sort, and become columns only at the writer. states_as_of now returns the packed rows with the function that unpacks them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3842 -> 2435 s, shuffle 4.92 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.97 GB, longest task 43 -> 50 s, peak JVM execution memory of a task 308 -> 587 MB; at 6 GB of input CPU 23135 -> 11071 s, shuffle 29.53 -> 14.62 GB, spill 0.00 -> 0.00 GB, read 10.15 -> 9.40 GB, longest task 140 -> 61 s, peak JVM execution memory of a task 864 -> 696 MB; with hot keys, at 1 GB of input CPU 3923 -> 2126 s, shuffle 4.52 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 1.94 GB, longest task 60 -> 46 s, peak JVM execution memory of a task 449 -> 730 MB.

@@ -59,6 +59,11 @@ class RecordLayout:
         self._blocks = {block_of(spec): spec.replaced for spec in specs}
         self._blocks[_OTHER_FIELDS] = sorted(set(self._fields) - {CODE, *supplied})
 
+    @property
+    def sizes(self) -> dict[str, int]:
+        """The number of fields in each block."""
+        return {block: len(names) for block, names in self._blocks.items()}
+
     def pack(self, records: DataFrame) -> DataFrame:
         """The records with their bookkeeping columns, in the shape of packed lines."""
         own = record_fields(records.columns)
@@ -80,8 +85,7 @@ class RecordLayout:
             for block, names in self._blocks.items()
             for index, name in enumerate(names)
         }
-        sizes = {block: len(names) for block, names in self._blocks.items()}
-        return loosen(packed, sizes).selectExpr(
+        return loosen(packed, self.sizes).selectExpr(
             *bookkeeping,
             *(
                 f"{sql.text(places.get(name, sql.quoted(name)))} AS {sql.quoted(name)}"

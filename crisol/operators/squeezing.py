@@ -5,6 +5,7 @@ In sparse records that outweighs the values several times, and the slots compres
 """
 
 from collections.abc import Collection, Iterable, Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,43 @@ def loosen(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     )
 
 
+class TextChain:
+    """Squeezed arrays of the given sizes, end to end in one string, where null may become ``''``.
+
+    No array is taken apart to make that string, and a single ``split`` gives all texts back. A row
+    with an array that could not be squeezed stays as it is.
+    """
+
+    def __init__(self, sizes: Mapping[str, int]):
+        self._sizes = {name: size for name, size in sizes.items() if size > 1}
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """The rows with the string, and with null in place of the arrays that went into it."""
+        if not self._sizes:
+            return rows
+        arrays = {sql.quoted(name): size for name, size in self._sizes.items()}
+        are_squeezed = " AND ".join(f"({name} IS NULL OR size({name}) = 1)" for name in arrays)
+        links = ", ".join(
+            f"coalesce(get({name}, 0), repeat({_SEPARATOR}, {size - 1}))"
+            for name, size in arrays.items()
+        )
+        chain = f"IF({are_squeezed}, replace(concat_ws({_SEPARATOR}, {links}), {_NULL_MARK}), NULL)"
+        left_over = {name: F.when(F.isnull(_TEXTS), F.col(name)) for name in self._sizes}
+        return rows.withColumn(_TEXTS, F.expr(chain)).withColumns(left_over)
+
+    def split(self, rows: DataFrame) -> DataFrame:
+        """Joined rows with the texts of the string back in their arrays, one to each element."""
+        if not self._sizes:
+            return rows
+        starts = accumulate(self._sizes.values(), initial=1)
+        arrays = {
+            name: F.coalesce(name, F.slice(_TEXTS, start, size))
+            for (name, size), start in zip(self._sizes.items(), starts)
+        }
+        pieces = F.expr(f"split({sql.quoted(_TEXTS)}, {_SEPARATOR})")
+        return rows.withColumn(_TEXTS, pieces).withColumns(arrays).drop(_TEXTS)
+
+
 class TextColumns:
     """The text columns of wide rows, except those kept ``apart`` and those that have metadata."""
 

@@ -9,7 +9,7 @@ it, and a field under a conditional rule from one of three updates. That takes o
 one rewrite of the collection, however many files there are.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,7 @@ from crisol.functions import sql
 from crisol.functions.survivorship import Rule
 from crisol.operators.extracts import union_all
 from crisol.operators.packing import RecordLayout, block_of, pack_lines
+from crisol.operators.squeezing import TextChain
 from crisol.operators.turns import (
     IS_UPDATE,
     TURN,
@@ -108,8 +109,12 @@ def best_offer(name: str, own: str) -> Column:
 
 def states_as_of(
     records: DataFrame, extracts: Extracts, days: Sequence[date], counts: DataFrame | None = None
-) -> DataFrame:
-    """For each of the days, in ``_as_of``, the collection after the files up to that day."""
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """For each of the days, in ``_as_of``, the collection after the files up to that day.
+
+    The states come packed, with the function that unpacks them. So the fields are squeezed once
+    per record and line, not once per day, and the states can be sorted before they become wide.
+    """
     layout = RecordLayout(records.columns, extracts)
     blocks = [block_of(spec) for spec in extracts]
     update = F.struct("source", "file_date", *conditional_fields(extracts), *blocks)
@@ -119,13 +124,20 @@ def states_as_of(
         for block in blocks
     }
     summaries = {"_updates": of_each_update(update)}
+    stored, lines = layout.squeeze(layout.pack(records)), layout.squeeze(lines_in_turns(extracts))
     states = (
-        records_with_updates(layout.pack(records), lines_in_turns(extracts), summaries, counts)
+        records_with_updates(stored, lines, summaries, counts)
         .withColumn(AS_OF, F.explode(F.lit(list(days))))
         .where(f"file_date IS NULL OR file_date <= {AS_OF}")
         .withColumns(survivors | _folded(extracts, so_far))
+        .select(*dict.fromkeys([*stored.columns, ORIGIN, AS_OF]))
     )
-    return layout.unpack(states, bookkeeping_columns([*records.columns, ORIGIN, AS_OF]))
+    chain = TextChain(layout.sizes)
+
+    def unpack(packed: DataFrame) -> DataFrame:
+        return layout.unpack(chain.split(packed), bookkeeping_columns(packed.columns))
+
+    return chain.join(states), unpack
 
 
 def lines_in_turns(extracts: Extracts) -> DataFrame:

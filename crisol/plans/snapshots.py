@@ -61,8 +61,8 @@ def _stage_snapshots(store: ProductTable, extracts: Extracts, days: list[date])
     ledgers = ledger.withColumn(AS_OF, every_day).unionByName(
         entries.withColumn(AS_OF, every_day).where(f"file_date <= {AS_OF}")
     )
-    states = states_as_of(records, extracts, days, counts)
-    parts = {ROWS: Write(states, by_key=True), LEDGER: Write(ledgers)}
+    states, unpack = states_as_of(records, extracts, days, counts)
+    parts = {ROWS: Write(states, by_key=True, unpack=unpack), LEDGER: Write(ledgers)}
     return store.stage_series(parts, AS_OF, {day: f"{_LABEL_PREFIX}{day}" for day in days})
 
 

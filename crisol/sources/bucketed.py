@@ -115,7 +115,7 @@ class BucketedTable(VersionedTable):
         squeezed = texts.squeeze(rows)
         gathered = squeezed if write.by_key else squeezed.hint("rebalance", *layout)
         in_order = texts.loosen(gathered.sortWithinPartitions(*layout))
-        return super()._write(name, Write(in_order), layout)
+        return super()._write(name, Write(in_order, unpack=write.unpack), layout)
 
     def _part(self, name: str, folder: str, schema: dict) -> Part:
         part = super()._part(name, folder, schema)

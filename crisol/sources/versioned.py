@@ -13,7 +13,7 @@ Nothing is ever overwritten or deleted, so every version stays readable.
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from urllib.parse import quote
@@ -53,12 +53,18 @@ class Part:
 class Write:
     """The new rows of a part, and the stored paths that are ``kept`` beside them.
 
-    ``by_key`` tells a bucketed table that the rows have just been shuffled by its key.
+    ``by_key`` tells a bucketed table that the rows have just been shuffled by its key. Rows that
+    come packed stay so while it sorts them; ``unpack`` then gives the columns to be stored.
     """
 
     rows: DataFrame
     kept: Sequence[str] = ()
     by_key: bool = False
+    unpack: Callable[[DataFrame], DataFrame] | None = None
+
+    @property
+    def unpacked(self) -> DataFrame:
+        return self.unpack(self.rows) if self.unpack else self.rows
 
 
 @dataclass(frozen=True)
@@ -168,9 +174,9 @@ class VersionedTable:
         def write(name: str) -> Part:
             new = parts[name] if isinstance(parts[name], Write) else Write(parts[name])
             if name in append and name in parent.parts:
-                new = self._appended(name, new.rows, parent.parts[name].paths)
+                new = self._appended(name, new.unpacked, parent.parts[name].paths)
             folder = self._write(name, new, list((partition_by or {}).get(name, ())))
-            part = self._part(name, folder, new.rows.schema.jsonValue())
+            part = self._part(name, folder, new.unpacked.schema.jsonValue())
             return replace(part, paths=[*new.kept, *part.paths])
 
         return parent.followed_by(concurrently(self.spark, write, parts), label)
@@ -186,7 +192,7 @@ class VersionedTable:
             self._require_unused(label)
         series = [self.current]
         folders = concurrently(self.spark, lambda it: self._write(it, parts[it], [column]), parts)
-        schemas = {name: it.rows.drop(column).schema.jsonValue() for name, it in parts.items()}
+        schemas = {name: it.unpacked.drop(column).schema.jsonValue() for name, it in parts.items()}
         for day, label in labels.items():
             written = {
                 name: self._part(name, f"{folder}/{column}={day}", schemas[name])
@@ -245,7 +251,7 @@ class VersionedTable:
 
     def _write(self, name: str, write: Write, partition_by: list[str]) -> str:
         folder = f"{self.root}/{name}/{_WRITE}={uuid.uuid4().hex}"
-        writer = write.rows.write.partitionBy(*partition_by)
+        writer = write.unpacked.write.partitionBy(*partition_by)
         writer.save(folder, self.file_format, compression=self.compression)
         return folder
 
