@@ -24,7 +24,7 @@ from crisol.sources.documents import (
 )
 from crisol.sources.product_table import ProductTable
 from crisol.sources.versioned import ROWS, VersionConflict, Write
-from crisol.sources.workspace import checkpoint
+from crisol.sources.workspace import checkpoint, checkpoint_measured
 
 # The digests that are compared. The comma keeps their names apart from any that a header can give.
 _OLD, _NEW = "digest,old", "digest,new"
@@ -81,11 +81,17 @@ def change_set(documents: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def apply_change_set(target: DocumentStore, changes: DataFrame) -> None:
-    """Publish the store after the changes. Applying them a second time changes no document."""
+def apply_change_set(
+    target: DocumentStore, changes: DataFrame, stale_ids: DataFrame | None = None
+) -> None:
+    """Publish the store after the changes. Applying them a second time changes no document.
+
+    A caller who knows which of the changed ids the store holds can give them as ``stale_ids``.
+    The changes are then read only once.
+    """
     documents, others = changes.where("action <> 'delete'").select("document.*"), []
     if ROWS in target.current.parts:
-        ids = checkpoint(changes.select(RECORD_ID))
+        ids = checkpoint(changes.select(RECORD_ID)) if stale_ids is None else stale_ids
         touched, others = target.divide(ids)
         texts = TextColumns(touched, apart=[RECORD_ID])
         unchanged = shuffle_join(texts.squeeze(touched), ids, [RECORD_ID], "left_anti")
@@ -93,11 +99,17 @@ def apply_change_set(target: DocumentStore, changes: DataFrame) -> None:
     target.commit({ROWS: Write(documents, others)})
 
 
-def sync(records: DataFrame, target: DocumentStore) -> DataFrame:
-    """Bring a store in line with the records, through a change set that is kept beside it."""
+def sync(records: DataFrame, target: DocumentStore, *, actions_only: bool = False) -> DataFrame:
+    """Bring a store in line with the records, through a change set that is kept beside it.
+
+    Returns that change set, or with ``actions_only`` just its ``_id`` and ``action``. Those are
+    at hand already, whereas selecting them from the change set parses all its documents again.
+    """
     documents = target.read(if_absent=f"{RECORD_ID} string")
     folder = f"{target.root}/changes/after-{target.current.number}-{uuid.uuid4().hex}"
     changes = write_documents(change_set(documents, records), folder, target.compression)
-    if not changes.select(RECORD_ID).isEmpty():
-        apply_change_set(target, changes)
-    return changes
+    actions = checkpoint_measured(changes.select(RECORD_ID, "action"))
+    if actions.n_counted:
+        stale_ids = actions.rows.where("action <> 'insert'").select(RECORD_ID)
+        apply_change_set(target, changes, stale_ids)
+    return actions.rows if actions_only else changes

@@ -5,8 +5,9 @@ import gzip
 from crisol.operators.conform import complete
 from crisol.plans.exchange import sync
 from crisol.sources.documents import DocumentStore
+from crisol.sources.versioned import ROWS
 from crisol.specs import SAP
-from tests.support import bag, golden, sparse_lines
+from tests.support import bag, golden, sparse_lines, stages_of
 
 
 def test_documents_and_change_sets_are_written_compressed(spark, tmp_path):
@@ -17,3 +18,40 @@ def test_documents_and_change_sets_are_written_compressed(spark, tmp_path):
     for folder in ("rows", "changes"):
         files = (tmp_path / folder).rglob("part-*")
         assert sum(gzip.decompress(file.read_bytes()).count(b"\n") for file in files) == 20
+
+
+def documents(spark, *rows):
+    return spark.createDataFrame(list(rows), "_id string, gama string").coalesce(1)
+
+
+def test_inserts_are_parsed_twice_and_not_looked_for_in_the_store(spark, tmp_path):
+    old, new = ([(f"{stem}{it}", "top") for it in range(n)] for stem, n in (("a", 7), ("b", 50)))
+    store = DocumentStore(spark, str(tmp_path))
+    store.commit({ROWS: documents(spark, *old)})
+
+    def job():
+        actions = sync(documents(spark, *old, *new), store, actions_only=True)
+        assert bag(actions, "action") == {("insert",): len(new)}
+
+    assert sum(stage.inputRecords() for stage in stages_of(spark, job)) == len(old) + 2 * len(new)
+    assert bag(store.read()) == dict.fromkeys([*old, *new], 1)
+
+
+def test_a_sync_of_null_empty_and_repeated_ids(spark, tmp_path):
+    store = DocumentStore(spark, str(tmp_path))
+    old = [(None, "x"), ("", "x"), ("kept", None), ("gone", "x"), *[("twice", "x")] * 2]
+    store.commit({ROWS: documents(spark, *old)})
+    new = [(None, "y"), ("", "y"), ("kept", ""), ("twice", "y"), *[("new", None)] * 2]
+    changes = sync(documents(spark, *new), store)
+    assert changes.columns == ["_id", "action", "document"]
+    assert bag(changes, "action") == {("insert",): 3, ("replace",): 3, ("delete",): 2}
+    once = [(None, "x"), (None, "y"), ("", "y"), ("kept", None)]
+    assert bag(store.read()) == dict.fromkeys(once, 1) | {("twice", "y"): 2, ("new", None): 2}
+
+
+def test_a_sync_without_changes_publishes_nothing(spark, tmp_path):
+    store, records = DocumentStore(spark, str(tmp_path)), documents(spark, ("a", "top"))
+    assert not bag(sync(records.limit(0), store, actions_only=True))
+    store.commit({ROWS: records})
+    assert not bag(sync(records, store, actions_only=True))
+    assert store.current.number == 1
